@@ -1,0 +1,78 @@
+"""A fact table in monthly folders that takes every row once, however often and late it comes."""
+
+import posixpath
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cratemart.functions.dates import month_start
+from cratemart.operators.dedupe import Feed
+from cratemart.operators.lookup import misses
+from cratemart.sources.files import SharedPath
+from cratemart.sources.literal import literal_table
+from cratemart.sources.sink import write_parquet
+
+_MONTH_FOLDER = "month_start="
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """Parquet under `month_start=<month of day>/load=<name>`, unique by `key`.
+
+    A load only adds folders of its own, and each of them appears in one rename. Stored files are
+    never rewritten, and a load that stopped halfway is completed by running it again.
+    """
+
+    spark: SparkSession
+    path: str
+    columns: str
+    key: str
+    day: str
+
+    def read(self) -> DataFrame:
+        """All stored rows, with their `month_start` and `load`."""
+        return self._scan(self._month_folders())
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that one load stored, which must be at least one."""
+        folders = posixpath.join(self.path, f"{_MONTH_FOLDER}*", f"load={load}")
+        return self.spark.read.schema(self.columns).parquet(folders)
+
+    def add(self, arrivals: Feed, load: str | None = None) -> int:
+        """Store the arrivals whose key isn't stored yet, and return how many they were.
+
+        A load that has a name replaces what an earlier attempt stored under that name, so
+        afterwards the name stands for all the rows that these arrivals brought.
+        """
+        load = load or f"run-{uuid.uuid4().hex}"
+        rows = arrivals.select(*StructType.fromDDL(self.columns).names)
+        if self._month_folders():
+            rows = misses(rows, self._possible_copies(arrivals.rows, load), self.key)
+        laid_out = rows.select("*", month_start(self.day), F.lit(load).alias("load"))
+        return write_parquet(laid_out, self.path, ["month_start", "load"], keep_other_folders=True)
+
+    def _possible_copies(self, arrivals: DataFrame, load: str) -> DataFrame:
+        """Stored keys to compare with. A copy has its original's date, so few months are read."""
+        months, lowest, highest = arrivals.agg(
+            F.collect_set(month_start(self.day)).cast("array<string>"),
+            F.min(self.key),
+            F.max(self.key),
+        ).first()
+        folders = self._month_folders() & {_MONTH_FOLDER + month for month in months}
+        others = self._scan(folders).where(F.col("load") != load)
+        return others.where(F.col(self.key).between(lowest, highest)).select(self.key)
+
+    def _month_folders(self) -> set[str]:
+        names = SharedPath(self.spark, self.path).names()
+        return {name for name in names if name.startswith(_MONTH_FOLDER)}
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        columns = f"{self.columns}, month_start date, load string"
+        paths = [posixpath.join(self.path, folder) for folder in sorted(folders)]
+        if not paths:
+            return literal_table(self.spark, [], columns)
+        return self.spark.read.schema(columns).option("basePath", self.path).parquet(*paths)
