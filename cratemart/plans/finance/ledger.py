@@ -112,7 +112,7 @@ def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return close_months(
         valid_sales(raw.invoice_lines),
-        record_feed(raw.office_records, "purchase"),
+        record_feed(raw.office_records, "purchase", with_blanks=True),
         record_feed(raw.office_records, "payslip"),
         trip_feed(raw.trips),
     )

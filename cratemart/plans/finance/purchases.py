@@ -142,7 +142,7 @@ def schedule_payables(purchases: Rows, as_of: date = CLOSING_DAY) -> DataFrame:
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> Rows:
-    return record_feed(RawTables(spark, data_dir).office_records, "purchase")
+    return record_feed(RawTables(spark, data_dir).office_records, "purchase", with_blanks=True)
 
 
 def fact_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,11 +4,10 @@ Every table is replaced whole and nothing is skipped, so a run that failed or wa
 completed by starting it again.
 """
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ from cratemart.plans.planning import goals, projection
 from cratemart.plans.quality.weights import master_weight_check
 from cratemart.plans.sales import competitors, facts, invoices
 from cratemart.plans.staging.feeds import line_feed, move_feed
+from cratemart.session import side_by_side
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
 from cratemart.sources.sink import MartTable, output_folder
@@ -71,25 +71,23 @@ class _Run:
             raise LookupError(f"{table.name} is needed before it is built")
         return table.read(self.spark, self.output_dir)
 
-    def store(self, *steps: tuple[MartTable, Callable[[], DataFrame]]) -> None:
-        """Build tables that don't need each other side by side; most are too small for a cluster."""
-        self.side_by_side(
-            *(lambda t=table, b=build: t.write(b(), self.output_dir) for table, build in steps)
-        )
-        self.tables += [table for table, _ in steps]
+    def store(
+        self, builders: Mapping[MartTable, Callable[[], DataFrame]], *checks: Callable[[], object]
+    ) -> None:
+        """Build tables that don't need each other side by side, and run checks alongside."""
+
+        def store_one(table: MartTable) -> None:
+            table.write(builders[table](), self.output_dir)
 
-    def side_by_side(self, *actions: Callable[[], object]) -> None:
-        """Run the actions at the same time, wait for all and raise the first failure."""
-        with ThreadPoolExecutor(len(actions)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(a)) for a in actions]
-        for action in running:
-            action.result()
+        side_by_side(self.spark, *checks, *(partial(store_one, table) for table in builders))
+        self.tables += builders
 
     def manifest(self) -> DataFrame:
         """Each table with the number of rows in its stored files and its place in the run."""
         return stack(
-            labelled(self[table].agg(F.count("*").alias("row_count")), table_name=table.name)
-            .withColumn("build_order", F.lit(place))
+            self[table]
+            .agg(F.count("*").alias("row_count"), F.lit(place).alias("build_order"))
+            .transform(labelled, table_name=table.name)
             for place, table in enumerate(self.tables, start=1)
         )
 
@@ -107,11 +105,13 @@ def demo_mart_build(
     parts = {"year": F.year, "month": F.month, "weekday": iso_weekday, "quarter": F.quarter}
     days = day_spine(spark, first, last).withColumns({n: part(day) for n, part in parts.items()})
     run.store(
-        (DEMO_PRODUCT, lambda: raw.products),
-        (DEMO_GEOGRAPHY, lambda: raw.provinces),
-        (DEMO_CALENDAR, lambda: days),
+        {
+            DEMO_PRODUCT: lambda: raw.products,
+            DEMO_GEOGRAPHY: lambda: raw.provinces,
+            DEMO_CALENDAR: lambda: days,
+        }
     )
-    run.store((DEMO_SALES, lambda: facts.build_basic_sales(line_feed(raw.invoice_lines))))
+    run.store({DEMO_SALES: lambda: facts.build_basic_sales(line_feed(raw.invoice_lines))})
 
     def measure(table: MartTable) -> DataFrame:
         sums = (
@@ -129,12 +129,12 @@ def demo_mart_build(
 def check_master_keys(raw: RawTables) -> None:
     """Warn about every key that a master table has more than once."""
     repeats = stack(
-        repeated_keys(raw.read(table), key).select(
-            F.lit(f"{table}.{key}").alias("key"), F.col(key).cast("string").alias("value"), "row_count"
-        )
+        repeated_keys(raw.read(table), key)
+        .select(F.col(key).cast("string").alias("value"), "row_count")
+        .transform(labelled, table=table, key=key)
         for table, key in MASTER_KEYS.items()
     )
-    warn_each(repeats, "{key} has {value!r} {row_count} times")
+    warn_each(repeats, "{table} has the {key} {value} {row_count} times")
 
 
 def dimension_mart_build(
@@ -143,47 +143,90 @@ def dimension_mart_build(
     """Check the masters, store all sixteen dimensions in dependency order, and list them."""
     raw, run = RawTables(spark, data_dir), _Run(spark, output_dir)
     lists = raw.master_lists
-    provinces, plant, depots = geography.DIM_GEOGRAPHY, sites.DIM_PLANT, sites.DIM_DEPOT
-    departments, channels = workforce.DIM_DEPARTMENT, commercial.DIM_CHANNEL
-    vehicles, salesforce = fleet.DIM_VEHICLE, sellers.DIM_SELLER
-
-    run.side_by_side(
-        lambda: check_master_keys(raw),
-        lambda: master_weight_check(spark, data_dir),
-        lambda: fleet.check_vehicle_register(raw.vehicles),
+    run.store(
+        {
+            calendar.DIM_CALENDAR: partial(calendar.build_calendar, lists),
+            geography.DIM_GEOGRAPHY: partial(geography.build_geography, raw.provinces, lists),
+            sites.DIM_PLANT: partial(sites.build_plant, raw.depots),
+            workforce.DIM_DEPARTMENT: partial(workforce.build_departments, lists),
+            commercial.DIM_CHANNEL: partial(commercial.build_channels, lists),
+            commercial.DIM_CLUSTER: partial(commercial.build_clusters, spark),
+            commercial.DIM_PROMOTION: partial(commercial.build_promotions, lists),
+            product.DIM_PRODUCT: partial(product.build_products, raw.products, lists),
+        },
+        partial(check_master_keys, raw),
+        partial(master_weight_check, spark, data_dir),
     )
+
+    provinces, plant = run[geography.DIM_GEOGRAPHY], run[sites.DIM_PLANT]
+    departments, channels = run[workforce.DIM_DEPARTMENT], run[commercial.DIM_CHANNEL]
     run.store(
-        (calendar.DIM_CALENDAR, lambda: calendar.build_calendar(lists)),
-        (provinces, lambda: geography.build_geography(raw.provinces, lists)),
-        (plant, lambda: sites.build_plant(raw.depots)),
-        (departments, lambda: workforce.build_departments(lists)),
-        (channels, lambda: commercial.build_channels(lists)),
-        (commercial.DIM_CLUSTER, lambda: commercial.build_clusters(spark)),
-        (commercial.DIM_PROMOTION, lambda: commercial.build_promotions(lists)),
-        (product.DIM_PRODUCT, lambda: product.build_products(raw.products, lists)),
+        {
+            sites.DIM_WAREHOUSE: partial(sites.build_warehouse, plant),
+            workforce.DIM_JOB: partial(workforce.build_jobs, lists, departments),
+            sites.DIM_DEPOT: partial(sites.build_depots, raw.depots, provinces, plant),
+            outlet.DIM_OUTLET: partial(outlet.build_outlets, raw.outlets, provinces, channels),
+        },
+        partial(workforce.check_job_departments, lists, departments),
     )
+
+    depots, staff = run[sites.DIM_DEPOT], raw.employees
     run.store(
-        (sites.DIM_WAREHOUSE, lambda: sites.build_warehouse(run[plant])),
-        (workforce.DIM_JOB, lambda: workforce.build_jobs(lists, run[departments])),
-        (depots, lambda: sites.build_depots(raw.depots, run[provinces], run[plant])),
-        (
-            outlet.DIM_OUTLET,
-            lambda: outlet.build_outlets(raw.outlets, run[provinces], run[channels]),
-        ),
+        {
+            workforce.DIM_EMPLOYEE: partial(
+                workforce.build_employees, staff, lists, provinces, depots
+            ),
+            fleet.DIM_VEHICLE: partial(fleet.build_vehicles, raw.vehicles, depots),
+        },
+        partial(sites.check_depot_provinces, depots),
+        partial(fleet.check_vehicle_register, raw.vehicles),
     )
-    run.side_by_side(
-        lambda: workforce.check_job_departments(lists, run[departments]),
-        lambda: sites.check_depot_provinces(run[depots]),
+    # Sellers work from the depot on their personnel file, not from the one they were posted to.
+    run.store({sellers.DIM_SELLER: partial(sellers.build_sellers, staff, lists)})
+
+    vehicles, team = run[fleet.DIM_VEHICLE], run[sellers.DIM_SELLER]
+    run.store({routes.DIM_ROUTE: partial(routes.build_routes, depots, provinces, vehicles, team)})
+    return run.manifest()
+
+
+def fact_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all twelve facts and the dimensions that come from the feeds, and list them.
+
+    The invoice lines are cleaned once, into the sales fact; every later table starts from that.
+    """
+    raw, run = RawTables(spark, data_dir), _Run(spark, output_dir)
+    standalone = {
+        facts.FACT_SALES: facts.fact_sales,
+        inventory.FACT_INVENTORY: inventory.fact_inventory,
+        logistics.FACT_LOGISTICS: logistics.delivery_kpi,
+        incidents.FACT_INCIDENTS: incidents.fact_incidents,
+        sustainability.FACT_SUSTAINABILITY: sustainability.site_consumption,
+        purchases.FACT_PURCHASES: purchases.fact_purchases,
+        payroll.FACT_PAYROLL: payroll.fact_payroll,
+        interactions.FACT_INTERACTIONS: interactions.outlet_interaction_fact,
+        purchases.DIM_SUPPLIER: purchases.dim_supplier,
+        assets.DIM_FIXED_ASSET: assets.dim_fixed_asset,
+    }
+    side_by_side(
+        spark, *(partial(job, spark, data_dir, run.output_dir) for job in standalone.values())
     )
+    run.tables += standalone
+
+    sales, moves = run[facts.FACT_SALES], move_feed(raw.stock_moves)
+    headers, outlets, products = raw.invoice_headers, raw.outlets, raw.products
+    prices = competitors.shelf_prices(sales, products, outlets)
     run.store(
-        (
-            workforce.DIM_EMPLOYEE,
-            lambda: workforce.build_employees(raw.employees, lists, run[provinces], run[depots]),
-        ),
-        # Sellers keep the depot of their personnel file, so they don't wait for the postings.
-        (salesforce, lambda: sellers.build_sellers(raw.employees, lists)),
-        (vehicles, lambda: fleet.build_vehicles(raw.vehicles, run[depots])),
+        {
+            ledger.FACT_LEDGER: partial(ledger.post_invoices, sales, headers, products),
+            projection.FACT_PROJECTION: partial(projection.project_sales, sales, outlets),
+            projection.FACT_PRODUCTION_PLAN: partial(
+                projection.plan_production, sales, moves, products
+            ),
+            competitors.FACT_COMPETITOR_PRICE: partial(competitors.compare_with_rivals, prices),
+            goals.DIM_TARGET: partial(goals.build_targets, spark),
+            projection.DIM_SCENARIO: partial(projection.build_scenarios, spark),
+        }
     )
-    planned_from = (run[depots], run[provinces], run[vehicles], run[salesforce])
-    run.store((routes.DIM_ROUTE, lambda: routes.build_routes(*planned_from)))
+    invoices.publish_invoices(headers, sales, run.output_dir)
+    run.tables.append(invoices.DIM_INVOICE)
     return run.manifest()

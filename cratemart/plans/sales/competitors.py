@@ -70,9 +70,9 @@ def compare_with_rivals(own: DataFrame, observed: DataFrame | None = None) -> Da
     index = ratio("own_price", "competitor_price")
     position = (
         F.when(index.isNull(), "uncontested")
-        .when(index > 1 + PARITY_BAND, "dearer")
-        .when(index < 1 - PARITY_BAND, "cheaper")
-        .otherwise("level")
+        .when(F.round(F.abs(index - 1), 6) <= PARITY_BAND, "level")
+        .when(index > 1, "dearer")
+        .otherwise("cheaper")
     )
     return priced.dropna(subset="sku").withColumns(
         {

@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from cratemart.functions.numbers import or_zero
 from cratemart.operators.conform import conform, warn_unconvertible
 from cratemart.operators.dedupe import Rows
-from cratemart.plans.staging.feeds import current_invoices, valid_sales
+from cratemart.plans.staging.feeds import current_invoices, received_before, valid_sales
 from cratemart.sources.raw import RawTables
 from cratemart.sources.sharded import FIRST_VERSION, ShardedTable, id_runs
 from cratemart.sources.sink import MartTable, output_folder
@@ -112,12 +113,12 @@ def invoice_status_merge(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_load_before: str = "2025-01-01",
+    first_load_before: date = date(2025, 1, 1),
 ) -> DataFrame:
     """Load the early invoice revisions, merge the later ones in, and show what became of each."""
     revisions = RawTables(spark, data_dir).invoice_headers
     states = invoice_states(spark, output_folder(spark, output_dir))
-    is_early = F.col("received_at") < F.lit(first_load_before).cast("timestamp_ntz")
+    is_early = received_before(first_load_before)
     for batch in (revisions.where(is_early), revisions.where(~is_early)):
         merge_revisions(states, batch, states.next_version())
     action = (

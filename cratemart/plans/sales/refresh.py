@@ -1,12 +1,13 @@
 """Keeping the stored sales complete as new and late lines arrive."""
 
 import posixpath
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.numbers import money_total
-from cratemart.plans.staging.feeds import valid_sales
+from cratemart.plans.staging.feeds import received_before, valid_sales
 from cratemart.sources.monthly import MonthlyTable
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
@@ -28,12 +29,12 @@ def sales_late_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_load_before: str = "2025-12-01",
+    first_load_before: date = date(2025, 12, 1),
 ) -> DataFrame:
     """Load the early sales, add the later ones to their months, and show how each month grew."""
     sales = valid_sales(RawTables(spark, data_dir).invoice_lines)
     table = stored_sales(spark, output_folder(spark, output_dir))
-    is_early = F.col("received_at") < F.lit(first_load_before).cast("timestamp_ntz")
+    is_early = received_before(first_load_before)
     table.add(sales.where(is_early))
     table.add(sales.where(~is_early))
     return (

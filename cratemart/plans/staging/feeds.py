@@ -1,5 +1,7 @@
 """The raw feeds as business records."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def _sale_rules() -> dict[str, Column]:
     }
 
 
+def received_before(day: date) -> Column:
+    """Whether a row of any feed reached head office before that day began."""
+    return F.col("received_at") < F.lit(day).cast("timestamp_ntz")
+
+
 def line_feed(invoice_lines: DataFrame) -> Feed:
     """All invoice lines, sales or not."""
     return Feed(invoice_lines, "line_id")
@@ -74,8 +81,13 @@ def trip_feed(trips: DataFrame) -> Feed:
     return Feed(trips.withColumn("stops_plausible", plausible), "trip_id")
 
 
-def record_feed(office_records: DataFrame, kind: str) -> Feed:
-    """The filled-in back-office documents of one kind, with that kind's fields as columns."""
-    documents = office_records.where((F.col("kind") == kind) & F.col(kind).isNotNull())
+def record_feed(office_records: DataFrame, kind: str, *, with_blanks: bool = False) -> Feed:
+    """The back-office documents of one kind, with that kind's fields as columns.
+
+    A document that wasn't filled in at all is left out, unless `with_blanks`.
+    """
+    documents = office_records.where(F.col("kind") == kind)
+    if not with_blanks:
+        documents = documents.where(F.col(kind).isNotNull())
     links = ("record_id", "record_date", "depot_id", "supplier_id", "employee_id")
     return Feed(documents.select(*links, f"{kind}.*"), "record_id")

@@ -1,7 +1,9 @@
-"""A Spark session with the settings that the jobs run best under."""
+"""Starting a Spark session, and running several jobs in it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only make the jobs faster.
@@ -27,3 +29,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
+
+    All of them finish before this returns their results or raises the first one's failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

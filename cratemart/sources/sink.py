@@ -43,7 +43,7 @@ def write_parquet(
     return row_count
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class MartTable:
     """What a published table promises its readers.
 
