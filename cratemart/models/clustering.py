@@ -59,7 +59,8 @@ def cluster_outlets(habits: DataFrame, clusters: int = len(CLUSTERS)) -> DataFra
     # clusters independent of the input's files and the cluster's size.
     tasks = math.ceil(outlets / _OUTLETS_PER_TASK)
     laid_out = points.repartition(tasks, "outlet_id").sortWithinPartitions("outlet_id")
-    model = KMeans(k=clusters, seed=SEED, maxIter=50, tol=0.005).fit(laid_out)
+    # Only the row solver copes with fewer different outlets than clusters.
+    model = KMeans(k=clusters, seed=SEED, maxIter=50, tol=0.005, solver="row").fit(laid_out)
 
     grouped = model.transform(points)
     means = collect_bounded(grouped.groupBy("prediction").agg(F.avg("net").alias("net")), clusters)

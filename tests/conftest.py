@@ -7,7 +7,7 @@ import pytest
 
 from cratemart.session import build_session
 from tests.messy import messy_tables
-from tests.support import write_tables
+from tests.support import reshuffle, write_tables
 
 FEEDS = ("invoice_lines", "invoice_headers", "stock_moves", "trips", "office_records")
 REGISTERS = ("outlets", "employees", "vehicles")
@@ -41,6 +41,7 @@ def datasets(spark, tmp_path_factory):
     }
     folders = {name: write_tables(tmp_path_factory.mktemp(name), **t) for name, t in built.items()}
     supplied = Path(os.environ["TEST_DATA_DIR"])
+    folders["reshuffled"] = reshuffle(supplied / "sf0.01", tmp_path_factory.mktemp("reshuffled"))
     return folders | {name: str(supplied / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
 
 

@@ -2,6 +2,9 @@
 
 import functools
 import math
+import random
+from datetime import datetime, time
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -19,6 +22,31 @@ def _arrow_schema(table):
     return to_arrow_schema(StructType.fromDDL(RAW_SCHEMAS[table]))
 
 
+def sale(line_id, day, **columns):
+    """A valid invoice line of one unit for ten pesos, received at the start of its day."""
+    return {
+        "line_id": line_id,
+        "invoice_id": line_id,
+        "sale_date": day,
+        "quantity": 1,
+        "unit_price": Decimal(10),
+        "received_at": datetime.combine(day, time()),
+        **columns,
+    }
+
+
+def header(invoice_id, revision, status, received_at, **columns):
+    """A revision of an invoice that was created on the day it was received."""
+    return {
+        "invoice_id": invoice_id,
+        "revision": revision,
+        "status": status,
+        "created_on": received_at.date(),
+        "received_at": received_at,
+        **columns,
+    }
+
+
 def write_file(path, table, rows):
     """Write dicts as one Parquet file of a raw table; columns that they leave out are null."""
     schema = _arrow_schema(table)
@@ -34,6 +62,18 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def reshuffle(source, folder, files=3):
+    """Copy the raw tables with their rows in another order and in several files each."""
+    for table in RAW_SCHEMAS:
+        rows = pq.read_table(Path(source) / f"{table}.parquet")
+        order = random.Random(table).sample(range(rows.num_rows), rows.num_rows)
+        target = Path(folder) / f"{table}.parquet"
+        target.mkdir(parents=True)
+        for part in range(files):
+            pq.write_table(rows.take(order[part::files]), target / f"{part}.parquet")
+    return str(folder)
+
+
 def query(data_dir, sql, uses=()):
     """Run DuckDB SQL over a data folder and the named SQL specifications; return Arrow."""
     with duckdb.connect() as connection:
