@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.operators.dedupe import Rows
+from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.plans.staging.feeds import valid_sales
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
@@ -50,7 +50,8 @@ def customer_snapshots(sales: Rows, cutoff: date) -> DataFrame:
     customer_since = F.last_day(F.add_months(day, -CUSTOMER_MONTHS))
     sale_date, age = F.col("sale_date"), F.col("age")
     return (
-        sales.where(F.col("outlet_id").isNotNull())
+        with_copies(sales)
+        .where(F.col("outlet_id").isNotNull())
         .select("outlet_id", "sale_date")
         .distinct()
         .withColumn("periods_back", F.explode(F.lit([*range(TRAINING_PERIODS + 1)])))

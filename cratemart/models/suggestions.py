@@ -46,17 +46,18 @@ def suggest_products(
     linear_model_products: int = LINEAR_MODEL_PRODUCTS,
 ) -> DataFrame:
     """Per outlet with sales before that day: the best products that others bought and it didn't."""
-    purchases = materialize(
+    item = (F.col("position") - 1).cast("int").alias("item")
+    catalogue = materialize(ranked(products.select("sku"), ["sku"]).select("sku", item))
+    baskets = materialize(
         sales.where(F.col("outlet_id").isNotNull() & (F.col("sale_date") < before))
         .select("outlet_id", "sku")
-        .groupBy("outlet_id", "sku")
+        .join(catalogue, "sku")
+        .groupBy("outlet_id", "item")
         .agg(F.log1p(F.count("*")).alias("liking"))
-        .join(products, "sku", "left_semi")
+        .groupBy("outlet_id")
+        .agg(F.collect_list(F.struct("item", "liking")).alias("basket"))
+        .selectExpr("outlet_id", "basket.item AS items", "basket.liking AS likings")
     )
-    numbered = ranked(purchases.select("sku").distinct(), ["sku"])
-    catalogue = materialize(numbered.select("sku", (F.col("position") - 1).cast("int").alias("item")))
-    baskets = materialize(_baskets(purchases.join(catalogue, "sku")))
-
     size = catalogue.count()
     if size <= linear_model_products:
         picks = _pick_by_linear_model(baskets, size, count)
@@ -69,39 +70,26 @@ def suggest_products(
     )
 
 
-def _baskets(purchases: DataFrame) -> DataFrame:
-    """Per outlet: its `items` and their `likings`, scaled so that a chain counts like a kiosk."""
-    likings = F.col("basket.liking")
-    length = F.sqrt(F.aggregate(likings, F.lit(0.0), lambda squares, x: squares + x * x))
-    scaled = F.transform(likings, lambda x: F.rint(x / F.col("length") * _BASKET_SCALE))
-    return (
-        purchases.groupBy("outlet_id")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "liking"))).alias("basket"))
-        .withColumn("length", length)
-        .select("outlet_id", F.col("basket.item").alias("items"), scaled.alias("likings"))
-    )
-
-
-def _densifier(size: int) -> Callable[[pd.Series, pd.Series], tuple[np.ndarray, np.ndarray]]:
+def _densifier(size: int) -> Callable[[pd.Series, pd.Series], np.ndarray]:
     # Local functions are shipped by value, so the executors don't need this package installed.
-    def densify(items: pd.Series, likings: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        """A batch of baskets as matrices of likings and of what was bought, a row per outlet."""
-        cells = np.repeat(np.arange(len(items)), items.map(len)), np.concatenate(items.values)
-        liked, bought = np.zeros((len(items), size)), np.zeros((len(items), size), dtype=bool)
-        liked[cells], bought[cells] = np.concatenate(likings.values), True
-        return liked, bought
+    def densify(items: pd.Series, likings: pd.Series) -> np.ndarray:
+        """A batch of baskets as rows of equal length, so that a chain counts like a kiosk."""
+        liked = np.zeros((len(items), size))
+        outlets = np.repeat(np.arange(len(items)), items.map(len))
+        liked[outlets, np.concatenate(items.values)] = np.concatenate(likings.values)
+        return np.ceil(liked / np.linalg.norm(liked, axis=1, keepdims=True) * _BASKET_SCALE)
 
     return densify
 
 
-def _fit_linear_model(baskets: DataFrame, size: int) -> np.ndarray:
-    """The weight of every product, by row, in predicting every other, by column."""
+def _gram_matrix(baskets: DataFrame, size: int) -> np.ndarray:
+    """How much every two products go together. Each task sums its baskets, and Spark the tasks."""
     densify = _densifier(size)
 
     def task_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gram = np.zeros(size * size, dtype=np.int64)
         for batch in batches:
-            liked, _ = densify(batch["items"], batch["likings"])
+            liked = densify(batch["items"], batch["likings"])
             gram += (liked.T @ liked).astype(np.int64).ravel()
         yield pd.DataFrame({"cell": np.flatnonzero(gram), "value": gram[gram != 0]})
 
@@ -109,33 +97,39 @@ def _fit_linear_model(baskets: DataFrame, size: int) -> np.ndarray:
     cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     gram = np.zeros((size, size))
     gram.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-
-    penalty = _RIDGE_PENALTY * gram.trace() / max(size, 1)
-    precision = np.linalg.inv(gram + penalty * np.eye(size))
-    return np.rint((np.eye(size) - precision / precision.diagonal()) * _WEIGHT_SCALE)
+    return gram
 
 
 def _pick_by_linear_model(baskets: DataFrame, size: int, count: int) -> DataFrame:
-    densify, weights = _densifier(size), _fit_linear_model(baskets, size)
+    densify, gram = _densifier(size), _gram_matrix(baskets, size)
+    ever_bought = gram.diagonal() > 0
+    penalty = _RIDGE_PENALTY * gram.diagonal()[ever_bought].mean() if ever_bought.any() else 1
+    precision = np.linalg.inv(gram + penalty * np.eye(size))
+    # The weight of every product, by row, in predicting every other, by column.
+    weights = np.rint((np.eye(size) - precision / precision.diagonal()) * _WEIGHT_SCALE)
 
     @F.pandas_udf("array<int>")
     def best_new_items(items: pd.Series, likings: pd.Series) -> pd.Series:
-        liked, bought = densify(items, likings)
-        scores = np.where(bought, -np.inf, liked @ weights)
+        liked = densify(items, likings)
+        is_candidate = ever_bought & (liked == 0)
+        scores = np.where(is_candidate, liked @ weights, -np.inf)
         best = np.argsort(-scores, axis=1, kind="stable")[:, :count].astype(np.int32)
-        return pd.Series([picks[:left] for picks, left in zip(best, (~bought).sum(axis=1))])
+        return pd.Series([picks[:left] for picks, left in zip(best, is_candidate.sum(axis=1))])
 
     return baskets.select("outlet_id", best_new_items("items", "likings").alias("picks"))
 
 
 def _pick_by_factorisation(baskets: DataFrame, count: int) -> DataFrame:
-    users = ranked(baskets, ["outlet_id"]).withColumn("user", F.col("position").cast("int"))
-    users = materialize(users)
-    ratings = users.select("user", F.inline(F.arrays_zip("items", "likings")).alias("item", "rating"))
-    factorisation = ALS(rank=_FACTORS, implicitPrefs=True, alpha=10 / _BASKET_SCALE, seed=SEED)
-    # Enough that the outlet with the largest basket still has new ones among them.
-    wanted = count + users.agg(F.max(F.array_size("items"))).first()[0]
-    best = factorisation.fit(ratings).recommendForAllUsers(wanted)
+    largest_basket = baskets.agg(F.max(F.array_size("items"))).first()[0]
+    if largest_basket is None:
+        return baskets.select("outlet_id", F.col("items").alias("picks"))
+    user = F.col("position").cast("int")
+    users = materialize(ranked(baskets, ["outlet_id"]).withColumn("user", user))
+    ratings = F.inline(F.arrays_zip("items", "likings")).alias("item", "rating")
+    factorisation = ALS(rank=_FACTORS, implicitPrefs=True, seed=SEED)
+    model = factorisation.fit(users.select("user", ratings))
+    # So many that even the outlet with the largest basket has enough new ones among them.
+    best = model.recommendForAllUsers(largest_basket + count)
     new_items = F.array_except("recommendations.item", "items")
     return users.join(best, "user").select("outlet_id", F.slice(new_items, 1, count).alias("picks"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratemart.functions.columns import ColumnOrName
+from cratemart.operators.ordering import top_per_group
 
 
 @dataclass(frozen=True)
@@ -25,11 +26,16 @@ class Feed:
         return Feed(self.rows.where(condition), self.key)
 
     def select(self, *columns: ColumnOrName) -> DataFrame:
-        """These or else all columns, once per key. Each task drops its own copies first."""
+        """These or else all columns, once per key.
+
+        Each task drops its own copies before the shuffle, so even a row that was sent a billion
+        times is no burden. Sorting by the key does that faster than hashing whole rows would.
+        """
         columns = columns or self.rows.columns
-        if self.key in (column for column in columns if isinstance(column, str)):
-            return self.rows.select(*columns).distinct()
-        return self.rows.select(self.key, *columns).distinct().drop(self.key)
+        wanted = any(isinstance(column, str) and column == self.key for column in columns)
+        helpers = [] if wanted else [self.key]
+        picked = self.rows.select(*helpers, *columns)
+        return top_per_group(picked, [self.key], [self.key], 1, "_copy").drop("_copy", *helpers)
 
 
 # What a builder takes when it only calls `where` and then `select`: a raw feed, or a stored table
@@ -37,6 +43,11 @@ class Feed:
 Rows = Feed | DataFrame
 
 
+def with_copies(rows: Rows) -> DataFrame:
+    """The rows as they are, for a minimum, maximum or distinct count, which copies can't change."""
+    return rows.rows if isinstance(rows, Feed) else rows
+
+
 def latest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The whole row with the highest `version` of each key, nulls included."""
     return _one_per_key(rows, key, version, F.max_by)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import days_until
-from cratemart.operators.dedupe import Rows
+from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.operators.stack import labelled, stack
 from cratemart.plans.staging.feeds import current_invoices, move_feed, trip_feed, valid_sales
 from cratemart.policy import CLOSING_DAY, ISSUED
@@ -35,8 +35,8 @@ def silent_outlets(sales: Rows, today: date) -> DataFrame:
     """Outlets that have stopped buying but aren't lost yet, with their days of silence."""
     silence = days_until("last_sale", today)
     return (
-        sales.where(F.col("sale_date").between(today - timedelta(LOST_AFTER_DAYS), today))
-        .select("outlet_id", "sale_date")
+        with_copies(sales)
+        .where(F.col("sale_date").between(today - timedelta(LOST_AFTER_DAYS), today))
         .groupBy("outlet_id")
         .agg(F.max("sale_date").alias("last_sale"))
         .where(silence >= SILENT_FROM_DAYS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.dates import in_years
 from cratemart.functions.numbers import ratio, total
-from cratemart.operators.dedupe import Rows
+from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.operators.lookup import lookup
 from cratemart.plans.staging.feeds import valid_sales
 from cratemart.policy import CLOSING_DAY, OPENING_DAY
@@ -35,7 +35,8 @@ def track_cohorts(
     """
     # Outlets that bought in the same years count alike, and there are few such patterns.
     patterns = (
-        sales.where(F.col("outlet_id").isNotNull() & in_years("sale_date", first_year, last_year))
+        with_copies(sales)
+        .where(F.col("outlet_id").isNotNull() & in_years("sale_date", first_year, last_year))
         .select("outlet_id", F.year("sale_date").alias("year"))
         .distinct()
         .groupBy("outlet_id")
@@ -67,13 +68,9 @@ def refresh_flags(outlets: DataFrame, sales: Rows, year: int = CLOSING_DAY.year)
     An active outlet that was a customer for the whole year and bought nothing is switched off.
     None is ever switched on: that is a decision for the sales force.
     """
-    bought = sales.where(F.col("outlet_id").isNotNull())
-    in_turn = ("sale_date", "line_id", "sku", "seller_id")
-    firsts = (
-        bought.select("outlet_id", *in_turn)
-        .groupBy("outlet_id")
-        .agg(F.min(F.struct(*in_turn)).alias("first"))
-    )
+    bought = with_copies(sales).where(F.col("outlet_id").isNotNull())
+    first_sale = F.min(F.struct("sale_date", "line_id", "sku", "seller_id"))
+    firsts = bought.groupBy("outlet_id").agg(first_sale.alias("first"))
     assortments = (
         bought.where(in_years("sale_date", year))
         .select("outlet_id", "sku")

@@ -1,6 +1,6 @@
 """Territory planning: where outlets would be under the planned weights, and who is nearest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions import geo
@@ -8,11 +8,12 @@ from cratemart.functions.draws import draw
 from cratemart.operators.allocation import choose_by_weight
 from cratemart.operators.lookup import lookup
 from cratemart.operators.nearest import nearest_site
-from cratemart.operators.stack import labelled
+from cratemart.operators.stack import labelled, stack
 from cratemart.plans.dimensions.outlet import planned_cluster
 from cratemart.plans.staging.masters import channel_list, entries, with_region
 from cratemart.policy import DEFAULT_SEGMENT
 from cratemart.sources.raw import RawTables
+from cratemart.sources.scratch import materialize
 
 
 def spread_outlets(outlets: DataFrame, provinces: DataFrame, channels: DataFrame) -> DataFrame:
@@ -20,11 +21,18 @@ def spread_outlets(outlets: DataFrame, provinces: DataFrame, channels: DataFrame
 
     Only members with a positive weight get outlets, unless none has one: then all count alike.
     """
+    axes = {"province_id": provinces, "channel_id": channels}
+    members = stack(
+        labelled(table.select(F.col(key).alias("member"), "weight"), axis=key)
+        for key, table in axes.items()
+    )
+    any_weight = F.max("weight").over(Window.partitionBy("axis")) > 0
+    weight = F.when(any_weight, F.col("weight")).otherwise(1.0)
+    members = materialize(members.withColumn("weight", weight))
+
     spread = outlets.select("outlet_id")
-    for members, key in ((provinces, "province_id"), (channels, "channel_id")):
-        any_weight = members.agg(F.max("weight") > 0).scalar()
-        weight = F.when(any_weight, F.col("weight")).otherwise(1.0).alias("weight")
-        options = labelled(members.select(key, weight), axis=key)
+    for key in axes:
+        options = members.withColumnRenamed("member", key)
         chance = draw(f"planned {key}", "outlet_id")
         spread = choose_by_weight(labelled(spread, axis=key), options, "axis", chance).drop("axis")
     return spread

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.numbers import money_total, total
 from cratemart.operators.cube import cube_count_distinct
-from cratemart.operators.dedupe import Rows
+from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.operators.lookup import lookup
 from cratemart.plans.staging.feeds import valid_sales
 from cratemart.plans.staging.masters import with_channel, with_cost, with_outlet, with_region
@@ -25,23 +25,26 @@ def build_sales_cube(sales: Rows, raw: RawTables) -> DataFrame:
     row, so unlike the other measures they don't add up across rows.
     """
 
-    def sliced(*columns: str) -> DataFrame:
-        rows = sales.select(F.year("sale_date").alias("sale_year"), "outlet_id", "sku", *columns)
+    def sliced(lines: Rows, *columns: str) -> DataFrame:
+        rows = lines.select(F.year("sale_date").alias("sale_year"), "outlet_id", "sku", *columns)
         rows = with_outlet(rows, raw.outlets, "province_id", "channel_id")
         rows = with_channel(with_region(rows, raw.provinces), raw.master_lists)
         return lookup(rows, raw.products.select("sku", "category"), "sku", {"category": UNKNOWN})
 
     additive = ("units", "net", "margin")
     cells = (
-        with_cost(sliced("quantity", "net"), raw.products)
+        with_cost(sliced(sales, "quantity", "net"), raw.products)
         .withColumns({"units": F.col("quantity"), "margin": F.col("net") - F.col("cost")})
         .groupBy(*SLICERS)
         .agg(*(F.sum(name).alias(name) for name in additive))
     )
     measures = cells.cube(*SLICERS).agg(*(F.sum(name).alias(name) for name in additive))
+    invoices = sliced(with_copies(sales), "invoice_id")
+    # An outlet comes back to the same cells all the time, so thinning its lines first pays.
+    outlets = sliced(with_copies(sales)).select("outlet_id", *SLICERS).distinct()
     for counts in (
-        cube_count_distinct(sliced("invoice_id"), _BY_VARIETY, "invoice_id", "invoice_count"),
-        cube_count_distinct(sliced(), _BY_VARIETY, "outlet_id", "outlet_count"),
+        cube_count_distinct(invoices, _BY_VARIETY, "invoice_id", "invoice_count"),
+        cube_count_distinct(outlets, _BY_VARIETY, "outlet_id", "outlet_count"),
     ):
         measures = measures.unionByName(counts, allowMissingColumns=True)
     return measures.groupBy(*SLICERS).agg(

@@ -38,9 +38,10 @@ class MonthlyTable:
         return self._scan(self._month_folders())
 
     def read_load(self, load: str) -> DataFrame:
-        """The rows that one load stored, which must be at least one."""
+        """The rows that one load stored, found without listing the files of the others."""
         folders = posixpath.join(self.path, f"{_MONTH_FOLDER}*", f"load={load}")
-        return self.spark.read.schema(self.columns).parquet(folders)
+        months = (path.split("/")[-2] for path in SharedPath(self.spark, folders).matches())
+        return self._scan(posixpath.join(month, f"load={load}") for month in months)
 
     def add(self, arrivals: Feed, load: str | None = None) -> int:
         """Store the arrivals whose key isn't stored yet, and return how many they were.
