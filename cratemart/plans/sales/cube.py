@@ -25,23 +25,25 @@ def build_sales_cube(sales: Rows, raw: RawTables) -> DataFrame:
     row, so unlike the other measures they don't add up across rows.
     """
 
-    def sliced(lines: Rows, *columns: str) -> DataFrame:
+    def categorised(lines: Rows, *columns: str) -> DataFrame:
         rows = lines.select(F.year("sale_date").alias("sale_year"), "outlet_id", "sku", *columns)
-        rows = with_outlet(rows, raw.outlets, "province_id", "channel_id")
-        rows = with_channel(with_region(rows, raw.provinces), raw.master_lists)
         return lookup(rows, raw.products.select("sku", "category"), "sku", {"category": UNKNOWN})
 
+    def located(rows: DataFrame) -> DataFrame:
+        rows = with_outlet(rows, raw.outlets, "province_id", "channel_id")
+        return with_channel(with_region(rows, raw.provinces), raw.master_lists)
+
     additive = ("units", "net", "margin")
     cells = (
-        with_cost(sliced(sales, "quantity", "net"), raw.products)
+        with_cost(located(categorised(sales, "quantity", "net")), raw.products)
         .withColumns({"units": F.col("quantity"), "margin": F.col("net") - F.col("cost")})
         .groupBy(*SLICERS)
         .agg(*(F.sum(name).alias(name) for name in additive))
     )
     measures = cells.cube(*SLICERS).agg(*(F.sum(name).alias(name) for name in additive))
-    invoices = sliced(with_copies(sales), "invoice_id")
-    # An outlet comes back to the same cells all the time, so thinning its lines first pays.
-    outlets = sliced(with_copies(sales)).select("outlet_id", *SLICERS).distinct()
+    invoices = located(categorised(with_copies(sales), "invoice_id"))
+    # Thinned before the join, even the largest account has only one row per year and category.
+    outlets = located(categorised(with_copies(sales)).drop("sku").distinct())
     for counts in (
         cube_count_distinct(invoices, _BY_VARIETY, "invoice_id", "invoice_count"),
         cube_count_distinct(outlets, _BY_VARIETY, "outlet_id", "outlet_count"),
