@@ -80,7 +80,8 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast monthly demand per product and back-test the forecast on the last closed year."""
     raw = RawTables(spark, data_dir)
     tested = materialize(backtest_demand(valid_sales(raw.invoice_lines), raw.products))
-    errors = (F.abs(F.col(name) - F.col("actual_units")) for name in ("forecast_units", "naive_units"))
+    actual = F.col("actual_units")
+    errors = (F.abs(F.col("forecast_units") - actual), F.abs(F.col("naive_units") - actual))
     log.info(
         "demand back-test: the forecast is off by %.0f units, repeating last year by %.0f",
         *tested.agg(*map(total, errors)).first(),

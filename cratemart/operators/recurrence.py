@@ -33,7 +33,7 @@ def linear_recurrence(blocks: Blocks, keep: Column, add: Column, name: str) -> D
 
 
 def _composed_within_blocks(blocks: Blocks, keep: Column, add: Column) -> DataFrame:
-    """Each row with the single step, `_keep` and `_add`, that leads to it from its block's start."""
+    """Each row with the one step, `_keep` and `_add`, that leads to it from its block's start."""
 
     # A local function is shipped by value, so the executors don't need this package installed.
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,7 +51,7 @@ def _silent_for(gaps: Decimal) -> Column:
 
 
 def score_churn_risk(sales: Rows, as_of: date = CLOSING_DAY) -> DataFrame:
-    """Per outlet: its silence in units of its mean gap. One purchase day gives no rhythm to rate."""
+    """Per outlet: its silence in units of its mean gap. One purchase day gives no rhythm."""
     mean_gap = ratio("days_spanned", F.col("purchase_days") - 1)
     level = (
         F.when(mean_gap.isNull(), "unrated")

@@ -73,7 +73,9 @@ def classify_by_revenue(sales: Rows, year: int = CLOSING_DAY.year) -> DataFrame:
     )
 
 
-def estimate_ticket_quantiles(sales: Rows, outlets: DataFrame, master_lists: DataFrame) -> DataFrame:
+def estimate_ticket_quantiles(
+    sales: Rows, outlets: DataFrame, master_lists: DataFrame
+) -> DataFrame:
     """Per channel and year: the number of tickets, and tickets close to the usual quantiles."""
     sold = sales.select("invoice_id", "outlet_id", F.year("sale_date").alias("sale_year"), "net")
     quantiles = F.percentile_approx("ticket", [*TICKET_QUANTILES.values()], QUANTILE_ACCURACY)

@@ -78,7 +78,8 @@ def build_promotions(master_lists: DataFrame) -> DataFrame:
 
 def build_clusters(spark: SparkSession) -> DataFrame:
     """The four strategic clusters."""
-    return literal_table(spark, [(*cluster, cluster[0]) for cluster in CLUSTERS], DIM_CLUSTER.columns)
+    clusters = literal_table(spark, CLUSTERS, "cluster_id int, name string, description string")
+    return clusters.withColumn("priority", F.col("cluster_id"))
 
 
 def dim_channel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,7 +42,8 @@ def final_payslips(payslips: Rows) -> DataFrame:
 
 def build_payroll(payslips: Rows, employees: DataFrame, master_lists: DataFrame) -> DataFrame:
     """The final payslips with net pay and department. Slips of unknown employees stay."""
-    paid = lookup(final_payslips(payslips), employees.select("employee_id", "job_id"), "employee_id")
+    jobs = employees.select("employee_id", "job_id")
+    paid = lookup(final_payslips(payslips), jobs, "employee_id")
     placed = lookup(paid, job_titles(master_lists), "job_id")
     return placed.withColumn("net_pay", F.col("gross_pay") - F.col("deductions"))
 

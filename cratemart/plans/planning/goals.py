@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import in_years
-from cratemart.functions.numbers import money, money_total, or_zero, ratio
+from cratemart.functions.numbers import money, money_total, ratio
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
 from cratemart.plans.staging.feeds import valid_sales
@@ -67,7 +67,7 @@ def compare_with_targets(sales: Rows, targets: DataFrame) -> DataFrame:
 
 
 def chance_of_goal(sales: Rows, base_year: int = CLOSING_DAY.year) -> DataFrame:
-    """Per depot that sold in the base year: its next goal, expected revenue and chance to get there.
+    """Per depot that sold in the base year: its next goal, expected revenue and chance of success.
 
     Each month of the next year repeats one of its own last year-on-year changes, independently of
     the other months, and doesn't fall below zero. The chance is exact, not simulated: the outcomes
@@ -76,9 +76,7 @@ def chance_of_goal(sales: Rows, base_year: int = CLOSING_DAY.year) -> DataFrame:
     """
     months = F.col("months")
     mean_total = F.aggregate(F.flatten(months), F.lit(0.0), lambda so_far, net: so_far + net)
-    first_half = F.transform(
-        _totals(F.slice(months, 1, 6)), lambda net: _entry(net, is_need=False)
-    )
+    first_half = F.transform(_totals(F.slice(months, 1, 6)), lambda net: _entry(net, is_need=False))
     second_half = F.transform(
         _totals(F.slice(months, 7, 6)), lambda net: _entry(F.col("goal") - net, is_need=True)
     )
@@ -130,7 +128,10 @@ def _totals(months: Column) -> Column:
     """Every sum that takes one outcome from each month."""
 
     def extend(totals: Column, outcomes: Column) -> Column:
-        return F.flatten(F.transform(totals, lambda t: F.transform(outcomes, lambda o: money(t + o))))
+        def continued(so_far: Column) -> Column:
+            return F.transform(outcomes, lambda outcome: money(so_far + outcome))
+
+        return F.flatten(F.transform(totals, continued))
 
     return F.aggregate(months, F.array(money(F.lit(0))), extend)
 

@@ -125,13 +125,13 @@ def foreign_key_report(
     """Check the links of the star schema and count the rows that point to nothing."""
     raw = RawTables(spark, data_dir)
 
-    def target(name: str) -> DataFrame:
-        return raw.read(name) if name in RAW_SCHEMAS else entries(raw.master_lists, name)
+    def orphans_of(table: str, link: str) -> DataFrame:
+        name = LINKS[table, link]
+        target = raw.read(name) if name in RAW_SCHEMAS else entries(raw.master_lists, name)
+        found = find_orphans(raw.read(table), link, target)
+        return labelled(found, table_name=table, column_name=link)
 
-    orphans = stack(
-        labelled(find_orphans(raw.read(table), link, target(to)), table_name=table, column_name=link)
-        for (table, link), to in LINKS.items()
-    )
+    orphans = stack(orphans_of(table, link) for table, link in LINKS)
     counts = {"orphan_rows": F.sum("row_count"), "orphan_keys": F.count("*")}
     report = _summarise(raw, LINKS, ORPHAN_VALUES.publish(orphans, output_dir), counts)
     return report.withColumn("intact", F.col("orphan_rows") == 0)

@@ -75,7 +75,7 @@ def invoice_states(spark: SparkSession, output_dir: str) -> ShardedTable:
 
 
 def merge_revisions(states: ShardedTable, revisions: DataFrame, version: int) -> None:
-    """Insert unknown invoices, and replace a stored one, nulls included, only by a higher revision."""
+    """Insert unknown invoices; replace a stored one, nulls included, only by a higher revision."""
     state = ("revision", "outlet_id", "status", "payment_means", "due_on", "paid_on")
     stamps = (F.lit(version).alias(stamp) for stamp in ("inserted_in", "updated_in"))
     # Between equal revisions the stored one wins, so a repeated row doesn't count as an update.

@@ -57,7 +57,7 @@ def measure_uplift(sales: Rows, master_lists: DataFrame) -> DataFrame:
 
 
 def spread_budgets(sales: Rows, budgets: Mapping[int, int] = PROMOTION_BUDGETS) -> DataFrame:
-    """Charge each year's budget to its promoted sales by their net, so that no cent is left over."""
+    """Charge each year's budget to its promoted sales by their net, with no cent left over."""
     year = F.year("sale_date")
     is_charged = F.col("promo_id").isNotNull() & (F.col("net") > 0) & year.isin(*budgets)
     promoted = sales.where(is_charged).select("line_id", year.alias("sale_year"), "promo_id", "net")

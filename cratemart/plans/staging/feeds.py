@@ -50,9 +50,7 @@ def valid_sales(invoice_lines: DataFrame) -> Feed:
 
 def rejected_lines(invoice_lines: DataFrame) -> Feed:
     """The lines that are no sales, each with the first rule that it breaks as its `reason`."""
-    broken = (
-        F.when(~rule.eqNullSafe(True), reason) for reason, rule in _sale_rules().items()
-    )
+    broken = (F.when(~rule.eqNullSafe(True), reason) for reason, rule in _sale_rules().items())
     judged = invoice_lines.withColumn("reason", F.coalesce(*broken))
     return line_feed(judged.where(F.col("reason").isNotNull()))
 

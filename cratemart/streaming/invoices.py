@@ -41,7 +41,8 @@ def stream_open_invoices(
     """Keep every invoice's state, and each customer's count of open, paid and voided invoices."""
     job = StreamJob("open_invoices", spark, data_dir, output_dir, pace)
     states = invoice_states(spark, job.path(job.name))
-    tallies = ShardedTable(spark, job.path(job.name, "tallies"), TALLY_COLUMNS, id_runs("outlet_id"))
+    tally_path = job.path(job.name, "tallies")
+    tallies = ShardedTable(spark, tally_path, TALLY_COLUMNS, id_runs("outlet_id"))
 
     def follow(revisions: DataFrame, batch_id: int) -> None:
         merge_revisions(states, revisions, batch_id)

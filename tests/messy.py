@@ -43,7 +43,8 @@ class _Dice(random.Random):
 
     def arrival(self, day):
         hours = self.choice([-30, 0, 0, 12, 24, 36, 48, 191, 192, 2000])
-        return datetime.combine(day, time()) + timedelta(hours=hours, microseconds=self.randrange(2))
+        delay = timedelta(hours=hours, microseconds=self.randrange(2))
+        return datetime.combine(day, time()) + delay
 
     def place(self):
         return {

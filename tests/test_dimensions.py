@@ -46,7 +46,9 @@ def test_geography(spark, folder):
     )
     income = query_rows(
         folder,
-        "SELECT parent, name, weight FROM master_lists WHERE list_name = 'income' ORDER BY entry_id",
+        """
+        SELECT parent, name, weight FROM master_lists WHERE list_name = 'income' ORDER BY entry_id
+        """,
     )
 
     def levels(region):
@@ -163,7 +165,8 @@ def test_routes(spark, folder):
         assert vehicles[route.vehicle_id] == [route.depot_id, route.vehicle_model]
         assert sellers[route.seller_id] == [route.depot_id, route.seller_name]
         assert route.province_id in (capacity[route.depot_id][1] or provinces)
-        (region, *origin), (name, *destination) = depots[route.depot_id], provinces[route.province_id]
+        region, *origin = depots[route.depot_id]
+        name, *destination = provinces[route.province_id]
         assert route.province_name == name
         journey = (route.distance_km, route.road_type, route.travel_hours)
         if None in destination:

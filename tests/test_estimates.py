@@ -59,7 +59,7 @@ def test_ticket_quantiles_are_tickets_of_nearly_the_right_rank(spark, datasets,
 
 
 @DATASETS
-def test_the_audit_sample_takes_up_to_three_different_invoices_of_each_group(spark, datasets, dataset):
+def test_the_audit_takes_up_to_three_different_invoices_of_each_group(spark, datasets, dataset):
     groups = query_rows(
         datasets[dataset],
         """
@@ -69,7 +69,8 @@ def test_the_audit_sample_takes_up_to_three_different_invoices_of_each_group(spa
     )
     invoices = {(seller, year): set(ids) for seller, year, ids in groups}
     drawn = defaultdict(set)
-    for *group, slot, invoice, population in rows_of(invoice_audit_sample(spark, datasets[dataset])):
+    sample = invoice_audit_sample(spark, datasets[dataset])
+    for *group, slot, invoice, population in rows_of(sample):
         drawn[tuple(group)].add(invoice)
         assert (slot, population) == (len(drawn[tuple(group)]), len(invoices[tuple(group)]))
     for group, ids in invoices.items():
@@ -78,13 +79,15 @@ def test_the_audit_sample_takes_up_to_three_different_invoices_of_each_group(spa
 
 
 def test_a_long_invoice_is_no_likelier_to_be_audited_and_the_seed_decides(spark, data_dir):
+    day = date(2024, 1, 1)
     lines = [
-        sale(100 * seller + n, date(2024, 1, 1), seller_id=seller, invoice_id=6 * seller + min(n, 5))
+        sale(100 * seller + n, day, seller_id=seller, invoice_id=6 * seller + min(n, 5))
         for seller in range(1000)
         for n in range(20)
     ]
     raw = RawTables(spark, data_dir(invoice_lines=lines))
     sample = rows_of(sample_invoices(raw.invoice_lines))
-    assert Counter(row[3] % 6 for row in sample) == pytest.approx(dict.fromkeys(range(6), 500), 0.12)
+    times_drawn = Counter(invoice % 6 for _, _, _, invoice, _ in sample)
+    assert times_drawn == pytest.approx(dict.fromkeys(range(6), 500), rel=0.12)
     assert rows_of(sample_invoices(raw.invoice_lines.repartition(5))) == sample
     assert rows_of(sample_invoices(raw.invoice_lines, seed=1)) != sample

@@ -44,9 +44,10 @@ def test_a_build_that_fails_halfway_is_completed_by_the_next(
         depots=[{"depot_id": 9}, {"depot_id": 4, "name": "Planta Sur", "latitude": 18.5}],
         products=[{"sku": "A", "weight": 0.2}] * 2,
     )
-    with monkeypatch.context() as patch, pytest.raises(ValueError, match="missing declared columns"):
+    with monkeypatch.context() as patch:
         patch.setattr(mart.fleet, "build_vehicles", lambda vehicles, depots: vehicles)
-        mart.dimension_mart_build(spark, folder, output_dir)
+        with pytest.raises(ValueError, match="missing declared columns"):
+            mart.dimension_mart_build(spark, folder, output_dir)
     assert not Path(output_dir, "dim_route").exists()
 
     mart.dimension_mart_build(spark, folder, output_dir)
@@ -113,7 +114,9 @@ def test_interactions_tell_the_story_of_an_invoice(spark, data_dir):
 def test_the_command_line_passes_a_jobs_own_options(spark, datasets, output_dir, capsys):
     saved = f"{output_dir}/report"
     span = ["--first", "2024-02-01", "--last", "2024-02-29"]
-    main(["demo_mart_build", datasets["sf0.001"], "--output-dir", output_dir, "--save", saved, *span])
+    places = ["--output-dir", output_dir, "--save", saved]
+    main(["demo_mart_build", datasets["sf0.001"], *places, *span])
     assert "dim_calendar" in capsys.readouterr().out
-    assert ("dim_calendar", 29) in rows_of(spark.read.parquet(saved).select("table_name", "row_count"))
+    report = spark.read.parquet(saved).select("table_name", "row_count")
+    assert ("dim_calendar", 29) in rows_of(report)
     assert Path(output_dir, "fact_sales", "_SUCCESS").exists()

@@ -45,9 +45,8 @@ def test_a_version_is_taken_whole_with_its_nulls(table):
 
 def test_enrich_treats_repeated_keys_as_told(table):
     rows = table("key string", ("once",), ("twice",), ("never",), (None,))
-    rates = table(
-        "key string, entry int, rate int", ("once", 1, 10), ("twice", 3, 5), ("twice", 2, 20), (None, 4, 9)
-    )
+    listed = [("once", 1, 10), ("twice", 3, 5), ("twice", 2, 20), (None, 4, 9)]
+    rates = table("key string, entry int, rate int", *listed)
 
     def enriched(on_duplicate):
         joined = enrich(rows, rates, "key", on_duplicate, first_by="entry", defaults={"rate": 0})
@@ -79,7 +78,8 @@ def test_weights_become_shares(table, weights, shares, is_whole):
 
 def test_ranks_and_running_totals_continue_across_blocks(table):
     dice = random.Random(1)
-    rows = [(dice.choice(["hot"] * 8 + ["cold", None]), n, dice.choice([None, -3, 5])) for n in range(900)]
+    groups = ["hot"] * 8 + ["cold", None]
+    rows = [(dice.choice(groups), n, dice.choice([None, -3, 5])) for n in range(900)]
     result = ranked(table("g string, n int, v int", *rows), [F.desc("n")], by=["g"], running=["v"])
     assert result.count() == len(rows)
     for row in result.collect():
@@ -91,7 +91,7 @@ def test_ranks_and_running_totals_continue_across_blocks(table):
 
 def test_tied_rows_share_a_rank(table):
     result = ranked(table("v int", *((n % 10,) for n in range(500))), ["v"])
-    assert {(row.v, row.position) for row in result.collect()} == {(v, 50 * v + 1) for v in range(10)}
+    assert set(rows_of(result.select("v", "position"))) == {(v, 50 * v + 1) for v in range(10)}
 
 
 def test_a_hot_series_is_cut_into_even_blocks(spark):
@@ -103,10 +103,8 @@ def test_a_hot_series_is_cut_into_even_blocks(spark):
 
 def test_a_recurrence_equals_the_loop_across_blocks_and_batches(table):
     dice = random.Random(2)
-    rows = [
-        (dice.choice([1] * 8 + [2, None]), n, dice.choice([0.0] + [0.999, 1.0, 0.9] * 99), dice.random())
-        for n in range(1500)
-    ]
+    groups, keeps = [1] * 8 + [2, None], [0.0] + [0.999, 1.0, 0.9] * 99
+    rows = [(dice.choice(groups), n, dice.choice(keeps), dice.random()) for n in range(1500)]
     expected, x = {}, defaultdict(float)
     for series, n, keep, add in rows:
         expected[n] = x[series] = keep * x[series] + add
@@ -157,19 +155,18 @@ def test_roll_up_equals_walking_up_from_every_node(table, shape):
 
 def test_cube_distinct_counts_equal_sparks_own(table):
     dice = random.Random(4)
-    rows = table(
-        "a string, b int, c string, id int",
-        *(
-            (dice.choice("xyz"), dice.randrange(3), dice.choice(["", "p"]), dice.choice([0, n // 3]))
-            for n in range(600)
-        ),
+    records = (
+        (dice.choice("xyz"), dice.randrange(3), dice.choice(["", "p"]), dice.choice([0, n // 3]))
+        for n in range(600)
     )
+    rows = table("a string, b int, c string, id int", *records)
     expected = rows.cube("a", "b", "c").agg(F.count_distinct("id"))
     assert rows_of(cube_count_distinct(rows, ["a", "b", "c"], "id", "ids")) == rows_of(expected)
 
 
 def test_best_match_prefers_equal_names_and_then_the_list_order(table):
-    names = table("name string, n int", ("CAMIÓN", 2), ("de Camión", 1), ("Jefe de Camión", 3), ("q", 4))
+    listed = [("CAMIÓN", 2), ("de Camión", 1), ("Jefe de Camión", 3), ("q", 4)]
+    names = table("name string, n int", *listed)
     expected = {
         "Jefe de Camión": "Jefe de Camión",
         "jefe de camión": "de Camión",
@@ -204,15 +201,16 @@ def test_nearest_site_equals_trying_all(table, inline_sites):
     }
 
     def located(key, spots):
-        listed = enumerate([*spots, (None, 1.0), (91.0, 0.0)])
-        return table(f"{key} bigint, latitude double, longitude double", *((n, *at) for n, at in listed))
+        listed = ((n, *at) for n, at in enumerate([*spots, (None, 1.0), (91.0, 0.0)]))
+        return table(f"{key} bigint, latitude double, longitude double", *listed)
 
     found = nearest_site(located("place", places), located("site", sites), "site", inline_sites)
     assert dict(found.select("place", "site").collect()) == expected
 
 
 def test_every_draw_falls_to_exactly_one_option(table):
-    options = table("g int, pick string, weight double", (1, "a", 0.1), (1, "b", 1e-30), (1, "c", 0.3))
+    weighted = [(1, "a", 0.1), (1, "b", 1e-30), (1, "c", 0.3)]
+    options = table("g int, pick string, weight double", *weighted)
     draws = [0.0, math.nextafter(0.25, 0), 0.25, math.nextafter(1, 0)]
     rows = table("g int, n int, u double", *((1, n, u) for n, u in enumerate(draws)))
     chosen = choose_by_weight(rows, options, "g", F.col("u"))

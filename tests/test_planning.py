@@ -82,7 +82,12 @@ def test_segments_follow_their_channels_weights_and_clusters_their_segment(spark
     )
     outlets = outlet_segment_allocation(spark, folder).collect()
     drawn = Counter(row[2:] for row in outlets if row.channel_id == 1)
-    shares = {("A", 1): 0.25 * 0.6, ("A", 2): 0.25 * 0.4, ("E", 3): 0.75 * 0.7, ("E", 4): 0.75 * 0.3}
+    shares = {
+        ("A", 1): 0.25 * 0.6,
+        ("A", 2): 0.25 * 0.4,
+        ("E", 3): 0.75 * 0.7,
+        ("E", 4): 0.75 * 0.3,
+    }
     assert_shares(drawn, {(*outcome, False): share for outcome, share in shares.items()})
     assert Counter(row[2:] for row in outlets if row.channel_id != 1) == {("E", 4, True): 12_000}
 

@@ -79,7 +79,8 @@ def test_a_report_is_the_same_from_the_stored_fact(spark, datasets):
 
 def test_sales_without_a_header_are_warned_about(spark, data_dir, caplog):
     lines = [sale(1, JANUARY), sale(2, JANUARY, invoice_id=9), sale(3, JANUARY, invoice_id=9)]
-    dim_invoice(spark, data_dir(invoice_lines=lines, invoice_headers=[header(1, 1, "Emitida", NOON)]))
+    headers = [header(1, 1, "Emitida", NOON)]
+    dim_invoice(spark, data_dir(invoice_lines=lines, invoice_headers=headers))
     assert "2 sales have no invoice header" in caplog.text
 
 
@@ -101,10 +102,12 @@ def test_a_refresh_adds_files_only_to_months_that_gain_a_line(spark, data_dir, o
 @pytest.mark.parametrize("load", [None, "batch-7"])
 def test_a_load_that_stored_only_some_months_is_completed(spark, data_dir, output_dir, load):
     folder = data_dir(invoice_lines=[sale(1, JANUARY), sale(2, FEBRUARY)])
-    sales, table = valid_sales(RawTables(spark, folder).invoice_lines), stored_sales(spark, output_dir)
+    sales = valid_sales(RawTables(spark, folder).invoice_lines)
+    table = stored_sales(spark, output_dir)
     table.add(sales.where(F.col("sale_date") == JANUARY), load)
     table.add(sales, load)
-    assert rows_of((table.read_load(load) if load else table.read()).select("line_id")) == [(1,), (2,)]
+    stored = table.read_load(load) if load else table.read()
+    assert rows_of(stored.select("line_id")) == [(1,), (2,)]
 
 
 @pytest.fixture
@@ -114,7 +117,8 @@ def merge(spark, data_dir, output_dir):
 
     def run(*revisions, alter=lambda rows: rows):
         folder = data_dir(invoice_headers=[header(*revision, NOON) for revision in revisions])
-        merge_revisions(states, alter(RawTables(spark, folder).invoice_headers), states.next_version())
+        arrived = alter(RawTables(spark, folder).invoice_headers)
+        merge_revisions(states, arrived, states.next_version())
         return rows_of(states.read().select("invoice_id", "revision", "status"))
 
     return run
@@ -157,7 +161,8 @@ def test_the_gate_writes_only_the_tables_that_pass(spark, data_dir, output_dir,
         trips=[{"trip_id": 1, "stops_done": 65535}],
     )
     strict_cast_gate(spark, folder, output_dir)
-    vehicles = spark.read.parquet(f"{output_dir}/compact/vehicles").select("model_year", "has_gps", "cost")
+    published = spark.read.parquet(f"{output_dir}/compact/vehicles")
+    vehicles = published.select("model_year", "has_gps", "cost")
     assert [kind for _, kind in vehicles.dtypes] == ["smallint", "boolean", "float"]
     assert rows_of(vehicles) == [(2019, True, 5.0)]
     assert not Path(output_dir, "compact", "trips").exists()

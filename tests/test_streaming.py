@@ -53,7 +53,8 @@ def test_restarts_and_batch_boundaries_change_nothing(spark, landing, output_dir
     for parts in ([0], [1, 2], [], [1]):
         for part in parts:
             landing.deliver_messy(part, 3)
-        landing.assert_caught_up(job, job(spark, landing.folder, output_dir, Pace(files_per_batch=1)))
+        result = job(spark, landing.folder, output_dir, Pace(files_per_batch=1))
+        landing.assert_caught_up(job, result)
 
 
 def _failing_afterwards(action):
@@ -74,15 +75,18 @@ def test_a_batch_that_was_cut_off_is_replayed_without_doubling(
 
     with monkeypatch.context() as after_first_write:
         for module in (monthly, sharded):
-            after_first_write.setattr(module, "write_parquet", _failing_afterwards(module.write_parquet))
+            write_and_fail = _failing_afterwards(module.write_parquet)
+            after_first_write.setattr(module, "write_parquet", write_and_fail)
         with pytest.raises(StreamingQueryException, match="power cut"):
             job(spark, landing.folder, output_dir)
 
     run = StreamJob.run
+
+    def run_and_fail(self, rows, handle):
+        run(self, rows, _failing_afterwards(handle))
+
     with monkeypatch.context() as after_all_writes:
-        after_all_writes.setattr(
-            StreamJob, "run", lambda self, rows, handle: run(self, rows, _failing_afterwards(handle))
-        )
+        after_all_writes.setattr(StreamJob, "run", run_and_fail)
         with pytest.raises(StreamingQueryException, match="power cut"):
             job(spark, landing.folder, output_dir)
 
@@ -102,20 +106,20 @@ def test_a_late_sale_joins_two_spells(spark, landing, output_dir):
 
 def test_a_higher_revision_takes_an_invoice_from_its_old_outlet(spark, landing, output_dir):
     def counts(*revisions):
-        landing.deliver(
-            invoice_headers=[
-                header(invoice, revision, status, datetime(2025, 1, 1), outlet_id=outlet, due_on=due)
-                for invoice, revision, status, outlet, due in revisions
-            ]
-        )
+        headers = [
+            header(invoice, revision, status, datetime(2025, 1, 1), outlet_id=outlet, due_on=due)
+            for invoice, revision, status, outlet, due in revisions
+        ]
+        landing.deliver(invoice_headers=headers)
         return rows_of(stream_open_invoices(spark, landing.folder, output_dir))
 
     early, late, far = date(2025, 2, 1), date(2025, 3, 1), 3_000_000
-    assert counts((1, 1, "Emitida", 7, early), (2, 2, "Emitida", 7, late)) == [(7, 2, 2, 0, 0, early)]
-    assert counts((1, 2, "Pagada", 7, early), (2, 1, "Anulada", 7, late)) == [(7, 2, 1, 1, 0, late)]
-    assert counts((1, 3, "Anulada", far, None), (2, 3, "Pagada", None, None)) == [
-        (far, 1, 0, 0, 1, None)
-    ]
+    issued = counts((1, 1, "Emitida", 7, early), (2, 2, "Emitida", 7, late))
+    assert issued == [(7, 2, 2, 0, 0, early)]
+    paid_and_stale = counts((1, 2, "Pagada", 7, early), (2, 1, "Anulada", 7, late))
+    assert paid_and_stale == [(7, 2, 1, 1, 0, late)]
+    moved_away = counts((1, 3, "Anulada", far, None), (2, 3, "Pagada", None, None))
+    assert moved_away == [(far, 1, 0, 0, 1, None)]
 
 
 @pytest.mark.parametrize("ahead", ["invoice_lines", "invoice_headers"])
