@@ -1,4 +1,10 @@
-"""Money and totals. Amounts stay decimal, so a sum never depends on the order of its rows."""
+"""Money and totals. Amounts are exact, so a sum never depends on the order of its rows.
+
+Tables hold money as decimals. On the way between them, the amounts of sales are whole cents in
+columns named `*_cents`, because Spark multiplies and sums integers several times as fast.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,12 +13,44 @@ from cratemart.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
 
+# Rates have four decimals, so they are whole numbers of these parts of 1.
+BASIS_POINTS = 10_000
+
 
 def money(amount: ColumnOrName) -> Column:
-    """A decimal amount in whole cents, with half a cent going away from zero."""
+    """A decimal amount to two decimals, with half a cent going away from zero."""
     return as_column(amount).cast(MONEY)
 
 
+def cents(price: ColumnOrName) -> Column:
+    """A price or cost of the raw tables as whole cents."""
+    return _scaled(price, 100)
+
+
+def basis_points(rate: ColumnOrName) -> Column:
+    """A rate as whole ten-thousandths."""
+    return _scaled(rate, BASIS_POINTS)
+
+
+def pesos(amount_cents: ColumnOrName) -> Column:
+    """Whole cents as money."""
+    return money(as_column(amount_cents).cast("decimal(18,0)") * Decimal("0.01"))
+
+
+def at_rate(amount_cents: ColumnOrName, rate: ColumnOrName) -> Column:
+    """Cents times a rate, in whole cents again, with half a cent going away from zero."""
+    amount, points = as_column(amount_cents), basis_points(rate)
+    # The amount is multiplied in two parts, because the whole product could overflow.
+    whole, rest = quotient(amount, BASIS_POINTS) * points, amount % BASIS_POINTS * points
+    half = F.signum(rest).cast("int") * (BASIS_POINTS // 2)
+    return whole + quotient(rest + half, BASIS_POINTS)
+
+
+def _scaled(value: ColumnOrName, factor: int) -> Column:
+    # A double holds 15 digits and the raw decimals have at most 12, so this loses nothing.
+    return F.rint(as_column(value).cast("double") * factor).cast("bigint")
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """Zero for null. A wider zero would use up digits that products of decimals need."""
     return F.coalesce(value, F.lit(0).cast("tinyint"))
@@ -24,8 +62,13 @@ def total(value: ColumnOrName, where: Column | None = None) -> Column:
     return or_zero(F.sum(counted))
 
 
+def sums(*names: str) -> list[Column]:
+    """The sums of these columns, each under its column's name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def money_total(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """The `total` of an amount, as money."""
+    """The `total` of a decimal amount, as money."""
     return money(total(amount, where))
 
 
@@ -34,9 +77,9 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))
 
 
-def quotient(dividend: Column, divisor: Column) -> Column:
+def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact division of integers or decimals that drops the remainder."""
-    return F.call_function("div", dividend, divisor)
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def clamp(value: Column, lowest: object, highest: object) -> Column:

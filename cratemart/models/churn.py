@@ -45,17 +45,27 @@ def customer_snapshots(sales: Rows, cutoff: date) -> DataFrame:
 
     `periods_back` is 0 for the cutoff itself. Only `churned` looks beyond a snapshot's own day.
     """
-    day = F.last_day(F.add_months(F.lit(cutoff), -HORIZON_MONTHS * F.col("periods_back")))
-    horizon = F.last_day(F.add_months(day, HORIZON_MONTHS))
-    customer_since = F.last_day(F.add_months(day, -CUSTOMER_MONTHS))
-    sale_date, age = F.col("sale_date"), F.col("age")
+
+    def month_end(months_on: int) -> Column:
+        return F.last_day(F.add_months(F.lit(cutoff), months_on))
+
+    periods = (
+        F.struct(
+            F.lit(back).alias("periods_back"),
+            month_end(-back * HORIZON_MONTHS - CUSTOMER_MONTHS).alias("customer_since"),
+            month_end(-back * HORIZON_MONTHS).alias("day"),
+            month_end((1 - back) * HORIZON_MONTHS).alias("horizon"),
+        )
+        for back in range(TRAINING_PERIODS + 1)
+    )
+    sale_date, day, customer_since, age = map(F.col, ("sale_date", "day", "customer_since", "age"))
     return (
         with_copies(sales)
         .where(F.col("outlet_id").isNotNull())
         .select("outlet_id", "sale_date")
         .distinct()
-        .withColumn("periods_back", F.explode(F.lit([*range(TRAINING_PERIODS + 1)])))
-        .where(sale_date <= horizon)
+        .select("*", F.inline(F.array(*periods)))
+        .where(sale_date <= F.col("horizon"))
         .withColumn("age", F.when(sale_date <= day, F.datediff(day, sale_date)))
         .groupBy("outlet_id", "periods_back")
         .agg(

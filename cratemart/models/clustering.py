@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import days_until
-from cratemart.functions.numbers import money_total
+from cratemart.functions.numbers import pesos
 from cratemart.functions.text import recode
 from cratemart.operators.dedupe import Rows
 from cratemart.plans.dimensions.commercial import CLUSTERS
@@ -29,10 +29,10 @@ def buying_habits(sales: Rows, as_of: date = CLOSING_DAY) -> DataFrame:
     recent = F.col("sale_date").between(date(as_of.year - 1, 1, 1), as_of)
     return (
         sales.where(F.col("outlet_id").isNotNull() & recent)
-        .select("outlet_id", "sale_date", "net")
+        .select("outlet_id", "sale_date", "net_cents")
         .groupBy("outlet_id")
         .agg(
-            money_total("net").alias("net"),
+            pesos(F.sum("net_cents")).alias("net"),
             F.count_distinct("sale_date").alias("purchase_days"),
             days_until(F.max("sale_date"), as_of).alias("days_silent"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.functions.numbers import or_zero
+from cratemart.functions.numbers import BASIS_POINTS, basis_points, cents, or_zero
 from cratemart.operators.dedupe import Rows
 from cratemart.plans.staging.feeds import valid_sales
 from cratemart.sources.raw import RawTables
@@ -17,8 +17,9 @@ def fit_elasticities(sales: Rows, fewest_sales: int = FEWEST_SALES) -> DataFrame
     A product needs enough sales at two or more prices. If its quantity never varies, the
     elasticity is 0 and there is no variance for `r_squared` to explain.
     """
-    paid = (F.col("unit_price") * (1 - or_zero("discount_pct"))).cast("decimal(18,6)")
-    log_quantity, log_price = F.log("quantity"), F.log("paid")
+    # In ten-thousandths of a cent, so that equal prices are exactly equal.
+    paid = cents("unit_price") * (BASIS_POINTS - or_zero(basis_points("discount_pct")))
+    log_quantity, log_price = F.log("quantity"), F.log(F.col("paid") / (100 * BASIS_POINTS))
     varies = F.min("quantity") < F.max("quantity")
     slope = F.regr_slope(log_quantity, log_price)
     return (

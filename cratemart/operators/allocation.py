@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.draws import drawn_position
-from cratemart.functions.numbers import money, quotient
+from cratemart.functions.numbers import quotient
 from cratemart.operators.lookup import lookup
 from cratemart.operators.ordering import BLOCK, Blocks, ranked
 from cratemart.sources.scratch import materialize
@@ -14,7 +14,7 @@ from cratemart.sources.scratch import materialize
 # Slices of [0, 1) that turn "which interval holds this draw" into a join on equal keys.
 _SLICES = 64
 
-# Blocks over which each pot of `apportion` is spread. Changing it moves the spare cents.
+# Blocks over which each pot of `apportion` is spread. Changing it moves the spare units.
 _BLOCKS_PER_POT = 4096
 
 
@@ -75,19 +75,19 @@ def assign_one(
 def apportion(
     rows: DataFrame, by: Sequence[str], key: str, weight: str, pot: Column, name: str
 ) -> DataFrame:
-    """Split each group's `pot` of money over its rows by a positive decimal `weight`.
+    """Split each group's `pot` of whole units, such as cents, by a positive integer `weight`.
 
-    The rows line up in an order that depends only on their unique `key`. Each gets the whole cents
-    due up to and including it, less those due before it. So no row is a full cent from its exact
-    share, and a group's amounts add up to its pot.
+    The rows line up in an order that depends only on their unique `key`. Each gets the whole units
+    due up to and including it, less those due before it. So no row is a full unit from its exact
+    share, and a group's parts add up to its pot.
     """
     spread = rows.withColumn(BLOCK, F.pmod(F.xxhash64(key), F.lit(_BLOCKS_PER_POT)))
     lined_up = Blocks(materialize(spread), by, [key]).accumulate(weight)
 
-    def cents_due(weight_so_far: Column) -> Column:
-        pot_cents = (pot * 100).cast("decimal(18,0)")
-        return quotient(pot_cents * weight_so_far, F.col(f"total_{weight}"))
+    def units_due(weight_so_far: Column) -> Column:
+        # In decimals, because the product of two large integers overflows.
+        return quotient(pot.cast("decimal(18,0)") * weight_so_far, F.col(f"total_{weight}"))
 
     through = F.col(f"running_{weight}")
-    cents = cents_due(through) - cents_due(through - F.col(weight))
-    return lined_up.select(*rows.columns, money(cents.cast("decimal(20,0)") / 100).alias(name))
+    part = units_due(through) - units_due(through - F.col(weight))
+    return lined_up.select(*rows.columns, part.alias(name))

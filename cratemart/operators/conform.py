@@ -72,11 +72,8 @@ def enforce(rows: DataFrame, schema: StructType) -> DataFrame:
         if source.simpleString() == target.simpleString():
             return value
         complaint = F.concat(F.lit(f"{field.name} is no {target.simpleString()}: "), value)
-        return (
-            F.when(is_lost(value, source, target), F.raise_error(complaint))
-            .otherwise(convert(value, source, target))
-            .alias(field.name)
-        )
+        refusal = F.when(value.isNotNull(), F.raise_error(complaint))
+        return F.coalesce(convert(value, source, target), refusal).alias(field.name)
 
     return rows.select(*map(enforced, schema))
 

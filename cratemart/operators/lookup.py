@@ -60,8 +60,10 @@ def enrich(
 
 
 def misses(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key is null or not in `table`."""
-    return rows.join(table, _names(on), "left_anti")
+    """The rows whose key is null or not in `table`, which has one row per key."""
+    # Spark would move an anti join below an aggregation of `rows`, and shuffle them all unsummed.
+    keys = table.select(*_names(on), F.lit(True).alias("_found"))
+    return lookup(rows, keys, on).where(F.col("_found").isNull()).drop("_found")
 
 
 def _names(on: str | Sequence[str]) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import days_until, in_years
-from cratemart.functions.numbers import money_total, ratio
+from cratemart.functions.numbers import pesos, ratio, sums, total
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.ordering import top_per_group
 from cratemart.plans.staging.feeds import valid_sales
@@ -26,10 +26,10 @@ def buying_rhythm(sales: Rows, as_of: date) -> DataFrame:
     served = F.col("seller_id").isNotNull()
     return (
         sales.where(F.col("outlet_id").isNotNull() & (F.col("sale_date") <= as_of))
-        .select("line_id", "outlet_id", "sale_date", "seller_id", "net")
+        .select("line_id", "outlet_id", "sale_date", "seller_id", "net_cents")
         .groupBy("outlet_id", "sale_date")
         .agg(
-            F.sum("net").alias("net"),
+            *sums("net_cents"),
             F.max_by("seller_id", F.when(served, F.col("line_id"))).alias("seller_id"),
         )
         .groupBy("outlet_id")
@@ -38,7 +38,7 @@ def buying_rhythm(sales: Rows, as_of: date) -> DataFrame:
             F.max("sale_date").alias("last_purchase"),
             F.datediff(F.max("sale_date"), F.min("sale_date")).alias("days_spanned"),
             days_until(F.max("sale_date"), as_of).alias("days_silent"),
-            money_total("net", where=in_years("sale_date", as_of.year)).alias("year_net"),
+            pesos(total("net_cents", where=in_years("sale_date", as_of.year))).alias("year_net"),
             F.max_by("seller_id", F.when(served, F.col("sale_date"))).alias("seller_id"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import in_years
-from cratemart.functions.numbers import money, money_total, ratio
+from cratemart.functions.numbers import pesos, ratio, sums
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.ordering import ranked
 from cratemart.plans.staging.feeds import valid_sales
@@ -33,15 +33,15 @@ def average_ticket_history(sales: Rows) -> DataFrame:
     so_far = Window.partitionBy("outlet_id").orderBy("ticket_date")
     return (
         sales.where(F.col("outlet_id").isNotNull())
-        .select("outlet_id", "invoice_id", "sale_date", "net")
+        .select("outlet_id", "invoice_id", "sale_date", "net_cents")
         .groupBy("outlet_id", "invoice_id")
-        .agg(F.min("sale_date").alias("ticket_date"), F.sum("net").alias("net"))
+        .agg(F.min("sale_date").alias("ticket_date"), *sums("net_cents"))
         .groupBy("outlet_id", "ticket_date")
-        .agg(F.count("*").alias("day_tickets"), F.sum("net").alias("net"))
+        .agg(F.count("*").alias("day_tickets"), *sums("net_cents"))
         .withColumn("tickets_to_date", F.sum("day_tickets").over(so_far))
-        .withColumn("net_to_date", money(F.sum("net").over(so_far)))
+        .withColumn("net_to_date", pesos(F.sum("net_cents").over(so_far)))
         .withColumn("average_ticket", ratio("net_to_date", "tickets_to_date"))
-        .drop("net")
+        .drop("net_cents")
     )
 
 
@@ -52,23 +52,24 @@ def classify_by_revenue(sales: Rows, year: int = CLOSING_DAY.year) -> DataFrame:
     """
     revenue = (
         sales.where(F.col("outlet_id").isNotNull() & in_years("sale_date", year))
-        .select("outlet_id", "net")
+        .select("outlet_id", "net_cents")
         .groupBy("outlet_id")
-        .agg(money_total("net").alias("net"))
-        .where(F.col("net") > 0)
+        .agg(*sums("net_cents"))
+        .where(F.col("net_cents") > 0)
     )
-    of_better_outlets = F.col("running_net") - F.col("net")
+    of_all_outlets = F.col("total_net_cents")
+    of_better_outlets = F.col("running_net_cents") - F.col("net_cents")
     abc_class = (
-        F.when(of_better_outlets < F.col("total_net") * CLASS_A_SHARE, "A")
-        .when(of_better_outlets < F.col("total_net") * CLASS_B_SHARE, "B")
+        F.when(of_better_outlets < of_all_outlets * CLASS_A_SHARE, "A")
+        .when(of_better_outlets < of_all_outlets * CLASS_B_SHARE, "B")
         .otherwise("C")
     )
-    return ranked(revenue, [F.desc("net"), "outlet_id"], running=["net"]).select(
+    return ranked(revenue, [F.desc("net_cents"), "outlet_id"], running=["net_cents"]).select(
         "outlet_id",
-        "net",
+        pesos("net_cents").alias("net"),
         F.col("position").alias("outlet_rank"),
-        ratio("net", "total_net").alias("net_share"),
-        ratio("running_net", "total_net").alias("cumulative_share"),
+        ratio("net_cents", of_all_outlets).alias("net_share"),
+        ratio("running_net_cents", of_all_outlets).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
 
@@ -77,16 +78,17 @@ def estimate_ticket_quantiles(
     sales: Rows, outlets: DataFrame, master_lists: DataFrame
 ) -> DataFrame:
     """Per channel and year: the number of tickets, and tickets close to the usual quantiles."""
-    sold = sales.select("invoice_id", "outlet_id", F.year("sale_date").alias("sale_year"), "net")
-    quantiles = F.percentile_approx("ticket", [*TICKET_QUANTILES.values()], QUANTILE_ACCURACY)
+    year = F.year("sale_date").alias("sale_year")
+    sold = sales.select("invoice_id", "outlet_id", year, "net_cents")
+    quantiles = F.percentile_approx("net_cents", [*TICKET_QUANTILES.values()], QUANTILE_ACCURACY)
     return (
         with_channel(with_outlet(sold, outlets, "channel_id"), master_lists)
         .groupBy("invoice_id", "channel", "sale_year")
-        .agg(money_total("net").alias("ticket"))
+        .agg(*sums("net_cents"))
         .groupBy("channel", "sale_year")
         .agg(
             F.count("*").alias("ticket_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(TICKET_QUANTILES)),
+            *(pesos(quantiles[index]).alias(name) for index, name in enumerate(TICKET_QUANTILES)),
         )
     )
 

@@ -4,14 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import month_start
-from cratemart.functions.numbers import money, money_total
+from cratemart.functions.numbers import cents, money, pesos, total
 from cratemart.operators.checks import require_none
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import misses
 from cratemart.operators.stack import stack
 from cratemart.plans.finance.payroll import final_payslips
-from cratemart.plans.sales.invoices import payable
-from cratemart.plans.staging.feeds import record_feed, trip_feed, valid_sales, voided_invoices
+from cratemart.plans.staging.feeds import (
+    AMOUNTS,
+    payable_cents,
+    record_feed,
+    trip_feed,
+    valid_sales,
+    voided_invoices,
+)
 from cratemart.plans.staging.masters import with_cost
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
@@ -26,16 +32,21 @@ FACT_LEDGER = MartTable(
 )
 
 
-def _postings(debits: dict[str, Column], credits: dict[str, Column]) -> Column:
-    """Turns a row into one per account, with the columns `account`, `debit` and `credit`."""
-    nothing = F.lit(0)
-    legs = [(account, amount, nothing) for account, amount in debits.items()]
-    legs += [(account, nothing, amount) for account, amount in credits.items()]
-    rows = (
-        F.struct(F.lit(account).alias("account"), money(d).alias("debit"), money(c).alias("credit"))
-        for account, d, c in legs
+def _post(rows: DataFrame, debits: dict[str, Column], credits: dict[str, Column]) -> DataFrame:
+    """Turn each row into one per `account`, with that account's cents as `debit` or `credit`."""
+    legs = (
+        F.struct(F.lit(account), F.lit(side is debits), amount.alias("amount"))
+        for side in (debits, credits)
+        for account, amount in side.items()
+    )
+    posted = rows.select("*", F.inline(F.array(*legs)).alias("account", "is_debit", "posted_cents"))
+    amount, nothing = pesos("posted_cents"), money(F.lit(0))
+    return posted.withColumns(
+        {
+            "debit": F.when(F.col("is_debit"), amount).otherwise(nothing),
+            "credit": F.when(F.col("is_debit"), nothing).otherwise(amount),
+        }
     )
-    return F.inline(F.array(*rows))
 
 
 def post_invoices(sales: Rows, invoice_headers: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,32 +54,30 @@ def post_invoices(sales: Rows, invoice_headers: DataFrame, products: DataFrame)
 
     Raises `DataError`, before anything is handed on, if an invoice's entry doesn't balance.
     """
-    amounts = ("gross", "net", "isc", "itbis")
-    lines = sales.select("invoice_id", "sale_date", "sku", "quantity", *amounts)
+    lines = sales.select("invoice_id", "sale_date", "sku", "quantity", *AMOUNTS.values())
     totals = (
         with_cost(lines, products)
         .groupBy("invoice_id")
         .agg(
             F.min("sale_date").alias("posting_date"),
-            *(money_total(name).alias(name) for name in (*amounts, "cost")),
+            *(total(name).alias(name) for name in (*AMOUNTS.values(), "cost_cents")),
         )
     )
     invoices = materialize(misses(totals, voided_invoices(invoice_headers), "invoice_id"))
     debits = {
-        "receivables": payable(),
-        "discounts": F.col("gross") - F.col("net"),
-        "cost_of_sales": F.col("cost"),
+        "receivables": payable_cents(),
+        "discounts": F.col("gross_cents") - F.col("net_cents"),
+        "cost_of_sales": F.col("cost_cents"),
     }
     credits = {
-        "revenue": F.col("gross"),
-        "isc_payable": F.col("isc"),
-        "itbis_payable": F.col("itbis"),
-        "inventory": F.col("cost"),
+        "revenue": F.col("gross_cents"),
+        "isc_payable": F.col("isc_cents"),
+        "itbis_payable": F.col("itbis_cents"),
+        "inventory": F.col("cost_cents"),
     }
     unbalanced = invoices.where(sum(debits.values()) != sum(credits.values()))
     require_none(unbalanced, "the entry of invoice {invoice_id} doesn't balance")
-    postings = invoices.select("invoice_id", "posting_date", _postings(debits, credits))
-    return postings.where((F.col("debit") != 0) | (F.col("credit") != 0))
+    return _post(invoices, debits, credits).where(F.col("posted_cents") != 0)
 
 
 def close_months(sales: Rows, purchases: Rows, payslips: Rows, trips: Rows) -> DataFrame:
@@ -77,19 +86,20 @@ def close_months(sales: Rows, purchases: Rows, payslips: Rows, trips: Rows) -> D
     The job that reads this fails if a month's debits and credits differ.
     """
 
-    def journal(rows: Rows, day: str, amount: str, debited: str, credited: str) -> DataFrame:
-        monthly = rows.select(month_start(day), amount).groupBy("month_start")
-        return monthly.agg(money_total(amount).alias("amount")).select(
-            "month_start", _postings({debited: F.col("amount")}, {credited: F.col("amount")})
-        )
+    def journal(rows: Rows, day: str, amount: Column, debited: str, credited: str) -> DataFrame:
+        entries = rows.select(month_start(day), amount.alias("amount_cents"))
+        monthly = entries.groupBy("month_start").agg(total("amount_cents").alias("amount_cents"))
+        posted = _post(monthly, {debited: F.col("amount_cents")}, {credited: F.col("amount_cents")})
+        return posted.select("month_start", "account", "debit", "credit")
 
     # No account is in two journals, so the stack has one row per month and account.
+    wages = final_payslips(payslips)
     postings = stack(
         [
-            journal(sales, "sale_date", "net", "receivables", "revenue"),
-            journal(purchases, "record_date", "cost", "raw_materials", "payables"),
-            journal(final_payslips(payslips), "month_start", "gross_pay", "wages", "wages_payable"),
-            journal(trips, "trip_date", "fuel_cost", "fuel", "cash"),
+            journal(sales, "sale_date", F.col("net_cents"), "receivables", "revenue"),
+            journal(purchases, "record_date", cents("cost"), "raw_materials", "payables"),
+            journal(wages, "month_start", cents("gross_pay"), "wages", "wages_payable"),
+            journal(trips, "trip_date", cents("fuel_cost"), "fuel", "cash"),
         ]
     )
     movement = F.sum(F.col("debit") - F.col("credit"))

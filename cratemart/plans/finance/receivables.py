@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import days_until
-from cratemart.functions.numbers import money, money_total, or_zero, ratio, total
+from cratemart.functions.numbers import or_zero, pesos, ratio, sums, total
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
-from cratemart.plans.sales.invoices import payable
-from cratemart.plans.staging.feeds import current_invoices, valid_sales
+from cratemart.plans.staging.feeds import current_invoices, payable_cents, valid_sales
 from cratemart.policy import CLOSING_DAY, ISSUED, OPENING_DAY, PAID
 from cratemart.sources.raw import RawTables
 from cratemart.sources.spine import month_spine
@@ -19,8 +18,7 @@ ON_CREDIT = "Crédito"
 
 
 def _invoice_totals(sales: Rows, amount: Column, name: str) -> DataFrame:
-    lines = sales.select("invoice_id", money(amount).alias(name))
-    return lines.groupBy("invoice_id").agg(F.sum(name).alias(name))
+    return sales.select("invoice_id", amount.alias(name)).groupBy("invoice_id").agg(*sums(name))
 
 
 def age_open_invoices(
@@ -38,13 +36,14 @@ def age_open_invoices(
         .when(overdue <= 90, "61-90")
         .otherwise("over_90")
     )
-    return lookup(unpaid, _invoice_totals(sales, payable(), "amount_due"), "invoice_id").select(
+    amounts = _invoice_totals(sales, payable_cents(), "due_cents")
+    return lookup(unpaid, amounts, "invoice_id").select(
         "invoice_id",
         "outlet_id",
         "due_on",
         overdue.alias("days_overdue"),
         bucket.alias("bucket"),
-        money(or_zero("amount_due")).alias("amount_due"),
+        pesos(or_zero("due_cents")).alias("amount_due"),
     )
 
 
@@ -74,8 +73,8 @@ def rebuild_receivables(
         .groupBy(F.last_day(month).alias("month_end"))
         .agg(
             total("invoices", where=is_open).alias("open_invoices"),
-            money_total("net", where=is_open).alias("open_net"),
-            money_total("net", where=is_overdue).alias("overdue_net"),
+            pesos(total("net_cents", where=is_open)).alias("open_net"),
+            pesos(total("net_cents", where=is_overdue)).alias("overdue_net"),
             total("invoices", where=is_settled).alias("settled_invoices"),
             total("days_to_pay", where=is_settled).alias("days_to_pay"),
         )
@@ -96,7 +95,7 @@ def _credit_vintages(invoice_headers: DataFrame, sales: Rows) -> DataFrame:
     )
     settled_on = F.when(F.col("status") == PAID, F.greatest("paid_on", "created_on"))
     return (
-        lookup(invoices, _invoice_totals(sales, F.col("net"), "net"), "invoice_id")
+        lookup(invoices, _invoice_totals(sales, F.col("net_cents"), "net_cents"), "invoice_id")
         .groupBy(
             F.trunc("created_on", "month").alias("created_in"),
             F.trunc(F.date_add("due_on", 1), "month").alias("overdue_from"),
@@ -104,7 +103,7 @@ def _credit_vintages(invoice_headers: DataFrame, sales: Rows) -> DataFrame:
         )
         .agg(
             F.count("*").alias("invoices"),
-            F.sum("net").alias("net"),
+            *sums("net_cents"),
             F.sum(F.datediff(settled_on, "created_on")).alias("days_to_pay"),
         )
     )

@@ -32,7 +32,7 @@ from cratemart.plans.operations import incidents, inventory, logistics, sustaina
 from cratemart.plans.planning import goals, projection
 from cratemart.plans.quality.weights import master_weight_check
 from cratemart.plans.sales import competitors, facts, invoices
-from cratemart.plans.staging.feeds import line_feed, move_feed
+from cratemart.plans.staging.feeds import line_feed, move_feed, with_cents
 from cratemart.session import side_by_side
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
@@ -212,7 +212,7 @@ def fact_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     run.tables += standalone
 
-    sales, moves = run[facts.FACT_SALES], move_feed(raw.stock_moves)
+    sales, moves = with_cents(run[facts.FACT_SALES]), move_feed(raw.stock_moves)
     headers, outlets, products = raw.invoice_headers, raw.outlets, raw.products
     prices = competitors.shelf_prices(sales, products, outlets)
     run.store(

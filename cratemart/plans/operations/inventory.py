@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cratemart.functions.numbers import pesos, sums
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.ordering import Blocks
 from cratemart.operators.recurrence import linear_recurrence
@@ -37,7 +38,7 @@ def daily_stock(moves: Rows) -> DataFrame:
     return (
         moves.select(*POSITION, "move_date", "units_in", "units_out")
         .groupBy(*POSITION, "move_date")
-        .agg(F.sum("units_in").alias("units_in"), F.sum("units_out").alias("units_out"))
+        .agg(*sums("units_in", "units_out"))
         .withColumn("closing_stock", F.sum(F.col("units_in") - F.col("units_out")).over(history))
     )
 
@@ -45,7 +46,7 @@ def daily_stock(moves: Rows) -> DataFrame:
 def build_inventory(moves: Rows, products: DataFrame) -> DataFrame:
     """The daily stock, valued at the catalogue's standard cost."""
     valued = with_cost(daily_stock(moves), products, units="closing_stock")
-    return valued.withColumnRenamed("cost", "stock_value")
+    return valued.withColumn("stock_value", pesos("cost_cents"))
 
 
 def find_stockout_spells(moves: Rows, as_of: date = CLOSING_DAY) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import month_start
-from cratemart.functions.numbers import money_total, ratio, total
+from cratemart.functions.numbers import cents, money_total, pesos, ratio, sums, total
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
 from cratemart.operators.ordering import ranked
@@ -61,21 +61,22 @@ def summarise_deliveries(trips: Rows) -> DataFrame:
 
 def cost_to_serve(sales: Rows, products: DataFrame, trips: Rows, vehicles: DataFrame) -> DataFrame:
     """Per route and year: what is left of its sales after goods, fuel and vehicles are paid."""
-    by_product = (
-        sales.select("route_id", F.year("sale_date").alias("year_no"), "sku", "quantity", "net")
-        .transform(with_cost, products)
-        .select("route_id", "year_no", "net", "cost")
+    year = F.year("sale_date").alias("year_no")
+    goods = (
+        with_cost(sales.select("route_id", year, "sku", "quantity", "net_cents"), products)
+        .groupBy("route_id", "year_no")
+        .agg(*sums("net_cents", "cost_cents"))
     )
-    amounts = by_product.unionByName(_driving_costs(trips, vehicles), allowMissingColumns=True)
+    amounts = goods.unionByName(_driving_costs(trips, vehicles), allowMissingColumns=True)
     before_vehicles = F.col("net") - F.col("product_cost") - F.col("fuel_cost")
     return (
         amounts.where(F.col("route_id").isNotNull())
         .groupBy("route_id", "year_no")
         .agg(
-            money_total("net").alias("net"),
-            money_total("cost").alias("product_cost"),
+            pesos(total("net_cents")).alias("net"),
+            pesos(total("cost_cents")).alias("product_cost"),
             total("trips").alias("trip_count"),
-            money_total("fuel_cost").alias("fuel_cost"),
+            pesos(total("fuel_cents")).alias("fuel_cost"),
             total("vehicle_cost").alias("vehicle_cost"),
         )
         .withColumn("contribution", before_vehicles.cast("double") - F.col("vehicle_cost"))
@@ -88,7 +89,7 @@ def _driving_costs(trips: Rows, vehicles: DataFrame) -> DataFrame:
     runs = materialize(
         trips.select(*vehicle_day, "route_id", "fuel_cost")
         .groupBy(*vehicle_day, "route_id")
-        .agg(F.count("*").alias("trips"), F.sum("fuel_cost").alias("fuel_cost"))
+        .agg(F.count("*").alias("trips"), F.sum(cents("fuel_cost")).alias("fuel_cents"))
     )
     rates = (
         runs.groupBy(*vehicle_day)
@@ -100,7 +101,7 @@ def _driving_costs(trips: Rows, vehicles: DataFrame) -> DataFrame:
         "route_id",
         F.year("trip_date").alias("year_no"),
         "trips",
-        "fuel_cost",
+        "fuel_cents",
         (F.col("trips") * F.col("cost_per_trip")).alias("vehicle_cost"),
     )
 

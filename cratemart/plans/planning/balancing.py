@@ -1,26 +1,25 @@
 """Plan shares by province and channel that respect the planned weights of both."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import in_years
-from cratemart.functions.numbers import money_total
+from cratemart.functions.numbers import or_zero, pesos, sums
 from cratemart.operators.dedupe import Rows
+from cratemart.operators.lookup import lookup
+from cratemart.operators.raking import rake
+from cratemart.operators.weights import with_share
 from cratemart.plans.staging.feeds import valid_sales
 from cratemart.plans.staging.masters import channel_list, with_outlet
 from cratemart.policy import CLOSING_DAY
-from cratemart.sources.literal import collect_bounded, literal_table
 from cratemart.sources.raw import RawTables
+from cratemart.sources.scratch import materialize
 
 # Added to every cell's share of sales, so that the plan can also fill cells that sold nothing.
 SEED_FLOOR = 0.0001
 
-# Provinces and channels are hand-kept lists; one that is longer than this is taken for a mistake.
-MOST_MEMBERS = 1000
-
-_TOLERANCE = 1e-13
-_MOST_SWEEPS = 1_000_000
+# The two axes of the plan, and the column that holds the weight of a cell's member on each.
+_AXES = {"province_id": "province_weight", "channel_id": "channel_weight"}
 
 
 def balance_plan(
@@ -33,46 +32,25 @@ def balance_plan(
     """Per province and channel with a positive weight: the base year's revenue and its plan share.
 
     The plan keeps the pattern of the sales, scaled by one factor per province and one per channel
-    so that each of them gets its planned weight. Spark reduces the sales to that pattern, whose
-    size depends on the two lists alone, and only the pattern is fitted in memory.
+    so that each of them gets its planned weight.
     """
-    provinces = provinces.where(F.col("weight") > 0).select("province_id", "weight")
-    channels = channels.where(F.col("weight") > 0).select("channel_id", "weight")
-    rows = dict(sorted(collect_bounded(provinces, MOST_MEMBERS)))
-    columns = dict(sorted(collect_bounded(channels, MOST_MEMBERS)))
-    cells = [(province, channel) for province in rows for channel in columns]
-
-    sold = sales.where(in_years("sale_date", base_year)).select("outlet_id", "net")
-    pattern = (
-        with_outlet(sold, outlets, "province_id", "channel_id")
-        .where(F.col("province_id").isin([*rows]) & F.col("channel_id").isin([*columns]))
-        .groupBy("province_id", "channel_id")
-        .agg(money_total("net"))
+    provinces, channels = (
+        members.where(F.col("weight") > 0).select(key, F.col("weight").alias(weight))
+        for members, (key, weight) in zip((provinces, channels), _AXES.items())
     )
-    revenue = {(p, c): net for p, c, net in collect_bounded(pattern, len(cells))}
-    nets = [revenue.get(cell, 0) for cell in cells]
-
-    seed = np.array(nets, dtype=float) / float(sum(nets) or 1) + SEED_FLOOR
-    shares = _rake(seed.reshape(len(rows), len(columns)), [*rows.values()], [*columns.values()])
-    return literal_table(
-        outlets.sparkSession,
-        [(*cell, net, share) for cell, net, share in zip(cells, nets, shares.flat)],
-        f"province_id bigint, channel_id bigint, net_{base_year} decimal(18,2), plan_share double",
+    every_channel = channels.agg(F.collect_list(F.struct("*"))).scalar()
+    grid = provinces.withColumn("channels", every_channel).select("*", F.inline("channels"))
+
+    sold = sales.where(in_years("sale_date", base_year)).select("outlet_id", "net_cents")
+    pattern = with_outlet(sold, outlets, *_AXES).groupBy(*_AXES).agg(*sums("net_cents"))
+    cells = materialize(lookup(grid.drop("channels"), pattern, [*_AXES], {"net_cents": 0}))
+    seeded = with_share(cells, "net_cents", "sales_share").select(
+        *_AXES,
+        *_AXES.values(),
+        pesos("net_cents").alias(f"net_{base_year}"),
+        (or_zero("sales_share") + SEED_FLOOR).alias("plan_share"),
     )
-
-
-def _rake(table: np.ndarray, row_weights: list[float], column_weights: list[float]) -> np.ndarray:
-    """Iterative proportional fitting: scale rows and columns in turn until both sums are met."""
-    if table.size == 0:
-        return table
-    row_targets = np.divide(row_weights, sum(row_weights))
-    column_targets = np.divide(column_weights, sum(column_weights))
-    for _ in range(_MOST_SWEEPS):
-        table = table * (row_targets / table.sum(axis=1))[:, None]
-        table = table * (column_targets / table.sum(axis=0))
-        if np.abs(table.sum(axis=1) - row_targets).max() < _TOLERANCE:
-            return table
-    raise ArithmeticError(f"the plan shares did not settle in {_MOST_SWEEPS} sweeps")
+    return rake(seeded, "plan_share", _AXES).drop(*_AXES.values())
 
 
 def projection_balancing(spark: SparkSession, data_dir: str) -> DataFrame:

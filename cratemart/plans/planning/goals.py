@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import in_years
-from cratemart.functions.numbers import money, money_total, ratio
-from cratemart.operators.dedupe import Rows
+from cratemart.functions.numbers import money, money_total, pesos, ratio
+from cratemart.operators.dedupe import Rows, with_copies
+from cratemart.operators.idsets import count_ids
 from cratemart.operators.lookup import lookup
 from cratemart.plans.staging.feeds import valid_sales
 from cratemart.policy import CLOSING_DAY, FLAT_NET_RATE
@@ -43,21 +44,26 @@ def build_targets(spark: SparkSession) -> DataFrame:
 
 def compare_with_targets(sales: Rows, targets: DataFrame) -> DataFrame:
     """Per year with a target: revenue, lines, invoices and buying outlets against it."""
-    actuals = (
-        sales.select(F.year("sale_date").alias("sale_year"), "invoice_id", "outlet_id", "net")
+    year = F.year("sale_date").alias("sale_year")
+    revenue = (
+        sales.select(year, "net_cents")
         .groupBy("sale_year")
-        .agg(
-            money_total("net").alias("net"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("invoice_id").alias("invoice_count"),
-            F.count_distinct("outlet_id").alias("buying_outlets"),
-        )
+        .agg(pesos(F.sum("net_cents")).alias("net"), F.count("*").alias("line_count"))
     )
+    years = lookup(targets, revenue, "sale_year", {"net": 0, "line_count": 0})
+    for key, name in (("invoice_id", "invoice_count"), ("outlet_id", "buying_outlets")):
+        counts = count_ids(with_copies(sales).select(year, key), ["sale_year"], key, name)
+        years = lookup(years, counts, "sale_year", {name: 0})
+
     net_target = money(F.col("gross_target") * FLAT_NET_RATE)
     invoice_target = F.col("line_target") / PLANNED_LINES_PER_INVOICE
     shortfall = F.greatest(F.col("outlet_target") - F.col("buying_outlets"), F.lit(0))
-    return lookup(targets, actuals, "sale_year", dict.fromkeys(actuals.columns[1:], 0)).select(
-        *actuals.columns,
+    return years.select(
+        "sale_year",
+        "net",
+        "line_count",
+        "invoice_count",
+        "buying_outlets",
         net_target.alias("net_target"),
         ratio("net", net_target).alias("net_attainment"),
         ratio("line_count", "line_target").alias("line_attainment"),
@@ -105,9 +111,9 @@ def _monthly_outlook(sales: Rows, base_year: int) -> DataFrame:
     period = (F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
     return (
         sales.where(in_years("sale_date", years[0], base_year) & F.col("depot_id").isNotNull())
-        .select("depot_id", *period, "net")
+        .select("depot_id", *period, "net_cents")
         .groupBy("depot_id", "year", "month")
-        .agg(F.sum("net").alias("net"))
+        .agg(pesos(F.sum("net_cents")).alias("net"))
         .groupBy("depot_id", "month")
         .agg(
             F.array(*outcomes).alias("outcomes"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import each_month_of, in_years, month_factor, month_share
-from cratemart.functions.numbers import clamp, quotient, ratio, total
+from cratemart.functions.numbers import clamp, pesos, quotient, ratio, total
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
 from cratemart.plans.staging.feeds import move_feed, valid_sales
@@ -53,7 +53,11 @@ def project_sales(sales: Rows, outlets: DataFrame, base_year: int = CLOSING_DAY.
     cell = ("sku", "channel_id", "province_id")
     in_base = F.col("in_base")
     sold = sales.where(in_years("sale_date", base_year - 1, base_year)).select(
-        "outlet_id", "sku", (F.year("sale_date") == base_year).alias("in_base"), "quantity", "net"
+        in_years("sale_date", base_year).alias("in_base"),
+        "outlet_id",
+        "sku",
+        "quantity",
+        "net_cents",
     )
     cells = materialize(
         with_outlet(sold, outlets, "channel_id", "province_id")
@@ -62,7 +66,7 @@ def project_sales(sales: Rows, outlets: DataFrame, base_year: int = CLOSING_DAY.
         .agg(
             total("quantity", where=~in_base).alias("units_before"),
             total("quantity", where=in_base).alias("units"),
-            total("net", where=in_base).alias("net"),
+            pesos(total("net_cents", where=in_base)).alias("net"),
         )
     )
     growth = cells.agg(F.coalesce(ratio(F.sum("units"), F.sum("units_before")), F.lit(1.0)))
@@ -127,12 +131,16 @@ def project_profit(
 ) -> DataFrame:
     """Per scenario, region and month of the next year: units, revenue, cost and gross margin."""
     sold = sales.where(in_years("sale_date", base_year)).select(
-        "outlet_id", "sku", "quantity", "net"
+        "outlet_id", "sku", "quantity", "net_cents"
     )
     regions = (
         with_region(with_outlet(with_cost(sold, products), outlets, "province_id"), provinces)
         .groupBy("region")
-        .agg(*(total(name).cast("double").alias(name) for name in ("quantity", "net", "cost")))
+        .agg(
+            total("quantity").alias("quantity"),
+            (total("net_cents") / 100).alias("net"),
+            (total("cost_cents") / 100).alias("cost"),
+        )
     )
     scenarios = F.array(*(F.struct(*map(F.lit, scenario)) for scenario in SCENARIOS))
     volume = F.col("volume_factor") * month_share("month_start")

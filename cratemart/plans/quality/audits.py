@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.dates import in_years
 from cratemart.functions.draws import draw
-from cratemart.functions.numbers import money, or_zero, total
+from cratemart.functions.numbers import at_rate, or_zero, pesos, total
 from cratemart.functions.text import recode
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import enrich, lookup
@@ -75,7 +75,7 @@ def audit_discounts(sales: Rows, outlets: DataFrame) -> DataFrame:
     """
     segments = outlets.select("outlet_id", valid_segment().alias("segment"))
     discounted = sales.where(F.col("discount_pct") > min(DISCOUNT_CEILINGS.values())).select(
-        "line_id", "sale_date", "outlet_id", "seller_id", "discount_pct", "gross"
+        "line_id", "sale_date", "outlet_id", "seller_id", "discount_pct", "gross_cents"
     )
     excess = F.col("discount_pct") - F.col("ceiling_pct")
     return (
@@ -90,7 +90,7 @@ def audit_discounts(sales: Rows, outlets: DataFrame) -> DataFrame:
             "segment",
             "discount_pct",
             "ceiling_pct",
-            money(F.col("gross") * excess).alias("excess_amount"),
+            pesos(at_rate("gross_cents", excess)).alias("excess_amount"),
         )
     )
 

@@ -5,7 +5,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from cratemart.operators.idsets import repeat_candidates
 from cratemart.operators.lookup import lookup, misses
 from cratemart.operators.stack import labelled, stack
 from cratemart.plans.staging.masters import entries
@@ -61,8 +63,11 @@ _CHECKED_COLUMN = ["table_name", "column_name"]
 
 def find_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Each `value` of the key that is on several rows, and in how many `variants` those come."""
+    is_integer = isinstance(rows.schema[key].dataType, IntegralType)
+    candidates = repeat_candidates(rows, key) if is_integer else None
     return (
-        rows.where(F.col(key).isNotNull())
+        (rows if candidates is None else candidates)
+        .where(F.col(key).isNotNull())
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(key)

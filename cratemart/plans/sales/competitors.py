@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import month_start
-from cratemart.functions.numbers import or_zero, ratio
+from cratemart.functions.numbers import or_zero, pesos, ratio
 from cratemart.operators.dedupe import Rows
 from cratemart.plans.staging.feeds import valid_sales
 from cratemart.plans.staging.masters import with_outlet
@@ -34,11 +34,11 @@ def shelf_prices(sales: Rows, products: DataFrame, outlets: DataFrame) -> DataFr
     catalogue = products.where(F.col("litres") > 0).select(
         "sku", F.upper(F.trim("brand")).alias("brand"), "category", "litres"
     )
-    sold = sales.select(month_start("sale_date"), "outlet_id", "sku", "quantity", "net")
+    sold = sales.select(month_start("sale_date"), "outlet_id", "sku", "quantity", "net_cents")
     return (
         with_outlet(sold, outlets, "province_id")
         .groupBy("month_start", "province_id", "sku")
-        .agg(F.sum("quantity").alias("units"), F.sum("net").alias("paid"))
+        .agg(F.sum("quantity").alias("units"), pesos(F.sum("net_cents")).alias("paid"))
         .join(catalogue, "sku")
         .dropna(subset=["brand", *SHELF])
         .withColumn("litres_sold", F.col("units") * F.col("litres"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.functions.numbers import money_total, total
+from cratemart.functions.numbers import pesos, sums, total
 from cratemart.operators.cube import cube_count_distinct
 from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.operators.lookup import lookup
@@ -11,6 +11,7 @@ from cratemart.plans.staging.feeds import valid_sales
 from cratemart.plans.staging.masters import with_channel, with_cost, with_outlet, with_region
 from cratemart.policy import UNKNOWN
 from cratemart.sources.raw import RawTables
+from cratemart.sources.scratch import materialize
 
 SLICERS = ("sale_year", "region", "channel", "category")
 
@@ -33,26 +34,26 @@ def build_sales_cube(sales: Rows, raw: RawTables) -> DataFrame:
         rows = with_outlet(rows, raw.outlets, "province_id", "channel_id")
         return with_channel(with_region(rows, raw.provinces), raw.master_lists)
 
-    additive = ("units", "net", "margin")
-    cells = (
-        with_cost(located(categorised(sales, "quantity", "net")), raw.products)
-        .withColumns({"units": F.col("quantity"), "margin": F.col("net") - F.col("cost")})
-        .groupBy(*SLICERS)
-        .agg(*(F.sum(name).alias(name) for name in additive))
+    additive = sums("quantity", "net_cents", "margin_cents")
+    # Summed before the join, even the largest account has only one row per year and category.
+    by_outlet = materialize(
+        with_cost(categorised(sales, "quantity", "net_cents"), raw.products)
+        .withColumn("margin_cents", F.col("net_cents") - F.col("cost_cents"))
+        .groupBy("outlet_id", "sale_year", "category")
+        .agg(*additive)
+        .transform(located)
     )
-    measures = cells.cube(*SLICERS).agg(*(F.sum(name).alias(name) for name in additive))
-    invoices = located(categorised(with_copies(sales), "invoice_id"))
-    # Thinned before the join, even the largest account has only one row per year and category.
-    outlets = located(categorised(with_copies(sales)).drop("sku").distinct())
+    measures = by_outlet.groupBy(*SLICERS).agg(*additive).cube(*SLICERS).agg(*additive)
+    invoice_lines = located(categorised(with_copies(sales), "invoice_id"))
     for counts in (
-        cube_count_distinct(invoices, _BY_VARIETY, "invoice_id", "invoice_count"),
-        cube_count_distinct(outlets, _BY_VARIETY, "outlet_id", "outlet_count"),
+        cube_count_distinct(invoice_lines, _BY_VARIETY, "invoice_id", "invoice_count"),
+        cube_count_distinct(by_outlet, _BY_VARIETY, "outlet_id", "outlet_count"),
     ):
         measures = measures.unionByName(counts, allowMissingColumns=True)
     return measures.groupBy(*SLICERS).agg(
-        total("units").alias("units"),
-        money_total("net").alias("net"),
-        money_total("margin").alias("margin"),
+        total("quantity").alias("units"),
+        pesos(total("net_cents")).alias("net"),
+        pesos(total("margin_cents")).alias("margin"),
         total("invoice_count").alias("invoice_count"),
         total("outlet_count").alias("outlet_count"),
     )

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import date_key
+from cratemart.functions.numbers import pesos
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
-from cratemart.plans.staging.feeds import current_invoices, line_feed, rejected_lines, valid_sales
+from cratemart.plans.staging.feeds import (
+    AMOUNTS,
+    amounts_in_pesos,
+    current_invoices,
+    line_feed,
+    rejected_lines,
+    valid_sales,
+)
 from cratemart.plans.staging.masters import entries, with_channel, with_cost, with_outlet
 from cratemart.policy import FLAT_NET_RATE, NO_PROMOTION, SALES_TAX_RATE, UNKNOWN
+from cratemart.session import side_by_side
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
 from cratemart.sources.scratch import materialize
@@ -69,15 +78,17 @@ def build_sales_fact(
     Voided invoices stay. A missing outlet, header or product leaves nulls and never costs a row.
     """
     links = ("invoice_id", "outlet_id", "seller_id", "depot_id", "route_id", "sku", "promo_id")
-    facts = sales.select("line_id", "sale_date", *links, "quantity", "gross", "net", "isc", "itbis")
+    facts = sales.select("line_id", "sale_date", *links, "quantity", *AMOUNTS.values())
     statuses = materialize(current_invoices(invoice_headers, "status"))
     facts = lookup(facts, statuses.withColumnRenamed("status", "invoice_status"), "invoice_id")
     facts = with_cost(with_outlet(facts, outlets, "channel_id", "province_id"), products)
     return facts.withColumns(
         {
+            **amounts_in_pesos(),
             "time_id": date_key("sale_date"),
-            "discount": F.col("gross") - F.col("net"),
-            "margin": F.col("net") - F.col("cost"),
+            "discount": pesos(F.col("gross_cents") - F.col("net_cents")),
+            "cost": pesos("cost_cents"),
+            "margin": pesos(F.col("net_cents") - F.col("cost_cents")),
         }
     )
 
@@ -99,7 +110,7 @@ def build_star_extract(sales: Rows, raw: RawTables) -> DataFrame:
         names(promotions, "promo_id", "promotion"),
     )
     links = ("outlet_id", "seller_id", "sku", "depot_id", "promo_id")
-    wide = sales.select("line_id", "sale_date", *links, "quantity", "net")
+    wide = sales.select("line_id", "sale_date", *links, "quantity", pesos("net_cents").alias("net"))
     for parent in parents:
         wide = lookup(wide, parent, parent.columns[0])
     promotion = F.when(F.col("promo_id").isNull(), NO_PROMOTION).otherwise(F.col("promotion"))
@@ -119,10 +130,17 @@ def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None
     raw = RawTables(spark, data_dir)
     lines = raw.invoice_lines
     output_dir = output_folder(spark, output_dir)
-    quarantined = SALES_QUARANTINE.write(rejected_lines(lines).select(), output_dir)
-    facts = build_sales_fact(valid_sales(lines), raw.invoice_headers, raw.outlets, raw.products)
-    written = FACT_SALES.write(facts, output_dir)
-    read = lines.count()
+
+    def store_sales() -> int:
+        facts = build_sales_fact(valid_sales(lines), raw.invoice_headers, raw.outlets, raw.products)
+        return FACT_SALES.write(facts, output_dir)
+
+    written, quarantined, read = side_by_side(
+        spark,
+        store_sales,
+        lambda: SALES_QUARANTINE.write(rejected_lines(lines), output_dir),
+        lines.count,
+    )
     log.info(
         "fact_sales: %d lines read, %d repeated, %d quarantined, %d written",
         read,

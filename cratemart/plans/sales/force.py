@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import month_start
-from cratemart.functions.numbers import money, money_total, ratio
+from cratemart.functions.numbers import money, pesos, ratio, sums
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.hierarchy import roll_up
 from cratemart.operators.lookup import lookup, misses
@@ -21,11 +21,11 @@ def compute_commissions(
 
     Whoever sold and has a known job is paid, also if they have left or their job isn't in sales.
     """
-    lines = sales.select("invoice_id", "seller_id", month_start("sale_date"), "net")
+    lines = sales.select("invoice_id", "seller_id", month_start("sale_date"), "net_cents")
     monthly = (
         misses(lines, materialize(voided_invoices(invoice_headers)), "invoice_id")
         .groupBy("seller_id", "month_start")
-        .agg(money_total("net").alias("net"))
+        .agg(pesos(F.sum("net_cents")).alias("net"))
     )
     jobs = employees.select(F.col("employee_id").alias("seller_id"), "job_id")
     return (
@@ -45,20 +45,20 @@ def compute_commissions(
 def roll_up_teams(employees: DataFrame, sales: Rows) -> DataFrame:
     """Per employee: their place in the reporting lines, and the size and sales of their team."""
     own_sales = (
-        sales.select(F.col("seller_id").alias("employee_id"), "net")
+        sales.select(F.col("seller_id").alias("employee_id"), "net_cents")
         .groupBy("employee_id")
-        .agg(F.sum("net").alias("net"))
+        .agg(*sums("net_cents"))
     )
     people = employees.select("employee_id", "reports_to", F.lit(1).alias("size"))
-    people = lookup(people, own_sales, "employee_id", {"net": 0})
-    return roll_up(people, "employee_id", "reports_to", ["size", "net"]).select(
+    people = lookup(people, own_sales, "employee_id", {"net_cents": 0})
+    return roll_up(people, "employee_id", "reports_to", ["size", "net_cents"]).select(
         "employee_id",
         "root_id",
         "depth",
         "in_ring",
         "team_size",
-        money("net").alias("own_net"),
-        money("team_net").alias("team_net"),
+        pesos("net_cents").alias("own_net"),
+        pesos("team_net_cents").alias("team_net"),
     )
 
 

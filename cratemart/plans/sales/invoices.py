@@ -4,14 +4,21 @@ import logging
 import posixpath
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cratemart.functions.numbers import or_zero
+from cratemart.functions.numbers import or_zero, pesos, sums
 from cratemart.operators.conform import conform, warn_unconvertible
 from cratemart.operators.dedupe import Rows
-from cratemart.plans.staging.feeds import current_invoices, received_before, valid_sales
+from cratemart.plans.staging.feeds import (
+    AMOUNTS,
+    amounts_in_pesos,
+    current_invoices,
+    payable_cents,
+    received_before,
+    valid_sales,
+)
 from cratemart.sources.raw import RawTables
 from cratemart.sources.sharded import FIRST_VERSION, ShardedTable, id_runs
 from cratemart.sources.sink import MartTable, output_folder
@@ -41,21 +48,16 @@ BILLING_COLUMNS = """
 BILLING_DEFAULTS = {"currency": "DOP"}
 
 
-def payable() -> Column:
-    """What the customer owes for a sale or an invoice: the net and both taxes."""
-    return F.col("net") + F.col("isc") + F.col("itbis")
-
-
 def build_invoices(invoice_headers: DataFrame, sales: Rows) -> DataFrame:
     """One row per invoice that has a header or a sale, with `has_header` to tell which.
 
     The header is the highest revision. An invoice without sales has totals of 0.
     """
-    amounts = ("gross", "net", "isc", "itbis")
+    amounts = AMOUNTS.values()
     totals = (
         sales.select("invoice_id", *amounts)
         .groupBy("invoice_id")
-        .agg(F.count("*").alias("line_count"), *(F.sum(name).alias(name) for name in amounts))
+        .agg(F.count("*").alias("line_count"), *sums(*amounts))
     )
     terms = ("payment_type", "payment_means", "created_on", "due_on", "paid_on")
     headers = current_invoices(invoice_headers, "outlet_id", "status", *terms)
@@ -64,7 +66,9 @@ def build_invoices(invoice_headers: DataFrame, sales: Rows) -> DataFrame:
         .join(totals, "invoice_id", "full")
         .fillna({"has_header": False})
         .withColumns({name: or_zero(name) for name in ("line_count", *amounts)})
-        .withColumns({"discount": F.col("gross") - F.col("net"), "payable": payable()})
+        .withColumns(amounts_in_pesos())
+        .withColumn("discount", pesos(F.col("gross_cents") - F.col("net_cents")))
+        .withColumn("payable", pesos(payable_cents()))
     )
 
 

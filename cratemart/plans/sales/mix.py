@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import in_years
-from cratemart.functions.numbers import money, money_total, or_zero, ratio, total
+from cratemart.functions.numbers import money_total, or_zero, pesos, ratio, sums, total
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
 from cratemart.operators.stack import labelled, stack
@@ -30,17 +30,19 @@ def explain_margin_change(
     at a lower margin rate. Products without a known cost are left out.
     """
     sold = sales.where(in_years("sale_date", year - 1, year)).select(
-        "outlet_id", "sku", (F.year("sale_date") == year).alias("is_new"), "quantity", "net"
+        "outlet_id", "sku", (F.year("sale_date") == year).alias("is_new"), "quantity", "net_cents"
     )
     by_province = (
         with_outlet(sold, outlets, "province_id")
         .groupBy("province_id", "sku", "is_new")
-        .agg(F.sum("quantity").alias("units"), F.sum("net").alias("net"))
+        .agg(F.sum("quantity").alias("units"), *sums("net_cents"))
     )
-    costed = with_cost(with_region(by_province, provinces), products, "units").dropna(subset="cost")
+    costed = with_cost(with_region(by_province, provinces), products, "units")
     periods = {"old": ~F.col("is_new"), "new": F.col("is_new")}
     by_product = (
-        costed.withColumn("margin", F.col("net") - F.col("cost"))
+        costed.dropna(subset="cost_cents")
+        .withColumn("net", pesos("net_cents"))
+        .withColumn("margin", pesos(F.col("net_cents") - F.col("cost_cents")))
         .groupBy("region", "sku")
         .agg(*(_figures(F.col, within).alias(period) for period, within in periods.items()))
     )
@@ -93,22 +95,23 @@ def compare_shares_with_plan(sales: Rows, raw: RawTables) -> DataFrame:
         for axis, (table, _) in axes.items()
     )
     placed = with_outlet(
-        sales.select("outlet_id", "sku", "net"), raw.outlets, "province_id", "channel_id"
+        sales.select("outlet_id", "sku", "net_cents"), raw.outlets, "province_id", "channel_id"
     )
+    member_keys = [key.alias(axis) for axis, key in keys.items()]
     revenue = (
         placed.groupBy("province_id", "channel_id", "sku")
-        .agg(F.sum("net").alias("net"))
-        .unpivot("net", [key.alias(axis) for axis, key in keys.items()], "axis", "member_key")
+        .agg(*sums("net_cents"))
+        .unpivot("net_cents", member_keys, "axis", "member_key")
         .groupBy("axis", "member_key")
-        .agg(F.sum("net").alias("net"))
+        .agg(*sums("net_cents"))
     )
     axis = Window.partitionBy("axis")
-    actual = ratio("net", F.sum("net").over(axis))
+    actual = ratio("net_cents", F.sum("net_cents").over(axis))
     planned = ratio(or_zero("weight"), F.sum("weight").over(axis))
-    return lookup(members, revenue, ["axis", "member_key"], {"net": 0}).select(
+    return lookup(members, revenue, ["axis", "member_key"], {"net_cents": 0}).select(
         "axis",
         "member_key",
-        money("net").alias("net"),
+        pesos("net_cents").alias("net"),
         actual.alias("actual_share"),
         planned.alias("planned_share"),
         ratio(actual, planned).alias("share_index"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import month_start
-from cratemart.functions.numbers import ratio, total
+from cratemart.functions.numbers import pesos, ratio, total
 from cratemart.functions.text import recode
 from cratemart.operators.allocation import apportion
 from cratemart.operators.dedupe import Rows
@@ -59,10 +59,18 @@ def measure_uplift(sales: Rows, master_lists: DataFrame) -> DataFrame:
 def spread_budgets(sales: Rows, budgets: Mapping[int, int] = PROMOTION_BUDGETS) -> DataFrame:
     """Charge each year's budget to its promoted sales by their net, with no cent left over."""
     year = F.year("sale_date")
-    is_charged = F.col("promo_id").isNotNull() & (F.col("net") > 0) & year.isin(*budgets)
-    promoted = sales.where(is_charged).select("line_id", year.alias("sale_year"), "promo_id", "net")
-    budget = recode("sale_year", budgets).cast("bigint")
-    return apportion(promoted, ["sale_year"], "line_id", "net", budget, "allocated")
+    is_charged = F.col("promo_id").isNotNull() & (F.col("net_cents") > 0) & year.isin(*budgets)
+    promoted = sales.where(is_charged).select(
+        "line_id", year.alias("sale_year"), "promo_id", "net_cents"
+    )
+    budget_cents = recode("sale_year", budgets).cast("bigint") * 100
+    return apportion(promoted, ["sale_year"], "line_id", "net_cents", budget_cents, "part").select(
+        "line_id",
+        "sale_year",
+        "promo_id",
+        pesos("net_cents").alias("net"),
+        pesos("part").alias("allocated"),
+    )
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

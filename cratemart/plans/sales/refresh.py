@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.numbers import money_total
-from cratemart.plans.staging.feeds import received_before, valid_sales
+from cratemart.operators.dedupe import Feed
+from cratemart.plans.staging.feeds import amounts_in_pesos, received_before, valid_sales
 from cratemart.sources.monthly import MonthlyTable
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
@@ -19,8 +20,13 @@ SALES_COLUMNS = f"""
 """
 
 
+def sales_to_store(invoice_lines: DataFrame) -> Feed:
+    """The valid sales among these lines, with the columns of `stored_sales`."""
+    return valid_sales(invoice_lines).derive(**amounts_in_pesos())
+
+
 def stored_sales(spark: SparkSession, output_dir: str) -> MonthlyTable:
-    """The valid sales with their amounts, each once. Every builder that takes sales can read it."""
+    """The valid sales with their amounts, each once."""
     path = posixpath.join(output_dir, "sales")
     return MonthlyTable(spark, path, SALES_COLUMNS, key="line_id", day="sale_date")
 
@@ -32,7 +38,7 @@ def sales_late_refresh(
     first_load_before: date = date(2025, 12, 1),
 ) -> DataFrame:
     """Load the early sales, add the later ones to their months, and show how each month grew."""
-    sales = valid_sales(RawTables(spark, data_dir).invoice_lines)
+    sales = sales_to_store(RawTables(spark, data_dir).invoice_lines)
     table = stored_sales(spark, output_folder(spark, output_dir))
     is_early = received_before(first_load_before)
     table.add(sales.where(is_early))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import fiscal_year, month_start, month_starts
-from cratemart.functions.numbers import money, money_total, ratio, total
+from cratemart.functions.numbers import money_total, pesos, ratio, sums, total
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
 from cratemart.plans.dimensions.calendar import build_calendar
@@ -17,8 +17,8 @@ from cratemart.sources.raw import RawTables
 
 def daily_net(sales: Rows) -> DataFrame:
     """The summed `net` of every `calendar_date` with sales."""
-    days = sales.select(F.col("sale_date").alias("calendar_date"), "net").groupBy("calendar_date")
-    return days.agg(F.sum("net").alias("net"))
+    sold = sales.select(F.col("sale_date").alias("calendar_date"), "net_cents")
+    return sold.groupBy("calendar_date").agg(pesos(F.sum("net_cents")).alias("net"))
 
 
 def deseasonalize_revenue(sales: Rows, calendar: DataFrame) -> DataFrame:
@@ -42,24 +42,24 @@ def monthly_product_trends(
     """Per product and month of the span, also without sales: revenue against earlier periods."""
     sold = (
         sales.where(F.col("sale_date").between(first, last))
-        .select("sku", month_start("sale_date"), "net")
+        .select("sku", month_start("sale_date"), "net_cents")
         .groupBy("sku", "month_start")
-        .agg(F.sum("net").alias("net"))
+        .agg(*sums("net_cents"))
     )
     grid = products.select("sku", F.explode(month_starts(first, last)).alias("month_start"))
     # The grid has no gaps, so counting rows back is counting months back.
     history = Window.partitionBy("sku").orderBy("month_start")
     fiscal_history = Window.partitionBy("sku", fiscal_year("month_start")).orderBy("month_start")
-    rivals = Window.partitionBy("month_start").orderBy(F.desc("net"))
-    year_before = F.lag("net", 12).over(history)
-    return lookup(grid, sold, ["sku", "month_start"], {"net": 0}).select(
+    rivals = Window.partitionBy("month_start").orderBy(F.desc("net_cents"))
+    year_before = F.lag("net_cents", 12).over(history)
+    return lookup(grid, sold, ["sku", "month_start"], {"net_cents": 0}).select(
         "sku",
         "month_start",
-        money("net").alias("net"),
-        money(F.sum("net").over(fiscal_history)).alias("fiscal_ytd_net"),
-        money(F.sum("net").over(history.rowsBetween(-11, 0))).alias("rolling_12_net"),
-        money(year_before).alias("prior_year_net"),
-        ratio("net", year_before).alias("yoy_ratio"),
+        pesos("net_cents").alias("net"),
+        pesos(F.sum("net_cents").over(fiscal_history)).alias("fiscal_ytd_net"),
+        pesos(F.sum("net_cents").over(history.rowsBetween(-11, 0))).alias("rolling_12_net"),
+        pesos(year_before).alias("prior_year_net"),
+        ratio("net_cents", year_before).alias("yoy_ratio"),
         F.rank().over(rivals).cast("bigint").alias("month_rank"),
     )
 

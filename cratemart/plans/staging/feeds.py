@@ -1,14 +1,19 @@
 """The raw feeds as business records."""
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratemart.functions.numbers import money, or_zero
+from cratemart.functions.numbers import at_rate, cents, or_zero, pesos
 from cratemart.operators.dedupe import Feed, latest
 from cratemart.policy import SALES_TAX_RATE, VOIDED
 
+# The amounts of a sale as the stored tables name them, and the columns that hold them in cents.
+AMOUNTS = {name: f"{name}_cents" for name in ("gross", "net", "isc", "itbis")}
+
 
 def _sale_rules() -> dict[str, Column]:
     """What a line must meet to be a sale, under the reason given to a line that doesn't."""
@@ -33,26 +38,44 @@ def line_feed(invoice_lines: DataFrame) -> Feed:
 def valid_sales(invoice_lines: DataFrame) -> Feed:
     """The lines with a positive quantity and price and a possible discount, with their amounts.
 
-    `net` is `gross` less the discount, in whole cents. The excise tax `isc` and the sales tax
-    `itbis` are both levied on that net and are in whole cents too, as on the printed invoice.
+    `net_cents` is `gross_cents` less the discount. The excise tax `isc_cents` and the sales tax
+    `itbis_cents` are both levied on that net. Each is whole cents, as on the printed invoice.
     """
-    sales = invoice_lines
-    for rule in _sale_rules().values():
-        sales = sales.where(rule)
-    gross = F.col("quantity") * F.col("unit_price")
-    revenue = {"gross": money(gross), "net": money(gross * (1 - or_zero("discount_pct")))}
-    taxes = {
-        "isc": money(F.col("net") * or_zero("isc_pct")),
-        "itbis": money(F.col("net") * SALES_TAX_RATE),
-    }
-    return line_feed(sales.withColumns(revenue).withColumns(taxes))
+    discount, excise = (or_zero(F.col(rate).cast("double")) for rate in ("discount_pct", "isc_pct"))
+    return (
+        line_feed(invoice_lines)
+        .where(reduce(and_, _sale_rules().values()))
+        .derive(gross_cents=F.col("quantity") * cents("unit_price"))
+        .derive(net_cents=at_rate("gross_cents", 1 - discount))
+        .derive(
+            isc_cents=at_rate("net_cents", excise),
+            itbis_cents=at_rate("net_cents", F.lit(SALES_TAX_RATE)),
+        )
+    )
+
+
+def payable_cents() -> Column:
+    """What the customer owes for a sale or an invoice: the net and both taxes."""
+    return F.col("net_cents") + F.col("isc_cents") + F.col("itbis_cents")
+
+
+def amounts_in_pesos() -> dict[str, Column]:
+    """The amounts of a sale or an invoice as money, for storing them."""
+    return {name: pesos(in_cents) for name, in_cents in AMOUNTS.items()}
+
+
+def with_cents(stored_sales: DataFrame) -> DataFrame:
+    """Add the amounts of stored sales in cents, so that builders take them like `valid_sales`."""
+    return stored_sales.withColumns(
+        {in_cents: (F.col(name) * 100).cast("bigint") for name, in_cents in AMOUNTS.items()}
+    )
 
 
-def rejected_lines(invoice_lines: DataFrame) -> Feed:
-    """The lines that are no sales, each with the first rule that it breaks as its `reason`."""
+def rejected_lines(invoice_lines: DataFrame) -> DataFrame:
+    """The lines that are no sales, once each, with the first rule that they break as `reason`."""
     broken = (F.when(~rule.eqNullSafe(True), reason) for reason, rule in _sale_rules().items())
     judged = invoice_lines.withColumn("reason", F.coalesce(*broken))
-    return line_feed(judged.where(F.col("reason").isNotNull()))
+    return judged.where(F.col("reason").isNotNull()).distinct()
 
 
 def current_invoices(invoice_headers: DataFrame, *columns: str) -> DataFrame:
@@ -70,13 +93,13 @@ def voided_invoices(invoice_headers: DataFrame) -> DataFrame:
 def move_feed(stock_moves: DataFrame) -> Feed:
     """Stock movements, with missing units as 0."""
     units = {name: or_zero(name).cast("bigint") for name in ("units_in", "units_out")}
-    return Feed(stock_moves.withColumns(units), "move_id")
+    return Feed(stock_moves, "move_id").derive(**units)
 
 
 def trip_feed(trips: DataFrame) -> Feed:
     """Delivery runs. `stops_plausible` is false where the stop counts are missing or impossible."""
     plausible = F.col("stops_done").between(0, F.col("stops_planned")).eqNullSafe(True)
-    return Feed(trips.withColumn("stops_plausible", plausible), "trip_id")
+    return Feed(trips, "trip_id").derive(stops_plausible=plausible)
 
 
 def record_feed(office_records: DataFrame, kind: str, *, with_blanks: bool = False) -> Feed:
@@ -84,8 +107,8 @@ def record_feed(office_records: DataFrame, kind: str, *, with_blanks: bool = Fal
 
     A document that wasn't filled in at all is left out, unless `with_blanks`.
     """
-    documents = office_records.where(F.col("kind") == kind)
+    documents = Feed(office_records, "record_id").where(F.col("kind") == kind)
     if not with_blanks:
         documents = documents.where(F.col(kind).isNotNull())
-    links = ("record_id", "record_date", "depot_id", "supplier_id", "employee_id")
-    return Feed(documents.select(*links, f"{kind}.*"), "record_id")
+    fields = office_records.schema[kind].dataType.names
+    return documents.derive(**{field: F.col(kind)[field] for field in fields})

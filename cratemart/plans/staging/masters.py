@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratemart.functions.numbers import cents
 from cratemart.functions.text import serial_code
 from cratemart.operators.lookup import lookup
 from cratemart.policy import SEGMENTS, UNKNOWN
@@ -59,6 +60,6 @@ def with_channel(rows: DataFrame, master_lists: DataFrame) -> DataFrame:
 
 
 def with_cost(rows: DataFrame, products: DataFrame, units: str = "quantity") -> DataFrame:
-    """Add the `cost` of each row's units of its `sku`; null for a product without a known cost."""
-    costed = lookup(rows, products.select("sku", "unit_cost"), "sku")
-    return costed.withColumn("cost", F.col(units) * F.col("unit_cost")).drop("unit_cost")
+    """Add the `cost_cents` of each row's units of its `sku`; null if that has no known cost."""
+    costed = lookup(rows, products.select("sku", cents("unit_cost").alias("cost_cents")), "sku")
+    return costed.withColumn("cost_cents", F.col(units) * F.col("cost_cents"))

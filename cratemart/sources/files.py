@@ -1,6 +1,13 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def parquet_bytes(rows: DataFrame) -> int:
+    """The size of the Parquet files of which `rows` is a plain scan; 0 for any other DataFrame."""
+    plan = rows._jdf.queryExecution().analyzed()
+    is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    return plan.relation().sizeInBytes() if is_scan else 0
 
 
 class SharedPath:

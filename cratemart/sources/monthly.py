@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratemart.functions.dates import month_start
-from cratemart.operators.dedupe import Feed
+from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.operators.lookup import misses
 from cratemart.sources.files import SharedPath
 from cratemart.sources.literal import literal_table
@@ -43,7 +43,7 @@ class MonthlyTable:
         months = (path.split("/")[-2] for path in SharedPath(self.spark, folders).matches())
         return self._scan(posixpath.join(month, f"load={load}") for month in months)
 
-    def add(self, arrivals: Feed, load: str | None = None) -> int:
+    def add(self, arrivals: Rows, load: str | None = None) -> int:
         """Store the arrivals whose key isn't stored yet, and return how many they were.
 
         A load that has a name replaces what an earlier attempt stored under that name, so
@@ -52,7 +52,7 @@ class MonthlyTable:
         load = load or f"run-{uuid.uuid4().hex}"
         rows = arrivals.select(*StructType.fromDDL(self.columns).names)
         if self._month_folders():
-            rows = misses(rows, self._possible_copies(arrivals.rows, load), self.key)
+            rows = misses(rows, self._possible_copies(with_copies(arrivals), load), self.key)
         laid_out = rows.select("*", month_start(self.day), F.lit(load).alias("load"))
         return write_parquet(laid_out, self.path, ["month_start", "load"], keep_other_folders=True)
 

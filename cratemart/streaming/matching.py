@@ -1,52 +1,55 @@
 """The streams of lines and headers, matched against each other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.operators.lookup import lookup
 from cratemart.sources.sharded import ShardedTable, id_runs
 from cratemart.streaming.runner import CATCH_UP, Pace, StreamJob
 
-COVER_COLUMNS = """
-    invoice_id bigint, day date, covered_until timestamp_ntz, covered_from timestamp_ntz
-"""
+HEADER_TIME_COLUMNS = "invoice_id bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 UNMATCHED_COLUMNS = "line_id bigint, invoice_id bigint, sale_date date, received_at timestamp_ntz"
 
+# How long before or after a line its header may come. `_daily_extremes` needs 12 hours or more.
+REACH = timedelta(hours=24)
+
 
-def header_cover(headers: DataFrame) -> DataFrame:
-    """The times within 24 hours of each header, cut into calendar days.
+def _daily_extremes(stored: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per invoice and day, when its first and its last header came.
 
-    A header covers the day before it from some time on, and its own day and the next until some
-    time. However many headers an invoice has, a day's cover thus stays two times, and a line has
-    one row to look at.
+    A line that is within reach of any header of a day is within reach of one of these two.
     """
-    received, reach = F.col("received_at"), F.expr("interval 24 hours")
-    offset = F.col("offset")
-    return headers.withColumn("offset", F.explode(F.lit([-1, 0, 1]))).select(
-        "invoice_id",
-        F.date_add(received.cast("date"), offset).alias("day"),
-        F.when(offset >= 0, received + reach).alias("covered_until"),
-        F.when(offset < 0, received - reach).alias("covered_from"),
+    arrived = headers.select("invoice_id", "received_at", "received_at").toDF(*stored.columns)
+    return (
+        stored.unionByName(arrived)
+        .groupBy("invoice_id", F.col("first_at").cast("date").alias("day"))
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     )
 
 
-def _widen_cover(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    days = stored.unionByName(arrived).groupBy("invoice_id", "day")
-    return days.agg(
-        F.max("covered_until").alias("covered_until"), F.min("covered_from").alias("covered_from")
-    )
+def unmatched_lines(lines: DataFrame, header_times: DataFrame) -> DataFrame:
+    """The lines, each once, that have no header of their invoice within reach.
 
+    Header times are listed under each month that they reach into. So however many headers an
+    invoice has, a line is compared with those of a month's days at most.
+    """
 
-def uncovered_lines(lines: DataFrame, cover: DataFrame) -> DataFrame:
-    """The lines, each once, that arrived at a time which no header of their invoice covers."""
-    received = F.col("received_at")
-    covered = (received <= F.col("covered_until")) | (received >= F.col("covered_from"))
-    return (
-        lookup(lines.withColumn("day", received.cast("date")), cover, ["invoice_id", "day"])
-        .where(~covered.eqNullSafe(True))
-        .select(*lines.columns)
-        .distinct()
+    def month(time: Column) -> Column:
+        return F.trunc(time.cast("date"), "month")
+
+    received, first, last = F.col("received_at"), F.col("first_at"), F.col("last_at")
+    months = F.array_distinct(F.array(month(first - REACH), month(last + REACH)))
+    times = header_times.select(
+        F.col("invoice_id").alias("header_of"), F.explode(months).alias("month"), first, last
     )
+    reach = (received - REACH, received + REACH)
+    matches = [
+        F.col("invoice_id") == F.col("header_of"),
+        month(received) == F.col("month"),
+        first.between(*reach) | last.between(*reach),
+    ]
+    return lines.join(times, matches, "left_anti").distinct()
 
 
 def stream_line_header_match(
@@ -58,16 +61,17 @@ def stream_line_header_match(
     """
     job = StreamJob("unmatched_lines", spark, data_dir, output_dir, pace)
     shard_by = id_runs("invoice_id")
-    cover = ShardedTable(spark, job.path("streams", job.name, "cover"), COVER_COLUMNS, shard_by)
+    times_path = job.path("streams", job.name, "header_times")
+    header_times = ShardedTable(spark, times_path, HEADER_TIME_COLUMNS, shard_by)
     unmatched = ShardedTable(spark, job.path(job.name), UNMATCHED_COLUMNS, shard_by)
     is_line = F.col("line_id").isNotNull()
 
     def still_unmatched(waiting: DataFrame, arrivals: DataFrame) -> DataFrame:
         lines = waiting.unionByName(arrivals.where(is_line))
-        return uncovered_lines(lines, cover.read(shards_of=arrivals))
+        return unmatched_lines(lines, header_times.read(shards_of=arrivals))
 
     def match(arrivals: DataFrame, batch_id: int) -> None:
-        cover.merge(header_cover(arrivals.where(~is_line)), _widen_cover, batch_id)
+        header_times.merge(arrivals.where(~is_line), _daily_extremes, batch_id)
         unmatched.merge(arrivals, still_unmatched, batch_id)
 
     lines = job.feed("invoice_lines").select("line_id", "invoice_id", "sale_date", "received_at")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import days_until
-from cratemart.functions.numbers import money, money_total, total
+from cratemart.functions.numbers import money, pesos, sums, total
 from cratemart.operators.stack import labelled
-from cratemart.plans.sales.refresh import stored_sales
+from cratemart.plans.sales.refresh import sales_to_store, stored_sales
 from cratemart.plans.staging.feeds import rejected_lines, valid_sales
 from cratemart.plans.staging.masters import with_outlet, with_region
 from cratemart.policy import CLOSING_DAY
@@ -44,7 +44,7 @@ def stream_sales_ingest(
     )
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
-        sales.add(valid_sales(lines), batch_load(batch_id))
+        sales.add(sales_to_store(lines), batch_load(batch_id))
         quarantine.add(rejected_lines(lines), batch_load(batch_id))
 
     job.run(job.feed("invoice_lines"), ingest)
@@ -67,17 +67,17 @@ def daily_region_totals(sales: DataFrame, outlets: DataFrame, provinces: DataFra
         .agg(
             F.count_if(~is_late).alias("line_count"),
             total("quantity", where=~is_late).alias("units"),
-            money_total("net", where=~is_late).alias("net"),
+            pesos(total("net_cents", where=~is_late)).alias("net"),
             F.count_if(is_late).alias("late_lines"),
-            money_total("net", where=is_late).alias("late_net"),
+            pesos(total("net_cents", where=is_late)).alias("late_net"),
         )
     )
 
 
 def _add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     key = ("sale_date", "region")
-    sums = (F.sum(name).alias(name) for name in stored.columns if name not in key)
-    return stored.unionByName(arrived).groupBy(*key).agg(*sums)
+    figures = (name for name in stored.columns if name not in key)
+    return stored.unionByName(arrived).groupBy(*key).agg(*sums(*figures))
 
 
 def stream_daily_region_sales(
@@ -92,7 +92,7 @@ def stream_daily_region_sales(
         totals.merge(arrived, _add_totals, batch_id)
 
     sales = valid_sales(job.feed("invoice_lines")).rows.select(
-        "line_id", "sale_date", "received_at", "outlet_id", "quantity", "net"
+        "line_id", "sale_date", "received_at", "outlet_id", "quantity", "net_cents"
     )
     job.run_on_new_rows(sales, "line_id", "sale_date", count_in)
     return totals.read()
@@ -131,12 +131,12 @@ def stream_outlet_silence(
     def extend_spells(sales: DataFrame, batch_id: int) -> None:
         # Each day starts as a spell of its own, so the largest account has one row a day too.
         days = sales.groupBy("outlet_id", F.col("sale_date").alias("first_sale")).agg(
-            F.count("*").alias("line_count"), money_total("net").alias("net")
+            F.count("*").alias("line_count"), pesos(F.sum("net_cents")).alias("net")
         )
         spells.merge(days.withColumn("last_sale", F.col("first_sale")), join_spells, batch_id)
 
     sales = valid_sales(job.feed("invoice_lines")).where(F.col("outlet_id").isNotNull())
-    lines = sales.rows.select("line_id", "sale_date", "outlet_id", "net")
+    lines = sales.rows.select("line_id", "sale_date", "outlet_id", "net_cents")
     job.run_on_new_rows(lines, "line_id", "sale_date", extend_spells)
 
     resumed = F.col("last_sale") < F.max("last_sale").over(Window.partitionBy("outlet_id"))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from cratemart.operators import idsets
 from cratemart.session import build_session
 from tests.messy import messy_tables
 from tests.support import reshuffle, write_tables
@@ -76,8 +77,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Makes Spark treat small tables as it does large ones: many tasks, and no broadcasts."""
+def as_if_large(configure, monkeypatch):
+    """Has small tables treated as large ones are: many tasks, and no automatic broadcasts."""
+    monkeypatch.setattr(idsets, "SMALL_TABLE_BYTES", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

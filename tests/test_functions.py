@@ -1,7 +1,8 @@
 """Column expressions and schema enforcement on their edge cases."""
 
+import random
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql.types import DecimalType, FloatType, StructType
 
 from cratemart.functions import dates, geo, text
 from cratemart.functions.casts import is_damaged
-from cratemart.functions.numbers import money, ratio
+from cratemart.functions.numbers import at_rate, cents, money, pesos, ratio
 from cratemart.operators.conform import conform, enforce, warn_unconvertible
 from cratemart.sources.literal import literal_table
 from tests.support import rows_of
@@ -55,6 +56,25 @@ def test_expression(spark, case):
     assert spark.range(1).select(expression(F.lit(value))).first()[0] == expected
 
 
+def test_every_price_survives_the_way_through_cents(spark):
+    dice = random.Random(1)
+    amounts = [0, 1, 10**12 - 1, *(dice.randrange(10 ** dice.randint(1, 12)) for _ in range(3000))]
+    prices = [(Decimal(sign * amount) / 100,) for amount in amounts for sign in (1, -1)]
+    rows = literal_table(spark, prices, "price decimal(12,2)")
+    for price, whole, back in rows.select("*", cents("price"), pesos(cents("price"))).collect():
+        assert (whole, back) == (price * 100, price)
+
+
+def test_a_rate_on_cents_equals_decimal_arithmetic(spark):
+    dice = random.Random(2)
+    amounts = [0, 1, 25, 5000, 9999, 10**17 + 5000, *(dice.randrange(10**17) for _ in range(50))]
+    rates = map(Decimal, ["0", "0.0001", "0.02", "0.18", "0.5", "-0.5", "1", "9.9999", "-9.9999"])
+    pairs = [(sign * amount, rate) for rate in rates for amount in amounts for sign in (1, -1)]
+    rows = literal_table(spark, pairs, "amount bigint, rate decimal(5,4)")
+    for amount, rate, result in rows.select("*", at_rate("amount", "rate")).collect():
+        assert result == (amount * rate).to_integral_value(ROUND_HALF_UP)
+
+
 @pytest.mark.parametrize(
     ("amount", "damaged"),
     [("131071.99", False), ("262144.25", False), ("262144.12", True), ("262144.13", True)],

@@ -3,8 +3,8 @@
 import math
 import random
 from collections import Counter, defaultdict
-from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from cratemart.operators.lookup import enrich, misses
 from cratemart.operators.matching import best_match
 from cratemart.operators.nearest import nearest_site
 from cratemart.operators.ordering import BLOCK, Blocks, ranked
+from cratemart.operators.raking import rake
 from cratemart.operators.recurrence import linear_recurrence
 from cratemart.operators.weights import warn_unless_whole, with_share
 from cratemart.sources.literal import literal_table
@@ -226,12 +227,26 @@ def test_candidates_are_assigned_evenly_and_only_within_their_group(table):
 
 
 def test_apportion_is_exact_for_huge_and_tiny_weights(table):
-    weights = [Decimal("9999999999999999.99")] * 3 + [Decimal("0.01")]
-    rows = table("g int, id int, w decimal(18,2)", *((1, n, w) for n, w in enumerate(weights)))
-    parts = apportion(rows, ["g"], "id", "w", F.lit(10**12), "part")
+    weights = [10**18 - 1] * 3 + [1]
+    rows = table("g int, id int, w bigint", *((1, n, w) for n, w in enumerate(weights)))
+    parts = apportion(rows, ["g"], "id", "w", F.lit(10**14), "part")
     amounts = [row[-1] for row in rows_of(parts)]
-    assert sum(amounts) == 10**12
-    assert set(amounts[:3]) <= {Decimal("333333333333.33"), Decimal("333333333333.34")}
+    assert sum(amounts) == 10**14
+    assert set(amounts[:3]) <= {33_333_333_333_333, 33_333_333_333_334}
+
+
+@pytest.mark.parametrize("in_memory_cells", [6, 5], ids=["in memory", "by windows"])
+def test_raking_meets_both_margins_and_keeps_the_odds(table, in_memory_cells):
+    seeds = np.array([[1.0, 1.2], [2.0, 2.0], [3.3, 3.0]])
+    cells = table(
+        "a int, b string, share double, a_weight double, b_weight double",
+        *((a, "xy"[b], seeds[a, b], 1.0 + a, 1.0 + 3 * b) for a, b in np.ndindex(3, 2)),
+    )
+    raked = rake(cells, "share", {"a": "a_weight", "b": "b_weight"}, in_memory_cells)
+    shares = np.reshape([row[2] for row in rows_of(raked)], (3, 2))
+    assert shares.sum(axis=1) == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=1e-12)
+    assert shares.sum(axis=0) == pytest.approx([0.2, 0.8], abs=1e-12)
+    assert np.linalg.matrix_rank(shares / seeds, tol=1e-12) == 1
 
 
 def test_a_flood_of_findings_is_counted_instead_of_listed(spark, caplog):

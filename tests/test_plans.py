@@ -38,6 +38,13 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join, hot_key
     assert "skew=true" in final_plan(join(lines, current, "key"))
 
 
+def test_rows_are_summed_before_they_are_shuffled_to_find_misses(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    totals = spark.range(100).selectExpr("id AS key").groupBy("key").count()
+    plan = final_plan(misses(totals, spark.range(5).selectExpr("id * 2 AS key"), "key"))
+    assert plan.index("Join") < plan.index("partial_count")
+
+
 def test_copies_are_dropped_before_the_shuffle_too(spark):
     plan = final_plan(Feed(spark.range(100).selectExpr("id % 2 AS key"), "key").select())
     assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit .* Partial", plan)

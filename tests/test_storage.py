@@ -18,8 +18,8 @@ from cratemart.plans.quality.gate import strict_cast_gate
 from cratemart.plans.quality.keys import ORPHAN_VALUES, REPEATED_KEYS
 from cratemart.plans.sales.facts import SALES_QUARANTINE, fact_sales
 from cratemart.plans.sales.invoices import dim_invoice, invoice_states, merge_revisions
-from cratemart.plans.sales.refresh import stored_sales
-from cratemart.plans.staging.feeds import valid_sales
+from cratemart.plans.sales.refresh import sales_to_store, stored_sales
+from cratemart.plans.staging.feeds import with_cents
 from cratemart.sources.files import SharedPath
 from cratemart.sources.literal import collect_bounded
 from cratemart.sources.raw import RawTables
@@ -73,7 +73,7 @@ def test_a_rebuilt_fact_keeps_no_month_of_the_old_one(spark, data_dir, output_di
 
 
 def test_a_report_is_the_same_from_the_stored_fact(spark, datasets):
-    from_stored = score_churn_risk(fact_sales(spark, datasets["messy"]))
+    from_stored = score_churn_risk(with_cents(fact_sales(spark, datasets["messy"])))
     assert rows_of(from_stored) == rows_of(churn_risk(spark, datasets["messy"]))
 
 
@@ -88,7 +88,8 @@ def test_a_refresh_adds_files_only_to_months_that_gain_a_line(spark, data_dir, o
     table = stored_sales(spark, output_dir)
 
     def add(*lines):
-        return table.add(valid_sales(RawTables(spark, data_dir(invoice_lines=lines)).invoice_lines))
+        arrived = RawTables(spark, data_dir(invoice_lines=lines)).invoice_lines
+        return table.add(sales_to_store(arrived))
 
     assert (add(), add(sale(1, JANUARY), sale(2, FEBRUARY))) == (0, 2)
     before = parquet_files(table.path)
@@ -102,7 +103,7 @@ def test_a_refresh_adds_files_only_to_months_that_gain_a_line(spark, data_dir, o
 @pytest.mark.parametrize("load", [None, "batch-7"])
 def test_a_load_that_stored_only_some_months_is_completed(spark, data_dir, output_dir, load):
     folder = data_dir(invoice_lines=[sale(1, JANUARY), sale(2, FEBRUARY)])
-    sales = valid_sales(RawTables(spark, folder).invoice_lines)
+    sales = sales_to_store(RawTables(spark, folder).invoice_lines)
     table = stored_sales(spark, output_dir)
     table.add(sales.where(F.col("sale_date") == JANUARY), load)
     table.add(sales, load)
