@@ -34,6 +34,7 @@ from cratemart.plans.dimensions.workforce import (
 from cratemart.plans.finance.assets import asset_depreciation, dim_fixed_asset
 from cratemart.plans.finance.ledger import ledger_postings, ledger_trial_balance
 from cratemart.plans.finance.payroll import fact_payroll
+from cratemart.plans.finance.profit import depot_pnl
 from cratemart.plans.finance.purchases import (
     dim_supplier,
     fact_purchases,
@@ -42,17 +43,25 @@ from cratemart.plans.finance.purchases import (
 )
 from cratemart.plans.finance.receivables import invoice_ageing, receivables_month_end
 from cratemart.plans.mart import demo_mart_build, dimension_mart_build, fact_mart_build
+from cratemart.plans.operations.fleet import fleet_utilisation
 from cratemart.plans.operations.incidents import fact_incidents, incident_summary
 from cratemart.plans.operations.inventory import (
     fact_inventory,
     inventory_moving_cost,
     stockout_spells,
 )
-from cratemart.plans.operations.logistics import delivery_kpi, route_profitability, stockout_pareto
+from cratemart.plans.operations.logistics import (
+    delivery_kpi,
+    fact_trips,
+    route_profitability,
+    stockout_pareto,
+)
 from cratemart.plans.operations.sustainability import site_consumption
 from cratemart.plans.planning.balancing import projection_balancing
 from cratemart.plans.planning.goals import goal_probability, yearly_target_attainment
+from cratemart.plans.planning.growth import case_volume_attainment, outlet_acquisition_plan
 from cratemart.plans.planning.projection import production_plan, sales_projection, scenario_pnl
+from cratemart.plans.planning.schedule import route_schedule
 from cratemart.plans.planning.territory import (
     delivery_distance,
     outlet_segment_allocation,
@@ -77,6 +86,7 @@ from cratemart.plans.sales.mix import market_share_vs_weight, price_volume_mix
 from cratemart.plans.sales.promotions import promotion_budget_allocation, promotion_uplift
 from cratemart.plans.sales.refresh import sales_late_refresh
 from cratemart.plans.sales.trends import fiscal_revenue_deseasonalized, sales_time_intelligence
+from cratemart.plans.staging.snapshot import feed_staging
 from cratemart.streaming.invoices import stream_open_invoices
 from cratemart.streaming.matching import stream_line_header_match
 from cratemart.streaming.sales import (
@@ -91,6 +101,7 @@ SUBJECTS = {
         demo_mart_build,
         dimension_mart_build,
         fact_mart_build,
+        feed_staging,
     ),
     "Dimensions": (
         dim_calendar,
@@ -134,6 +145,7 @@ SUBJECTS = {
         ledger_postings,
         ledger_trial_balance,
         fact_payroll,
+        depot_pnl,
         supplier_spend,
         supplier_payables,
         dim_supplier,
@@ -148,6 +160,8 @@ SUBJECTS = {
         stockout_spells,
         inventory_moving_cost,
         delivery_kpi,
+        fact_trips,
+        fleet_utilisation,
         route_profitability,
         stockout_pareto,
         site_consumption,
@@ -156,10 +170,13 @@ SUBJECTS = {
         projection_balancing,
         yearly_target_attainment,
         goal_probability,
+        outlet_acquisition_plan,
+        case_volume_attainment,
         sales_projection,
         production_plan,
         scenario_pnl,
         delivery_distance,
+        route_schedule,
         outlet_weighted_allocation,
         outlet_segment_allocation,
     ),

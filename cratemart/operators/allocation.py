@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from cratemart.functions.draws import drawn_position
 from cratemart.functions.numbers import quotient
 from cratemart.operators.lookup import lookup
-from cratemart.operators.ordering import BLOCK, Blocks, ranked
+from cratemart.operators.ordering import BLOCK, Blocks
 from cratemart.sources.scratch import materialize
 
 # Slices of [0, 1) that turn "which interval holds this draw" into a join on equal keys.
 _SLICES = 64
 
-# Blocks over which each pot of `apportion` is spread. Changing it moves the spare units.
-_BLOCKS_PER_POT = 4096
-
 
 def choose_by_weight(
     rows: DataFrame, options: DataFrame, on: str, chance: Column, weight: str = "weight"
@@ -65,10 +62,10 @@ def assign_one(
     Candidates are numbered within their group and the row's draw picks a number, so rows never
     meet all their candidates and both may be many. A row without candidates gets nulls.
     """
-    numbered = ranked(candidates.dropna(subset=on), [candidate_id], by=[on])
+    numbered = Blocks.by_hash(candidates.dropna(subset=on), [on], candidate_id).accumulate()
     sizes = candidates.groupBy(on).agg(F.count("*").alias("_choices"))
     picks = lookup(rows, sizes, on).withColumn("_pick", drawn_position(chance, "_choices"))
-    options = numbered.drop("series_size").withColumnRenamed("position", "_pick")
+    options = numbered.drop(BLOCK, "series_size").withColumnRenamed("position", "_pick")
     return lookup(picks, options, [on, "_pick"]).drop("_choices", "_pick")
 
 
@@ -81,8 +78,7 @@ def apportion(
     due up to and including it, less those due before it. So no row is a full unit from its exact
     share, and a group's parts add up to its pot.
     """
-    spread = rows.withColumn(BLOCK, F.pmod(F.xxhash64(key), F.lit(_BLOCKS_PER_POT)))
-    lined_up = Blocks(materialize(spread), by, [key]).accumulate(weight)
+    lined_up = Blocks.by_hash(materialize(rows), by, key).accumulate(weight)
 
     def units_due(weight_so_far: Column) -> Column:
         # In decimals, because the product of two large integers overflows.

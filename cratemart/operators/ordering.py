@@ -18,6 +18,9 @@ from cratemart.sources.scratch import materialize
 BLOCK = "_block"
 _ONLY_SERIES = "_series"
 
+# Changing this reorders the series of `Blocks.by_hash`, and so changes what depends on their order.
+_HASH_BLOCKS = 4096
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -39,6 +42,11 @@ class Blocks:
         # The cuts come from a sample. Storing the rows fixes them for every later reader.
         return cls(materialize(ranged), by, order)
 
+    @classmethod
+    def by_hash(cls, rows: DataFrame, by: Sequence[str], key: str) -> "Blocks":
+        """Line each series up in an arbitrary order that depends on the unique `key` alone."""
+        return cls(rows.withColumn(BLOCK, F.pmod(F.xxhash64(key), F.lit(_HASH_BLOCKS))), by, [key])
+
     def attach(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
         """Add to each row the columns that `per_block` has for its series and block."""
         key = [BLOCK, *self.by]

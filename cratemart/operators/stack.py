@@ -1,15 +1,15 @@
 """Stacking the parts of a report."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, which have the same columns in any order."""
-    return reduce(DataFrame.unionByName, parts)
+def stack(parts: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """All rows of all parts, by column name. With `fill_missing`, what a part lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), parts)
 
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:

@@ -26,6 +26,18 @@ OUTLET_STATUS = MartTable(
 )
 
 
+def buying_years(sales: Rows, first_year: int, last_year: int) -> DataFrame:
+    """Per outlet that bought in the span: the `years` in which it did, ascending."""
+    return (
+        with_copies(sales)
+        .where(F.col("outlet_id").isNotNull() & in_years("sale_date", first_year, last_year))
+        .select("outlet_id", F.year("sale_date").alias("year"))
+        .distinct()
+        .groupBy("outlet_id")
+        .agg(F.sort_array(F.collect_list("year")).alias("years"))
+    )
+
+
 def track_cohorts(
     sales: Rows, first_year: int = OPENING_DAY.year, last_year: int = CLOSING_DAY.year
 ) -> DataFrame:
@@ -34,16 +46,8 @@ def track_cohorts(
     The `candidates` for churn are the outlets that bought the year before.
     """
     # Outlets that bought in the same years count alike, and there are few such patterns.
-    patterns = (
-        with_copies(sales)
-        .where(F.col("outlet_id").isNotNull() & in_years("sale_date", first_year, last_year))
-        .select("outlet_id", F.year("sale_date").alias("year"))
-        .distinct()
-        .groupBy("outlet_id")
-        .agg(F.sort_array(F.collect_list("year")).alias("years"))
-        .groupBy("years")
-        .agg(F.count("*").alias("outlets"))
-    )
+    outlets = buying_years(sales, first_year, last_year)
+    patterns = outlets.groupBy("years").agg(F.count("*").alias("outlets"))
     buys = F.array_contains("years", F.col("sale_year"))
     bought = F.array_contains("years", F.col("sale_year") - 1)
     is_new = F.col("sale_year") == F.col("cohort_year")

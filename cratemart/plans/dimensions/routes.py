@@ -135,9 +135,16 @@ def _with_journey(slots: DataFrame, depots: DataFrame, provinces: DataFrame) ->
         .withColumn("road_type", geo.road_type("exact_km", "region"))
         .withColumn("distance_km", F.round("exact_km", 2))
         .withColumn("travel_hours", F.round(geo.travel_hours("exact_km", "road_type"), 2))
+        .select(*DIM_ROUTE.schema.names)
     )
 
 
+def routes_from_raw(raw: RawTables) -> DataFrame:
+    """The route dimension for jobs that run without a stored mart."""
+    sellers = sales_staff(raw.employees, raw.master_lists)
+    return build_routes(depots_from_raw(raw), raw.provinces, raw.vehicles, sellers)
+
+
 def route_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many routes each depot can run, or what it lacks to run any."""
     raw = RawTables(spark, data_dir)
@@ -147,7 +154,4 @@ def route_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_route(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Plan the delivery routes and store them as the route dimension."""
-    raw = RawTables(spark, data_dir)
-    sellers = sales_staff(raw.employees, raw.master_lists)
-    routes = build_routes(depots_from_raw(raw), raw.provinces, raw.vehicles, sellers)
-    return DIM_ROUTE.publish(routes, output_dir)
+    return DIM_ROUTE.publish(routes_from_raw(RawTables(spark, data_dir)), output_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratemart.functions.dates import each_month_of
 from cratemart.functions.numbers import clamp, money, or_zero
 from cratemart.functions.text import recode, serial_code
 from cratemart.operators.checks import warn_each
@@ -53,15 +54,15 @@ def _assets(vehicles: DataFrame, last_year: int) -> DataFrame:
     )
 
 
-def _months_used(year: Column) -> Column:
-    """Months written off by the end of the year; the month of acquisition is free."""
-    elapsed = (year - F.year("acquired_on") + 1) * 12 - F.month("acquired_on")
+def _months_used(year: Column, month: Column | int = 12) -> Column:
+    """Months written off by the end of that month; the month of acquisition is free."""
+    elapsed = (year - F.year("acquired_on")) * 12 + month - F.month("acquired_on")
     return clamp(elapsed, 0, F.col("life_months"))
 
 
-def _accumulated(year: Column) -> Column:
+def _accumulated(year: Column, month: Column | int = 12) -> Column:
     to_write_off = (F.col("cost") - F.col("residual_value")).cast("decimal(12,2)")
-    months = _months_used(year).cast("decimal(7,0)")
+    months = _months_used(year, month).cast("decimal(7,0)")
     return money(to_write_off * months / F.col("life_months"))
 
 
@@ -81,6 +82,17 @@ def schedule_depreciation(vehicles: DataFrame, last_year: int = CLOSING_DAY.year
     )
 
 
+def monthly_depreciation(vehicles: DataFrame, year: int = CLOSING_DAY.year) -> DataFrame:
+    """The `charge` of each asset in each `month_start` of the year in which it is written off."""
+    now, before = ((F.lit(year), F.month("month_start") - back) for back in (0, 1))
+    return (
+        _assets(vehicles, year)
+        .select("*", each_month_of(year))
+        .where(_months_used(*now) > _months_used(*before))
+        .withColumn("charge", _accumulated(*now) - _accumulated(*before))
+    )
+
+
 def build_fixed_assets(vehicles: DataFrame, year: int = CLOSING_DAY.year) -> DataFrame:
     """One row per asset, as it stands in the books at the end of the year."""
     accumulated = _accumulated(F.lit(year))

@@ -7,7 +7,6 @@ from cratemart.functions.dates import month_start
 from cratemart.functions.numbers import cents, money, pesos, total
 from cratemart.operators.checks import require_none
 from cratemart.operators.dedupe import Rows
-from cratemart.operators.lookup import misses
 from cratemart.operators.stack import stack
 from cratemart.plans.finance.payroll import final_payslips
 from cratemart.plans.staging.feeds import (
@@ -16,7 +15,7 @@ from cratemart.plans.staging.feeds import (
     record_feed,
     trip_feed,
     valid_sales,
-    voided_invoices,
+    without_voided,
 )
 from cratemart.plans.staging.masters import with_cost
 from cratemart.sources.raw import RawTables
@@ -63,7 +62,7 @@ def post_invoices(sales: Rows, invoice_headers: DataFrame, products: DataFrame)
             *(total(name).alias(name) for name in (*AMOUNTS.values(), "cost_cents")),
         )
     )
-    invoices = materialize(misses(totals, voided_invoices(invoice_headers), "invoice_id"))
+    invoices = materialize(without_voided(totals, invoice_headers))
     debits = {
         "receivables": payable_cents(),
         "discounts": F.col("gross_cents") - F.col("net_cents"),

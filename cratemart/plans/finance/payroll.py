@@ -24,6 +24,7 @@ FACT_PAYROLL = MartTable(
 def final_payslips(payslips: Rows) -> DataFrame:
     """Per employee and month, the figures of the last slip, which corrects all earlier ones."""
     figures = {
+        "depot_id": F.col("depot_id"),
         "gross_pay": or_zero("base") + or_zero("commission") + or_zero("bonus"),
         "deductions": or_zero("deductions"),
         "hours_worked": or_zero("hours").cast("bigint") + or_zero("overtime"),

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.functions.dates import month_start
+from cratemart.functions.dates import date_key, month_start
 from cratemart.functions.numbers import cents, money_total, pesos, ratio, sums, total
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
@@ -16,6 +16,15 @@ from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
 from cratemart.sources.sink import MartTable
 
+FACT_TRIPS = MartTable(
+    "fact_trips",
+    """
+    trip_id bigint, trip_date date, time_id int, route_id bigint, depot_id bigint,
+    vehicle_id bigint, driver_id bigint, distance_km double, fuel_gallons double,
+    fuel_cost decimal(12,2), hours double, planned int, delivered int, failed int
+    """,
+    folders={"year": "year(trip_date)"},
+)
 FACT_LOGISTICS = MartTable(
     "fact_logistics",
     """
@@ -29,18 +38,38 @@ FACT_LOGISTICS = MartTable(
 VITAL_SHARE = Decimal("0.8")
 
 
+def build_trips(trips: Rows) -> DataFrame:
+    """Every delivery run with its stops made and missed. A figure that can't be true is null."""
+    planned, delivered = (
+        F.when(F.col("stops_plausible"), F.col(stops)) for stops in ("stops_planned", "stops_done")
+    )
+    links = ("route_id", "depot_id", "vehicle_id", "driver_id")
+    gauges = ("distance_km", "fuel_gallons")
+    return trips.select(
+        "trip_id",
+        "trip_date",
+        date_key("trip_date").alias("time_id"),
+        *links,
+        *(F.when(F.col(name) > 0, F.col(name)).alias(name) for name in gauges),
+        "fuel_cost",
+        "hours",
+        planned.alias("planned"),
+        delivered.alias("delivered"),
+        (planned - delivered).alias("failed"),
+    )
+
+
 def summarise_deliveries(trips: Rows) -> DataFrame:
     """Per route and month: stops made and missed, fuel economy, fuel cost and hours.
 
     Trips with impossible stop counts stay out of the stop figures and are counted apart. Trips
     without a positive distance and fuel stay out of the fuel economy.
     """
-    plausible = F.col("stops_plausible")
-    metered = (F.col("distance_km") > 0) & (F.col("fuel_gallons") > 0)
+    plausible, metered = F.col("stops_plausible"), F.col("fuel_metered")
     planned, delivered = total("stops_planned", plausible), total("stops_done", plausible)
     km, gallons = total("distance_km", metered), total("fuel_gallons", metered)
     stops = ("stops_planned", "stops_done", "stops_plausible")
-    effort = ("distance_km", "fuel_gallons", "fuel_cost", "hours")
+    effort = ("distance_km", "fuel_gallons", "fuel_metered", "fuel_cost", "hours")
     return (
         trips.where(F.col("route_id").isNotNull())
         .select("route_id", month_start("trip_date"), *stops, *effort)
@@ -130,6 +159,11 @@ def rank_routes_by_stockouts(lines: Rows) -> DataFrame:
     )
 
 
+def fact_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the trip fact, one row per delivery run with its route, vehicle and driver."""
+    return FACT_TRIPS.publish(build_trips(trip_feed(RawTables(spark, data_dir).trips)), output_dir)
+
+
 def delivery_kpi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store delivery success, fuel economy, fuel cost and hours per route and month."""
     trips = trip_feed(RawTables(spark, data_dir).trips)

@@ -10,14 +10,7 @@ from cratemart.functions.numbers import ratio, total
 from cratemart.operators.dedupe import Feed, Rows
 from cratemart.operators.stack import labelled, stack
 from cratemart.sources.raw import RawTables
-
-# Each monitored feed with its key and its business date.
-FEEDS = {
-    "invoice_lines": ("line_id", "sale_date"),
-    "stock_moves": ("move_id", "move_date"),
-    "trips": ("trip_id", "trip_date"),
-    "office_records": ("record_id", "record_date"),
-}
+from cratemart.sources.schemas import EVENT_FEEDS
 
 ON_TIME_DAYS = 1
 LAG_QUANTILE = Decimal("0.95")
@@ -63,6 +56,7 @@ def measure_latency(arrived: DataFrame) -> DataFrame:
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor how late each feed delivers its rows, counting those sent again once."""
     raw = RawTables(spark, data_dir)
-    return measure_latency(
-        stack(arrivals(name, Feed(raw.read(name), key), day) for name, (key, day) in FEEDS.items())
+    feeds = (
+        arrivals(name, Feed(raw.read(name), key), day) for name, (key, day) in EVENT_FEEDS.items()
     )
+    return measure_latency(stack(feeds))

@@ -7,6 +7,7 @@ from cratemart.functions.numbers import pesos, sums, total
 from cratemart.operators.cube import cube_count_distinct
 from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.operators.lookup import lookup
+from cratemart.operators.stack import stack
 from cratemart.plans.staging.feeds import valid_sales
 from cratemart.plans.staging.masters import with_channel, with_cost, with_outlet, with_region
 from cratemart.policy import UNKNOWN
@@ -43,14 +44,14 @@ def build_sales_cube(sales: Rows, raw: RawTables) -> DataFrame:
         .agg(*additive)
         .transform(located)
     )
-    measures = by_outlet.groupBy(*SLICERS).agg(*additive).cube(*SLICERS).agg(*additive)
     invoice_lines = located(categorised(with_copies(sales), "invoice_id"))
-    for counts in (
+    measures = (
+        by_outlet.groupBy(*SLICERS).agg(*additive).cube(*SLICERS).agg(*additive),
         cube_count_distinct(invoice_lines, _BY_VARIETY, "invoice_id", "invoice_count"),
         cube_count_distinct(by_outlet, _BY_VARIETY, "outlet_id", "outlet_count"),
-    ):
-        measures = measures.unionByName(counts, allowMissingColumns=True)
-    return measures.groupBy(*SLICERS).agg(
+    )
+    cells = stack(measures, fill_missing=True).groupBy(*SLICERS)
+    return cells.agg(
         total("quantity").alias("units"),
         pesos(total("net_cents")).alias("net"),
         pesos(total("margin_cents")).alias("margin"),

@@ -7,11 +7,10 @@ from cratemart.functions.dates import month_start
 from cratemart.functions.numbers import money, pesos, ratio, sums
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.hierarchy import roll_up
-from cratemart.operators.lookup import lookup, misses
+from cratemart.operators.lookup import lookup
 from cratemart.plans.dimensions.sellers import job_profiles
-from cratemart.plans.staging.feeds import valid_sales, voided_invoices
+from cratemart.plans.staging.feeds import valid_sales, without_voided
 from cratemart.sources.raw import RawTables
-from cratemart.sources.scratch import materialize
 
 
 def compute_commissions(
@@ -23,7 +22,7 @@ def compute_commissions(
     """
     lines = sales.select("invoice_id", "seller_id", month_start("sale_date"), "net_cents")
     monthly = (
-        misses(lines, materialize(voided_invoices(invoice_headers)), "invoice_id")
+        without_voided(lines, invoice_headers)
         .groupBy("seller_id", "month_start")
         .agg(pesos(F.sum("net_cents")).alias("net"))
     )

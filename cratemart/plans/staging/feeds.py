@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.numbers import at_rate, cents, or_zero, pesos
 from cratemart.operators.dedupe import Feed, latest
+from cratemart.operators.lookup import misses
 from cratemart.policy import SALES_TAX_RATE, VOIDED
+from cratemart.sources.scratch import materialize
 
 # The amounts of a sale as the stored tables name them, and the columns that hold them in cents.
 AMOUNTS = {name: f"{name}_cents" for name in ("gross", "net", "isc", "itbis")}
@@ -84,10 +86,11 @@ def current_invoices(invoice_headers: DataFrame, *columns: str) -> DataFrame:
     return latest(revisions, ["invoice_id"], "revision").drop("revision")
 
 
-def voided_invoices(invoice_headers: DataFrame) -> DataFrame:
-    """The `invoice_id` of every invoice whose highest revision voids it."""
-    voided = F.max_by(F.col("status") == VOIDED, "revision").alias("voided")
-    return invoice_headers.groupBy("invoice_id").agg(voided).where("voided").drop("voided")
+def without_voided(rows: DataFrame, invoice_headers: DataFrame) -> DataFrame:
+    """The rows whose invoice has no header, or a highest revision that doesn't void it."""
+    is_voided = F.max_by(F.col("status") == VOIDED, "revision").alias("is_voided")
+    voided = invoice_headers.groupBy("invoice_id").agg(is_voided).where("is_voided")
+    return misses(rows, materialize(voided), "invoice_id")
 
 
 def move_feed(stock_moves: DataFrame) -> Feed:
@@ -97,9 +100,11 @@ def move_feed(stock_moves: DataFrame) -> Feed:
 
 
 def trip_feed(trips: DataFrame) -> Feed:
-    """Delivery runs. `stops_plausible` is false where the stop counts are missing or impossible."""
-    plausible = F.col("stops_done").between(0, F.col("stops_planned")).eqNullSafe(True)
-    return Feed(trips, "trip_id").derive(stops_plausible=plausible)
+    """Delivery runs, with whether their stop counts and their distance and fuel can be true."""
+    return Feed(trips, "trip_id").derive(
+        stops_plausible=F.col("stops_done").between(0, F.col("stops_planned")).eqNullSafe(True),
+        fuel_metered=((F.col("distance_km") > 0) & (F.col("fuel_gallons") > 0)).eqNullSafe(True),
+    )
 
 
 def record_feed(office_records: DataFrame, kind: str, *, with_blanks: bool = False) -> Feed:

@@ -18,6 +18,10 @@ class SharedPath:
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, with its file system, however it was spelled."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """Names of the folder's entries; none if the folder doesn't exist."""
         if not self._system.exists(self._path):

@@ -32,10 +32,13 @@ class RawTables:
     depots = _table("depots")
     master_lists = _table("master_lists")
 
+    def path(self, name: str) -> str:
+        """Where the table lies."""
+        return posixpath.join(self.data_dir, f"{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
         """A lazy scan of the table."""
-        path = posixpath.join(self.data_dir, f"{name}.parquet")
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table's files as a stream, including those that land later."""

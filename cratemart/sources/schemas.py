@@ -5,6 +5,14 @@ equal in every column. Outlets, employees and vehicles are registers that grow w
 Products, provinces, depots and master lists are short and kept by hand.
 """
 
+# The feeds in which one column identifies a row, each with that key and its business date.
+EVENT_FEEDS = {
+    "invoice_lines": ("line_id", "sale_date"),
+    "stock_moves": ("move_id", "move_date"),
+    "trips": ("trip_id", "trip_date"),
+    "office_records": ("record_id", "record_date"),
+}
+
 RAW_SCHEMAS = {
     "invoice_lines": """
         line_id bigint, invoice_id bigint, sale_date date, outlet_id bigint, seller_id bigint,
