@@ -11,6 +11,9 @@ from cratemart.session import build_session
 from cratemart.sources.sink import write_parquet
 from cratemart.streaming.runner import CATCH_UP, Pace
 
+# How an option is read and shown, by the type of its parameter's default.
+_OPTION_TYPES = {date: (date.fromisoformat, "DATE"), int: (int, "NUMBER")}
+
 
 def _add_job(commands: argparse.Action, job: Callable) -> None:
     purpose = inspect.getdoc(job)
@@ -25,12 +28,13 @@ def _add_job(commands: argparse.Action, job: Callable) -> None:
         elif name == "pace":
             command.add_argument("--follow", metavar="INTERVAL", help="go on, as in '1 minute'")
             command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
-        elif isinstance(parameter.default, date):
+        elif type(parameter.default) in _OPTION_TYPES:
+            parse, metavar = _OPTION_TYPES[type(parameter.default)]
             command.add_argument(
                 option,
-                type=date.fromisoformat,
+                type=parse,
                 default=parameter.default,
-                metavar="DATE",
+                metavar=metavar,
                 help="default: %(default)s",
             )
 

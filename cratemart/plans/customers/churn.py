@@ -98,12 +98,14 @@ def build_call_list(
     )
 
 
-def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_risk(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
     """Rate each customer's risk of leaving by its silence against its own buying rhythm."""
-    return score_churn_risk(valid_sales(RawTables(spark, data_dir).invoice_lines))
+    return score_churn_risk(valid_sales(RawTables(spark, data_dir).invoice_lines), as_of)
 
 
-def seller_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_call_list(
+    spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY, calls: int = CALLS_PER_SELLER
+) -> DataFrame:
     """Tell each seller which valuable customers are overdue for an order."""
     raw = RawTables(spark, data_dir)
-    return build_call_list(valid_sales(raw.invoice_lines), raw.outlets)
+    return build_call_list(valid_sales(raw.invoice_lines), raw.outlets, as_of, calls)

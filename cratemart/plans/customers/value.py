@@ -98,9 +98,11 @@ def outlet_average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     return average_ticket_history(valid_sales(RawTables(spark, data_dir).invoice_lines))
 
 
-def outlet_abc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlet_abc_ranking(
+    spark: SparkSession, data_dir: str, year: int = CLOSING_DAY.year
+) -> DataFrame:
     """Rank all customers by last year's revenue and class them by cumulative share."""
-    return classify_by_revenue(valid_sales(RawTables(spark, data_dir).invoice_lines))
+    return classify_by_revenue(valid_sales(RawTables(spark, data_dir).invoice_lines), year)
 
 
 def ticket_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,13 @@ def build_calendar(
     )
 
 
-def dim_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_calendar(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first: date = policy.OPENING_DAY,
+    last: date = policy.CLOSING_DAY,
+) -> DataFrame:
     """Store the calendar dimension for the span of the books."""
-    return DIM_CALENDAR.publish(build_calendar(RawTables(spark, data_dir).master_lists), output_dir)
+    days = build_calendar(RawTables(spark, data_dir).master_lists, first, last)
+    return DIM_CALENDAR.publish(days, output_dir)

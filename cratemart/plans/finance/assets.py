@@ -119,16 +119,21 @@ def check_assets(vehicles: DataFrame) -> None:
 
 
 def asset_depreciation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_year: int = CLOSING_DAY.year,
 ) -> DataFrame:
     """Store the fleet's yearly depreciation and net book value."""
     vehicles = RawTables(spark, data_dir).vehicles
     check_assets(vehicles)
-    return ASSET_DEPRECIATION.publish(schedule_depreciation(vehicles), output_dir)
+    return ASSET_DEPRECIATION.publish(schedule_depreciation(vehicles, last_year), output_dir)
 
 
-def dim_fixed_asset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_fixed_asset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = CLOSING_DAY.year
+) -> DataFrame:
     """Store the fixed-asset register with book values and remaining lives at year end."""
     vehicles = RawTables(spark, data_dir).vehicles
     check_assets(vehicles)
-    return DIM_FIXED_ASSET.publish(build_fixed_assets(vehicles), output_dir)
+    return DIM_FIXED_ASSET.publish(build_fixed_assets(vehicles, year), output_dir)

@@ -160,6 +160,6 @@ def supplier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_suppliers(_purchases(spark, data_dir))
 
 
-def supplier_payables(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_payables(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
     """Schedule what falls due to each supplier per month."""
-    return schedule_payables(_purchases(spark, data_dir))
+    return schedule_payables(_purchases(spark, data_dir), as_of)

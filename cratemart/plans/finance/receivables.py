@@ -109,13 +109,15 @@ def _credit_vintages(invoice_headers: DataFrame, sales: Rows) -> DataFrame:
     )
 
 
-def invoice_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_ageing(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
     """List the unpaid invoices at year end with the amount due and how overdue it is."""
     raw = RawTables(spark, data_dir)
-    return age_open_invoices(raw.invoice_headers, valid_sales(raw.invoice_lines))
+    return age_open_invoices(raw.invoice_headers, valid_sales(raw.invoice_lines), as_of)
 
 
-def receivables_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def receivables_month_end(
+    spark: SparkSession, data_dir: str, first: date = OPENING_DAY, last: date = CLOSING_DAY
+) -> DataFrame:
     """Rebuild open and overdue receivables as they stood at every month end."""
     raw = RawTables(spark, data_dir)
-    return rebuild_receivables(raw.invoice_headers, valid_sales(raw.invoice_lines))
+    return rebuild_receivables(raw.invoice_headers, valid_sales(raw.invoice_lines), first, last)

@@ -4,10 +4,12 @@ Every table is replaced whole and nothing is skipped, so a run that failed or wa
 completed by starting it again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,6 @@ from cratemart.plans.planning import goals, projection
 from cratemart.plans.quality.weights import master_weight_check
 from cratemart.plans.sales import competitors, facts, invoices
 from cratemart.plans.staging.feeds import line_feed, move_feed, with_cents
-from cratemart.session import side_by_side
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
 from cratemart.sources.sink import MartTable, output_folder
@@ -57,38 +58,59 @@ MASTER_KEYS = {
     "vehicles": "vehicle_id",
 }
 
+_STEPS_AT_ONCE = 24
+
 
 class _Run:
-    """One run into one folder, which remembers the tables that it has stored, in order."""
+    """One run into one folder, in which each step starts as soon as its inputs are ready.
 
-    def __init__(self, spark: SparkSession, output_dir: str | None):
-        self.spark = spark
-        self.output_dir = output_folder(spark, output_dir)
-        self.tables: list[MartTable] = []
+    Every step returns a future of its result, which later steps take as an input.
+    """
 
-    def __getitem__(self, table: MartTable) -> DataFrame:
-        if table not in self.tables:
-            raise LookupError(f"{table.name} is needed before it is built")
-        return table.read(self.spark, self.output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str | None):
+        self._spark = spark
+        self._output_dir = output_folder(spark, output_dir)
+        self._pool = ThreadPoolExecutor(_STEPS_AT_ONCE)
+        self._steps: list[Future] = []
+        self._tables: dict[MartTable, Future] = {}
 
-    def store(
-        self, builders: Mapping[MartTable, Callable[[], DataFrame]], *checks: Callable[[], object]
-    ) -> None:
-        """Build tables that don't need each other side by side, and run checks alongside."""
+    def start(self, action: Callable, *inputs: object, after: Future | None = None) -> Future:
+        """Call the action with the inputs, unless a step that it waits for fails."""
 
-        def store_one(table: MartTable) -> None:
-            table.write(builders[table](), self.output_dir)
+        def step() -> object:
+            if after:
+                after.result()
+            return action(*(one.result() if isinstance(one, Future) else one for one in inputs))
 
-        side_by_side(self.spark, *checks, *(partial(store_one, table) for table in builders))
-        self.tables += builders
+        self._steps.append(self._pool.submit(inheritable_thread_target(self._spark)(step)))
+        return self._steps[-1]
 
-    def manifest(self) -> DataFrame:
-        """Each table with the number of rows in its stored files and its place in the run."""
+    def store(
+        self, table: MartTable, builder: Callable, *inputs: object, after: Future | None = None
+    ) -> Future:
+        """Store what the builder makes of the inputs. The result is a scan of the stored table."""
+
+        def build_and_store(*ready: object) -> DataFrame:
+            return table.publish(builder(*ready), self._output_dir)
+
+        self._tables[table] = self.start(build_and_store, *inputs, after=after)
+        return self._tables[table]
+
+    def include(self, table: MartTable, job: Callable, *inputs: object) -> Future:
+        """Like `store`, for a job that stores the table itself."""
+        self._tables[table] = self.start(partial(job, output_dir=self._output_dir), *inputs)
+        return self._tables[table]
+
+    def finish(self) -> DataFrame:
+        """Wait for all steps, and list each table with its stored rows and its place in the run."""
+        self._pool.shutdown()
+        for step in self._steps:
+            step.result()
         return stack(
-            self[table]
+            stored.result()
             .agg(F.count("*").alias("row_count"), F.lit(place).alias("build_order"))
             .transform(labelled, table_name=table.name)
-            for place, table in enumerate(self.tables, start=1)
+            for place, (table, stored) in enumerate(self._tables.items(), start=1)
         )
 
 
@@ -100,30 +122,28 @@ def demo_mart_build(
     last: date = date(2026, 12, 31),
 ) -> DataFrame:
     """Store a minimal mart of three plain dimensions and the basic sales fact, and report on it."""
-    raw, run = RawTables(spark, data_dir), _Run(spark, output_dir)
+    raw, output_dir = RawTables(spark, data_dir), output_folder(spark, output_dir)
     day = F.col("calendar_date")
     parts = {"year": F.year, "month": F.month, "weekday": iso_weekday, "quarter": F.quarter}
     days = day_spine(spark, first, last).withColumns({n: part(day) for n, part in parts.items()})
-    run.store(
-        {
-            DEMO_PRODUCT: lambda: raw.products,
-            DEMO_GEOGRAPHY: lambda: raw.provinces,
-            DEMO_CALENDAR: lambda: days,
-        }
-    )
-    run.store({DEMO_SALES: lambda: facts.build_basic_sales(line_feed(raw.invoice_lines))})
+    tables = {
+        DEMO_PRODUCT: raw.products,
+        DEMO_GEOGRAPHY: raw.provinces,
+        DEMO_CALENDAR: days,
+        DEMO_SALES: facts.build_basic_sales(line_feed(raw.invoice_lines)),
+    }
 
-    def measure(table: MartTable) -> DataFrame:
-        sums = (
+    def store_and_measure(table: MartTable) -> DataFrame:
+        totals = (
             (F.sum(amount) if table is DEMO_SALES else F.lit(None))
             .cast("decimal(24,4)")
             .alias(f"{amount}_total")
             for amount in ("gross", "itbis", "net")
         )
-        measured = run[table].agg(F.count("*").alias("row_count"), *sums)
-        return labelled(measured, table_name=table.name)
+        stored = table.publish(tables[table], output_dir)
+        return labelled(stored.agg(F.count("*").alias("row_count"), *totals), table_name=table.name)
 
-    return stack(map(measure, run.tables))
+    return stack([store_and_measure(table) for table in tables])
 
 
 def check_master_keys(raw: RawTables) -> None:
@@ -143,61 +163,48 @@ def dimension_mart_build(
     """Check the masters, store all sixteen dimensions in dependency order, and list them."""
     raw, run = RawTables(spark, data_dir), _Run(spark, output_dir)
     lists = raw.master_lists
-    run.store(
-        {
-            calendar.DIM_CALENDAR: partial(calendar.build_calendar, lists),
-            geography.DIM_GEOGRAPHY: partial(geography.build_geography, raw.provinces, lists),
-            sites.DIM_PLANT: partial(sites.build_plant, raw.depots),
-            workforce.DIM_DEPARTMENT: partial(workforce.build_departments, lists),
-            commercial.DIM_CHANNEL: partial(commercial.build_channels, lists),
-            commercial.DIM_CLUSTER: partial(commercial.build_clusters, spark),
-            commercial.DIM_PROMOTION: partial(commercial.build_promotions, lists),
-            product.DIM_PRODUCT: partial(product.build_products, raw.products, lists),
-        },
-        partial(check_master_keys, raw),
-        partial(master_weight_check, spark, data_dir),
-    )
-
-    provinces, plant = run[geography.DIM_GEOGRAPHY], run[sites.DIM_PLANT]
-    departments, channels = run[workforce.DIM_DEPARTMENT], run[commercial.DIM_CHANNEL]
-    run.store(
-        {
-            sites.DIM_WAREHOUSE: partial(sites.build_warehouse, plant),
-            workforce.DIM_JOB: partial(workforce.build_jobs, lists, departments),
-            sites.DIM_DEPOT: partial(sites.build_depots, raw.depots, provinces, plant),
-            outlet.DIM_OUTLET: partial(outlet.build_outlets, raw.outlets, provinces, channels),
-        },
-        partial(workforce.check_job_departments, lists, departments),
-    )
-
-    depots, staff = run[sites.DIM_DEPOT], raw.employees
-    run.store(
-        {
-            workforce.DIM_EMPLOYEE: partial(
-                workforce.build_employees, staff, lists, provinces, depots
-            ),
-            fleet.DIM_VEHICLE: partial(fleet.build_vehicles, raw.vehicles, depots),
-        },
-        partial(sites.check_depot_provinces, depots),
-        partial(fleet.check_vehicle_register, raw.vehicles),
-    )
+    run.start(check_master_keys, raw)
+    run.start(master_weight_check, spark, data_dir)
+
+    run.store(calendar.DIM_CALENDAR, calendar.build_calendar, lists)
+    run.store(commercial.DIM_PROMOTION, commercial.build_promotions, lists)
+    run.store(product.DIM_PRODUCT, product.build_products, raw.products, lists)
+
+    provinces = run.store(geography.DIM_GEOGRAPHY, geography.build_geography, raw.provinces, lists)
+    plant = run.store(sites.DIM_PLANT, sites.build_plant, raw.depots)
+    run.store(sites.DIM_WAREHOUSE, sites.build_warehouse, plant)
+    depots = run.store(sites.DIM_DEPOT, sites.build_depots, raw.depots, provinces, plant)
+    run.start(sites.check_depot_provinces, depots)
+
+    channels = run.store(commercial.DIM_CHANNEL, commercial.build_channels, lists)
+    clusters = run.store(commercial.DIM_CLUSTER, commercial.build_clusters, spark)
+    customers = (raw.outlets, provinces, channels)
+    run.store(outlet.DIM_OUTLET, outlet.build_outlets, *customers, after=clusters)
+
+    departments = run.store(workforce.DIM_DEPARTMENT, workforce.build_departments, lists)
+    jobs = run.store(workforce.DIM_JOB, workforce.build_jobs, lists, departments)
+    run.start(workforce.check_job_departments, lists, departments)
+    personnel = (raw.employees, lists, provinces, depots)
+    staff = run.store(workforce.DIM_EMPLOYEE, workforce.build_employees, *personnel, after=jobs)
     # Sellers work from the depot on their personnel file, not from the one they were posted to.
-    run.store({sellers.DIM_SELLER: partial(sellers.build_sellers, staff, lists)})
+    team = run.store(sellers.DIM_SELLER, sellers.build_sellers, raw.employees, lists, after=staff)
 
-    vehicles, team = run[fleet.DIM_VEHICLE], run[sellers.DIM_SELLER]
-    run.store({routes.DIM_ROUTE: partial(routes.build_routes, depots, provinces, vehicles, team)})
-    return run.manifest()
+    vehicles = run.store(fleet.DIM_VEHICLE, fleet.build_vehicles, raw.vehicles, depots)
+    run.start(fleet.check_vehicle_register, raw.vehicles)
+    run.store(routes.DIM_ROUTE, routes.build_routes, depots, provinces, vehicles, team)
+    return run.finish()
 
 
 def fact_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store all twelve facts and the dimensions that come from the feeds, and list them.
+    """Store all the facts and the dimensions that come from the feeds, and list them.
 
     The invoice lines are cleaned once, into the sales fact; every later table starts from that.
     """
     raw, run = RawTables(spark, data_dir), _Run(spark, output_dir)
+    sales = run.start(with_cents, run.include(facts.FACT_SALES, facts.fact_sales, spark, data_dir))
     standalone = {
-        facts.FACT_SALES: facts.fact_sales,
         inventory.FACT_INVENTORY: inventory.fact_inventory,
+        logistics.FACT_TRIPS: logistics.fact_trips,
         logistics.FACT_LOGISTICS: logistics.delivery_kpi,
         incidents.FACT_INCIDENTS: incidents.fact_incidents,
         sustainability.FACT_SUSTAINABILITY: sustainability.site_consumption,
@@ -207,26 +214,17 @@ def fact_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None =
         purchases.DIM_SUPPLIER: purchases.dim_supplier,
         assets.DIM_FIXED_ASSET: assets.dim_fixed_asset,
     }
-    side_by_side(
-        spark, *(partial(job, spark, data_dir, run.output_dir) for job in standalone.values())
-    )
-    run.tables += standalone
+    for table, job in standalone.items():
+        run.include(table, job, spark, data_dir)
+    run.store(goals.DIM_TARGET, goals.build_targets, spark)
+    run.store(projection.DIM_SCENARIO, projection.build_scenarios, spark)
 
-    sales, moves = with_cents(run[facts.FACT_SALES]), move_feed(raw.stock_moves)
+    moves = move_feed(raw.stock_moves)
     headers, outlets, products = raw.invoice_headers, raw.outlets, raw.products
-    prices = competitors.shelf_prices(sales, products, outlets)
-    run.store(
-        {
-            ledger.FACT_LEDGER: partial(ledger.post_invoices, sales, headers, products),
-            projection.FACT_PROJECTION: partial(projection.project_sales, sales, outlets),
-            projection.FACT_PRODUCTION_PLAN: partial(
-                projection.plan_production, sales, moves, products
-            ),
-            competitors.FACT_COMPETITOR_PRICE: partial(competitors.compare_with_rivals, prices),
-            goals.DIM_TARGET: partial(goals.build_targets, spark),
-            projection.DIM_SCENARIO: partial(projection.build_scenarios, spark),
-        }
-    )
-    invoices.publish_invoices(headers, sales, run.output_dir)
-    run.tables.append(invoices.DIM_INVOICE)
-    return run.manifest()
+    prices = run.start(competitors.shelf_prices, sales, products, outlets)
+    run.include(invoices.DIM_INVOICE, invoices.publish_invoices, headers, sales)
+    run.store(ledger.FACT_LEDGER, ledger.post_invoices, sales, headers, products)
+    run.store(projection.FACT_PROJECTION, projection.project_sales, sales, outlets)
+    run.store(projection.FACT_PRODUCTION_PLAN, projection.plan_production, sales, moves, products)
+    run.store(competitors.FACT_COMPETITOR_PRICE, competitors.compare_with_rivals, prices)
+    return run.finish()

@@ -113,9 +113,9 @@ def fact_inventory(spark: SparkSession, data_dir: str, output_dir: str | None =
     return FACT_INVENTORY.publish(inventory, output_dir)
 
 
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
     """Find every unbroken period in which a depot had none of a product."""
-    return find_stockout_spells(move_feed(RawTables(spark, data_dir).stock_moves))
+    return find_stockout_spells(move_feed(RawTables(spark, data_dir).stock_moves), as_of)
 
 
 def inventory_moving_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,10 @@ def balance_plan(
     return rake(seeded, "plan_share", _AXES).drop(*_AXES.values())
 
 
-def projection_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
+def projection_balancing(
+    spark: SparkSession, data_dir: str, base_year: int = CLOSING_DAY.year
+) -> DataFrame:
     """Reshape last year's sales into plan shares that meet the province and channel weights."""
     raw = RawTables(spark, data_dir)
-    sales = valid_sales(raw.invoice_lines)
-    return balance_plan(sales, raw.outlets, raw.provinces, channel_list(raw.master_lists))
+    sales, channels = valid_sales(raw.invoice_lines), channel_list(raw.master_lists)
+    return balance_plan(sales, raw.outlets, raw.provinces, channels, base_year)

@@ -152,6 +152,8 @@ def yearly_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_targets(sales, build_targets(spark))
 
 
-def goal_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_probability(
+    spark: SparkSession, data_dir: str, base_year: int = CLOSING_DAY.year
+) -> DataFrame:
     """Give each depot's chance of reaching next year's revenue goal."""
-    return chance_of_goal(valid_sales(RawTables(spark, data_dir).invoice_lines))
+    return chance_of_goal(valid_sales(RawTables(spark, data_dir).invoice_lines), base_year)

@@ -162,22 +162,34 @@ def project_profit(
 
 
 def sales_projection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_year: int = CLOSING_DAY.year,
 ) -> DataFrame:
     """Store next year's projected sales by month, product, channel and province."""
     raw = RawTables(spark, data_dir)
-    projection = project_sales(valid_sales(raw.invoice_lines), raw.outlets)
+    projection = project_sales(valid_sales(raw.invoice_lines), raw.outlets, base_year)
     return FACT_PROJECTION.publish(projection, output_dir)
 
 
-def production_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def production_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_year: int = CLOSING_DAY.year,
+) -> DataFrame:
     """Store next year's production per product and month, with its cost and litres."""
     raw = RawTables(spark, data_dir)
-    plan = plan_production(valid_sales(raw.invoice_lines), move_feed(raw.stock_moves), raw.products)
+    sales, moves = valid_sales(raw.invoice_lines), move_feed(raw.stock_moves)
+    plan = plan_production(sales, moves, raw.products, base_year)
     return FACT_PRODUCTION_PLAN.publish(plan, output_dir)
 
 
-def scenario_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_pnl(
+    spark: SparkSession, data_dir: str, base_year: int = CLOSING_DAY.year
+) -> DataFrame:
     """Project next year's gross profit per region and month under three scenarios."""
     raw = RawTables(spark, data_dir)
-    return project_profit(valid_sales(raw.invoice_lines), raw.products, raw.outlets, raw.provinces)
+    sales = valid_sales(raw.invoice_lines)
+    return project_profit(sales, raw.products, raw.outlets, raw.provinces, base_year)

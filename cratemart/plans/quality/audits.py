@@ -111,10 +111,12 @@ def sample_invoices(
     return drawn.join(populations, group).select(*group, "slot", "invoice_id", "population")
 
 
-def excise_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def excise_match_audit(
+    spark: SparkSession, data_dir: str, year: int = CLOSING_DAY.year
+) -> DataFrame:
     """Expose missing, repeated and conflicting excise rates, and the lines charged differently."""
     raw = RawTables(spark, data_dir)
-    return audit_excise(raw.products, raw.master_lists, line_feed(raw.invoice_lines))
+    return audit_excise(raw.products, raw.master_lists, line_feed(raw.invoice_lines), year)
 
 
 def discount_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +125,8 @@ def discount_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_discounts(valid_sales(raw.invoice_lines), raw.outlets)
 
 
-def invoice_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_audit_sample(
+    spark: SparkSession, data_dir: str, size: int = INVOICES_PER_AUDIT, seed: int = SEED
+) -> DataFrame:
     """Draw a repeatable sample of each seller's invoices of each year for manual audit."""
-    return sample_invoices(RawTables(spark, data_dir).invoice_lines)
+    return sample_invoices(RawTables(spark, data_dir).invoice_lines, size, seed)

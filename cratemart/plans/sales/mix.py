@@ -118,11 +118,11 @@ def compare_shares_with_plan(sales: Rows, raw: RawTables) -> DataFrame:
     )
 
 
-def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_volume_mix(spark: SparkSession, data_dir: str, year: int = CLOSING_DAY.year) -> DataFrame:
     """Explain each region's change in margin by volume, price and product mix."""
     raw = RawTables(spark, data_dir)
     sales = valid_sales(raw.invoice_lines)
-    return explain_margin_change(sales, raw.products, raw.outlets, raw.provinces)
+    return explain_margin_change(sales, raw.products, raw.outlets, raw.provinces, year)
 
 
 def market_share_vs_weight(spark: SparkSession, data_dir: str) -> DataFrame:

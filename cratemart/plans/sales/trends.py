@@ -64,13 +64,18 @@ def monthly_product_trends(
     )
 
 
-def fiscal_revenue_deseasonalized(spark: SparkSession, data_dir: str) -> DataFrame:
+def fiscal_revenue_deseasonalized(
+    spark: SparkSession, data_dir: str, first: date = OPENING_DAY, last: date = CLOSING_DAY
+) -> DataFrame:
     """Report revenue per fiscal quarter, as booked and without month and holiday effects."""
     raw = RawTables(spark, data_dir)
-    return deseasonalize_revenue(valid_sales(raw.invoice_lines), build_calendar(raw.master_lists))
+    calendar = build_calendar(raw.master_lists, first, last)
+    return deseasonalize_revenue(valid_sales(raw.invoice_lines), calendar)
 
 
-def sales_time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_time_intelligence(
+    spark: SparkSession, data_dir: str, first: date = OPENING_DAY, last: date = CLOSING_DAY
+) -> DataFrame:
     """Give each product's monthly revenue with year-to-date, rolling year, prior year and rank."""
     raw = RawTables(spark, data_dir)
-    return monthly_product_trends(valid_sales(raw.invoice_lines), raw.products)
+    return monthly_product_trends(valid_sales(raw.invoice_lines), raw.products, first, last)

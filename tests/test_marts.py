@@ -69,7 +69,7 @@ def test_a_failed_write_fails_the_run(spark, datasets, tmp_path):
 @pytest.mark.parametrize("dataset", ["messy", "empty"])
 def test_the_fact_mart_holds_what_the_single_jobs_give(spark, datasets, output_dir, dataset):
     manifest = mart.fact_mart_build(spark, datasets[dataset], output_dir).collect()
-    assert sum(row.table_name.startswith("fact_") for row in manifest) == 12
+    assert sum(row.table_name.startswith("fact_") for row in manifest) == 13
     built_from_stored_sales = {
         "dim_invoice": "dim_invoice",
         "fact_ledger": "ledger_postings",
