@@ -52,5 +52,7 @@ def recode(value: ColumnOrName, mapping: Mapping, otherwise: object = None) -> C
     Values without an entry become `otherwise`: null, a constant, or a column, which may be the
     recoded column itself to keep them as they are.
     """
+    if not mapping:
+        return F.lit(otherwise)
     table = F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))
     return F.coalesce(F.try_element_at(table, as_column(value)), F.lit(otherwise))

@@ -28,9 +28,9 @@ class SharedPath:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
-    def matches(self) -> list[str]:
-        """The existing paths that this one matches as a glob."""
-        return [entry.getPath().toString() for entry in self._system.globStatus(self._path) or ()]
+    def count_matches(self) -> int:
+        """How many existing paths this one matches as a glob."""
+        return len(self._system.globStatus(self._path) or ())
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -14,7 +14,7 @@ from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.operators.lookup import misses
 from cratemart.sources.files import SharedPath
 from cratemart.sources.literal import literal_table
-from cratemart.sources.sink import write_parquet
+from cratemart.sources.sink import replace_folders
 
 _MONTH_FOLDER = "month_start="
 
@@ -37,24 +37,19 @@ class MonthlyTable:
         """All stored rows, with their `month_start` and `load`."""
         return self._scan(self._month_folders())
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows that one load stored, found without listing the files of the others."""
-        folders = posixpath.join(self.path, f"{_MONTH_FOLDER}*", f"load={load}")
-        months = (path.split("/")[-2] for path in SharedPath(self.spark, folders).matches())
-        return self._scan(posixpath.join(month, f"load={load}") for month in months)
+    def add(self, arrivals: Rows, load: str | None = None) -> DataFrame:
+        """Store the arrivals whose key isn't stored yet, and return a scan of just those.
 
-    def add(self, arrivals: Rows, load: str | None = None) -> int:
-        """Store the arrivals whose key isn't stored yet, and return how many they were.
-
-        A load that has a name replaces what an earlier attempt stored under that name, so
-        afterwards the name stands for all the rows that these arrivals brought.
+        A load that has a name replaces what an earlier attempt stored under that name, so the scan
+        then has all the rows that these arrivals brought, in whichever attempt.
         """
         load = load or f"run-{uuid.uuid4().hex}"
         rows = arrivals.select(*StructType.fromDDL(self.columns).names)
         if self._month_folders():
             rows = misses(rows, self._possible_copies(with_copies(arrivals), load), self.key)
         laid_out = rows.select("*", month_start(self.day), F.lit(load).alias("load"))
-        return write_parquet(laid_out, self.path, ["month_start", "load"], keep_other_folders=True)
+        written = replace_folders(laid_out, self.path, ["month_start", "load"])
+        return self._scan(f"{_MONTH_FOLDER}{month}/load={load}" for month, _ in written)
 
     def _possible_copies(self, arrivals: DataFrame, load: str) -> DataFrame:
         """Stored keys to compare with. A copy has its original's date, so few months are read."""

@@ -5,14 +5,19 @@ import posixpath
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cratemart.functions.text import recode
 from cratemart.sources.files import SharedPath
 from cratemart.sources.literal import literal_table
-from cratemart.sources.sink import write_parquet
+from cratemart.sources.sink import replace_folders
 
 FIRST_VERSION = 0
 
+# A shard is written to this many folders in turn, so that a merge spares those who are reading.
+COPIES = 3
+
 # Folds changes into the stored rows of the shards that they touch: (stored, changes) -> new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -24,11 +29,11 @@ def id_runs(column: str, length: int = 1_000_000) -> str:
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """Parquet under `version=<n>/shard=<k>`, where k is the SQL `shard_by` modulo `shards`.
+    """Parquet under `shard=<k>/copy=<c>`, where k is the SQL `shard_by` modulo `shards`.
 
-    A merge writes new copies of just the shards that it touches, and then a small index file that
-    says in which version each shard is current. Readers follow the newest index, so a merge takes
-    effect whole or not at all. There may be only one writer at a time.
+    A merge writes just the shards that it touches, each over its oldest copy, and then a small
+    index file that names the current copy of every shard. Readers follow the newest index, so a
+    merge takes effect whole or not at all. There may be only one writer at a time.
     """
 
     spark: SparkSession
@@ -39,65 +44,58 @@ class ShardedTable:
 
     def read(self, shards_of: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those in the shards that some other rows fall into."""
-        index = self._index_before(self.next_version())
-        wanted = index.keys() if shards_of is None else self._shards_of(shards_of) & index.keys()
-        return self._scan({shard: index[shard] for shard in wanted})
-
-    def live_folders(self) -> list[str]:
-        """The shard folders that hold the current rows. The others only serve older readers."""
-        return self._folders(self._index_before(self.next_version()))
+        index = self._index(self.next_version() - 1)
+        return self._scan(index if shards_of is None else self._touched(index, shards_of))
 
     def next_version(self) -> int:
         """The number that a new merge must carry."""
-        return max(self._versions(), default=FIRST_VERSION - 1) + 1
+        return FIRST_VERSION + self._index_file("*").count_matches()
 
     def merge(self, changes: DataFrame, combine: Combine, version: int) -> None:
         """Apply the changes as that version; do nothing if the version is complete already."""
-        if version in self._versions():
+        expected = self.next_version()
+        if version < expected:
             return
-        index = self._index_before(version)
-        touched = self._shards_of(changes) if index else set()
-        stored = self._scan({shard: index[shard] for shard in touched & index.keys()})
+        if version > expected:
+            raise ValueError(f"{self.path} can't take version {version}: it lacks {expected}")
+        index = self._index(version - 1)
+        touched = self._touched(index, changes)
+        stored = self._scan(touched)
 
-        folder = posixpath.join(self.path, f"version={version}")
-        merged = combine(stored, changes).to(stored.schema)
-        write_parquet(merged.selectExpr("*", f"{self._shard} AS shard"), folder, ["shard"])
+        next_copies = {shard: (copy + 1) % COPIES for shard, copy in touched.items()}
+        merged = combine(stored, changes).to(stored.schema).withColumn("shard", self._shard)
+        laid_out = merged.withColumn("copy", recode("shard", next_copies, 0))
+        written = replace_folders(laid_out, self.path, ["shard", "copy"])
 
-        names = SharedPath(self.spark, folder).names()
-        index = {shard: old for shard, old in index.items() if shard not in touched}
-        index |= {name: version for name in names if name.startswith("shard=")}
-        self._index_file(version).write_text(json.dumps(index, sort_keys=True))
+        current = dict(index.items() - touched.items()) | dict(written)
+        self._index_file(version).write_text(json.dumps(sorted(current.items())))
 
     def rewritten_by(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the shards that a version touched, as they were before it and after it."""
-        before, after = self._index_before(version), self._index_before(version + 1)
+        """The shards that the newest version touched, as they were before it and after it."""
+        before, after = self._index(version - 1), self._index(version)
         replaced = dict(before.items() - after.items())
         written = dict(after.items() - before.items())
         return self._scan(replaced), self._scan(written)
 
     @property
-    def _shard(self) -> str:
-        return f"pmod({self.shard_by}, {self.shards})"
+    def _shard(self) -> Column:
+        return F.expr(f"pmod({self.shard_by}, {self.shards})")
 
-    def _shards_of(self, rows: DataFrame) -> set[str]:
-        found = rows.selectExpr(self._shard).distinct().collect()
-        return {f"shard={shard}" for (shard,) in found}
+    def _touched(self, index: Mapping[int, int], rows: DataFrame) -> dict[int, int]:
+        found = rows.select(self._shard).distinct().collect() if index else []
+        return {shard: index[shard] for (shard,) in found if shard in index}
 
-    def _versions(self) -> list[int]:
-        names = SharedPath(self.spark, posixpath.join(self.path, "_index")).names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
-    def _index_file(self, version: int) -> SharedPath:
+    def _index_file(self, version: int | str) -> SharedPath:
         return SharedPath(self.spark, posixpath.join(self.path, "_index", f"{version}.json"))
 
-    def _index_before(self, version: int) -> dict[str, int]:
-        earlier = [number for number in self._versions() if number < version]
-        return json.loads(self._index_file(max(earlier)).read_text()) if earlier else {}
-
-    def _folders(self, index: Mapping[str, int]) -> list[str]:
-        return [posixpath.join(self.path, f"version={v}", shard) for shard, v in index.items()]
+    def _index(self, version: int) -> dict[int, int]:
+        """The copy that holds each shard's rows in that version."""
+        if version < FIRST_VERSION:
+            return {}
+        return dict(json.loads(self._index_file(version).read_text()))
 
-    def _scan(self, index: Mapping[str, int]) -> DataFrame:
+    def _scan(self, index: Mapping[int, int]) -> DataFrame:
         if not index:
             return literal_table(self.spark, [], self.columns)
-        return self.spark.read.schema(self.columns).parquet(*self._folders(index))
+        folders = (posixpath.join(self.path, f"shard={k}", f"copy={c}") for k, c in index.items())
+        return self.spark.read.schema(self.columns).parquet(*folders)

@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,26 +21,34 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return os.fspath(output_dir) if output_dir else fresh_folder(spark, "output")
 
 
-def write_parquet(
-    rows: DataFrame, path: str, folders: Sequence[str] = (), *, keep_other_folders: bool = False
-) -> int:
+def write_parquet(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> int:
     """Write `rows` over the table at `path`, log how many they were and return that number.
 
-    With `folders`, the table is partitioned by those columns. The rows are rebalanced first, which
-    gives a small folder a single file and spreads a large one over many tasks. With
-    `keep_other_folders`, only the folders that occur in `rows` are replaced.
+    With `folders`, the table is partitioned by those columns.
     """
+    return _overwrite(rows, path, folders, "static")["rows"]
+
+
+def replace_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> list[Row]:
+    """Like `write_parquet`, but replace only the folders that get rows, and return their values."""
+    values = F.collect_set(F.struct(*folders)).alias("folders")
+    return _overwrite(rows, path, folders, "dynamic", values)["folders"]
+
+
+def _overwrite(
+    rows: DataFrame, path: str, folders: Sequence[str], scope: str, *measures: Column
+) -> dict:
     if folders:
+        # This gives a small folder a single file, and spreads a large one over many tasks.
         rows = rows.hint("rebalance", *folders)
     written = Observation()
     (
-        rows.observe(written, F.count("*").alias("rows"))
-        .write.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
+        rows.observe(written, F.count("*").alias("rows"), *measures)
+        .write.option("partitionOverwriteMode", scope)
         .parquet(path, mode="overwrite", partitionBy=list(folders), compression="zstd")
     )
-    row_count = written.get["rows"]
-    log.info("wrote %d rows to %s", row_count, path)
-    return row_count
+    log.info("wrote %d rows to %s", written.get["rows"], path)
+    return written.get
 
 
 @dataclass(frozen=True, eq=False)

@@ -66,9 +66,7 @@ class StreamJob:
         seen = MonthlyTable(self.raw.spark, path, columns, key, day)
 
         def handle_new_rows(batch: DataFrame, batch_id: int) -> None:
-            load = batch_load(batch_id)
-            if seen.add(Feed(batch, key), load):
-                handle(seen.read_load(load), batch_id)
+            handle(seen.add(Feed(batch, key), batch_load(batch_id)), batch_id)
 
         self.run(stream, handle_new_rows)
 

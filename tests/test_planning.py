@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 
 from cratemart.catalog import JOBS
+from cratemart.plans.dimensions.routes import dim_route
 from cratemart.plans.planning.balancing import projection_balancing
 from cratemart.plans.planning.goals import goal_probability
+from cratemart.plans.planning.schedule import FREQUENCIES, route_schedule
 from cratemart.plans.planning.territory import outlet_segment_allocation, outlet_weighted_allocation
 from cratemart.plans.sales.promotions import PROMOTION_BUDGETS, promotion_budget_allocation
 from tests.support import query_rows, rows_of, sale
@@ -92,6 +94,30 @@ def test_segments_follow_their_channels_weights_and_clusters_their_segment(spark
     assert Counter(row[2:] for row in outlets if row.channel_id != 1) == {("E", 4, True): 12_000}
 
 
+@pytest.mark.parametrize("dataset", ["sf0.1", "messy", "empty"])
+def test_every_route_is_named_and_scheduled_by_the_planned_mix(spark, datasets, dataset):
+    folder = datasets[dataset]
+    routes = {route.route_code: route for route in dim_route(spark, folder).collect()}
+    regions = dict(query_rows(folder, "SELECT depot_id, region FROM dim_depot", ["dim_depot"]))
+    schedule = sorted(route_schedule(spark, folder).collect())
+    assert [row.route_code for row in schedule] == sorted(routes)
+    for number, row in enumerate(schedule, start=1):
+        route = routes[row.route_code]
+        region = (regions[route.depot_id] or "Unknown")[:3].upper()
+        assert row.route_name == f"Ruta {region}-{number:04d}-{route.province_name}"
+        assert (row.depot_id, row.seller_id) == (route.depot_id, route.seller_id)
+        runs = 2 * row.weekly_visits
+        weekly = [one_way and runs * one_way for one_way in (route.distance_km, route.travel_hours)]
+        assert [row.weekly_km, row.weekly_hours] == pytest.approx(weekly)
+    shares = {
+        (frequency, days, visits): share / len(choices)
+        for frequency, (share, visits, choices) in FREQUENCIES.items()
+        for days in choices
+    }
+    rhythms = Counter((row.frequency, row.operating_days, row.weekly_visits) for row in schedule)
+    assert_shares(rhythms, shares)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "messy", "empty"])
 def test_budgets_are_spread_to_the_cent(spark, datasets, dataset):
     lines = rows_of(promotion_budget_allocation(spark, datasets[dataset]))
@@ -187,6 +213,7 @@ def test_an_outcome_exactly_at_the_goal_reaches_it(spark, data_dir):
         "promotion_budget_allocation",
         "projection_balancing",
         "goal_probability",
+        "route_schedule",
     ],
 )
 def test_plans_do_not_depend_on_the_order_or_splitting_of_rows(spark, datasets, request, name):

@@ -20,11 +20,14 @@ from cratemart.plans.sales.facts import SALES_QUARANTINE, fact_sales
 from cratemart.plans.sales.invoices import dim_invoice, invoice_states, merge_revisions
 from cratemart.plans.sales.refresh import sales_to_store, stored_sales
 from cratemart.plans.staging.feeds import with_cents
+from cratemart.plans.staging.snapshot import feed_staging
 from cratemart.sources.files import SharedPath
 from cratemart.sources.literal import collect_bounded
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize, shared_folder
-from tests.support import header, parquet_files, rows_of, sale
+from cratemart.sources.sharded import COPIES
+from cratemart.sqlspec import sql_for
+from tests.support import assert_same, header, parquet_files, query, rows_of, sale
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 1)
 NOON = datetime(2024, 1, 31, 12)
@@ -77,6 +80,22 @@ def test_a_report_is_the_same_from_the_stored_fact(spark, datasets):
     assert rows_of(from_stored) == rows_of(churn_risk(spark, datasets["messy"]))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_staged_tables_have_no_copies_and_give_the_same_reports(spark, datasets, output_dir):
+    feed_staging(spark, datasets["messy"], output_dir)
+    staged = f"{output_dir}/staged"
+    assert set(query(staged, sql_for("feed_staging"))["copies"].to_pylist()) == {0}
+    for name in ("depot_pnl", "feed_latency", "dim_invoice", "stream_stock_alerts"):
+        assert_same(JOBS[name](spark, staged), query(datasets["messy"], sql_for(name)))
+
+    files = sorted(parquet_files(f"{staged}/invoice_lines.parquet"))
+    days = [day for file in files for day in pq.read_table(file)["sale_date"].to_pylist()]
+    assert len(files) > 1
+    assert days == sorted(days)
+    with pytest.raises(ValueError, match="overwrite its own input"):
+        feed_staging(spark, f"file://{staged}/", output_dir)
+
+
 def test_sales_without_a_header_are_warned_about(spark, data_dir, caplog):
     lines = [sale(1, JANUARY), sale(2, JANUARY, invoice_id=9), sale(3, JANUARY, invoice_id=9)]
     headers = [header(1, 1, "Emitida", NOON)]
@@ -89,7 +108,7 @@ def test_a_refresh_adds_files_only_to_months_that_gain_a_line(spark, data_dir, o
 
     def add(*lines):
         arrived = RawTables(spark, data_dir(invoice_lines=lines)).invoice_lines
-        return table.add(sales_to_store(arrived))
+        return table.add(sales_to_store(arrived)).count()
 
     assert (add(), add(sale(1, JANUARY), sale(2, FEBRUARY))) == (0, 2)
     before = parquet_files(table.path)
@@ -106,9 +125,9 @@ def test_a_load_that_stored_only_some_months_is_completed(spark, data_dir, outpu
     sales = sales_to_store(RawTables(spark, folder).invoice_lines)
     table = stored_sales(spark, output_dir)
     table.add(sales.where(F.col("sale_date") == JANUARY), load)
-    table.add(sales, load)
-    stored = table.read_load(load) if load else table.read()
-    assert rows_of(stored.select("line_id")) == [(1,), (2,)]
+    brought = table.add(sales, load)
+    assert rows_of(brought.select("line_id")) == ([(1,), (2,)] if load else [(2,)])
+    assert rows_of(table.read().select("line_id")) == [(1,), (2,)]
 
 
 @pytest.fixture
@@ -125,12 +144,30 @@ def merge(spark, data_dir, output_dir):
     return run
 
 
-def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, merge, output_dir):
+def test_a_merge_rewrites_only_the_shards_that_it_touches(merge, output_dir):
     merge((1, 2, "Pagada"), (5_000_000, 1, "Emitida"))
+    before = parquet_files(output_dir)
     merged = merge((1, 1, "Emitida"), (2, 1, "Emitida"))
     assert merged == [(1, 2, "Pagada"), (2, 1, "Emitida"), (5_000_000, 1, "Emitida")]
-    live = {Path(folder).parts[-2:] for folder in invoice_states(spark, output_dir).live_folders()}
-    assert live == {("version=1", "shard=0"), ("version=0", "shard=5")}
+    after = parquet_files(output_dir)
+    assert before.items() < after.items()
+    assert [new.parts[-3] for new in after.keys() - before.keys()] == ["shard=0"]
+
+
+def test_merges_take_bounded_space_and_spare_a_recent_reader(spark, merge, output_dir):
+    for revision in range(COPIES):
+        merge((1, revision, "Emitida"))
+    reader = invoice_states(spark, output_dir).read().select("status")
+    for revision in range(COPIES, 2 * COPIES - 1):
+        assert merge((1, revision, "Pagada")) == [(1, revision, "Pagada")]
+    assert len(parquet_files(output_dir)) == COPIES
+    assert rows_of(reader) == [("Emitida",)]
+
+
+def test_a_table_that_missed_a_batch_refuses_the_next(spark, data_dir, output_dir):
+    revisions = RawTables(spark, data_dir()).invoice_headers
+    with pytest.raises(ValueError, match="can't take version 4: it lacks 0"):
+        merge_revisions(invoice_states(spark, output_dir), revisions, 4)
 
 
 def test_a_merge_that_stops_leaves_the_old_table_and_can_be_repeated(merge, monkeypatch):

@@ -75,8 +75,8 @@ def test_a_batch_that_was_cut_off_is_replayed_without_doubling(
 
     with monkeypatch.context() as after_first_write:
         for module in (monthly, sharded):
-            write_and_fail = _failing_afterwards(module.write_parquet)
-            after_first_write.setattr(module, "write_parquet", write_and_fail)
+            write_and_fail = _failing_afterwards(module.replace_folders)
+            after_first_write.setattr(module, "replace_folders", write_and_fail)
         with pytest.raises(StreamingQueryException, match="power cut"):
             job(spark, landing.folder, output_dir)
 
