@@ -4,7 +4,7 @@ import math
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import is_payday, iso_weekday
@@ -39,27 +39,42 @@ def fit_calendar_factors(
     """Per term: the factor by which it multiplies daily revenue, by least squares on logarithms.
 
     A term that no day with revenue has gets no factor, and none does if the days can't tell the
-    terms apart. Spark reduces the sales to one row a day, and only those are fitted in memory.
+    terms apart.
     """
     terms = _terms(first)
     days = daily_net(sales.where(F.col("sale_date").between(first, last))).where(F.col("net") > 0)
-    observations = with_holidays(days, entries(master_lists, "holiday")).select(
-        *(term.cast("double") for term in terms.values()), F.log("net")
+    equations = _normal_equations(with_holidays(days, entries(master_lists, "holiday")), terms)
+    fitted = [equation.term for equation in equations]
+    products = [[equation[term] for term in fitted] for equation in equations]
+    solution, _, rank, _ = np.linalg.lstsq(
+        np.reshape(products, (len(fitted), len(fitted))), [eq.log_net for eq in equations]
     )
-    observed = np.array(sorted(collect_bounded(observations, (last - first).days + 1)))
-    design, log_net = np.hsplit(observed.reshape(-1, len(terms) + 1), [len(terms)])
-
-    day_counts = dict(zip(terms, np.count_nonzero(design, axis=0).tolist()))
-    fitted = [term for term, count in day_counts.items() if count]
-    solution, _, rank, _ = np.linalg.lstsq(design[:, design.any(axis=0)], log_net)
-    factors = dict(zip(fitted, map(math.exp, solution.flat))) if rank == len(fitted) else {}
+    factors = dict(zip(fitted, map(math.exp, solution))) if rank == len(fitted) else {}
+    day_counts = {equation.term: equation.day_count for equation in equations}
     return literal_table(
         master_lists.sparkSession,
-        [(term, count, factors.get(term)) for term, count in day_counts.items()],
+        [(term, day_counts.get(term, 0), factors.get(term)) for term in terms],
         "term string, day_count bigint, factor double",
     )
 
 
+def _normal_equations(days: DataFrame, terms: dict[str, Column]) -> list[Row]:
+    """Per term that any day has: its days, and its summed product with each term and `log_net`."""
+    variables = {**terms, "log_net": F.log("net")}
+    values = days.select(*(value.cast("double").alias(name) for name, value in variables.items()))
+    by_term = F.explode(F.map_from_arrays(F.lit([*terms]), F.array(*terms))).alias("term", "value")
+    equations = (
+        values.select("*", by_term)
+        .where(F.col("value") != 0)
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("day_count"),
+            *(F.sum(F.col("value") * F.col(name)).alias(name) for name in variables),
+        )
+    )
+    return sorted(collect_bounded(equations, len(terms)))
+
+
 def calendar_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn month, weekday, payday and holiday factors from daily revenue."""
     raw = RawTables(spark, data_dir)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cratemart.functions.columns import ColumnOrName
 from cratemart.functions.numbers import total
 from cratemart.sources.files import parquet_bytes
 from cratemart.sources.scratch import materialize
@@ -21,10 +22,26 @@ SMALL_TABLE_BYTES = 16 * 2**20
 FEW_KEYS = 3_000_000
 
 
+def id_set(rows: DataFrame, by: Sequence[ColumnOrName], key: str) -> DataFrame:
+    """The non-null keys of each value of `by`, as rows of a `word` and its `bits`."""
+    words = rows.dropna(subset=key).groupBy(*by, _word(key).alias("word"))
+    return words.agg(F.bit_or(_bit(key)).alias("bits"))
+
+
+def id_union(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The keys that are in either of two id sets."""
+    words = one.unionByName(other).groupBy(*one.drop("bits").columns)
+    return words.agg(F.bit_or("bits").alias("bits"))
+
+
+def outside_of(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows whose key isn't in the id set."""
+    return rows.join(ids.select("word", "bits"), _holds(key), "left_anti")
+
+
 def count_ids(rows: DataFrame, by: Sequence[str], key: str, name: str) -> DataFrame:
     """Per value of `by` that has any: the exact number of different non-null keys."""
-    words = rows.dropna(subset=key).groupBy(*by, _word(key)).agg(F.bit_or(_bit(key)).alias("_seen"))
-    return words.groupBy(*by).agg(F.sum(F.bit_count("_seen")).alias(name))
+    return id_set(rows, by, key).groupBy(*by).agg(F.sum(F.bit_count("bits")).alias(name))
 
 
 def repeat_candidates(table: DataFrame, key: str) -> DataFrame | None:
@@ -36,18 +53,17 @@ def repeat_candidates(table: DataFrame, key: str) -> DataFrame | None:
     if parquet_bytes(table) <= SMALL_TABLE_BYTES:
         return None
     marked = Observation()
-    key_count = total(F.bit_count("_marks")).alias("keys")
+    key_count = total(F.bit_count("bits")).alias("keys")
     words = materialize(_possible_repeats(table, key).observe(marked, key_count))
     if marked.get["keys"] == 0:
         return table.where(F.lit(False))
     if marked.get["keys"] > FEW_KEYS:
         return None
-    is_marked = (_word(key) == F.col("_word")) & (F.col("_marks").bitwiseAND(_bit(key)) != 0)
-    return table.join(F.broadcast(words), is_marked, "left_semi")
+    return table.join(F.broadcast(words), _holds(key), "left_semi")
 
 
 def _possible_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Each `_word` with repeats, and as `_marks` the bits of at least all its repeated keys.
+    """An id set of all the repeated keys and few others.
 
     A key that comes an even number of times cancels out of the xor. If a second row for each of
     those explains all the word's rows, they are its only repeats; otherwise any of its keys may be.
@@ -56,12 +72,16 @@ def _possible_repeats(rows: DataFrame, key: str) -> DataFrame:
     paired = seen.bitwiseXOR(F.bit_xor(_bit(key)))
     is_explained = F.count(key) == F.bit_count(seen) + F.bit_count(paired)
     return (
-        rows.groupBy(_word(key).alias("_word"))
-        .agg(F.when(is_explained, paired).otherwise(seen).alias("_marks"))
-        .where(F.col("_marks") != 0)
+        rows.groupBy(_word(key).alias("word"))
+        .agg(F.when(is_explained, paired).otherwise(seen).alias("bits"))
+        .where(F.col("bits") != 0)
     )
 
 
+def _holds(key: str) -> Column:
+    return (_word(key) == F.col("word")) & (F.col("bits").bitwiseAND(_bit(key)) != 0)
+
+
 def _word(key: str) -> Column:
     return F.shiftright(key, 6)
 

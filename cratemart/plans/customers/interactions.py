@@ -10,7 +10,7 @@ from cratemart.plans.dimensions.sellers import sales_staff
 from cratemart.policy import ISSUED, PAID, VOIDED
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
-from cratemart.sources.sink import MartTable
+from cratemart.sources.sink import BY_YEAR, MartTable
 
 FACT_INTERACTIONS = MartTable(
     "fact_interactions",
@@ -18,7 +18,8 @@ FACT_INTERACTIONS = MartTable(
     invoice_id bigint, revision int, outlet_id bigint, province_id bigint, owner_id bigint,
     interaction_date date, contact string, outcome string, follow_up_on date
     """,
-    folders={"year": "year(interaction_date)"},
+    folders=BY_YEAR,
+    dated_by="interaction_date",
 )
 
 # These are handed over in person; all other means of payment are settled from a distance.

@@ -14,7 +14,7 @@ from cratemart.plans.staging.feeds import line_feed, trip_feed, valid_sales
 from cratemart.plans.staging.masters import with_cost
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
-from cratemart.sources.sink import MartTable
+from cratemart.sources.sink import BY_YEAR, MartTable
 
 FACT_TRIPS = MartTable(
     "fact_trips",
@@ -23,7 +23,8 @@ FACT_TRIPS = MartTable(
     vehicle_id bigint, driver_id bigint, distance_km double, fuel_gallons double,
     fuel_cost decimal(12,2), hours double, planned int, delivered int, failed int
     """,
-    folders={"year": "year(trip_date)"},
+    folders=BY_YEAR,
+    dated_by="trip_date",
 )
 FACT_LOGISTICS = MartTable(
     "fact_logistics",

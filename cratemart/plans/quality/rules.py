@@ -14,6 +14,8 @@ from cratemart.policy import PAID
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
 
+NEEDED_ON_A_LINE = ("outlet_id", "sku", "quantity", "unit_price")
+
 # The box around the country in which every outlet and depot must lie.
 COUNTRY_LATITUDES = (18.0, 19.8)
 COUNTRY_LONGITUDES = (-71.5, -68.5)
@@ -37,25 +39,30 @@ def apply_rules(rows: DataFrame, failures: dict[str, Column]) -> DataFrame:
     )
 
 
-def check_lines(invoice_lines: DataFrame, invoice_headers: DataFrame) -> DataFrame:
-    """Lines must be complete, plausible, and agree with their invoice's current header."""
-    headers = current_invoices(invoice_headers, "created_on", "outlet_id")
-    headers = materialize(headers.withColumnRenamed("outlet_id", "billed_outlet"))
-    needed = ("outlet_id", "sku", "quantity", "unit_price")
-    other_day = F.col("sale_date") != F.col("created_on")
+def check_lines(invoice_lines: DataFrame) -> DataFrame:
+    """A line is complete and plausible, and doesn't arrive before its sale."""
     return apply_rules(
-        lookup(invoice_lines, headers, "invoice_id"),
+        invoice_lines,
         {
-            "incomplete": reduce(or_, map(F.isnull, needed)),
+            "incomplete": reduce(or_, map(F.isnull, NEEDED_ON_A_LINE)),
             "quantity": F.col("quantity") <= 0,
             "price": F.col("unit_price") <= 0,
             "discount": ~F.col("discount_pct").between(0, 1),
             "early": F.col("received_at").cast("date") < F.col("sale_date"),
-            "header_mismatch": other_day | (F.col("outlet_id") != F.col("billed_outlet")),
         },
     )
 
 
+def check_lines_against_headers(invoice_lines: DataFrame, invoice_headers: DataFrame) -> DataFrame:
+    """A line has the date and the outlet of its invoice's current header."""
+    headers = current_invoices(invoice_headers, "created_on", "outlet_id")
+    headers = materialize(headers.withColumnRenamed("outlet_id", "billed_outlet"))
+    other_day = F.col("sale_date") != F.col("created_on")
+    other_outlet = F.col("outlet_id") != F.col("billed_outlet")
+    headed = lookup(invoice_lines, headers, "invoice_id")
+    return apply_rules(headed, {"header_mismatch": other_day | other_outlet})
+
+
 def check_headers(invoice_headers: DataFrame) -> DataFrame:
     """Nothing happens to an invoice before it is created, and a payment has a date."""
     return apply_rules(
@@ -88,11 +95,12 @@ def check_coordinates(places: DataFrame) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the completeness, range and consistency rules over feeds and masters."""
     raw = RawTables(spark, data_dir)
-    results = {
-        "invoice_lines": check_lines(raw.invoice_lines, raw.invoice_headers),
-        "invoice_headers": check_headers(raw.invoice_headers),
-        "trips": check_trips(raw.trips),
-        "outlets": check_coordinates(raw.outlets),
-        "depots": check_coordinates(raw.depots),
-    }
-    return stack(labelled(result, table_name=table) for table, result in results.items())
+    results = (
+        ("invoice_lines", check_lines(raw.invoice_lines)),
+        ("invoice_lines", check_lines_against_headers(raw.invoice_lines, raw.invoice_headers)),
+        ("invoice_headers", check_headers(raw.invoice_headers)),
+        ("trips", check_trips(raw.trips)),
+        ("outlets", check_coordinates(raw.outlets)),
+        ("depots", check_coordinates(raw.depots)),
+    )
+    return stack(labelled(result, table_name=table) for table, result in results)

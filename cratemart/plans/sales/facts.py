@@ -23,7 +23,7 @@ from cratemart.session import side_by_side
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
 from cratemart.sources.scratch import materialize
-from cratemart.sources.sink import MartTable, output_folder
+from cratemart.sources.sink import BY_MONTH, BY_YEAR, MartTable, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,8 @@ FACT_SALES = MartTable(
     gross decimal(18,2), discount decimal(18,2), net decimal(18,2), isc decimal(18,2),
     itbis decimal(18,2), cost decimal(18,2), margin decimal(18,2)
     """,
-    folders={"year": "year(sale_date)", "month": "month(sale_date)"},
+    folders=BY_MONTH,
+    dated_by="sale_date",
 )
 SALES_QUARANTINE = MartTable(
     "sales_quarantine", f"{RAW_SCHEMAS['invoice_lines']}, reason string", may_be_empty=True
@@ -55,7 +56,8 @@ SALES_EXTRACT = MartTable(
     channel string, product_name string, category string, seller_name string, depot_name string,
     promotion string, quantity int, net decimal(18,2)
     """,
-    folders={"year": "year(sale_date)"},
+    folders=BY_YEAR,
+    dated_by="sale_date",
 )
 
 

@@ -1,5 +1,6 @@
 """Keeping the stored sales complete as new and late lines arrive."""
 
+import logging
 import posixpath
 from datetime import date
 
@@ -14,6 +15,8 @@ from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
 from cratemart.sources.sink import output_folder
 
+log = logging.getLogger(__name__)
+
 SALES_COLUMNS = f"""
     {RAW_SCHEMAS["invoice_lines"]},
     gross decimal(18,2), net decimal(18,2), isc decimal(18,2), itbis decimal(18,2)
@@ -42,7 +45,8 @@ def sales_late_refresh(
     table = stored_sales(spark, output_folder(spark, output_dir))
     is_early = received_before(first_load_before)
     table.add(sales.where(is_early))
-    table.add(sales.where(~is_early))
+    refreshed = table.add(sales.where(~is_early))
+    log.info("sales: %d months gained lines", len(refreshed))
     return (
         table.read()
         .groupBy("month_start")

@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ _MONTH_FOLDER = "month_start="
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """Parquet under `month_start=<month of day>/load=<name>`, unique by `key`.
+    """Parquet under `month_start=<month of day>/load=<id>`, unique by `key`.
 
     A load only adds folders of its own, and each of them appears in one rename. Stored files are
     never rewritten, and a load that stopped halfway is completed by running it again.
@@ -37,30 +38,25 @@ class MonthlyTable:
         """All stored rows, with their `month_start` and `load`."""
         return self._scan(self._month_folders())
 
-    def add(self, arrivals: Rows, load: str | None = None) -> DataFrame:
-        """Store the arrivals whose key isn't stored yet, and return a scan of just those.
-
-        A load that has a name replaces what an earlier attempt stored under that name, so the scan
-        then has all the rows that these arrivals brought, in whichever attempt.
-        """
-        load = load or f"run-{uuid.uuid4().hex}"
+    def add(self, arrivals: Rows) -> list[date]:
+        """Store the arrivals whose key isn't stored yet, and return the months that gained rows."""
         rows = arrivals.select(*StructType.fromDDL(self.columns).names)
         if self._month_folders():
-            rows = misses(rows, self._possible_copies(with_copies(arrivals), load), self.key)
-        laid_out = rows.select("*", month_start(self.day), F.lit(load).alias("load"))
+            rows = misses(rows, self._stored_keys_among(with_copies(arrivals)), self.key)
+        laid_out = rows.select("*", month_start(self.day), F.lit(str(uuid.uuid4())).alias("load"))
         written = replace_folders(laid_out, self.path, ["month_start", "load"])
-        return self._scan(f"{_MONTH_FOLDER}{month}/load={load}" for month, _ in written)
+        return sorted(month for month, _ in written)
 
-    def _possible_copies(self, arrivals: DataFrame, load: str) -> DataFrame:
-        """Stored keys to compare with. A copy has its original's date, so few months are read."""
+    def _stored_keys_among(self, arrivals: DataFrame) -> DataFrame:
+        """A copy has its original's date, so only the arrivals' own months are searched."""
         months, lowest, highest = arrivals.agg(
             F.collect_set(month_start(self.day)).cast("array<string>"),
             F.min(self.key),
             F.max(self.key),
         ).first()
-        folders = self._month_folders() & {_MONTH_FOLDER + month for month in months}
-        others = self._scan(folders).where(F.col("load") != load)
-        return others.where(F.col(self.key).between(lowest, highest)).select(self.key)
+        stored = self._scan(self._month_folders() & {_MONTH_FOLDER + month for month in months})
+        in_range = stored.where(F.col(self.key).between(lowest, highest)).select(self.key)
+        return in_range.join(arrivals.select(self.key).distinct(), self.key, "left_semi")
 
     def _month_folders(self) -> set[str]:
         names = SharedPath(self.spark, self.path).names()

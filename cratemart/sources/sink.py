@@ -3,8 +3,8 @@
 import logging
 import os
 import posixpath
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ from cratemart.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
+# The levels of folders of a table that is stored by date.
+BY_YEAR = ("year",)
+BY_MONTH = ("year", "month")
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes to: the caller's, or else a new one in the shared folder."""
@@ -32,15 +36,17 @@ def write_parquet(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> in
 def replace_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> list[Row]:
     """Like `write_parquet`, but replace only the folders that get rows, and return their values."""
     values = F.collect_set(F.struct(*folders)).alias("folders")
-    return _overwrite(rows, path, folders, "dynamic", values)["folders"]
+    return _overwrite(_gathered(rows, folders), path, folders, "dynamic", values)["folders"]
+
+
+def _gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Shuffled so that a small folder gets a single file, and a large one many tasks."""
+    return rows.hint("rebalance", *folders)
 
 
 def _overwrite(
     rows: DataFrame, path: str, folders: Sequence[str], scope: str, *measures: Column
 ) -> dict:
-    if folders:
-        # This gives a small folder a single file, and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", *folders)
     written = Observation()
     (
         rows.observe(written, F.count("*").alias("rows"), *measures)
@@ -55,13 +61,14 @@ def _overwrite(
 class MartTable:
     """What a published table promises its readers.
 
-    `columns` is DDL. `folders` maps each partition column to the SQL expression that fills it.
+    `columns` is DDL. With `folders`, rows are stored by those parts of the date `dated_by`.
     A table that comes out empty is written all the same, with a warning unless `may_be_empty`.
     """
 
     name: str
     columns: str
-    folders: Mapping[str, str] = field(default_factory=dict)
+    folders: Sequence[str] = ()
+    dated_by: str | None = None
     may_be_empty: bool = False
 
     @property
@@ -76,9 +83,12 @@ class MartTable:
 
     def write(self, rows: DataFrame, output_dir: str) -> int:
         """Enforce the declared columns, replace the stored table and return its row count."""
-        folders = [F.expr(source).alias(name) for name, source in self.folders.items()]
-        laid_out = enforce(rows, self.schema).select("*", *folders)
-        row_count = write_parquet(laid_out, posixpath.join(output_dir, self.name), [*self.folders])
+        parts = (F.extract(F.lit(part), self.dated_by).alias(part) for part in self.folders)
+        laid_out = enforce(rows, self.schema).select("*", *parts)
+        # A file per task and year is few enough to do without the shuffle; one per month isn't.
+        if self.folders == BY_MONTH:
+            laid_out = _gathered(laid_out, self.folders)
+        row_count = write_parquet(laid_out, posixpath.join(output_dir, self.name), self.folders)
         if row_count == 0 and not self.may_be_empty:
             log.warning("%s has no rows", self.name)
         return row_count

@@ -3,6 +3,6 @@
 The feeds deliver rows months late and repeat them at any time, and no row may be lost or counted
 twice. A watermark would drop the late ones, and stream state without a watermark would grow for
 ever on the executors. So these jobs keep what they have seen in Parquet tables, of which a batch
-reads only the months or shards that it touches. Every write is tied to the batch's number, which
-makes a batch that is replayed after a stop harmless.
+reads only the months or shards that it touches. Each table knows which batches or rows it holds,
+which makes a batch that is replayed after a stop harmless.
 """

@@ -5,12 +5,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cratemart.operators.dedupe import Feed
-from cratemart.sources.monthly import MonthlyTable
+from cratemart.operators.idsets import id_set, id_union, outside_of
 from cratemart.sources.raw import RawTables
+from cratemart.sources.sharded import ShardedTable
 from cratemart.sources.sink import output_folder
 
+_SEEN_KEY_COLUMNS = "month_no int, word bigint, bits bigint"
+
 # Takes the rows of one batch and the batch's number.
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -60,17 +64,18 @@ class StreamJob:
         )
 
     def run_on_new_rows(self, stream: DataFrame, key: str, day: str, handle: BatchHandler) -> None:
-        """Like `run`, but a row is handed on only in the first batch that brings its key."""
+        """Like `run`, but a row is handed on only in the first batch that brings its key.
+
+        The keys seen so far are stored as one bit each, by month. A copy has its original's date,
+        so a batch only looks at the months that its own rows belong to.
+        """
         path = self.path("streams", self.name, "seen")
-        columns = ", ".join(f"{name} {kind}" for name, kind in stream.dtypes)
-        seen = MonthlyTable(self.raw.spark, path, columns, key, day)
+        seen = ShardedTable(self.raw.spark, path, _SEEN_KEY_COLUMNS, "month_no")
+        month_no = (F.year(day) * 12 + F.month(day)).alias("month_no")
 
         def handle_new_rows(batch: DataFrame, batch_id: int) -> None:
-            handle(seen.add(Feed(batch, key), batch_load(batch_id)), batch_id)
+            seen.merge(id_set(batch, [month_no], key), id_union, batch_id)
+            seen_before, _ = seen.rewritten_by(batch_id)
+            handle(outside_of(Feed(batch, key).select(), key, seen_before), batch_id)
 
         self.run(stream, handle_new_rows)
-
-
-def batch_load(batch_id: int) -> str:
-    """The name under which a batch adds rows to a monthly table."""
-    return f"batch-{batch_id}"

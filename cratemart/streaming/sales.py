@@ -12,10 +12,11 @@ from cratemart.plans.sales.refresh import sales_to_store, stored_sales
 from cratemart.plans.staging.feeds import rejected_lines, valid_sales
 from cratemart.plans.staging.masters import with_outlet, with_region
 from cratemart.policy import CLOSING_DAY
+from cratemart.session import side_by_side
 from cratemart.sources.monthly import MonthlyTable
 from cratemart.sources.schemas import RAW_SCHEMAS
 from cratemart.sources.sharded import ShardedTable, id_runs
-from cratemart.streaming.runner import CATCH_UP, Pace, StreamJob, batch_load
+from cratemart.streaming.runner import CATCH_UP, Pace, StreamJob
 
 QUARANTINE_COLUMNS = f"{RAW_SCHEMAS['invoice_lines']}, reason string"
 DAILY_TOTAL_COLUMNS = """
@@ -43,9 +44,13 @@ def stream_sales_ingest(
         spark, job.path("quarantine"), QUARANTINE_COLUMNS, key="line_id", day="sale_date"
     )
 
-    def ingest(lines: DataFrame, batch_id: int) -> None:
-        sales.add(sales_to_store(lines), batch_load(batch_id))
-        quarantine.add(rejected_lines(lines), batch_load(batch_id))
+    # Both tables skip the lines that they hold already, so a replayed batch needs no number.
+    def ingest(lines: DataFrame, _batch_id: int) -> None:
+        side_by_side(
+            lines.sparkSession,
+            lambda: sales.add(sales_to_store(lines)),
+            lambda: quarantine.add(rejected_lines(lines)),
+        )
 
     job.run(job.feed("invoice_lines"), ingest)
 

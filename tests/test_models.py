@@ -220,6 +220,45 @@ def test_planted_calendar_factors_are_recovered(spark, data_dir):
         assert factor == pytest.approx(planted.get(term, 1.0)), term
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "messy"])
+def test_calendar_factors_equal_a_direct_least_squares_fit(spark, datasets, dataset):
+    folder, first = datasets[dataset], date(2021, 1, 1)
+    listed = query_rows(folder, "SELECT holiday_date FROM master_lists WHERE list_name = 'holiday'")
+    holidays = {day for (day,) in listed}
+    revenue = query_rows(
+        folder,
+        """
+        SELECT sale_date, sum(net)::DOUBLE FROM sales
+        WHERE year(sale_date) BETWEEN 2021 AND 2025 GROUP BY 1 HAVING sum(net) > 0
+        """,
+        uses=["sales"],
+    )
+
+    def terms(day):
+        return [
+            1,
+            (day - first).days / 365,
+            *(day.month == month for month in range(2, 13)),
+            *(day.isoweekday() == weekday for weekday in range(2, 8)),
+            day.day == 15 or day.day >= 28,
+            day in holidays,
+            *(day not in holidays and day + timedelta(step) in holidays for step in (1, -1)),
+        ]
+
+    design = np.array([terms(day) for day, _ in revenue])
+    solution = np.linalg.lstsq(design, np.log([net for _, net in revenue]))[0]
+    _, day_counts, factors = zip(*calendar_factor_fit(spark, folder).collect())
+    assert [*day_counts] == np.count_nonzero(design, axis=0).tolist()
+    assert factors == pytest.approx(np.exp(solution), rel=1e-10)
+
+
+def test_no_calendar_factors_are_fitted_without_the_baseline_month(spark, data_dir):
+    days = (date(2021, 1, 1) + timedelta(n) for n in range(1826))
+    lines = [sale(n, day, quantity=1 + n % 11) for n, day in enumerate(days) if day.month > 1]
+    fit = calendar_factor_fit(spark, data_dir(invoice_lines=lines)).collect()
+    assert [term.factor for term in fit] == [None] * 23
+
+
 @pytest.mark.parametrize("days", [0, 4])
 def test_too_few_days_give_no_calendar_factors(spark, data_dir, days):
     lines = [sale(n, date(2024, 5, 1 + n)) for n in range(days)]

@@ -108,25 +108,23 @@ def test_a_refresh_adds_files_only_to_months_that_gain_a_line(spark, data_dir, o
 
     def add(*lines):
         arrived = RawTables(spark, data_dir(invoice_lines=lines)).invoice_lines
-        return table.add(sales_to_store(arrived)).count()
+        return [month.month for month in table.add(sales_to_store(arrived))]
 
-    assert (add(), add(sale(1, JANUARY), sale(2, FEBRUARY))) == (0, 2)
+    assert (add(), add(sale(1, JANUARY), sale(2, FEBRUARY))) == ([], [1, 2])
     before = parquet_files(table.path)
-    assert (add(), add(sale(1, JANUARY), sale(3, FEBRUARY), sale(3, FEBRUARY))) == (0, 1)
+    assert (add(), add(sale(1, JANUARY), sale(3, FEBRUARY), sale(3, FEBRUARY))) == ([], [2])
     after = parquet_files(table.path)
     assert before.items() < after.items()
     assert [new.parts[-3] for new in after.keys() - before.keys()] == ["month_start=2024-02-01"]
     assert rows_of(table.read().select("line_id")) == [(1,), (2,), (3,)]
 
 
-@pytest.mark.parametrize("load", [None, "batch-7"])
-def test_a_load_that_stored_only_some_months_is_completed(spark, data_dir, output_dir, load):
+def test_a_load_that_stored_only_some_months_is_completed(spark, data_dir, output_dir):
     folder = data_dir(invoice_lines=[sale(1, JANUARY), sale(2, FEBRUARY)])
     sales = sales_to_store(RawTables(spark, folder).invoice_lines)
     table = stored_sales(spark, output_dir)
-    table.add(sales.where(F.col("sale_date") == JANUARY), load)
-    brought = table.add(sales, load)
-    assert rows_of(brought.select("line_id")) == ([(1,), (2,)] if load else [(2,)])
+    table.add(sales.where(F.col("sale_date") == JANUARY))
+    assert table.add(sales) == [FEBRUARY]
     assert rows_of(table.read().select("line_id")) == [(1,), (2,)]
 
 
