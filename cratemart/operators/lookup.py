@@ -4,7 +4,7 @@ Nothing here forces a broadcast. Spark broadcasts the looked-up table if its mea
 `spark.sql.autoBroadcastJoinThreshold` and shuffles both sides otherwise, and adaptive execution
 then splits the partition of a hot key over several tasks. It can only split a join whose sides
 come straight from a shuffle, so a large table that was aggregated by the key should be passed
-through `materialize` first.
+through `materialize` first, or else be joined with `salted_lookup`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from cratemart.operators.checks import require_unique
 from cratemart.operators.dedupe import earliest
+from cratemart.policy import SEED
+
+# A key is hot if it holds this share of the rows, as far as a sample of the second share shows.
+_HOT_SHARE = 0.01
+_SAMPLED_SHARE = 0.001
 
 
 def lookup(
@@ -35,6 +40,28 @@ def lookup(
     )
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """At most a hundred keys, among which are those that hold a notable share of the rows."""
+    sample = rows.select(key).sample(_SAMPLED_SHARE, SEED)
+    return sample.freqItems([key], _HOT_SHARE).first()[0]
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str, hot: Sequence[object], spread_by: str
+) -> DataFrame:
+    """A `lookup` in a large table that spreads the rows of each `hot` key by their `spread_by`.
+
+    It also helps where adaptive execution doesn't step in: when `table` was just aggregated by the
+    key, or among so few tasks that a hot one doesn't stand out. Any `hot` gives the same result.
+    """
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_salts = F.when(F.col(on).isin(*hot) | F.col(on).isNull(), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), own_salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    # Both sides grow with the data, and an estimate from compressed files would understate them.
+    return lookup(salted, repeated.hint("merge"), [on, "_salt"]).drop("_salt")
+
+
 def enrich(
     rows: DataFrame,
     table: DataFrame,

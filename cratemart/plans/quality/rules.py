@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.numbers import ratio
-from cratemart.operators.lookup import lookup
+from cratemart.operators.lookup import hot_keys, salted_lookup
 from cratemart.operators.stack import labelled, stack
 from cratemart.plans.staging.feeds import current_invoices
 from cratemart.policy import PAID
 from cratemart.sources.raw import RawTables
-from cratemart.sources.scratch import materialize
 
 NEEDED_ON_A_LINE = ("outlet_id", "sku", "quantity", "unit_price")
 
@@ -56,10 +55,11 @@ def check_lines(invoice_lines: DataFrame) -> DataFrame:
 def check_lines_against_headers(invoice_lines: DataFrame, invoice_headers: DataFrame) -> DataFrame:
     """A line has the date and the outlet of its invoice's current header."""
     headers = current_invoices(invoice_headers, "created_on", "outlet_id")
-    headers = materialize(headers.withColumnRenamed("outlet_id", "billed_outlet"))
+    headers = headers.withColumnRenamed("outlet_id", "billed_outlet")
+    huge_invoices = hot_keys(invoice_lines, "invoice_id")
+    headed = salted_lookup(invoice_lines, headers, "invoice_id", huge_invoices, spread_by="line_id")
     other_day = F.col("sale_date") != F.col("created_on")
     other_outlet = F.col("outlet_id") != F.col("billed_outlet")
-    headed = lookup(invoice_lines, headers, "invoice_id")
     return apply_rules(headed, {"header_mismatch": other_day | other_outlet})
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.dates import date_key
 from cratemart.functions.numbers import pesos
-from cratemart.operators.dedupe import Rows
-from cratemart.operators.lookup import lookup
+from cratemart.operators.dedupe import Rows, with_copies
+from cratemart.operators.lookup import hot_keys, lookup, salted_lookup
 from cratemart.plans.staging.feeds import (
     AMOUNTS,
     amounts_in_pesos,
@@ -22,7 +22,6 @@ from cratemart.policy import FLAT_NET_RATE, NO_PROMOTION, SALES_TAX_RATE, UNKNOW
 from cratemart.session import side_by_side
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
-from cratemart.sources.scratch import materialize
 from cratemart.sources.sink import BY_MONTH, BY_YEAR, MartTable, output_folder
 
 log = logging.getLogger(__name__)
@@ -81,8 +80,9 @@ def build_sales_fact(
     """
     links = ("invoice_id", "outlet_id", "seller_id", "depot_id", "route_id", "sku", "promo_id")
     facts = sales.select("line_id", "sale_date", *links, "quantity", *AMOUNTS.values())
-    statuses = materialize(current_invoices(invoice_headers, "status"))
-    facts = lookup(facts, statuses.withColumnRenamed("status", "invoice_status"), "invoice_id")
+    statuses = current_invoices(invoice_headers, "status").toDF("invoice_id", "invoice_status")
+    huge_invoices = hot_keys(with_copies(sales), "invoice_id")
+    facts = salted_lookup(facts, statuses, "invoice_id", huge_invoices, spread_by="line_id")
     facts = with_cost(with_outlet(facts, outlets, "channel_id", "province_id"), products)
     return facts.withColumns(
         {

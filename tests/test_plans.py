@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cratemart.catalog import JOBS
 from cratemart.operators.dedupe import Feed, latest
-from cratemart.operators.lookup import lookup, misses
+from cratemart.operators.lookup import hot_keys, lookup, misses, salted_lookup
 from cratemart.sources.scratch import materialize
-from tests.support import final_plan
+from tests.support import final_plan, rows_of
 
 
 @pytest.fixture
@@ -38,6 +38,18 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join, hot_key
     assert "skew=true" in final_plan(join(lines, current, "key"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_key", [1, None])
+def test_salting_evens_out_the_tasks_and_changes_no_row(spark, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
+    lines = spark.range(60_000, numPartitions=8).select(key, "id")
+    names = spark.range(1, 60_000, 2).selectExpr("id AS key", "-id AS name")
+    joined = salted_lookup(lines, names, "key", hot_keys(lines, "key"), spread_by="id")
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 1.5 * 60_000 / 8
+    assert rows_of(joined) == rows_of(lookup(lines, names, "key"))
+
+
 def test_rows_are_summed_before_they_are_shuffled_to_find_misses(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     totals = spark.range(100).selectExpr("id AS key").groupBy("key").count()
