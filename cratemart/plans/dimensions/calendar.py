@@ -100,6 +100,6 @@ def dim_calendar(
     first: date = policy.OPENING_DAY,
     last: date = policy.CLOSING_DAY,
 ) -> DataFrame:
-    """Store the calendar dimension for the span of the books."""
+    """Store every day with its fiscal period, payday and holiday flags and expected demand."""
     days = build_calendar(RawTables(spark, data_dir).master_lists, first, last)
     return DIM_CALENDAR.publish(days, output_dir)

@@ -83,11 +83,11 @@ def build_clusters(spark: SparkSession) -> DataFrame:
 
 
 def dim_channel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the sales-channel dimension."""
+    """Store the sales channels with their shares of the market and their target segments."""
     return DIM_CHANNEL.publish(build_channels(RawTables(spark, data_dir).master_lists), output_dir)
 
 
 def dim_promotion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the promotion dimension."""
+    """Store the promotions with their planned uplift, and a row for unpromoted sales to link to."""
     promotions = build_promotions(RawTables(spark, data_dir).master_lists)
     return DIM_PROMOTION.publish(promotions, output_dir)

@@ -37,7 +37,7 @@ def check_vehicle_register(vehicles: DataFrame) -> None:
 
 
 def dim_vehicle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the fleet dimension."""
+    """Store the fleet with codes in depot order and its hand-typed fields in proper types."""
     raw = RawTables(spark, data_dir)
     check_vehicle_register(raw.vehicles)
     return DIM_VEHICLE.publish(build_vehicles(raw.vehicles, depots_from_raw(raw)), output_dir)

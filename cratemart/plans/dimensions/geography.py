@@ -59,7 +59,7 @@ def check_province_weights(provinces: DataFrame) -> None:
 
 
 def dim_geography(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the geography dimension."""
+    """Store the provinces with their population density, market share and income level."""
     raw = RawTables(spark, data_dir)
     check_province_weights(raw.provinces)
     return DIM_GEOGRAPHY.publish(build_geography(raw.provinces, raw.master_lists), output_dir)

@@ -63,7 +63,7 @@ def _with_known(outlets: DataFrame, parents: DataFrame, link: str) -> DataFrame:
 
 
 def dim_outlet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the customer dimension."""
+    """Store the customers with codes in sign-up order, checked links, segment and cluster."""
     raw = RawTables(spark, data_dir)
     outlets = build_outlets(raw.outlets, raw.provinces, channel_list(raw.master_lists))
     return DIM_OUTLET.publish(outlets, output_dir)

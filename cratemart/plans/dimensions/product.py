@@ -87,7 +87,10 @@ def build_products(products: DataFrame, master_lists: DataFrame) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the product dimension, unless the catalogue lists an article twice."""
+    """Store the products with reporting category, excise tax, seasonality and share of sales.
+
+    Raises `DataError` if the catalogue lists an article twice, which would double its sales.
+    """
     raw = RawTables(spark, data_dir)
     require_unique(raw.products, "sku")
     return DIM_PRODUCT.publish(build_products(raw.products, raw.master_lists), output_dir)

@@ -153,5 +153,5 @@ def route_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_route(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Plan the delivery routes and store them as the route dimension."""
+    """Plan and store each depot's routes, with vehicle, seller, destination and travel time."""
     return DIM_ROUTE.publish(routes_from_raw(RawTables(spark, data_dir)), output_dir)

@@ -94,6 +94,6 @@ def build_sellers(employees: DataFrame, master_lists: DataFrame) -> DataFrame:
 
 
 def dim_seller(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the seller dimension."""
+    """Store the active sales staff with their profile's targets and a manager at their depot."""
     raw = RawTables(spark, data_dir)
     return DIM_SELLER.publish(build_sellers(raw.employees, raw.master_lists), output_dir)

@@ -113,7 +113,7 @@ def check_depot_provinces(depots: DataFrame) -> None:
 
 
 def dim_depot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the depot dimension."""
+    """Store the depots, the plant's as the principal one, each placed in a province and region."""
     stored = DIM_DEPOT.publish(depots_from_raw(RawTables(spark, data_dir)), output_dir)
     check_depot_provinces(stored)
     return stored

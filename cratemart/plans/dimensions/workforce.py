@@ -182,13 +182,13 @@ def compare_headcount(master_lists: DataFrame, employees: DataFrame) -> DataFram
 
 
 def dim_department(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the department dimension."""
+    """Store the departments with readable names, classed by type and level."""
     departments = build_departments(RawTables(spark, data_dir).master_lists)
     return DIM_DEPARTMENT.publish(departments, output_dir)
 
 
 def dim_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the job dimension."""
+    """Store the jobs of known departments with their level, pay band and commercial flag."""
     master_lists = RawTables(spark, data_dir).master_lists
     departments = build_departments(master_lists)
     check_job_departments(master_lists, departments)
@@ -196,7 +196,7 @@ def dim_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
 
 
 def dim_employee(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the employee dimension."""
+    """Store the employees with job and seniority, posting those without a depot near their home."""
     raw = RawTables(spark, data_dir)
     staff = build_employees(raw.employees, raw.master_lists, raw.provinces, depots_from_raw(raw))
     return DIM_EMPLOYEE.publish(staff, output_dir)

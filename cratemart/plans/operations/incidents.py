@@ -68,7 +68,7 @@ def tabulate_incidents(incidents: Rows) -> DataFrame:
 
 
 def fact_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the incident fact, one row per incident."""
+    """Store every operating incident with its cost, lost hours and one of five severity levels."""
     incidents = record_feed(RawTables(spark, data_dir).office_records, "incident")
     return FACT_INCIDENTS.publish(build_incidents(incidents), output_dir)
 

@@ -1,5 +1,9 @@
 """Every job that has a SQL specification returns exactly what the SQL does."""
 
+import inspect
+import re
+from datetime import date
+
 import pytest
 
 from cratemart.catalog import JOBS
@@ -21,3 +25,18 @@ def test_job_equals_its_sql(spark, datasets, name, dataset):
 def test_job_equals_its_sql_on_messy_data_spread_over_tasks(spark, datasets, name):
     folder = datasets["messy"]
     assert_same(JOBS[name](spark, folder), query(folder, sql_for(name)))
+
+
+def _a_year_earlier(job):
+    """The job's days and years, each a year before its default."""
+    defaults = {name: p.default for name, p in inspect.signature(job).parameters.items()}
+    days = {name: day for name, day in defaults.items() if isinstance(day, date)}
+    years = {name: year - 1 for name, year in defaults.items() if name.endswith("year")}
+    return years | {name: day.replace(year=day.year - 1) for name, day in days.items()}
+
+
+@pytest.mark.parametrize("name", [name for name in SPECIFIED if _a_year_earlier(JOBS[name])])
+def test_job_equals_its_sql_a_year_earlier(spark, datasets, name):
+    job, folder = JOBS[name], datasets["messy"]
+    sql = re.sub(r"(?<!\d)202\d(?!\d)", lambda year: str(int(year[0]) - 1), sql_for(name))
+    assert_same(job(spark, folder, **_a_year_earlier(job)), query(folder, sql))

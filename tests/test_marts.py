@@ -1,5 +1,6 @@
 """The entry points that build many tables, and the command line."""
 
+import inspect
 from datetime import date, datetime
 from pathlib import Path
 
@@ -111,6 +112,13 @@ def test_interactions_tell_the_story_of_an_invoice(spark, data_dir):
     ]
 
 
+def test_the_readme_says_what_every_job_does():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, job in JOBS.items():
+        stores = " *" if "output_dir" in inspect.signature(job).parameters else ""
+        assert f"| `{name}`{stores} | {inspect.getdoc(job).splitlines()[0]} |" in readme
+
+
 def test_the_command_line_passes_a_jobs_own_options(spark, datasets, output_dir, capsys):
     saved = f"{output_dir}/report"
     span = ["--first", "2024-02-01", "--last", "2024-02-29"]
