@@ -32,7 +32,7 @@ from cratemart.plans.dimensions.workforce import (
     headcount_plan,
 )
 from cratemart.plans.finance.assets import asset_depreciation, dim_fixed_asset
-from cratemart.plans.finance.ledger import ledger_postings, ledger_trial_balance
+from cratemart.plans.finance.ledger import expense_postings, ledger_postings, ledger_trial_balance
 from cratemart.plans.finance.payroll import fact_payroll
 from cratemart.plans.finance.profit import depot_pnl
 from cratemart.plans.finance.purchases import (
@@ -143,6 +143,7 @@ SUBJECTS = {
         asset_depreciation,
         dim_fixed_asset,
         ledger_postings,
+        expense_postings,
         ledger_trial_balance,
         fact_payroll,
         depot_pnl,

@@ -28,6 +28,8 @@ def _add_job(commands: argparse.Action, job: Callable) -> None:
         elif name == "pace":
             command.add_argument("--follow", metavar="INTERVAL", help="go on, as in '1 minute'")
             command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
+        elif parameter.default is None:
+            command.add_argument(option, metavar="PATH")
         elif type(parameter.default) in _OPTION_TYPES:
             parse, metavar = _OPTION_TYPES[type(parameter.default)]
             command.add_argument(

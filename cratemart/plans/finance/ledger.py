@@ -1,4 +1,4 @@
-"""Double-entry bookkeeping: one entry per invoice, and the monthly close."""
+"""Double-entry bookkeeping: one entry per invoice and per expense, and the monthly close."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from cratemart.functions.dates import month_start
 from cratemart.functions.numbers import cents, money, pesos, total
 from cratemart.operators.checks import require_none
 from cratemart.operators.dedupe import Rows
-from cratemart.operators.stack import stack
+from cratemart.operators.stack import labelled, stack
 from cratemart.plans.finance.payroll import final_payslips
 from cratemart.plans.staging.feeds import (
     AMOUNTS,
@@ -20,7 +20,7 @@ from cratemart.plans.staging.feeds import (
 from cratemart.plans.staging.masters import with_cost
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
-from cratemart.sources.sink import MartTable
+from cratemart.sources.sink import BY_YEAR, MartTable
 
 FACT_LEDGER = MartTable(
     "fact_ledger",
@@ -29,6 +29,24 @@ FACT_LEDGER = MartTable(
     credit decimal(18,2)
     """,
 )
+FACT_EXPENSE_LEDGER = MartTable(
+    "fact_expense_ledger",
+    """
+    module string, document_id bigint, depot_id bigint, account string, posting_date date,
+    debit decimal(18,2), credit decimal(18,2)
+    """,
+    folders=BY_YEAR,
+    dated_by="posting_date",
+)
+
+# The account that a document of each module debits, and the one that it credits.
+ACCOUNTS = {
+    "sales": ("receivables", "revenue"),
+    "purchases": ("raw_materials", "payables"),
+    "payroll": ("wages", "wages_payable"),
+    "trips": ("fuel", "cash"),
+    "incidents": ("losses", "cash"),
+}
 
 
 def _post(rows: DataFrame, debits: dict[str, Column], credits: dict[str, Column]) -> DataFrame:
@@ -48,6 +66,12 @@ def _post(rows: DataFrame, debits: dict[str, Column], credits: dict[str, Column]
     )
 
 
+def _post_for(module: str, rows: DataFrame) -> DataFrame:
+    """Post each row's `amount_cents` to the module's two accounts."""
+    debited, credited = ACCOUNTS[module]
+    return _post(rows, {debited: F.col("amount_cents")}, {credited: F.col("amount_cents")})
+
+
 def post_invoices(sales: Rows, invoice_headers: DataFrame, products: DataFrame) -> DataFrame:
     """The non-zero postings of every invoice that has sales and isn't voided.
 
@@ -79,26 +103,51 @@ def post_invoices(sales: Rows, invoice_headers: DataFrame, products: DataFrame)
     return _post(invoices, debits, credits).where(F.col("posted_cents") != 0)
 
 
+def post_expenses(purchases: Rows, payslips: Rows, trips: Rows, incidents: Rows) -> DataFrame:
+    """A debit and an equal credit for every document with a cost, charged to the document's depot.
+
+    Pay is posted at the end of its month, from the last slip only. A credit note posts negative
+    amounts to the same sides as the purchase that it reduces.
+    """
+
+    def journal(module: str, rows: Rows, key: str, day: Column, amount: str) -> DataFrame:
+        documents = rows.where(F.col(amount) != 0).select(
+            F.col(key).alias("document_id"),
+            "depot_id",
+            day.alias("posting_date"),
+            cents(amount).alias("amount_cents"),
+        )
+        return labelled(_post_for(module, documents), module=module)
+
+    wages = final_payslips(payslips)
+    return stack(
+        [
+            journal("purchases", purchases, "record_id", F.col("record_date"), "cost"),
+            journal("payroll", wages, "record_id", F.last_day("month_start"), "gross_pay"),
+            journal("trips", trips, "trip_id", F.col("trip_date"), "fuel_cost"),
+            journal("incidents", incidents, "record_id", F.col("record_date"), "cost"),
+        ]
+    )
+
+
 def close_months(sales: Rows, purchases: Rows, payslips: Rows, trips: Rows) -> DataFrame:
     """Per month and account: debits, credits and the balance carried forward.
 
     The job that reads this fails if a month's debits and credits differ.
     """
 
-    def journal(rows: Rows, day: str, amount: Column, debited: str, credited: str) -> DataFrame:
+    def journal(module: str, rows: Rows, day: str, amount: Column) -> DataFrame:
         entries = rows.select(month_start(day), amount.alias("amount_cents"))
         monthly = entries.groupBy("month_start").agg(total("amount_cents").alias("amount_cents"))
-        posted = _post(monthly, {debited: F.col("amount_cents")}, {credited: F.col("amount_cents")})
-        return posted.select("month_start", "account", "debit", "credit")
+        return _post_for(module, monthly).select("month_start", "account", "debit", "credit")
 
-    # No account is in two journals, so the stack has one row per month and account.
-    wages = final_payslips(payslips)
+    # No account is in two of these journals, so the stack has one row per month and account.
     postings = stack(
         [
-            journal(sales, "sale_date", F.col("net_cents"), "receivables", "revenue"),
-            journal(purchases, "record_date", cents("cost"), "raw_materials", "payables"),
-            journal(wages, "month_start", cents("gross_pay"), "wages", "wages_payable"),
-            journal(trips, "trip_date", cents("fuel_cost"), "fuel", "cash"),
+            journal("sales", sales, "sale_date", F.col("net_cents")),
+            journal("purchases", purchases, "record_date", cents("cost")),
+            journal("payroll", final_payslips(payslips), "month_start", cents("gross_pay")),
+            journal("trips", trips, "trip_date", cents("fuel_cost")),
         ]
     )
     movement = F.sum(F.col("debit") - F.col("credit"))
@@ -116,6 +165,18 @@ def ledger_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return FACT_LEDGER.publish(postings, output_dir)
 
 
+def expense_postings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Post purchases, pay, fuel and incidents to the ledger by document and depot, and store it."""
+    raw = RawTables(spark, data_dir)
+    purchases, payslips, incidents = (
+        record_feed(raw.office_records, kind) for kind in ("purchase", "payslip", "incident")
+    )
+    postings = post_expenses(purchases, payslips, trip_feed(raw.trips), incidents)
+    return FACT_EXPENSE_LEDGER.publish(postings, output_dir)
+
+
 def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each month over sales, purchases, payroll and fuel."""
     raw = RawTables(spark, data_dir)

@@ -36,6 +36,7 @@ def final_payslips(payslips: Rows) -> DataFrame:
         *(figure.alias(name) for name, figure in figures.items()),
     )
     return slips.groupBy("employee_id", "month_start").agg(
+        F.max("record_id").alias("record_id"),
         F.count("*").alias("slip_count"),
         *(F.max_by(name, "record_id").alias(name) for name in figures),
     )

@@ -210,6 +210,7 @@ def fact_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None =
         sustainability.FACT_SUSTAINABILITY: sustainability.site_consumption,
         purchases.FACT_PURCHASES: purchases.fact_purchases,
         payroll.FACT_PAYROLL: payroll.fact_payroll,
+        ledger.FACT_EXPENSE_LEDGER: ledger.expense_postings,
         interactions.FACT_INTERACTIONS: interactions.outlet_interaction_fact,
         purchases.DIM_SUPPLIER: purchases.dim_supplier,
         assets.DIM_FIXED_ASSET: assets.dim_fixed_asset,

@@ -20,6 +20,12 @@ FACT_COMPETITOR_PRICE = MartTable(
     """,
 )
 
+# Prices of brands that the company doesn't carry: what was paid for how many litres.
+OBSERVED_COLUMNS = """
+    month_start date, province_id bigint, category string, brand string, paid decimal(18,2),
+    litres_sold double
+"""
+
 # Within this distance of the rivals' price a product counts as level with them.
 PARITY_BAND = 0.05
 
@@ -50,7 +56,7 @@ def compare_with_rivals(own: DataFrame, observed: DataFrame | None = None) -> Da
 
     A shelf is a category in a province and month, and a product's rivals are all other brands on
     it, weighted by litres. `own` comes from `shelf_prices`. `observed` adds brands that the company
-    doesn't carry, as rows of the shelf's columns, `brand`, `paid` and `litres_sold`.
+    doesn't carry, with the `OBSERVED_COLUMNS`.
     """
     market = own if observed is None else own.unionByName(observed, allowMissingColumns=True)
     shelf, brand = Window.partitionBy(*SHELF), Window.partitionBy(*SHELF, "brand")
@@ -84,9 +90,17 @@ def compare_with_rivals(own: DataFrame, observed: DataFrame | None = None) -> Da
 
 
 def competitor_price_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    observed_prices: str | None = None,
 ) -> DataFrame:
-    """Store each product's price per province and month beside that of its rival brands."""
+    """Store each product's price per province and month beside that of its rival brands.
+
+    The rivals are the company's other brands, and those in the Parquet table `observed_prices`.
+    """
     raw = RawTables(spark, data_dir)
-    prices = shelf_prices(valid_sales(raw.invoice_lines), raw.products, raw.outlets)
-    return FACT_COMPETITOR_PRICE.publish(compare_with_rivals(prices), output_dir)
+    own = shelf_prices(valid_sales(raw.invoice_lines), raw.products, raw.outlets)
+    reader = spark.read.schema(OBSERVED_COLUMNS)
+    observed = reader.parquet(observed_prices).dropna() if observed_prices else None
+    return FACT_COMPETITOR_PRICE.publish(compare_with_rivals(own, observed), output_dir)

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Some tests make stages fail again and again.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with summer time, so that any use of the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,9 @@ from cratemart.catalog import JOBS
 from cratemart.cli import main
 from cratemart.plans import mart
 from cratemart.plans.customers.interactions import outlet_interaction_fact
-from tests.support import assert_same, header, rows_of
+from cratemart.plans.sales.competitors import FACT_COMPETITOR_PRICE, OBSERVED_COLUMNS
+from cratemart.sources.literal import literal_table
+from tests.support import assert_same, header, rows_of, sale
 
 DEPENDENCIES = {
     "warehouse": ["plant"],
@@ -70,7 +73,7 @@ def test_a_failed_write_fails_the_run(spark, datasets, tmp_path):
 @pytest.mark.parametrize("dataset", ["messy", "empty"])
 def test_the_fact_mart_holds_what_the_single_jobs_give(spark, datasets, output_dir, dataset):
     manifest = mart.fact_mart_build(spark, datasets[dataset], output_dir).collect()
-    assert sum(row.table_name.startswith("fact_") for row in manifest) == 13
+    assert sum(row.table_name.startswith("fact_") for row in manifest) == 14
     built_from_stored_sales = {
         "dim_invoice": "dim_invoice",
         "fact_ledger": "ledger_postings",
@@ -112,6 +115,26 @@ def test_interactions_tell_the_story_of_an_invoice(spark, data_dir):
     ]
 
 
+def test_observed_prices_of_other_brands_count_as_rivals(spark, data_dir, output_dir, tmp_path):
+    may = date(2025, 5, 1)
+    folder = data_dir(
+        invoice_lines=[sale(1, may, outlet_id=1, sku="A")],
+        outlets=[{"outlet_id": 1, "province_id": 5}],
+        products=[{"sku": "A", "brand": "Own", "category": "Agua", "litres": 2.0}],
+    )
+    seen = [(may, 5, "Agua", "Other", Decimal(40), 10.0), (may, 5, "Agua", "Unpriced", None, 9.0)]
+    observed = str(tmp_path / "observed")
+    literal_table(spark, seen, OBSERVED_COLUMNS).write.parquet(observed)
+
+    def compared(*options):
+        main(["competitor_price_fact", folder, "--output-dir", output_dir, *options])
+        stored = FACT_COMPETITOR_PRICE.read(spark, output_dir)
+        return rows_of(stored.select("rival_brands", "competitor_price", "price_position"))
+
+    assert compared() == [(0, None, "uncontested")]
+    assert compared("--observed-prices", observed) == [(1, 8.0, "dearer")]
+
+
 def test_the_readme_says_what_every_job_does():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for name, job in JOBS.items():
