@@ -45,7 +45,7 @@ DEMO_GEOGRAPHY = MartTable("dim_geography", RAW_SCHEMAS["provinces"])
 DEMO_CALENDAR = MartTable(
     "dim_calendar", "calendar_date date, year int, month int, weekday int, quarter int"
 )
-DEMO_SALES = MartTable("fact_sales", facts.SALES_FACT_BASIC.columns)
+DEMO_SALES = MartTable("fact_sales", facts.SALES_FACT_BASIC.columns, bulky=True)
 
 # The column that must identify the rows of each master table.
 MASTER_KEYS = {

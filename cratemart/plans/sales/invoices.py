@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,6 +34,7 @@ DIM_INVOICE = MartTable(
     discount decimal(18,2), net decimal(18,2), isc decimal(18,2), itbis decimal(18,2),
     payable decimal(18,2)
     """,
+    bulky=True,
 )
 
 INVOICE_STATE_COLUMNS = """
@@ -133,9 +135,17 @@ def invoice_status_merge(
     return states.read().withColumn("merge_action", action).drop("inserted_in", "updated_in")
 
 
-def invoice_schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring every row of the raw invoice feed into the columns and types that billing expects."""
+def invoice_schema_conform(
+    spark: SparkSession,
+    data_dir: str,
+    columns: str = BILLING_COLUMNS,
+    defaults: Mapping[str, object] = BILLING_DEFAULTS,
+) -> DataFrame:
+    """Bring every row of the raw invoice feed into the columns and types that billing expects.
+
+    Other `columns` may be given as DDL, with `defaults` for those that the feed lacks.
+    """
     revisions = RawTables(spark, data_dir).invoice_headers
-    schema = StructType.fromDDL(BILLING_COLUMNS)
+    schema = StructType.fromDDL(columns)
     warn_unconvertible(revisions, schema, "invoice_headers")
-    return conform(revisions, schema, BILLING_DEFAULTS)
+    return conform(revisions, schema, defaults)

@@ -52,12 +52,15 @@ class ShardedTable:
         return FIRST_VERSION + self._index_file("*").count_matches()
 
     def merge(self, changes: DataFrame, combine: Combine, version: int) -> None:
-        """Apply the changes as that version; do nothing if the version is complete already."""
+        """Apply the changes as the next version. Repeating the newest version does nothing.
+
+        Any other number means that the table and a stream's checkpoint don't belong together.
+        """
         expected = self.next_version()
-        if version < expected:
+        if version == expected - 1:
             return
-        if version > expected:
-            raise ValueError(f"{self.path} can't take version {version}: it lacks {expected}")
+        if version != expected:
+            raise ValueError(f"{self.path} expects version {expected}, not {version}")
         index = self._index(version - 1)
         touched = self._touched(index, changes)
         stored = self._scan(touched)

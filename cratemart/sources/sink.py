@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratemart.operators.conform import enforce
-from cratemart.sources.scratch import fresh_folder
+from cratemart.sources.files import SharedPath
+from cratemart.sources.scratch import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +64,9 @@ class MartTable:
 
     `columns` is DDL. With `folders`, rows are stored by those parts of the date `dated_by`.
     A table that comes out empty is written all the same, with a warning unless `may_be_empty`.
+
+    New rows are computed in full before a stored table is touched, so that bad data can't destroy
+    it. A `bulky` table is too large to be written twice for that, and is overwritten at once.
     """
 
     name: str
@@ -70,6 +74,7 @@ class MartTable:
     folders: Sequence[str] = ()
     dated_by: str | None = None
     may_be_empty: bool = False
+    bulky: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -83,12 +88,16 @@ class MartTable:
 
     def write(self, rows: DataFrame, output_dir: str) -> int:
         """Enforce the declared columns, replace the stored table and return its row count."""
+        path = posixpath.join(output_dir, self.name)
+        rows = enforce(rows, self.schema)
+        if not self.bulky and SharedPath(rows.sparkSession, path).names():
+            rows = materialize(rows)
         parts = (F.extract(F.lit(part), self.dated_by).alias(part) for part in self.folders)
-        laid_out = enforce(rows, self.schema).select("*", *parts)
+        laid_out = rows.select("*", *parts)
         # A file per task and year is few enough to do without the shuffle; one per month isn't.
         if self.folders == BY_MONTH:
             laid_out = _gathered(laid_out, self.folders)
-        row_count = write_parquet(laid_out, posixpath.join(output_dir, self.name), self.folders)
+        row_count = write_parquet(laid_out, path, self.folders)
         if row_count == 0 and not self.may_be_empty:
             log.warning("%s has no rows", self.name)
         return row_count

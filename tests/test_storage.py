@@ -26,6 +26,7 @@ from cratemart.sources.literal import collect_bounded
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize, shared_folder
 from cratemart.sources.sharded import COPIES
+from cratemart.sources.sink import MartTable
 from cratemart.sqlspec import sql_for
 from tests.support import assert_same, header, parquet_files, query, rows_of, sale
 
@@ -75,6 +76,15 @@ def test_a_rebuilt_fact_keeps_no_month_of_the_old_one(spark, data_dir, output_di
     assert rows_of(rebuilt.select("line_id")) == [(2,)]
 
 
+def test_a_value_that_does_not_fit_leaves_the_stored_table_as_it_was(spark, output_dir):
+    table = MartTable("numbers", "id tinyint")
+    stored = table.publish(spark.range(2), output_dir)
+    with pytest.raises(PySparkException, match="id is no tinyint: 128"):
+        table.publish(spark.range(129), output_dir)
+    assert rows_of(table.read(spark, output_dir)) == [(0,), (1,)]
+    assert rows_of(table.publish(stored.where("id > 0"), output_dir)) == [(1,)]
+
+
 def test_a_report_is_the_same_from_the_stored_fact(spark, datasets):
     from_stored = score_churn_risk(with_cents(fact_sales(spark, datasets["messy"])))
     assert rows_of(from_stored) == rows_of(churn_risk(spark, datasets["messy"]))
@@ -162,10 +172,13 @@ def test_merges_take_bounded_space_and_spare_a_recent_reader(spark, merge, outpu
     assert rows_of(reader) == [("Emitida",)]
 
 
-def test_a_table_that_missed_a_batch_refuses_the_next(spark, data_dir, output_dir):
+@pytest.mark.parametrize("version", [0, 3], ids=["started over", "skipped one"])
+def test_a_batch_out_of_turn_is_refused(spark, merge, data_dir, output_dir, version):
+    merge((1, 1, "Emitida"))
+    merge((1, 2, "Pagada"))
     revisions = RawTables(spark, data_dir()).invoice_headers
-    with pytest.raises(ValueError, match="can't take version 4: it lacks 0"):
-        merge_revisions(invoice_states(spark, output_dir), revisions, 4)
+    with pytest.raises(ValueError, match=f"expects version 2, not {version}"):
+        merge_revisions(invoice_states(spark, output_dir), revisions, version)
 
 
 def test_a_merge_that_stops_leaves_the_old_table_and_can_be_repeated(merge, monkeypatch):
