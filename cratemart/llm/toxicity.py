@@ -2,14 +2,15 @@
 
 The field tags each word as clean or toxic. It learns from labelled words, which are derived from
 labelled documents: the words that set a toxic document apart from the clean ones get its label.
-Forward-backward gives each word's marginal probability; runs of likely words are the offending
-spans, and the highest marginal is the document's score, so that length alone raises no score.
+Forward-backward gives each word's marginal probability, and runs of likely words are the offending
+spans. A document scores as its likeliest word does, corrected for how many toxic words it has among
+how many: as far as the labels show that one ambiguous word doesn't make a document toxic.
 """
 
 import functools
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratemart.llm.frames import fetch_sample, id_and_text, sample_rows, text_of
-from cratemart.llm.tokens import Tokens, byte_classes, hash_slices, over_texts, ranges, runs_of
+from cratemart.llm.tokens import (
+    Tokens,
+    byte_classes,
+    hash_slices,
+    over_texts,
+    ranges,
+    runs_of,
+    slices,
+)
 
 THRESHOLD = 0.3
 
@@ -27,16 +36,21 @@ _WORDS = byte_classes(string.whitespace + string.punctuation)
 _PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 _SUFFIX_BYTES = 5
 _LARGEST_LOG_ODDS = 30.0
-
-# A feature is a cue if this share of its uses, and at least this many, are in toxic documents.
-_CUE_PURITY = 0.9
 _LEAST_USES = 3
-# Within a toxic document, a cue is passed over for one with this many times its uses.
-_CUE_MARGIN = 3
+
+# A feature is a cue if toxic documents use it this many times as often as clean ones do, and the
+# log-likelihood ratio against chance is at least that high.
+_CUE_LIFT = 10
+_CUE_EVIDENCE = 9
+# Within a toxic document, a cue is passed over for one with this many times its evidence.
+_CUE_MARGIN = 4
 
 # Adagrad, each step on some stretches of consecutive words.
 _STEPS, _STRETCHES, _STRETCH_WORDS = 300, 256, 32
 _LEARNING_RATE = 1.0
+# Rare features move slowly, which leaves the weight to the stems that they share.
+_DAMPING = 10.0
+_NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -47,6 +61,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     transition: float
+    corrections: tuple[float, ...] = (0.0, 0.0, 0.0)
 
     @functools.cached_property
     def _positions(self) -> pd.Index:
@@ -59,6 +74,10 @@ class ToxicityModel:
         scores = sum(weights[self._positions.get_indexer(f)] for f in _features(words, examples))
         return forward_backward(scores[numbers] + self.bias, words.follows, self.transition)[0]
 
+    def text_scores(self, marginals: np.ndarray, words: Tokens) -> np.ndarray:
+        """Each text's probability of being toxic."""
+        return _corrected(_aggregates(marginals, words), np.array(self.corrections))
+
 
 def forward_backward(
     scores: np.ndarray, follows: np.ndarray, transition: float
@@ -116,15 +135,19 @@ def fit_toxicity(
     )
     chosen = id_and_text(docs, id_col, text_col).join(F.broadcast(clean.union(toxic)), "doc_id")
     sample = fetch_sample(chosen.select("text", "toxic"), max_bytes)
+    return _fit(sample["text"], sample["toxic"].to_numpy() == 1)
 
-    words = _split(sample["text"])
-    in_toxic_text = np.repeat(sample["toxic"].to_numpy() == 1, words.counts)
+
+def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+    words = _split(texts)
+    in_toxic_text = np.repeat(toxic, words.counts)
     if in_toxic_text.all() or not in_toxic_text.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -_LARGEST_LOG_ODDS, 0.0)
     numbers, examples = _distinct_words(words)
     features, slots = _feature_table(words, examples, np.bincount(numbers))
     tags = _word_labels(words, numbers, slots, in_toxic_text)
-    return _fit_chain(features, slots, numbers, tags, words.follows)
+    model = _fit_chain(features, slots, numbers, tags, words.follows)
+    return replace(model, corrections=_fit_corrections(model, texts, toxic))
 
 
 def score_toxicity(
@@ -162,7 +185,8 @@ def _tagged(text: Column, model: ToxicityModel, threshold: float) -> Column:
         starts, ends = words.char_spans(firsts, stops)
         peaks = np.maximum.reduceat(marginals, firsts)
         spans = words.per_text(firsts, start=starts, end=ends, probability=peaks)
-        return pa.StructArray.from_arrays([_highest(marginals, words), spans], ["score", "spans"])
+        scores = model.text_scores(marginals, words)
+        return pa.StructArray.from_arrays([scores, spans], ["score", "spans"])
 
     returns = "score double, spans array<struct<start: long, end: long, probability: double>>"
     return over_texts(tag, returns, text)
@@ -173,6 +197,20 @@ def _highest(values: np.ndarray, words: Tokens) -> np.ndarray:
     return np.maximum.reduceat(np.append(values, 0), words.firsts[:-1]) * (words.counts > 0)
 
 
+def _aggregates(marginals: np.ndarray, words: Tokens) -> np.ndarray:
+    """Per text: the highest marginal, the expected toxic words, and the text's length at that."""
+    highest = _highest(marginals, words)
+    expected = np.add.reduceat(np.append(marginals, 0), words.firsts[:-1])
+    return np.stack([highest, np.log1p(expected), highest * np.log1p(words.counts)], axis=1)
+
+
+def _corrected(aggregates: np.ndarray, corrections: np.ndarray) -> np.ndarray:
+    """The highest marginals, with their odds scaled by a log-linear factor."""
+    highest = aggregates[:, 0]
+    scaled = highest * np.exp(aggregates @ corrections)
+    return scaled / (scaled + (1 - highest))
+
+
 def _split(texts: pa.Array) -> Tokens:
     """Lower-case words. Each code point stays one code point, so that offsets stay true."""
     spaced = pc.replace_substring_regex(texts, r"[^\pL\pM\pN\x09-\x0D\x20-\x7E]", " ")
@@ -219,7 +257,13 @@ def _word_labels(
         uses[int(in_toxic_text[first:stop].any()), numbers[first:stop]] += 1
     size = slots.max() + 1
     clean, toxic = (sum(np.bincount(kind, used, size) for kind in slots.T) for used in uses)
-    support = toxic * ((toxic >= _CUE_PURITY * (toxic + clean)) & (toxic >= _LEAST_USES))
+    clean_share, toxic_share = uses.sum(axis=1) / uses.sum()
+    evidence = sum(
+        seen * np.log(np.maximum(seen, 1) / (share * np.maximum(clean + toxic, 1)))
+        for seen, share in ((clean, clean_share), (toxic, toxic_share))
+    )
+    lifted = toxic / toxic_share >= _CUE_LIFT * clean / clean_share
+    support = evidence * (lifted & (evidence >= _CUE_EVIDENCE))
     support[0] = 0
     strength = functools.reduce(np.maximum, (support[kind] for kind in slots.T))[numbers]
     strongest = np.repeat(_highest(strength, words), words.counts)
@@ -235,7 +279,7 @@ def _fit_chain(
 ) -> ToxicityModel:
     """Maximise the conditional likelihood of the tags."""
     bias, transition = len(features) + 1, len(features) + 2
-    weights, squares = np.zeros(len(features) + 3), np.ones(len(features) + 3)
+    weights, squares = np.zeros(len(features) + 3), np.full(len(features) + 3, _DAMPING)
     weights[bias] = np.log((tags.sum() + 1e-3) / len(tags))
     random, length = np.random.default_rng(0), min(_STRETCH_WORDS, len(tags))
     for _ in range(_STEPS):
@@ -258,3 +302,16 @@ def _fit_chain(
     return ToxicityModel(
         features[telling], weights[1:bias][telling], weights[bias], weights[transition]
     )
+
+
+def _fit_corrections(model: ToxicityModel, texts: pa.Array, toxic: np.ndarray) -> tuple[float, ...]:
+    """Ridge logistic regression by damped Newton steps; near zero if the words alone decide."""
+    parts = map(_split, slices(texts))
+    aggregates = np.concatenate([_aggregates(model.marginals(words), words) for words in parts])
+    corrections = np.zeros(aggregates.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        scores = _corrected(aggregates, corrections)
+        curvature = (aggregates.T * scores * (1 - scores)) @ aggregates + np.eye(len(corrections))
+        step = np.linalg.solve(curvature, aggregates.T @ (toxic - scores) - corrections)
+        corrections += step / max(1, np.abs(aggregates @ step).max())
+    return tuple(corrections)
