@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.llm import bpe
+from cratemart.llm import bpe, pii_rules
 from cratemart.llm.decontamination import benchmark_overlap
 from cratemart.llm.exact_dedup import collapse_whitespace, exact_duplicates
 from cratemart.llm.frames import read_table
+from cratemart.llm.licenses import find_licenses
 from cratemart.llm.near_dedup import near_duplicates
+from cratemart.llm.pii import find_pii, fit_pii, weakly_labelled
 from cratemart.llm.secret_scan import GENERIC_RULES, find_secrets
 from cratemart.llm.substring_dedup import remove_repeated_passages
 from cratemart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -42,6 +44,14 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, kinds, F.filter("spans", lambda span: span["kind"].isin(kinds)))
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, and count what the exact rules find."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_pii(docs, fit_pii(weakly_labelled(docs)))
+    kinds = [rule.kind for rule in pii_rules.RULES]
+    return _span_report(found, kinds, F.filter("spans", lambda span: span["by_rule"]))
+
+
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels the model never saw."""
     docs = read_table(spark, data_dir, "documents")
@@ -81,6 +91,18 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licenses that each document states, and where; doubtful wordings are counted apart."""
+    found = find_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumn("stated", F.filter("matches", lambda match: match["confirmed"])).select(
+        "doc_id",
+        F.size("stated").cast("long").alias("n_statements"),
+        F.array_join(F.sort_array(F.array_distinct("stated.license")), ",").alias("licenses"),
+        _listed(F.col("stated"), "license", "start", "end").alias("spans"),
+        (F.size("matches") - F.size("stated")).cast("long").alias("n_doubtful"),
+    )
+
+
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal but for the kind and amount of their white space."""
     groups = exact_duplicates(read_table(spark, data_dir, "documents"))
