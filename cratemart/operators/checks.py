@@ -1,4 +1,4 @@
-"""Checks that warn or stop a job, and name some of the offending rows either way."""
+"""Checks that warn or stop a job, and name the offending rows."""
 
 import logging
 
@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# A log is read by people: beyond this many findings it only says how many more there are.
-LOGGED_FINDINGS = 100
-
 
 class DataError(ValueError):
     """The data breaks a rule that a table promises its readers."""
@@ -17,11 +14,8 @@ class DataError(ValueError):
 
 def warn_each(findings: DataFrame, message: str) -> None:
     """Log a warning per row; `message` may name the row's columns in braces."""
-    shown = findings.limit(LOGGED_FINDINGS + 1).collect()
-    for row in shown[:LOGGED_FINDINGS]:
+    for row in findings.toLocalIterator():
         log.warning("%s", message.format(**row.asDict()))
-    if len(shown) > LOGGED_FINDINGS:
-        log.warning("... and %d more like it", findings.count() - LOGGED_FINDINGS)
 
 
 def require_none(findings: DataFrame, message: str) -> None:

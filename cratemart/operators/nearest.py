@@ -1,95 +1,30 @@
-"""Finding the nearest site of every place on the globe, exactly."""
+"""Finding the nearest of a short list of sites for every place on the globe, exactly."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratemart.functions.geo import great_circle_km, is_on_earth
-from cratemart.sources.scratch import materialize
 
-# Up to this many sites are written into the plan, and the places are never shuffled.
-INLINE_SITES = 256
 
-# Edges in degrees of the ever finer grids that are searched otherwise. The first is a single cell.
-_GRID_DEGREES = (512, 64, 8, 1, 1 / 8, 1 / 64)
-_KM_PER_DEGREE = 111.2
-
-
-def nearest_site(
-    places: DataFrame, sites: DataFrame, site_id: str, inline_sites: int = INLINE_SITES
-) -> DataFrame:
+def nearest_site(places: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
     """Add to each place the id of the closest site, the lowest on a tie, and `straight_km` to it.
 
-    Both tables have `latitude` and `longitude`, and only rows with possible coordinates take
-    part. No two rows of `places` may be equal. Without sites there are no rows.
+    Both tables have `latitude` and `longitude`, and only rows with possible coordinates take part.
+    The sites are a master list that every task gets as one array, so the places aren't shuffled.
+    Without sites there are no rows.
     """
     located = is_on_earth("latitude", "longitude")
-    places = places.where(located)
-    sites = sites.where(located).select(site_id, "latitude", "longitude")
-    listed = sites.limit(inline_sites + 1).collect()
-    if 0 < len(listed) <= inline_sites:
-        found = _among_listed(places, listed)
-    else:
-        found = _by_grid(places, sites.select(_site(*map(F.col, sites.columns)).alias("_site")))
-    nearest_id = F.col("_nearest.id").cast(sites.schema[site_id].dataType)
-    return found.select(*places.columns, nearest_id.alias(site_id), "_nearest.straight_km")
-
-
-def _among_listed(places: DataFrame, listed: list[Row]) -> DataFrame:
-    sites = F.array(*(_site(*map(F.lit, site)) for site in listed))
-    return places.withColumn("_nearest", F.array_min(F.transform(sites, _way_to)))
-
-
-def _by_grid(places: DataFrame, sites: DataFrame) -> DataFrame:
-    """Narrow down, grid by grid, which sites can be the nearest of any point in an occupied cell.
-
-    No point of a cell is farther than its edge length from its centre. By the triangle inequality,
-    a site more than twice that behind the centre's nearest one can't win anywhere in the cell.
-    """
-    finest = _GRID_DEGREES[-1]
-    occupied = materialize(places.select(*_centre(finest)).distinct())
-    contenders = sites.withColumn("_cell", _cell(_GRID_DEGREES[0], "_site."))
-    for coarse, fine in zip(_GRID_DEGREES, _GRID_DEGREES[1:]):
-        centres = occupied.select(*_centre(fine)).distinct().withColumn("_cell", _cell(coarse))
-        measured = materialize(
-            centres.join(contenders, "_cell").select(
-                _cell(fine).alias("_cell"),
-                "_site",
-                _way_to(F.col("_site"))["straight_km"].alias("_km"),
-            )
-        )
-        reach = F.min("_km") + 2 * fine * _KM_PER_DEGREE
-        contenders = (
-            measured.join(measured.groupBy("_cell").agg(reach.alias("_reach")), "_cell")
-            .where(F.col("_km") <= F.col("_reach"))
-            .select("_cell", "_site")
-        )
+    site = F.struct(F.col(site_id).alias("id"), "latitude", "longitude")
+    listed = sites.where(located).agg(F.collect_list(site)).scalar()
     return (
-        places.withColumn("_cell", _cell(finest))
-        .join(materialize(contenders), "_cell")
-        .groupBy(*places.columns)
-        .agg(F.min(_way_to(F.col("_site"))).alias("_nearest"))
+        places.where(located)
+        .withColumn("_sites", listed)
+        .where(F.array_size("_sites") > 0)
+        .withColumn("_nearest", F.array_min(F.transform("_sites", _way_to)))
+        .select(*places.columns, F.col("_nearest.id").alias(site_id), "_nearest.straight_km")
     )
 
 
-def _site(site_id: Column, latitude: Column, longitude: Column) -> Column:
-    return F.struct(site_id.alias("id"), latitude.alias("latitude"), longitude.alias("longitude"))
-
-
 def _way_to(site: Column) -> Column:
     km = great_circle_km("latitude", "longitude", site["latitude"], site["longitude"])
     return F.struct(km.alias("straight_km"), site["id"].alias("id"))
-
-
-def _cell(degrees: float, prefix: str = "") -> Column:
-    return F.struct(
-        F.floor((F.col(f"{prefix}latitude") + 90) / degrees).alias("row"),
-        F.floor((F.col(f"{prefix}longitude") + 180) / degrees).alias("column"),
-    )
-
-
-def _centre(degrees: float) -> list[Column]:
-    cell = _cell(degrees)
-    return [
-        ((cell["row"] + 0.5) * degrees - 90).alias("latitude"),
-        ((cell["column"] + 0.5) * degrees - 180).alias("longitude"),
-    ]

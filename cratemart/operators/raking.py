@@ -4,54 +4,34 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cratemart.operators.weights import with_share
-from cratemart.sources.scratch import materialize
-
-# A table of up to this many cells is fitted in memory, where a sweep doesn't cost a Spark job.
-IN_MEMORY_CELLS = 100_000
+# The axes are master lists, so a table with more cells than this is a mistake.
+MOST_CELLS = 1_000_000
 
 # The table has settled when a sweep's factors differ by less than this part of themselves.
 _TOLERANCE = 1e-12
 _MOST_SWEEPS = 1_000_000
 
 
-def rake(
-    cells: DataFrame, share: str, weights: Mapping[str, str], in_memory_cells: int = IN_MEMORY_CELLS
-) -> DataFrame:
+def rake(cells: DataFrame, share: str, weights: Mapping[str, str]) -> DataFrame:
     """Scale the positive `share` of each cell by one factor per member of each axis.
 
     `weights` maps the key column of each axis to the column with that member's positive weight.
     Afterwards the cells of a member sum to its part of its axis's weights, and all cells to 1.
     """
-    cells = materialize(cells)
-    listed = cells.limit(in_memory_cells + 1).toArrow()
-    if listed.num_rows > in_memory_cells:
-        return _by_windows(cells, share, weights)
+    listed = cells.limit(MOST_CELLS + 1).toArrow()
+    if listed.num_rows > MOST_CELLS:
+        raise ValueError(f"expected at most {MOST_CELLS} cells")
     if listed.num_rows == 0:
         return cells
     listed = listed.sort_by([(key, "ascending") for key in weights])
-    shares = _in_memory(listed, share, weights)
+    shares = _fitted_shares(listed, share, weights)
     fitted = listed.set_column(cells.columns.index(share), share, shares)
     return cells.sparkSession.createDataFrame(fitted, cells.schema)
 
 
-def _by_windows(cells: DataFrame, share: str, weights: Mapping[str, str]) -> DataFrame:
-    for _ in range(_MOST_SWEEPS):
-        for key, weight in weights.items():
-            factor = F.col(weight) / F.sum(share).over(Window.partitionBy(key))
-            cells = cells.withColumns({"_factor": factor, share: F.col(share) * factor})
-        sweep = Observation()
-        spread = (F.max("_factor") / F.min("_factor") - 1).alias("spread")
-        cells = materialize(cells.observe(sweep, spread).drop("_factor"))
-        if sweep.get["spread"] < _TOLERANCE:
-            return with_share(cells, share, share)
-    raise _unsettled()
-
-
-def _in_memory(cells: pa.Table, share: str, weights: Mapping[str, str]) -> pa.Array:
+def _fitted_shares(cells: pa.Table, share: str, weights: Mapping[str, str]) -> pa.Array:
     shares = cells[share].to_numpy()
     members = {key: np.unique(cells[key].to_numpy(), return_inverse=True)[1] for key in weights}
     for _ in range(_MOST_SWEEPS):
@@ -60,8 +40,4 @@ def _in_memory(cells: pa.Table, share: str, weights: Mapping[str, str]) -> pa.Ar
             shares = shares * factors
         if factors.max() / factors.min() - 1 < _TOLERANCE:
             return pa.array(shares / shares.sum())
-    raise _unsettled()
-
-
-def _unsettled() -> ArithmeticError:
-    return ArithmeticError(f"the shares did not settle in {_MOST_SWEEPS} sweeps")
+    raise ArithmeticError(f"the shares did not settle in {_MOST_SWEEPS} sweeps")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.draws import draw
 from cratemart.operators.allocation import apportion, assign_one, choose_by_weight
-from cratemart.operators.checks import LOGGED_FINDINGS, DataError, warn_each
+from cratemart.operators.checks import DataError, warn_each
 from cratemart.operators.cube import cube_count_distinct
 from cratemart.operators.dedupe import Feed, earliest, latest
 from cratemart.operators.hierarchy import roll_up
@@ -181,8 +181,7 @@ def test_best_match_prefers_equal_names_and_then_the_list_order(table):
     assert dict(best_match(texts, "text", names, "name", "n").collect()) == expected
 
 
-@pytest.mark.parametrize("inline_sites", [256, 1], ids=["listed", "grid"])
-def test_nearest_site_equals_trying_all(table, inline_sites):
+def test_nearest_site_equals_trying_all(table):
     dice = random.Random(5)
 
     def spots(count):
@@ -205,7 +204,7 @@ def test_nearest_site_equals_trying_all(table, inline_sites):
         listed = ((n, *at) for n, at in enumerate([*spots, (None, 1.0), (91.0, 0.0)]))
         return table(f"{key} bigint, latitude double, longitude double", *listed)
 
-    found = nearest_site(located("place", places), located("site", sites), "site", inline_sites)
+    found = nearest_site(located("place", places), located("site", sites), "site")
     assert dict(found.select("place", "site").collect()) == expected
 
 
@@ -235,21 +234,19 @@ def test_apportion_is_exact_for_huge_and_tiny_weights(table):
     assert set(amounts[:3]) <= {33_333_333_333_333, 33_333_333_333_334}
 
 
-@pytest.mark.parametrize("in_memory_cells", [6, 5], ids=["in memory", "by windows"])
-def test_raking_meets_both_margins_and_keeps_the_odds(table, in_memory_cells):
+def test_raking_meets_both_margins_and_keeps_the_odds(table):
     seeds = np.array([[1.0, 1.2], [2.0, 2.0], [3.3, 3.0]])
     cells = table(
         "a int, b string, share double, a_weight double, b_weight double",
         *((a, "xy"[b], seeds[a, b], 1.0 + a, 1.0 + 3 * b) for a, b in np.ndindex(3, 2)),
     )
-    raked = rake(cells, "share", {"a": "a_weight", "b": "b_weight"}, in_memory_cells)
+    raked = rake(cells, "share", {"a": "a_weight", "b": "b_weight"})
     shares = np.reshape([row[2] for row in rows_of(raked)], (3, 2))
     assert shares.sum(axis=1) == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=1e-12)
     assert shares.sum(axis=0) == pytest.approx([0.2, 0.8], abs=1e-12)
     assert np.linalg.matrix_rank(shares / seeds, tol=1e-12) == 1
 
 
-def test_a_flood_of_findings_is_counted_instead_of_listed(spark, caplog):
-    warn_each(spark.range(LOGGED_FINDINGS + 7), "row {id}")
-    assert len(caplog.messages) == LOGGED_FINDINGS + 1
-    assert "7 more" in caplog.messages[-1]
+def test_every_finding_is_named(spark, caplog):
+    warn_each(spark.range(120), "row {id}")
+    assert caplog.messages == [f"row {number}" for number in range(120)]
