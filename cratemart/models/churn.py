@@ -40,8 +40,10 @@ class ChurnQuality:
     auc: float | None
 
 
-def customer_snapshots(sales: Rows, cutoff: date) -> DataFrame:
-    """Every customer's history at `cutoff`, a month end, and at each half year's end before it.
+def customer_snapshots(
+    sales: Rows, cutoff: date, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
+    """Every customer's history at `cutoff`, a month end, and at so many earlier half years' ends.
 
     `periods_back` is 0 for the cutoff itself. Only `churned` looks beyond a snapshot's own day.
     """
@@ -56,7 +58,7 @@ def customer_snapshots(sales: Rows, cutoff: date) -> DataFrame:
             month_end(-back * HORIZON_MONTHS).alias("day"),
             month_end((1 - back) * HORIZON_MONTHS).alias("horizon"),
         )
-        for back in range(TRAINING_PERIODS + 1)
+        for back in range(training_periods + 1)
     )
     sale_date, day, customer_since, age = map(F.col, ("sale_date", "day", "customer_since", "age"))
     return (
@@ -105,9 +107,11 @@ def fit_churn(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def backtest_churn(sales: Rows, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
+def backtest_churn(
+    sales: Rows, cutoff: date = BACKTEST_CUTOFF, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """Per customer at `cutoff`: the chance that earlier periods predict, and what then happened."""
-    snapshots = materialize(customer_snapshots(sales, cutoff))
+    snapshots = materialize(customer_snapshots(sales, cutoff, training_periods))
     probability = fit_churn(snapshots.where(F.col("periods_back") > 0))
     held_out = snapshots.where(F.col("periods_back") == 0)
     return held_out.select("outlet_id", "churned", probability.alias("churn_probability"))
@@ -124,8 +128,15 @@ def assess_churn(scored: DataFrame) -> ChurnQuality:
     return ChurnQuality(outlets, share, mean, auc)
 
 
-def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which customers stop buying, and score them on a half year the model hasn't seen."""
-    scored = backtest_churn(valid_sales(RawTables(spark, data_dir).invoice_lines))
+def churn_model(
+    spark: SparkSession, data_dir: str, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
+    """Learn which customers stop buying, and score them on a half year the model hasn't seen.
+
+    It learns from the outcomes of the last `training_periods` half years before that one. The
+    features of each always cover the customer's whole history.
+    """
+    sales = valid_sales(RawTables(spark, data_dir).invoice_lines)
+    scored = backtest_churn(sales, training_periods=training_periods)
     log.info("churn model on the held-out half year: %s", assess_churn(scored))
     return scored

@@ -1,11 +1,12 @@
 """Monthly demand per product."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.functions.dates import each_month_of, in_years
+from cratemart.functions.dates import each_month_of
 from cratemart.functions.numbers import ratio, total
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
@@ -16,17 +17,18 @@ from cratemart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-HISTORY_YEARS = 4
+# In the product mix last year counts this many times, each earlier one once less, down to once.
+LAST_YEAR_WEIGHT = 4
 
 # How much of the way from last year's volume to the trend line the forecast goes.
 TREND_TRUST = 0.5
 
 
-def monthly_units(sales: Rows, products: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def monthly_units(sales: Rows, products: DataFrame, last_year: int) -> DataFrame:
     """The `units` sold per listed product, `year` and `month`."""
     period = (F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
     return (
-        sales.where(in_years("sale_date", first_year, last_year))
+        sales.where(F.col("sale_date") <= date(last_year, 12, 31))
         .select("sku", *period, "quantity")
         .groupBy("sku", "year", "month")
         .agg(F.sum("quantity").alias("units"))
@@ -41,8 +43,8 @@ def forecast_year(monthly: DataFrame, products: DataFrame, year: int) -> DataFra
     each rest on many sales: the company's volume, following a damped trend; the month's part of a
     year, over all products; and the product's part of the volume, with later years weighing more.
     """
-    history = monthly.where(F.col("year").between(year - HISTORY_YEARS, year - 1))
-    weighted = F.col("units") * (F.col("year") - (year - HISTORY_YEARS - 1))
+    history = monthly.where(F.col("year") < year)
+    weighted = F.col("units") * F.greatest(F.col("year") - (year - LAST_YEAR_WEIGHT - 1), F.lit(1))
 
     latest = F.max_by("units", "year")
     on_trend = F.coalesce(F.regr_intercept("units", F.col("year") - year), latest)
@@ -64,7 +66,7 @@ def forecast_year(monthly: DataFrame, products: DataFrame, year: int) -> DataFra
 
 def backtest_demand(sales: Rows, products: DataFrame, year: int = CLOSING_DAY.year) -> DataFrame:
     """The forecast for a past year beside what was sold, and beside simply repeating the last."""
-    monthly = materialize(monthly_units(sales, products, year - HISTORY_YEARS, year))
+    monthly = materialize(monthly_units(sales, products, year))
     month_start = F.make_date(F.lit(year), "month", F.lit(1)).alias("month_start")
     outcomes = monthly.groupBy("sku", month_start).agg(
         total("units", where=F.col("year") == year).alias("actual_units"),

@@ -2,8 +2,7 @@
 
 The model is the closed-form linear one of Steck, "Embarrassingly Shallow Autoencoders for Sparse
 Data" (2019): every product is regressed on all the others. One pass over the baskets gives all
-that it needs, and its size depends on the catalogue alone. A catalogue too large for that is
-handled by matrix factorisation, which needs more passes but keeps nothing in one place.
+that it needs, and its size depends on the catalogue alone.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,21 +10,21 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.operators.dedupe import Rows
-from cratemart.operators.ordering import ranked
 from cratemart.plans.staging.feeds import valid_sales
-from cratemart.policy import CLOSING_DAY, SEED
+from cratemart.policy import CLOSING_DAY
+from cratemart.sources.literal import collect_bounded, literal_table
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
 
 SUGGESTIONS = 5
 
-# Up to this many products the linear model, at most 8 MB, is sent to every task.
-LINEAR_MODEL_PRODUCTS = 1000
+# The catalogue is kept by hand. The job refuses more sold products than this, whose model would
+# take over 128 MB in every task.
+MOST_PRODUCTS = 4000
 
 # The ridge penalty, as a multiple of the mean product's sum of squares.
 _RIDGE_PENALTY = 2.0
@@ -35,36 +34,32 @@ _RIDGE_PENALTY = 2.0
 _BASKET_SCALE = 2**10
 _WEIGHT_SCALE = 2**24
 
-_FACTORS = 8
-
 
 def suggest_products(
     sales: Rows,
     products: DataFrame,
     before: date = date(CLOSING_DAY.year, 1, 1),
     count: int = SUGGESTIONS,
-    linear_model_products: int = LINEAR_MODEL_PRODUCTS,
 ) -> DataFrame:
     """Per outlet with sales before that day: the best products that others bought and it didn't."""
-    item = (F.col("position") - 1).cast("int").alias("item")
-    catalogue = materialize(ranked(products.select("sku"), ["sku"]).select("sku", item))
-    baskets = materialize(
+    likings = materialize(
         sales.where(F.col("outlet_id").isNotNull() & (F.col("sale_date") < before))
         .select("outlet_id", "sku")
-        .join(catalogue, "sku")
-        .groupBy("outlet_id", "item")
+        .groupBy("outlet_id", "sku")
         .agg(F.log1p(F.count("*")).alias("liking"))
+        .join(products.select("sku"), "sku")
+    )
+    sold = sorted(row.sku for row in collect_bounded(likings[["sku"]].distinct(), MOST_PRODUCTS))
+    catalogue = literal_table(products.sparkSession, enumerate(sold), "item int, sku string")
+    baskets = materialize(
+        likings.join(catalogue, "sku")
         .groupBy("outlet_id")
         .agg(F.collect_list(F.struct("item", "liking")).alias("basket"))
         .selectExpr("outlet_id", "basket.item AS items", "basket.liking AS likings")
     )
-    size = catalogue.count()
-    if size <= linear_model_products:
-        picks = _pick_by_linear_model(baskets, size, count)
-    else:
-        picks = _pick_by_factorisation(baskets, count)
     return (
-        picks.select("outlet_id", F.posexplode("picks").alias("place", "item"))
+        _best_new_items(baskets, len(sold), count)
+        .select("outlet_id", F.posexplode("picks").alias("place", "item"))
         .join(catalogue, "item")
         .select("outlet_id", (F.col("place") + 1).alias("suggestion_rank"), "sku")
     )
@@ -100,7 +95,7 @@ def _gram_matrix(baskets: DataFrame, size: int) -> np.ndarray:
     return gram
 
 
-def _pick_by_linear_model(baskets: DataFrame, size: int, count: int) -> DataFrame:
+def _best_new_items(baskets: DataFrame, size: int, count: int) -> DataFrame:
     densify, gram = _densifier(size), _gram_matrix(baskets, size)
     ever_bought = gram.diagonal() > 0
     penalty = _RIDGE_PENALTY * gram.diagonal()[ever_bought].mean() if ever_bought.any() else 1
@@ -109,29 +104,14 @@ def _pick_by_linear_model(baskets: DataFrame, size: int, count: int) -> DataFram
     weights = np.rint((np.eye(size) - precision / precision.diagonal()) * _WEIGHT_SCALE)
 
     @F.pandas_udf("array<int>")
-    def best_new_items(items: pd.Series, likings: pd.Series) -> pd.Series:
+    def best_of(items: pd.Series, likings: pd.Series) -> pd.Series:
         liked = densify(items, likings)
         is_candidate = ever_bought & (liked == 0)
         scores = np.where(is_candidate, liked @ weights, -np.inf)
         best = np.argsort(-scores, axis=1, kind="stable")[:, :count].astype(np.int32)
         return pd.Series([picks[:left] for picks, left in zip(best, is_candidate.sum(axis=1))])
 
-    return baskets.select("outlet_id", best_new_items("items", "likings").alias("picks"))
-
-
-def _pick_by_factorisation(baskets: DataFrame, count: int) -> DataFrame:
-    largest_basket = baskets.agg(F.max(F.array_size("items"))).first()[0]
-    if largest_basket is None:
-        return baskets.select("outlet_id", F.col("items").alias("picks"))
-    user = F.col("position").cast("int")
-    users = materialize(ranked(baskets, ["outlet_id"]).withColumn("user", user))
-    ratings = F.inline(F.arrays_zip("items", "likings")).alias("item", "rating")
-    factorisation = ALS(rank=_FACTORS, implicitPrefs=True, seed=SEED)
-    model = factorisation.fit(users.select("user", ratings))
-    # So many that even the outlet with the largest basket has enough new ones among them.
-    best = model.recommendForAllUsers(largest_basket + count)
-    new_items = F.array_except("recommendations.item", "items")
-    return users.join(best, "user").select("outlet_id", F.slice(new_items, 1, count).alias("picks"))
+    return baskets.select("outlet_id", best_of("items", "likings").alias("picks"))
 
 
 def outlet_product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,26 +143,20 @@ def _baskets(folder, period):
     return baskets
 
 
-def _suggestions(spark, folder, **options):
+def _suggestions(spark, folder):
     raw = RawTables(spark, folder)
     offered = defaultdict(list)
-    suggested = suggest_products(valid_sales(raw.invoice_lines), raw.products, **options)
+    suggested = suggest_products(valid_sales(raw.invoice_lines), raw.products)
     for outlet, rank, sku in rows_of(suggested):
         offered[outlet].append(sku)
         assert rank == len(offered[outlet])
     return offered
 
 
-BOTH_MODELS = pytest.mark.parametrize(
-    "options", [{}, {"linear_model_products": 3}], ids=["linear", "factorised"]
-)
-
-
-@BOTH_MODELS
 @pytest.mark.parametrize("dataset", ALL_KINDS)
-def test_outlets_are_offered_up_to_five_products_that_they_lack(spark, datasets, dataset, options):
+def test_outlets_are_offered_up_to_five_products_that_they_lack(spark, datasets, dataset):
     history = _baskets(datasets[dataset], "year(sale_date) < 2025")
-    offered = _suggestions(spark, datasets[dataset], **options)
+    offered = _suggestions(spark, datasets[dataset])
     assert offered.keys() <= history.keys()
     for outlet, basket in history.items():
         candidates = set().union(*history.values()) - basket
@@ -170,8 +164,7 @@ def test_outlets_are_offered_up_to_five_products_that_they_lack(spark, datasets,
         assert len(set(offered[outlet])) == len(offered[outlet]) == min(5, len(candidates))
 
 
-@BOTH_MODELS
-def test_suggestions_are_bought_more_often_than_the_best_sellers(spark, datasets, options):
+def test_suggestions_are_bought_more_often_than_the_best_sellers(spark, datasets):
     folder = datasets["sf0.01"]
     history = _baskets(folder, "year(sale_date) < 2025")
     later = _baskets(folder, "year(sale_date) = 2025")
@@ -182,7 +175,14 @@ def test_suggestions_are_bought_more_often_than_the_best_sellers(spark, datasets
     def hits(offered):
         return sum(len(later[outlet].intersection(offer)) for outlet, offer in offered.items())
 
-    assert hits(_suggestions(spark, folder, **options)) >= 1.25 * hits(best_sellers)
+    assert hits(_suggestions(spark, folder)) >= 1.25 * hits(best_sellers)
+
+
+def test_products_that_were_never_sold_change_no_suggestion(spark, datasets):
+    raw = RawTables(spark, datasets["sf0.01"])
+    sales, listed = valid_sales(raw.invoice_lines), raw.products.select("sku")
+    longer = listed.union(spark.range(9000).selectExpr("concat('A-', id)"))
+    assert rows_of(suggest_products(sales, longer)) == rows_of(suggest_products(sales, listed))
 
 
 def test_planted_calendar_factors_are_recovered(spark, data_dir):
