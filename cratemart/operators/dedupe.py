@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratemart.functions.columns import ColumnOrName
-from cratemart.operators.idsets import repeat_candidates
-from cratemart.operators.ordering import top_per_group
+from cratemart.sources.schemas import UNIQUE
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A table in which rows with the same integer `key` are exact copies, and a `view` of it.
+    """A table in which rows with the same `key` are exact copies, and a `view` of it.
 
     Copies agree in every column, so filtering and projecting first and dropping copies last gives
     the same answer as the other way about, and touches only the rows and columns that a job uses.
@@ -39,34 +38,20 @@ class Feed:
     def select(self, *columns: ColumnOrName) -> DataFrame:
         """These or else all columns, once per key.
 
-        If the table is large and few of its keys repeat, its scan just skips the later copies.
-        Otherwise the rows are shuffled by key. Each task drops its own copies before that, so even
-        a row that was sent a billion times is no burden.
+        Each task drops its own copies before the shuffle, so even a row that was sent a billion
+        times is no burden. A table whose key is declared `UNIQUE`, as a staged one's is, is only
+        scanned.
         """
         columns = columns or self.rows.columns
-        candidates = repeat_candidates(self.table, self.key)
-        if candidates is not None:
-            return self.view(self._without_later_copies_of(candidates)).select(*columns)
+        if self.table.schema[self.key].metadata == UNIQUE:
+            return self.rows.select(*columns)
         wanted = any(isinstance(column, str) and column == self.key for column in columns)
         helpers = [] if wanted else [self.key]
-        picked = self.rows.select(*helpers, *columns)
-        return top_per_group(picked, [self.key], [self.key], 1, "_copy").drop("_copy", *helpers)
-
-    def _without_later_copies_of(self, candidates: DataFrame) -> DataFrame:
-        # A row's place in its file is the same for every attempt of every task.
-        origin = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-        place = F.struct(F.xxhash64("_file"), "_row")
-        originals = (
-            candidates.withColumns(origin)
-            .groupBy(F.col(self.key).alias("_key"))
-            .agg(F.min(place).alias("_original"))
-        )
-        is_copy = (F.col(self.key) == F.col("_key")) & (place > F.col("_original"))
-        return self.table.withColumns(origin).join(F.broadcast(originals), is_copy, "left_anti")
+        return self.rows.select(*helpers, *columns).distinct().drop(*helpers)
 
 
 # What a builder takes when it only calls `where` and then `select`: a raw feed, or a stored table
-# that has no copies any more and so spares the builder the search for them.
+# that has no copies any more and so spares the builder that shuffle.
 Rows = Feed | DataFrame
 
 

@@ -47,16 +47,24 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: str, hot: Sequence[object], spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    hot: Sequence[object],
+    spread_by: str,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """A `lookup` in a large table that spreads the rows of each `hot` key by their `spread_by`.
 
     It also helps where adaptive execution doesn't step in: when `table` was just aggregated by the
     key, or among so few tasks that a hot one doesn't stand out. Any `hot` gives the same result.
+    Copies of a row share its key and salt, so `drop_copies` needs no shuffle of its own.
     """
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_salts = F.when(F.col(on).isin(*hot) | F.col(on).isNull(), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), own_salts))
+    if drop_copies:
+        salted = salted.repartition(on, "_salt").distinct()
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
     # Both sides grow with the data, and an estimate from compressed files would understate them.
     return lookup(salted, repeated.hint("merge"), [on, "_salt"]).drop("_salt")

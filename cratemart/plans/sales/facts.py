@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import date_key
@@ -82,10 +82,10 @@ def build_sales_fact(
     Voided invoices stay. A missing outlet, header or product leaves nulls and never costs a row.
     """
     links = ("invoice_id", "outlet_id", "seller_id", "depot_id", "route_id", "sku", "promo_id")
-    facts = sales.select("line_id", "sale_date", *links, "quantity", *AMOUNTS.values())
+    lines = with_copies(sales).select("line_id", "sale_date", *links, "quantity", *AMOUNTS.values())
     statuses = current_invoices(invoice_headers, "status").toDF("invoice_id", "invoice_status")
-    huge_invoices = hot_keys(with_copies(sales), "invoice_id")
-    facts = salted_lookup(facts, statuses, "invoice_id", huge_invoices, spread_by="line_id")
+    huge = hot_keys(lines, "invoice_id")
+    facts = salted_lookup(lines, statuses, "invoice_id", huge, "line_id", drop_copies=True)
     facts = with_cost(with_outlet(facts, outlets, "channel_id", "province_id"), products)
     return facts.withColumns(
         {
@@ -140,12 +140,12 @@ def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None
         facts = build_sales_fact(valid_sales(lines), raw.invoice_headers, raw.outlets, raw.products)
         return FACT_SALES.write(facts, output_dir)
 
-    written, quarantined, read = side_by_side(
-        spark,
-        store_sales,
-        lambda: SALES_QUARANTINE.write(rejected_lines(lines), output_dir),
-        lines.count,
+    scan = Observation()
+    rejected = rejected_lines(lines.observe(scan, F.count("*").alias("lines")))
+    written, quarantined = side_by_side(
+        spark, store_sales, lambda: SALES_QUARANTINE.write(rejected, output_dir)
     )
+    read = scan.get["lines"]
     log.info(
         "fact_sales: %d lines read, %d repeated, %d quarantined, %d written",
         read,

@@ -33,8 +33,9 @@ def tidied(raw: RawTables, table: str) -> DataFrame:
 def feed_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the raw tables without re-sent rows, as a data folder on which the jobs run faster.
 
-    The folder is `staged` in the output folder. Jobs find no copies there, and so shuffle nothing
-    to drop them. Only the reports that count raw rows give other results than on the raw tables.
+    The folder is `staged` in the output folder. It is marked as free of copies, so jobs shuffle
+    nothing to drop them there, and no raw file may be added to it. Only the reports that count raw
+    rows give other results than on the raw tables.
     """
     raw = RawTables(spark, data_dir)
     staged = RawTables(spark, posixpath.join(output_folder(spark, output_dir), "staged"))
@@ -46,4 +47,5 @@ def feed_staging(spark: SparkSession, data_dir: str, output_dir: str | None = No
         return table, row_count, raw.read(table).count() - row_count
 
     report = side_by_side(spark, *(partial(stage, table) for table in RAW_SCHEMAS))
+    staged.staged_marker.touch()
     return literal_table(spark, report, "table_name string, row_count bigint, copies bigint")

@@ -1,13 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def parquet_bytes(rows: DataFrame) -> int:
-    """The size of the Parquet files of which `rows` is a plain scan; 0 for any other DataFrame."""
-    plan = rows._jdf.queryExecution().analyzed()
-    is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
-    return plan.relation().sizeInBytes() if is_scan else 0
+from pyspark.sql import SparkSession
 
 
 class SharedPath:
@@ -22,6 +15,14 @@ class SharedPath:
         """The path in full, with its file system, however it was spelled."""
         return self._system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path)
+
+    def touch(self) -> None:
+        """Create an empty file, unless it is there already."""
+        self._system.createNewFile(self._path)
+
     def names(self) -> list[str]:
         """Names of the folder's entries; none if the folder doesn't exist."""
         if not self._system.exists(self._path):

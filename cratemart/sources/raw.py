@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratemart.sources.schemas import RAW_SCHEMAS
+from cratemart.sources.files import SharedPath
+from cratemart.sources.schemas import EVENT_FEEDS, RAW_SCHEMAS, UNIQUE
 
 
 def _table(name: str) -> property:
@@ -36,9 +37,17 @@ class RawTables:
         """Where the table lies."""
         return posixpath.join(self.data_dir, f"{name}.parquet")
 
+    @property
+    def staged_marker(self) -> SharedPath:
+        """The file by which a folder promises that its feeds hold no row twice."""
+        return SharedPath(self.spark, posixpath.join(self.data_dir, "_STAGED"))
+
     def read(self, name: str) -> DataFrame:
         """A lazy scan of the table."""
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
+        if name in EVENT_FEEDS and self.staged_marker.exists():
+            return rows.withMetadata(EVENT_FEEDS[name][0], UNIQUE)
+        return rows
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table's files as a stream, including those that land later."""

@@ -13,6 +13,9 @@ EVENT_FEEDS = {
     "office_records": ("record_id", "record_date"),
 }
 
+# The metadata of a feed's key column where its re-sent rows have been dropped already.
+UNIQUE = {"unique": True}
+
 RAW_SCHEMAS = {
     "invoice_lines": """
         line_id bigint, invoice_id bigint, sale_date date, outlet_id bigint, seller_id bigint,

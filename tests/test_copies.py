@@ -1,4 +1,4 @@
-"""Re-sent rows count once, whichever way the size of a table has them dropped."""
+"""Re-sent rows count once."""
 
 import random
 from collections import Counter
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cratemart.operators import idsets
 from cratemart.operators.dedupe import Feed
 from cratemart.sources.literal import literal_table
+from cratemart.sources.schemas import UNIQUE
 from tests.support import final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -31,9 +32,7 @@ def stored(spark, tmp_path):
     return store
 
 
-@pytest.mark.parametrize("few_keys", [10**6, 3], ids=["skipped in the scan", "shuffled"])
-def test_each_key_is_left_once(stored, configure, monkeypatch, few_keys):
-    monkeypatch.setattr(idsets, "FEW_KEYS", few_keys)
+def test_each_key_is_left_once(stored, configure):
     configure({"spark.sql.files.maxPartitionBytes": "8k"})
     dice = random.Random(1)
     keys = sorted({*range(3000), *EDGE_KEYS})
@@ -46,21 +45,16 @@ def test_each_key_is_left_once(stored, configure, monkeypatch, few_keys):
     assert Counter(rows_of(later.select("twice"))) == expected
 
 
-def test_only_the_rows_of_keys_that_come_twice_are_candidates(stored):
-    candidates = idsets.repeat_candidates(stored([*range(1000)], [5, 63, 640]), "key")
-    assert Counter(row.key for row in candidates.collect()) == {5: 2, 63: 2, 640: 2}
-
-
-def test_a_large_table_is_filtered_in_its_scan_and_not_shuffled(stored):
+def test_a_feed_is_filtered_in_its_only_scan_and_shuffled_once(stored):
     feed = Feed(stored([*range(1000)], [5]), "key").where(F.col("amount") > 3)
     plan = final_plan(feed.select("amount"))
-    probe_side = plan.split("BroadcastQueryStage")[0]
-    assert "GreaterThan(amount,3)" in probe_side
-    assert "Exchange" not in probe_side
+    assert "GreaterThan(amount,3)" in plan
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
 
 
 def test_a_table_without_repeats_is_just_scanned(stored):
-    plan = final_plan(Feed(stored([*range(1000)]), "key").select("amount"))
+    staged = stored([*range(1000)]).withMetadata("key", UNIQUE)
+    plan = final_plan(Feed(staged, "key").select("amount"))
     assert "Join" not in plan
     assert "Exchange" not in plan
 

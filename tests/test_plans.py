@@ -59,7 +59,7 @@ def test_rows_are_summed_before_they_are_shuffled_to_find_misses(spark, configur
 
 def test_copies_are_dropped_before_the_shuffle_too(spark):
     plan = final_plan(Feed(spark.range(100).selectExpr("id % 2 AS key"), "key").select())
-    assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit .* Partial", plan)
+    assert re.search(r"Exchange hashpartitioning\(key.*\n.*HashAggregate", plan)
 
 
 def test_a_report_reads_only_its_own_year_and_columns(spark, datasets, configure):
