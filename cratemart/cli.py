@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from cratemart.catalog import JOBS
@@ -41,14 +41,14 @@ def _add_job(commands: argparse.Action, job: Callable) -> None:
             )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and print the beginning of its result."""
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    """Run one of the jobs, and print the beginning of its result."""
     parser = argparse.ArgumentParser(prog="cratemart", description="Build and read the mart.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for job in JOBS.values():
+    for job in jobs.values():
         _add_job(commands, job)
     options = vars(parser.parse_args(arguments))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     if "follow" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("follow"))
 

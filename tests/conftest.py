@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def datasets(spark, tmp_path_factory):
-    """Data folders by name: the supplied ones, and awkward ones that are made up here."""
+    """Data folders by name: awkward ones made up here, and the supplied ones when asked for."""
     messy = messy_tables(seed=7)
     built = {
         "messy": messy,
@@ -42,9 +42,16 @@ def datasets(spark, tmp_path_factory):
         "empty": {},
     }
     folders = {name: write_tables(tmp_path_factory.mktemp(name), **t) for name, t in built.items()}
-    supplied = Path(os.environ["TEST_DATA_DIR"])
-    folders["reshuffled"] = reshuffle(supplied / "sf0.01", tmp_path_factory.mktemp("reshuffled"))
-    return folders | {name: str(supplied / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
+
+    class Folders(dict):
+        def __missing__(self, name):
+            if name == "reshuffled":
+                self[name] = reshuffle(self["sf0.01"], tmp_path_factory.mktemp(name))
+            else:
+                self[name] = str(Path(os.environ["TEST_DATA_DIR"], name))
+            return self[name]
+
+    return Folders(folders)
 
 
 @pytest.fixture

@@ -77,10 +77,9 @@ def reshuffle(source, folder, files=3):
 def query(data_dir, sql, uses=()):
     """Run DuckDB SQL over a data folder and the named SQL specifications; return Arrow."""
     with duckdb.connect() as connection:
-        for table in RAW_SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         for name in uses:
             connection.execute(f"CREATE VIEW {name} AS {sql_for(name)}")
         return connection.sql(sql).to_arrow_table()
