@@ -19,10 +19,9 @@ def id_set(rows: DataFrame, by: Sequence[ColumnOrName], key: str) -> DataFrame:
     return words.agg(F.bit_or(_bit(key)).alias("bits"))
 
 
-def id_union(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The keys that are in either of two id sets."""
-    words = one.unionByName(other).groupBy(*one.drop("bits").columns)
-    return words.agg(F.bit_or("bits").alias("bits"))
+def id_union(stacked: DataFrame) -> DataFrame:
+    """One id set from the rows of several."""
+    return stacked.groupBy(*stacked.drop("bits").columns).agg(F.bit_or("bits").alias("bits"))
 
 
 def outside_of(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:

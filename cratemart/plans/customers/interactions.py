@@ -20,7 +20,6 @@ FACT_INTERACTIONS = MartTable(
     """,
     folders=BY_YEAR,
     dated_by="interaction_date",
-    bulky=True,
 )
 
 # These are handed over in person; all other means of payment are settled from a distance.

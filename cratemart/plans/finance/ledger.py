@@ -28,7 +28,6 @@ FACT_LEDGER = MartTable(
     invoice_id bigint, account string, posting_date date, debit decimal(18,2),
     credit decimal(18,2)
     """,
-    bulky=True,
 )
 FACT_EXPENSE_LEDGER = MartTable(
     "fact_expense_ledger",

@@ -32,7 +32,6 @@ SALES_FACT_BASIC = MartTable(
     line_id bigint, sale_date date, sku string, unit_price decimal(12,2), quantity int,
     gross decimal(18,2), itbis decimal(24,4), net decimal(24,4)
     """,
-    bulky=True,
 )
 FACT_SALES = MartTable(
     "fact_sales",
@@ -45,7 +44,6 @@ FACT_SALES = MartTable(
     """,
     folders=BY_MONTH,
     dated_by="sale_date",
-    bulky=True,
 )
 SALES_QUARANTINE = MartTable(
     "sales_quarantine", f"{RAW_SCHEMAS['invoice_lines']}, reason string", may_be_empty=True
@@ -59,7 +57,6 @@ SALES_EXTRACT = MartTable(
     """,
     folders=BY_YEAR,
     dated_by="sale_date",
-    bulky=True,
 )
 
 

@@ -20,8 +20,8 @@ from cratemart.plans.staging.feeds import (
     received_before,
     valid_sales,
 )
+from cratemart.sources.changelog import FIRST_VERSION, Batch, ChangeLog
 from cratemart.sources.raw import RawTables
-from cratemart.sources.sharded import FIRST_VERSION, ShardedTable, id_runs
 from cratemart.sources.sink import MartTable, output_folder
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,6 @@ DIM_INVOICE = MartTable(
     discount decimal(18,2), net decimal(18,2), isc decimal(18,2), itbis decimal(18,2),
     payable decimal(18,2)
     """,
-    bulky=True,
 )
 
 INVOICE_STATE_COLUMNS = """
@@ -74,28 +73,27 @@ def build_invoices(invoice_headers: DataFrame, sales: Rows) -> DataFrame:
     )
 
 
-def invoice_states(spark: SparkSession, output_dir: str) -> ShardedTable:
-    """The stored state of every invoice, with the versions that inserted and last replaced it."""
+def invoice_states(spark: SparkSession, output_dir: str) -> ChangeLog:
+    """The stored state of every invoice, with the batches that inserted and last replaced it."""
     path = posixpath.join(output_dir, "invoice_states")
-    return ShardedTable(spark, path, INVOICE_STATE_COLUMNS, id_runs("invoice_id"))
+    return ChangeLog(spark, path, INVOICE_STATE_COLUMNS, _highest_revisions)
 
 
-def merge_revisions(states: ShardedTable, revisions: DataFrame, version: int) -> None:
+def merge_revisions(states: ChangeLog, revisions: DataFrame, batch: Batch) -> None:
     """Insert unknown invoices; replace a stored one, nulls included, only by a higher revision."""
+    stamps = dict.fromkeys(("inserted_in", "updated_in"), F.lit(batch.number))
+    states.append(_highest_revisions(revisions.withColumns(stamps)), batch)
+
+
+def _highest_revisions(states: DataFrame) -> DataFrame:
     state = ("revision", "outlet_id", "status", "payment_means", "due_on", "paid_on")
-    stamps = (F.lit(version).alias(stamp) for stamp in ("inserted_in", "updated_in"))
     # Between equal revisions the stored one wins, so a repeated row doesn't count as an update.
     winner = F.max_by(F.struct(*state, "updated_in"), F.struct("revision", -F.col("updated_in")))
-
-    def keep_highest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(arrived)
-            .groupBy("invoice_id")
-            .agg(winner.alias("winner"), F.min("inserted_in").alias("inserted_in"))
-            .select("invoice_id", "winner.*", "inserted_in")
-        )
-
-    states.merge(revisions.select("invoice_id", *state, *stamps), keep_highest, version)
+    return (
+        states.groupBy("invoice_id")
+        .agg(winner.alias("winner"), F.min("inserted_in").alias("inserted_in"))
+        .select("invoice_id", "winner.*", "inserted_in")
+    )
 
 
 def dim_invoice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,7 +124,7 @@ def invoice_status_merge(
     states = invoice_states(spark, output_folder(spark, output_dir))
     is_early = received_before(first_load_before)
     for batch in (revisions.where(is_early), revisions.where(~is_early)):
-        merge_revisions(states, batch, states.next_version())
+        merge_revisions(states, batch, states.next_batch())
     action = (
         F.when(F.col("inserted_in") > FIRST_VERSION, "inserted")
         .when(F.col("updated_in") > FIRST_VERSION, "updated")

@@ -1,37 +1,32 @@
-"""Keeping the stored sales complete as new and late lines arrive."""
+"""Keeping the mart's sales fact complete as new and late lines arrive."""
 
 import logging
-import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratemart.functions.dates import month_start
 from cratemart.functions.numbers import money_total
-from cratemart.operators.dedupe import Feed
-from cratemart.plans.staging.feeds import amounts_in_pesos, received_before, valid_sales
-from cratemart.sources.monthly import MonthlyTable
+from cratemart.operators.lookup import lookup
+from cratemart.plans.sales.facts import FACT_SALES, build_sales_fact
+from cratemart.plans.staging.feeds import received_before, valid_sales
 from cratemart.sources.raw import RawTables
-from cratemart.sources.schemas import RAW_SCHEMAS
+from cratemart.sources.scratch import materialize
 from cratemart.sources.sink import output_folder
 
 log = logging.getLogger(__name__)
 
-SALES_COLUMNS = f"""
-    {RAW_SCHEMAS["invoice_lines"]},
-    gross decimal(18,2), net decimal(18,2), isc decimal(18,2), itbis decimal(18,2)
-"""
 
+def add_sales(invoice_lines: DataFrame, raw: RawTables, output_dir: str) -> list[date]:
+    """Add the sales among these lines that the fact lacks, and return the months that gained.
 
-def sales_to_store(invoice_lines: DataFrame) -> Feed:
-    """The valid sales among these lines, with the columns of `stored_sales`."""
-    return valid_sales(invoice_lines).derive(**amounts_in_pesos())
-
-
-def stored_sales(spark: SparkSession, output_dir: str) -> MonthlyTable:
-    """The valid sales with their amounts, each once."""
-    path = posixpath.join(output_dir, "sales")
-    return MonthlyTable(spark, path, SALES_COLUMNS, key="line_id", day="sale_date")
+    Stored files stay untouched, so a stored line keeps the invoice status that it was loaded with
+    until `fact_sales` rebuilds the fact; `dim_invoice` has the current one.
+    """
+    sales = FACT_SALES.unstored(valid_sales(invoice_lines).rows, "line_id", output_dir)
+    facts = build_sales_fact(sales, raw.invoice_headers, raw.outlets, raw.products)
+    return FACT_SALES.append(facts, output_dir)
 
 
 def sales_late_refresh(
@@ -40,21 +35,23 @@ def sales_late_refresh(
     output_dir: str | None = None,
     first_load_before: date = date(2025, 12, 1),
 ) -> DataFrame:
-    """Load the early sales, add the later ones to their months, and show how each month grew."""
-    sales = sales_to_store(RawTables(spark, data_dir).invoice_lines)
-    table = stored_sales(spark, output_folder(spark, output_dir))
-    is_early = received_before(first_load_before)
-    table.add(sales.where(is_early))
-    refreshed = table.add(sales.where(~is_early))
-    log.info("sales: %d months gained lines", len(refreshed))
-    return (
-        table.read()
-        .groupBy("month_start")
-        .agg(
-            F.count_if(is_early).alias("lines_before"),
-            money_total("net", where=is_early).alias("net_before"),
-            F.count("*").alias("lines_after"),
-            money_total("net").alias("net_after"),
-            F.bool_or(~is_early).alias("refreshed"),
+    """Load the early sales, add the later ones to their months, and show how each month grew.
+
+    Both states are measured on the stored fact, so a repeated run shows that nothing grew.
+    """
+    raw, output_dir = RawTables(spark, data_dir), output_folder(spark, output_dir)
+
+    def measured(state: str) -> DataFrame:
+        months = FACT_SALES.read(spark, output_dir).groupBy(month_start("sale_date"))
+        return months.agg(
+            F.count("*").alias(f"lines_{state}"), money_total("net").alias(f"net_{state}")
         )
-    )
+
+    is_early = received_before(first_load_before)
+    add_sales(raw.invoice_lines.where(is_early), raw, output_dir)
+    before = materialize(measured("before"))
+    refreshed = add_sales(raw.invoice_lines.where(~is_early), raw, output_dir)
+    log.info("fact_sales: %d months gained lines", len(refreshed))
+    months = lookup(measured("after"), before, "month_start", {"lines_before": 0, "net_before": 0})
+    gained = F.col("month_start").isin(refreshed).alias("refreshed")
+    return months.select(*before.columns, "lines_after", "net_after", gained)

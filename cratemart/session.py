@@ -1,11 +1,16 @@
-"""Starting a Spark session, and running several jobs in it at once."""
+"""Starting a Spark session, finding its shared folder, and running several jobs in it at once."""
 
+import functools
+import re
+import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 # No result depends on these settings; they only make the jobs faster.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +36,22 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a single-machine session may leave it unset."""
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if configured:
+        return configured
+    if re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")):
+        return _single_machine_folder().name
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+@functools.cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="cratemart-", ignore_cleanup_errors=True)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 

@@ -1,14 +1,19 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import contextlib
+import posixpath
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
 class SharedPath:
     """A path on a Hadoop-compatible file system, reached with the session's credentials."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
+    def __init__(self, spark: SparkSession, *parts: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(posixpath.join(*parts))
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -23,38 +28,32 @@ class SharedPath:
         """Create an empty file, unless it is there already."""
         self._system.createNewFile(self._path)
 
-    def names(self) -> list[str]:
-        """Names of the folder's entries; none if the folder doesn't exist."""
-        if not self._system.exists(self._path):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
-
-    def count_matches(self) -> int:
-        """How many existing paths this one matches as a glob."""
-        return len(self._system.globStatus(self._path) or ())
-
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._system.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, text: str) -> None:
-        """Create a small file that readers see either whole or not at all."""
-        draft = self._hadoop_path(self._path.getParent(), f".{self._path.getName()}.draft")
-        stream = self._system.create(draft, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._system.rename(draft, self._path):
-            raise OSError(f"could not create {self._path.toString()}")
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, relative to it."""
+        matches = self._system.globStatus(self._hadoop_path(self._path, pattern)) or ()
+        depth = pattern.count("/") + 1
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename the file or folder to a path that is free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri()} to {target.uri()}")
 
     def create_temporary_folder(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._path):
-            raise FileExistsError(self._path.toString())
+        if self.exists():
+            raise FileExistsError(self.uri())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+
+@contextlib.contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path that readers of `parent` pass over. What is still there afterwards is removed."""
+    folder = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        draft = SharedPath(spark, folder)
+        draft._system.delete(draft._path, True)

@@ -1,32 +1,13 @@
 """Working space in the folder that the cluster shares through `spark.checkpoint.dir`."""
 
-import functools
 import posixpath
-import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratemart.session import shared_folder
 from cratemart.sources.files import SharedPath
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-
-@functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="cratemart-")
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a single-machine session may leave it unset."""
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if configured:
-        return configured
-    if re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")):
-        return _single_machine_folder()
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""

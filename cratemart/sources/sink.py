@@ -1,18 +1,20 @@
-"""Publishing finished tables as ZSTD Parquet."""
+"""Publishing finished tables as ZSTD Parquet, and adding late rows to them."""
 
 import logging
 import os
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratemart.functions.dates import month_start
 from cratemart.operators.conform import enforce
-from cratemart.sources.files import SharedPath
-from cratemart.sources.scratch import fresh_folder, materialize
+from cratemart.sources.files import SharedPath, draft_folder
+from cratemart.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -20,42 +22,29 @@ log = logging.getLogger(__name__)
 BY_YEAR = ("year",)
 BY_MONTH = ("year", "month")
 
+# The folder of a mart in which replaced tables are kept until somebody clears it.
+REPLACED = "_replaced"
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes to: the caller's, or else a new one in the shared folder."""
     return os.fspath(output_dir) if output_dir else fresh_folder(spark, "output")
 
 
-def write_parquet(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> int:
-    """Write `rows` over the table at `path`, log how many they were and return that number.
-
-    With `folders`, the table is partitioned by those columns.
-    """
-    return _overwrite(rows, path, folders, "static")["rows"]
-
-
-def replace_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> list[Row]:
-    """Like `write_parquet`, but replace only the folders that get rows, and return their values."""
-    values = F.collect_set(F.struct(*folders)).alias("folders")
-    return _overwrite(_gathered(rows, folders), path, folders, "dynamic", values)["folders"]
-
+def write_parquet(rows: DataFrame, path: str) -> int:
+    """Write `rows` over the plain table at `path`, log how many they were and return that."""
+    row_count = _write_counted(rows, path, ())
+    log.info("wrote %d rows to %s", row_count, path)
+    return row_count
 
-def _gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Shuffled so that a small folder gets a single file, and a large one many tasks."""
-    return rows.hint("rebalance", *folders)
 
-
-def _overwrite(
-    rows: DataFrame, path: str, folders: Sequence[str], scope: str, *measures: Column
-) -> dict:
+def _write_counted(rows: DataFrame, path: str, folders: Sequence[str]) -> int:
     written = Observation()
-    (
-        rows.observe(written, F.count("*").alias("rows"), *measures)
-        .write.option("partitionOverwriteMode", scope)
-        .parquet(path, mode="overwrite", partitionBy=list(folders), compression="zstd")
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.option("partitionOverwriteMode", "static").parquet(
+        path, mode="overwrite", partitionBy=list(folders), compression="zstd"
     )
-    log.info("wrote %d rows to %s", written.get["rows"], path)
-    return written.get
+    return written.get["rows"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,8 +54,8 @@ class MartTable:
     `columns` is DDL. With `folders`, rows are stored by those parts of the date `dated_by`.
     A table that comes out empty is written all the same, with a warning unless `may_be_empty`.
 
-    New rows are computed in full before a stored table is touched, so that bad data can't destroy
-    it. A `bulky` table is too large to be written twice for that, and is overwritten at once.
+    Rows are written once, to a draft beside the table, and renamed into place when they are
+    complete. So neither bad data nor a stop can harm a stored table. One writer at a time.
     """
 
     name: str
@@ -74,30 +63,31 @@ class MartTable:
     folders: Sequence[str] = ()
     dated_by: str | None = None
     may_be_empty: bool = False
-    bulky: bool = False
 
     @property
     def schema(self) -> StructType:
         """The declared columns and types."""
         return StructType.fromDDL(self.columns)
 
+    def exists(self, spark: SparkSession, output_dir: str) -> bool:
+        """Whether the folder holds this table."""
+        return SharedPath(spark, output_dir, self.name).exists()
+
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """A scan of the stored table's declared columns."""
-        stored = spark.read.schema(self.columns).parquet(posixpath.join(output_dir, self.name))
-        return stored.drop(*self.folders)
+        return self._scan(spark, output_dir).drop(*self.folders)
 
     def write(self, rows: DataFrame, output_dir: str) -> int:
         """Enforce the declared columns, replace the stored table and return its row count."""
-        path = posixpath.join(output_dir, self.name)
-        rows = enforce(rows, self.schema)
-        if not self.bulky and SharedPath(rows.sparkSession, path).names():
-            rows = materialize(rows)
-        parts = (F.extract(F.lit(part), self.dated_by).alias(part) for part in self.folders)
-        laid_out = rows.select("*", *parts)
-        # A file per task and year is few enough to do without the shuffle; one per month isn't.
-        if self.folders == BY_MONTH:
-            laid_out = _gathered(laid_out, self.folders)
-        row_count = write_parquet(laid_out, path, self.folders)
+        spark = rows.sparkSession
+        table = SharedPath(spark, output_dir, self.name)
+        with draft_folder(spark, output_dir) as draft:
+            row_count = _write_counted(self._laid_out(rows), draft, self.folders)
+            if table.exists():
+                version = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+                table.move_to(SharedPath(spark, output_dir, REPLACED, self.name, version))
+            SharedPath(spark, draft).move_to(table)
+        log.info("wrote %d rows to %s", row_count, posixpath.join(output_dir, self.name))
         if row_count == 0 and not self.may_be_empty:
             log.warning("%s has no rows", self.name)
         return row_count
@@ -107,3 +97,43 @@ class MartTable:
         output_dir = output_folder(rows.sparkSession, output_dir)
         self.write(rows, output_dir)
         return self.read(rows.sparkSession, output_dir)
+
+    def unstored(self, arrivals: DataFrame, key: str, output_dir: str) -> DataFrame:
+        """The arrivals whose `key` a table by month doesn't hold yet.
+
+        A copy has its original's date, so only the arrivals' own months are searched.
+        """
+        spark = arrivals.sparkSession
+        if not self.exists(spark, output_dir):
+            return arrivals
+        months, lowest, highest = arrivals.agg(
+            F.collect_set(month_start(self.dated_by)), F.min(key), F.max(key)
+        ).first()
+        near = F.make_date("year", "month", F.lit(1)).isin(months) & F.col(key).between(lowest, highest)
+        return arrivals.join(self._scan(spark, output_dir).where(near).select(key), key, "left_anti")
+
+    def append(self, rows: DataFrame, output_dir: str) -> list[date]:
+        """Add rows to a table by month, in files of their own, and return the months that gained.
+
+        Each file appears whole, so a load that stopped is completed by adding what is `unstored`.
+        """
+        spark = rows.sparkSession
+        with draft_folder(spark, output_dir) as draft:
+            row_count = _write_counted(self._laid_out(rows), draft, self.folders)
+            files = SharedPath(spark, draft).find("year=*/month=*/part-*")
+            for file in files:
+                SharedPath(spark, draft, file).move_to(SharedPath(spark, output_dir, self.name, file))
+        SharedPath(spark, output_dir, self.name, "_SUCCESS").touch()
+        log.info("added %d rows to %s", row_count, posixpath.join(output_dir, self.name))
+        levels = ([int(name.split("=")[1]) for name in file.split("/")[:2]] for file in files)
+        return sorted({date(year, month, 1) for year, month in levels})
+
+    def _scan(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        columns = ", ".join([self.columns, *(f"{part} int" for part in self.folders)])
+        return spark.read.schema(columns).parquet(posixpath.join(output_dir, self.name))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        parts = (F.extract(F.lit(part), self.dated_by).alias(part) for part in self.folders)
+        laid_out = enforce(rows, self.schema).select("*", *parts)
+        # A file per task and year is few enough to do without a shuffle; one per month isn't.
+        return laid_out.hint("rebalance", *self.folders) if self.folders == BY_MONTH else laid_out

@@ -1,39 +1,14 @@
 """The stream of invoice revisions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.functions.numbers import total
 from cratemart.plans.sales.invoices import invoice_states, merge_revisions
 from cratemart.policy import ISSUED, PAID, VOIDED
-from cratemart.sources.sharded import ShardedTable, id_runs
 from cratemart.streaming.runner import CATCH_UP, Pace, StreamJob
 
-# Open invoices are tallied by due date, so that the oldest one can be taken back like any other.
-TALLY_COLUMNS = "outlet_id bigint, status string, open_until date, invoices bigint"
-
-
-def _tally_marks(states: DataFrame, mark: int) -> DataFrame:
-    return states.where(F.col("outlet_id").isNotNull()).select(
-        "outlet_id",
-        "status",
-        F.when(F.col("status") == ISSUED, F.col("due_on")).alias("open_until"),
-        F.lit(mark).alias("invoices"),
-    )
-
-
-def tally_changes(states: ShardedTable, version: int) -> DataFrame:
-    """One mark for every invoice state that a merge brought, and minus one for each it replaced."""
-    before, after = states.rewritten_by(version)
-    brought = after.where(F.col("updated_in") == version)
-    replaced = before.join(brought, "invoice_id", "left_semi")
-    return _tally_marks(brought, 1).unionByName(_tally_marks(replaced, -1))
-
-
-def _add_marks(stored: DataFrame, marks: DataFrame) -> DataFrame:
-    tallies = stored.unionByName(marks).groupBy("outlet_id", "status", "open_until")
-    return tallies.agg(F.sum("invoices").alias("invoices")).where(F.col("invoices") != 0)
-
 
 def stream_open_invoices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -41,24 +16,18 @@ def stream_open_invoices(
     """Keep every invoice's state, and each customer's count of open, paid and voided invoices."""
     job = StreamJob("open_invoices", spark, data_dir, output_dir, pace)
     states = invoice_states(spark, job.path(job.name))
-    tally_path = job.path(job.name, "tallies")
-    tallies = ShardedTable(spark, tally_path, TALLY_COLUMNS, id_runs("outlet_id"))
-
-    def follow(revisions: DataFrame, batch_id: int) -> None:
-        merge_revisions(states, revisions, batch_id)
-        tallies.merge(tally_changes(states, batch_id), _add_marks, batch_id)
-
-    job.run(job.feed("invoice_headers").drop("notes"), follow)
+    job.run(job.feed("invoice_headers").drop("notes"), partial(merge_revisions, states))
 
     status = F.col("status")
     return (
-        tallies.read()
+        states.read()
+        .dropna(subset="outlet_id")
         .groupBy("outlet_id")
         .agg(
-            total("invoices").alias("invoice_count"),
-            total("invoices", where=status == ISSUED).alias("open_count"),
-            total("invoices", where=status == PAID).alias("paid_count"),
-            total("invoices", where=status == VOIDED).alias("void_count"),
-            F.min("open_until").alias("oldest_due"),
+            F.count("*").alias("invoice_count"),
+            F.count_if(status == ISSUED).alias("open_count"),
+            F.count_if(status == PAID).alias("paid_count"),
+            F.count_if(status == VOIDED).alias("void_count"),
+            F.min(F.when(status == ISSUED, F.col("due_on"))).alias("oldest_due"),
         )
     )

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.sources.sharded import ShardedTable, id_runs
+from cratemart.sources.changelog import Batch, ChangeLog
 from cratemart.streaming.runner import CATCH_UP, Pace, StreamJob
 
 HEADER_TIME_COLUMNS = "invoice_id bigint, first_at timestamp_ntz, last_at timestamp_ntz"
@@ -15,17 +15,13 @@ UNMATCHED_COLUMNS = "line_id bigint, invoice_id bigint, sale_date date, received
 REACH = timedelta(hours=24)
 
 
-def _daily_extremes(stored: DataFrame, headers: DataFrame) -> DataFrame:
+def _daily_extremes(times: DataFrame) -> DataFrame:
     """Per invoice and day, when its first and its last header came.
 
     A line that is within reach of any header of a day is within reach of one of these two.
     """
-    arrived = headers.select("invoice_id", "received_at", "received_at").toDF(*stored.columns)
-    return (
-        stored.unionByName(arrived)
-        .groupBy("invoice_id", F.col("first_at").cast("date").alias("day"))
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    )
+    days = times.groupBy("invoice_id", F.col("first_at").cast("date").alias("day"))
+    return days.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
 def unmatched_lines(lines: DataFrame, header_times: DataFrame) -> DataFrame:
@@ -57,22 +53,24 @@ def stream_line_header_match(
 ) -> DataFrame:
     """Keep the list of lines whose invoice header didn't arrive within a day of them.
 
-    Either stream may run ahead: a line is listed at once and leaves when its header is read.
+    Either stream may run ahead. A line is stored unless its header is in the same batch, and the
+    headers of other batches strike it out whenever the list is read or compacted.
     """
     job = StreamJob("unmatched_lines", spark, data_dir, output_dir, pace)
-    shard_by = id_runs("invoice_id")
     times_path = job.path("streams", job.name, "header_times")
-    header_times = ShardedTable(spark, times_path, HEADER_TIME_COLUMNS, shard_by)
-    unmatched = ShardedTable(spark, job.path(job.name), UNMATCHED_COLUMNS, shard_by)
-    is_line = F.col("line_id").isNotNull()
+    header_times = ChangeLog(spark, times_path, HEADER_TIME_COLUMNS, _daily_extremes)
 
-    def still_unmatched(waiting: DataFrame, arrivals: DataFrame) -> DataFrame:
-        lines = waiting.unionByName(arrivals.where(is_line))
-        return unmatched_lines(lines, header_times.read(shards_of=arrivals))
+    def still_unmatched(waiting: DataFrame) -> DataFrame:
+        return unmatched_lines(waiting, header_times.changes())
+
+    unmatched = ChangeLog(spark, job.path(job.name), UNMATCHED_COLUMNS, still_unmatched)
+    is_line = F.col("line_id").isNotNull()
 
-    def match(arrivals: DataFrame, batch_id: int) -> None:
-        header_times.merge(arrivals.where(~is_line), _daily_extremes, batch_id)
-        unmatched.merge(arrivals, still_unmatched, batch_id)
+    def match(arrivals: DataFrame, batch: Batch) -> None:
+        moments = dict.fromkeys(("first_at", "last_at"), F.col("received_at"))
+        times = _daily_extremes(arrivals.where(~is_line).withColumns(moments))
+        header_times.append(times, batch)
+        unmatched.append(unmatched_lines(arrivals.where(is_line), times), batch)
 
     lines = job.feed("invoice_lines").select("line_id", "invoice_id", "sale_date", "received_at")
     headers = job.feed("invoice_headers").select("invoice_id", "received_at")

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from cratemart.operators.dedupe import Feed
 from cratemart.operators.idsets import id_set, id_union, outside_of
+from cratemart.sources.changelog import Batch, ChangeLog
 from cratemart.sources.raw import RawTables
-from cratemart.sources.sharded import ShardedTable
 from cratemart.sources.sink import output_folder
 
 _SEEN_KEY_COLUMNS = "month_no int, word bigint, bits bigint"
 
-# Takes the rows of one batch and the batch's number.
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, Batch], None]
 
 
 @dataclass(frozen=True)
@@ -55,8 +54,14 @@ class StreamJob:
     def run(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Handle every batch, going on from where the last run into this folder stopped."""
         interval = self.pace.interval
+
+        def handle_batch(rows: DataFrame, number: int) -> None:
+            # The id lasts as long as the checkpoint, so tables can tell a restart from a new start.
+            stream_id = self.raw.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(rows, Batch(number, stream_id))
+
         (
-            stream.writeStream.foreachBatch(handle)
+            stream.writeStream.foreachBatch(handle_batch)
             .option("checkpointLocation", self.path("streams", self.name, "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
@@ -70,12 +75,13 @@ class StreamJob:
         so a batch only looks at the months that its own rows belong to.
         """
         path = self.path("streams", self.name, "seen")
-        seen = ShardedTable(self.raw.spark, path, _SEEN_KEY_COLUMNS, "month_no")
+        seen = ChangeLog(self.raw.spark, path, _SEEN_KEY_COLUMNS, id_union)
         month_no = (F.year(day) * 12 + F.month(day)).alias("month_no")
 
-        def handle_new_rows(batch: DataFrame, batch_id: int) -> None:
-            seen.merge(id_set(batch, [month_no], key), id_union, batch_id)
-            seen_before, _ = seen.rewritten_by(batch_id)
-            handle(outside_of(Feed(batch, key).select(), key, seen_before), batch_id)
+        def handle_new_rows(rows: DataFrame, batch: Batch) -> None:
+            seen.append(id_set(rows, [month_no], key), batch)
+            months = rows.select(month_no).distinct()
+            seen_before = seen.changes(before=batch.number).join(months, "month_no", "left_semi")
+            handle(outside_of(Feed(rows, key).select(), key, seen_before), batch)
 
         self.run(stream, handle_new_rows)

@@ -5,20 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratemart.functions.dates import days_until
+from cratemart.functions.dates import days_until, month_start
 from cratemart.functions.numbers import money, pesos, sums, total
 from cratemart.operators.stack import labelled
-from cratemart.plans.sales.refresh import sales_to_store, stored_sales
+from cratemart.plans.sales.facts import FACT_SALES, SALES_QUARANTINE
+from cratemart.plans.sales.refresh import add_sales
 from cratemart.plans.staging.feeds import rejected_lines, valid_sales
 from cratemart.plans.staging.masters import with_outlet, with_region
 from cratemart.policy import CLOSING_DAY
 from cratemart.session import side_by_side
-from cratemart.sources.monthly import MonthlyTable
-from cratemart.sources.schemas import RAW_SCHEMAS
-from cratemart.sources.sharded import ShardedTable, id_runs
+from cratemart.sources.changelog import Batch, ChangeLog
 from cratemart.streaming.runner import CATCH_UP, Pace, StreamJob
 
-QUARANTINE_COLUMNS = f"{RAW_SCHEMAS['invoice_lines']}, reason string"
 DAILY_TOTAL_COLUMNS = """
     sale_date date, region string, line_count bigint, units bigint, net decimal(18,2),
     late_lines bigint, late_net decimal(18,2)
@@ -37,25 +35,25 @@ LONGEST_PAUSE_DAYS = 60
 def stream_sales_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store each arriving line once, as a sale or in quarantine, and count both by month."""
+    """Store each arriving line once, in the sales fact or its quarantine, and count both by month."""
     job = StreamJob("sales_ingest", spark, data_dir, output_dir, pace)
-    sales = stored_sales(spark, job.output_dir)
-    quarantine = MonthlyTable(
-        spark, job.path("quarantine"), QUARANTINE_COLUMNS, key="line_id", day="sale_date"
-    )
 
     # Both tables skip the lines that they hold already, so a replayed batch needs no number.
-    def ingest(lines: DataFrame, _batch_id: int) -> None:
-        side_by_side(
-            lines.sparkSession,
-            lambda: sales.add(sales_to_store(lines)),
-            lambda: quarantine.add(rejected_lines(lines)),
-        )
+    def ingest(lines: DataFrame, _batch: Batch | None = None) -> None:
+        def quarantine() -> None:
+            rejected = SALES_QUARANTINE.unstored(rejected_lines(lines), "line_id", job.output_dir)
+            SALES_QUARANTINE.append(rejected, job.output_dir)
+
+        side_by_side(spark, lambda: add_sales(lines, job.raw, job.output_dir), quarantine)
 
     job.run(job.feed("invoice_lines"), ingest)
+    if not SALES_QUARANTINE.exists(spark, job.output_dir):
+        ingest(job.raw.invoice_lines.limit(0))
 
-    loaded = labelled(sales.read().select("month_start", "net"), outcome="loaded")
-    refused = quarantine.read().select("month_start", F.col("reason").alias("outcome"))
+    month = month_start("sale_date")
+    loaded = labelled(FACT_SALES.read(spark, job.output_dir).select(month, "net"), outcome="loaded")
+    refused = SALES_QUARANTINE.read(spark, job.output_dir)
+    refused = refused.select(month, F.col("reason").alias("outcome"))
     return (
         loaded.unionByName(refused, allowMissingColumns=True)
         .groupBy("month_start", "outcome")
@@ -66,23 +64,25 @@ def stream_sales_ingest(
 def daily_region_totals(sales: DataFrame, outlets: DataFrame, provinces: DataFrame) -> DataFrame:
     """Per day and region: the sales that came before the day closed, and apart the late ones."""
     is_late = F.datediff(F.col("received_at").cast("date"), "sale_date") > DAYS_TO_CLOSE
+    figures = {
+        "line_count": F.count_if(~is_late),
+        "units": total("quantity", where=~is_late),
+        "net": total("net_cents", where=~is_late),
+        "late_lines": F.count_if(is_late),
+        "late_net": total("net_cents", where=is_late),
+    }
+    days = sales.groupBy("outlet_id", "sale_date").agg(*(f.alias(n) for n, f in figures.items()))
     return (
-        with_region(with_outlet(sales, outlets, "province_id"), provinces)
+        with_region(with_outlet(days, outlets, "province_id"), provinces)
         .groupBy("sale_date", "region")
-        .agg(
-            F.count_if(~is_late).alias("line_count"),
-            total("quantity", where=~is_late).alias("units"),
-            pesos(total("net_cents", where=~is_late)).alias("net"),
-            F.count_if(is_late).alias("late_lines"),
-            pesos(total("net_cents", where=is_late)).alias("late_net"),
-        )
+        .agg(*sums(*figures))
+        .withColumns({amount: pesos(amount) for amount in ("net", "late_net")})
     )
 
 
-def _add_totals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _add_totals(parts: DataFrame) -> DataFrame:
     key = ("sale_date", "region")
-    figures = (name for name in stored.columns if name not in key)
-    return stored.unionByName(arrived).groupBy(*key).agg(*sums(*figures))
+    return parts.groupBy(*key).agg(*sums(*parts.drop(*key).columns))
 
 
 def stream_daily_region_sales(
@@ -90,11 +90,10 @@ def stream_daily_region_sales(
 ) -> DataFrame:
     """Keep daily sales totals per region, counting apart what arrives after a day has closed."""
     job = StreamJob("daily_region_sales", spark, data_dir, output_dir, pace)
-    totals = ShardedTable(spark, job.path(job.name), DAILY_TOTAL_COLUMNS, "year(sale_date)")
+    totals = ChangeLog(spark, job.path(job.name), DAILY_TOTAL_COLUMNS, _add_totals)
 
-    def count_in(sales: DataFrame, batch_id: int) -> None:
-        arrived = daily_region_totals(sales, job.raw.outlets, job.raw.provinces)
-        totals.merge(arrived, _add_totals, batch_id)
+    def count_in(sales: DataFrame, batch: Batch) -> None:
+        totals.append(daily_region_totals(sales, job.raw.outlets, job.raw.provinces), batch)
 
     sales = valid_sales(job.feed("invoice_lines")).rows.select(
         "line_id", "sale_date", "received_at", "outlet_id", "quantity", "net_cents"
@@ -103,14 +102,13 @@ def stream_daily_region_sales(
     return totals.read()
 
 
-def join_spells(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def join_spells(spells: DataFrame) -> DataFrame:
     """Fuse the spells of an outlet that overlap or have no long pause between them."""
     in_turn = Window.partitionBy("outlet_id").orderBy("first_sale", "last_sale")
     bought_until = F.max("last_sale").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        stored.unionByName(arrived)
-        .withColumn("after_pause", F.datediff("first_sale", bought_until) > LONGEST_PAUSE_DAYS)
-        .withColumn("pauses", F.count_if("after_pause").over(in_turn))
+        spells.withColumn("pause", F.datediff("first_sale", bought_until))
+        .withColumn("pauses", F.count_if(F.col("pause") > LONGEST_PAUSE_DAYS).over(in_turn))
         .groupBy("outlet_id", "pauses")
         .agg(
             F.min("first_sale").alias("first_sale"),
@@ -131,14 +129,14 @@ def stream_outlet_silence(
 ) -> DataFrame:
     """Follow each customer's buying spells, and show those that ended in a long silence."""
     job = StreamJob("buying_spells", spark, data_dir, output_dir, pace)
-    spells = ShardedTable(spark, job.path(job.name), SPELL_COLUMNS, id_runs("outlet_id"))
+    spells = ChangeLog(spark, job.path(job.name), SPELL_COLUMNS, join_spells)
 
-    def extend_spells(sales: DataFrame, batch_id: int) -> None:
+    def extend_spells(sales: DataFrame, batch: Batch) -> None:
         # Each day starts as a spell of its own, so the largest account has one row a day too.
         days = sales.groupBy("outlet_id", F.col("sale_date").alias("first_sale")).agg(
             F.count("*").alias("line_count"), pesos(F.sum("net_cents")).alias("net")
         )
-        spells.merge(days.withColumn("last_sale", F.col("first_sale")), join_spells, batch_id)
+        spells.append(join_spells(days.withColumn("last_sale", F.col("first_sale"))), batch)
 
     sales = valid_sales(job.feed("invoice_lines")).where(F.col("outlet_id").isNotNull())
     lines = sales.rows.select("line_id", "sale_date", "outlet_id", "net_cents")

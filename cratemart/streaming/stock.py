@@ -9,7 +9,7 @@ from cratemart.functions.dates import days_until
 from cratemart.functions.numbers import total
 from cratemart.plans.staging.feeds import move_feed
 from cratemart.policy import CLOSING_DAY
-from cratemart.sources.sharded import ShardedTable, id_runs
+from cratemart.sources.changelog import Batch, ChangeLog
 from cratemart.streaming.runner import CATCH_UP, Pace, StreamJob
 
 POSITION_COLUMNS = """
@@ -22,14 +22,13 @@ RECENT_DAYS = 30
 LOW_COVER_DAYS = 7
 
 
-def apply_moves(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Add changes of stock to the stored positions, and rate each position anew."""
+def rate_positions(changes: DataFrame) -> DataFrame:
+    """Sum the changes of stock into positions, and rate each of them."""
     stock, recent_out = F.col("stock"), F.col("recent_out")
     cover = F.when(recent_out > 0, RECENT_DAYS * F.greatest(stock, F.lit(0)) / recent_out)
     alert = F.when(stock <= 0, "out").when(cover < LOW_COVER_DAYS, "low").otherwise("ok")
     return (
-        stored.unionByName(arrived, allowMissingColumns=True)
-        .groupBy("depot_id", "sku")
+        changes.groupBy("depot_id", "sku")
         .agg(
             total(stock).alias("stock"),
             F.max("last_move").alias("last_move"),
@@ -51,9 +50,9 @@ def stream_stock_alerts(
     The positions are those of `today`. Each such day is a stream and a table of its own.
     """
     job = StreamJob(f"stock_positions_{today:%Y%m%d}", spark, data_dir, output_dir, pace)
-    positions = ShardedTable(spark, job.path(job.name), POSITION_COLUMNS, id_runs("depot_id"))
+    positions = ChangeLog(spark, job.path(job.name), POSITION_COLUMNS, rate_positions)
 
-    def book(moves: DataFrame, batch_id: int) -> None:
+    def book(moves: DataFrame, batch: Batch) -> None:
         is_recent = days_until("move_date", today) < RECENT_DAYS
         changes = moves.select(
             "depot_id",
@@ -62,7 +61,7 @@ def stream_stock_alerts(
             F.col("move_date").alias("last_move"),
             F.when(is_recent, F.col("units_out")).alias("recent_out"),
         )
-        positions.merge(changes, apply_moves, batch_id)
+        positions.append(rate_positions(changes), batch)
 
     feed = move_feed(job.feed("stock_moves")).where(F.col("move_date") <= today)
     moves = feed.rows.select("move_id", "move_date", "depot_id", "sku", "units_in", "units_out")

@@ -16,18 +16,20 @@ from cratemart.plans.customers.alerts import action_center_alerts
 from cratemart.plans.customers.churn import churn_risk, score_churn_risk
 from cratemart.plans.quality.gate import strict_cast_gate
 from cratemart.plans.quality.keys import ORPHAN_VALUES, REPEATED_KEYS
-from cratemart.plans.sales.facts import SALES_QUARANTINE, fact_sales
+from cratemart.plans.sales.facts import FACT_SALES, SALES_QUARANTINE, fact_sales
 from cratemart.plans.sales.invoices import dim_invoice, invoice_states, merge_revisions
-from cratemart.plans.sales.refresh import sales_to_store, stored_sales
+from cratemart.plans.sales.refresh import add_sales, sales_late_refresh
 from cratemart.plans.staging.feeds import with_cents
 from cratemart.plans.staging.snapshot import feed_staging
+from cratemart.session import shared_folder
+from cratemart.sources.changelog import FAN_IN, Batch, ChangeLog
 from cratemart.sources.files import SharedPath
 from cratemart.sources.literal import collect_bounded
 from cratemart.sources.raw import RawTables
-from cratemart.sources.scratch import materialize, shared_folder
-from cratemart.sources.sharded import COPIES
+from cratemart.sources.scratch import materialize
 from cratemart.sources.sink import MartTable
 from cratemart.sqlspec import sql_for
+from cratemart.streaming.sales import stream_sales_ingest
 from tests.support import assert_same, header, parquet_files, query, rows_of, sale
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 1)
@@ -41,7 +43,6 @@ NOON = datetime(2024, 1, 31, 12)
         "fact_sales",
         "sales_star_extract",
         "invoice_status_merge",
-        "sales_late_refresh",
         "action_center_alerts",
     ],
 )
@@ -114,28 +115,49 @@ def test_sales_without_a_header_are_warned_about(spark, data_dir, caplog):
 
 
 def test_a_refresh_adds_files_only_to_months_that_gain_a_line(spark, data_dir, output_dir):
-    table = stored_sales(spark, output_dir)
-
     def add(*lines):
-        arrived = RawTables(spark, data_dir(invoice_lines=lines)).invoice_lines
-        return [month.month for month in table.add(sales_to_store(arrived))]
+        raw = RawTables(spark, data_dir(invoice_lines=lines))
+        return [month.month for month in add_sales(raw.invoice_lines, raw, output_dir)]
 
     assert (add(), add(sale(1, JANUARY), sale(2, FEBRUARY))) == ([], [1, 2])
-    before = parquet_files(table.path)
+    before = parquet_files(output_dir)
     assert (add(), add(sale(1, JANUARY), sale(3, FEBRUARY), sale(3, FEBRUARY))) == ([], [2])
-    after = parquet_files(table.path)
+    after = parquet_files(output_dir)
     assert before.items() < after.items()
-    assert [new.parts[-3] for new in after.keys() - before.keys()] == ["month_start=2024-02-01"]
-    assert rows_of(table.read().select("line_id")) == [(1,), (2,), (3,)]
+    assert [new.parts[-2] for new in after.keys() - before.keys()] == ["month=2"]
+    assert rows_of(FACT_SALES.read(spark, output_dir).select("line_id")) == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize("keep_current", [sales_late_refresh, stream_sales_ingest])
+def test_a_late_line_reaches_the_fact_that_a_full_load_built(
+    spark, data_dir, output_dir, keep_current
+):
+    lines = [sale(1, JANUARY), sale(2, FEBRUARY), sale(9, FEBRUARY, quantity=0)]
+    fact_sales(spark, data_dir(invoice_lines=lines), output_dir)
+    before = parquet_files(output_dir)
+    late = sale(3, JANUARY, received_at=datetime(2026, 1, 5))
+    folder = data_dir(invoice_lines=[*lines, late], invoice_headers=[header(3, 1, "Pagada", NOON)])
+    keep_current(spark, folder, output_dir)
+    assert rows_of(FACT_SALES.read(spark, output_dir)) == rows_of(fact_sales(spark, folder))
+    added = parquet_files(output_dir).items() ^ before.items()
+    assert [file.parts[-2] for file, _ in added] == ["month=1"]
+
+
+def test_a_repeated_refresh_changes_no_file_and_says_so(spark, data_dir, output_dir):
+    late = sale(2, JANUARY, received_at=datetime(2025, 12, 1))
+    folder, month = data_dir(invoice_lines=[sale(1, JANUARY), late]), date(2024, 1, 1)
+    assert rows_of(sales_late_refresh(spark, folder, output_dir)) == [(month, 1, 10, 2, 20, True)]
+    files = parquet_files(output_dir)
+    assert rows_of(sales_late_refresh(spark, folder, output_dir)) == [(month, 2, 20, 2, 20, False)]
+    assert parquet_files(output_dir) == files
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
 def test_a_load_that_stored_only_some_months_is_completed(spark, data_dir, output_dir):
-    folder = data_dir(invoice_lines=[sale(1, JANUARY), sale(2, FEBRUARY)])
-    sales = sales_to_store(RawTables(spark, folder).invoice_lines)
-    table = stored_sales(spark, output_dir)
-    table.add(sales.where(F.col("sale_date") == JANUARY))
-    assert table.add(sales) == [FEBRUARY]
-    assert rows_of(table.read().select("line_id")) == [(1,), (2,)]
+    raw = RawTables(spark, data_dir(invoice_lines=[sale(1, JANUARY), sale(2, FEBRUARY)]))
+    add_sales(raw.invoice_lines.where(F.col("sale_date") == JANUARY), raw, output_dir)
+    assert add_sales(raw.invoice_lines, raw, output_dir) == [FEBRUARY]
+    assert rows_of(FACT_SALES.read(spark, output_dir).select("line_id")) == [(1,), (2,)]
 
 
 @pytest.fixture
@@ -146,30 +168,29 @@ def merge(spark, data_dir, output_dir):
     def run(*revisions, alter=lambda rows: rows):
         folder = data_dir(invoice_headers=[header(*revision, NOON) for revision in revisions])
         arrived = alter(RawTables(spark, folder).invoice_headers)
-        merge_revisions(states, arrived, states.next_version())
+        merge_revisions(states, arrived, states.next_batch())
         return rows_of(states.read().select("invoice_id", "revision", "status"))
 
     return run
 
 
-def test_a_merge_rewrites_only_the_shards_that_it_touches(merge, output_dir):
-    merge((1, 2, "Pagada"), (5_000_000, 1, "Emitida"))
+def test_a_merge_of_one_row_writes_one_row(merge, output_dir):
+    merge(*((invoice, 2, "Emitida") for invoice in range(500)))
     before = parquet_files(output_dir)
-    merged = merge((1, 1, "Emitida"), (2, 1, "Emitida"))
-    assert merged == [(1, 2, "Pagada"), (2, 1, "Emitida"), (5_000_000, 1, "Emitida")]
-    after = parquet_files(output_dir)
-    assert before.items() < after.items()
-    assert [new.parts[-3] for new in after.keys() - before.keys()] == ["shard=0"]
+    assert merge((1, 3, "Pagada"))[:2] == [(0, 2, "Emitida"), (1, 3, "Pagada")]
+    written = parquet_files(output_dir).items() ^ before.items()
+    assert [pq.read_metadata(file).num_rows for file, _ in written] == [1]
 
 
-def test_merges_take_bounded_space_and_spare_a_recent_reader(spark, merge, output_dir):
-    for revision in range(COPIES):
-        merge((1, revision, "Emitida"))
-    reader = invoice_states(spark, output_dir).read().select("status")
-    for revision in range(COPIES, 2 * COPIES - 1):
-        assert merge((1, revision, "Pagada")) == [(1, revision, "Pagada")]
-    assert len(parquet_files(output_dir)) == COPIES
-    assert rows_of(reader) == [("Emitida",)]
+def test_changes_are_folded_into_few_files_and_spare_a_recent_reader(spark, output_dir):
+    counter = ChangeLog(spark, output_dir, "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"))
+    reader, batches = counter.changes(), 3 * FAN_IN + 1
+    for number in range(batches):
+        reader = counter.read()
+        counter.append(spark.range(1, 2, numPartitions=1), Batch(number))
+    assert rows_of(reader) == [(batches - 1,)]
+    assert rows_of(counter.changes()) == [(1,), *[(FAN_IN,)] * 3]
+    assert len([*Path(output_dir).rglob("_batch.*")]) == 2 * FAN_IN + 1
 
 
 @pytest.mark.parametrize("version", [0, 3], ids=["started over", "skipped one"])
@@ -178,7 +199,7 @@ def test_a_batch_out_of_turn_is_refused(spark, merge, data_dir, output_dir, vers
     merge((1, 2, "Pagada"))
     revisions = RawTables(spark, data_dir()).invoice_headers
     with pytest.raises(ValueError, match=f"expects version 2, not {version}"):
-        merge_revisions(invoice_states(spark, output_dir), revisions, version)
+        merge_revisions(invoice_states(spark, output_dir), revisions, Batch(version))
 
 
 def test_a_merge_that_stops_leaves_the_old_table_and_can_be_repeated(merge, monkeypatch):
@@ -191,7 +212,7 @@ def test_a_merge_that_stops_leaves_the_old_table_and_can_be_repeated(merge, monk
         failing = F.raise_error("executor trouble").cast("string")
         merge((1, 2, "Pagada"), alter=lambda rows: rows.withColumn("status", failing))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(SharedPath, "write_text", break_down)
+        patch.setattr(SharedPath, "touch", break_down)
         merge((1, 2, "Pagada"), (7_000_000, 1, "Emitida"))
     assert merge() == stored
     assert merge((1, 2, "Pagada")) == [(1, 2, "Pagada")]

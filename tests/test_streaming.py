@@ -1,6 +1,7 @@
 """The streams end at the batch answer, however the rows are cut up and the jobs are stopped."""
 
 import itertools
+import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -8,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cratemart.catalog import SUBJECTS
-from cratemart.sources import monthly, sharded
+from cratemart.sources import changelog
+from cratemart.sources.files import SharedPath
 from cratemart.sqlspec import sql_for
 from cratemart.streaming.invoices import stream_open_invoices
 from cratemart.streaming.matching import stream_line_header_match
@@ -74,9 +76,8 @@ def test_a_batch_that_was_cut_off_is_replayed_without_doubling(
     landing.deliver_messy(1, 2)
 
     with monkeypatch.context() as after_first_write:
-        for module in (monthly, sharded):
-            write_and_fail = _failing_afterwards(module.replace_folders)
-            after_first_write.setattr(module, "replace_folders", write_and_fail)
+        for owner, step in ((changelog, "write_parquet"), (SharedPath, "move_to")):
+            after_first_write.setattr(owner, step, _failing_afterwards(getattr(owner, step)))
         with pytest.raises(StreamingQueryException, match="power cut"):
             job(spark, landing.folder, output_dir)
 
@@ -93,6 +94,15 @@ def test_a_batch_that_was_cut_off_is_replayed_without_doubling(
     landing.assert_caught_up(job, job(spark, landing.folder, output_dir))
 
 
+def test_a_table_refuses_a_stream_that_lost_its_checkpoint(spark, landing, output_dir, tmp_path):
+    landing.deliver_messy(0, 2)
+    stream_open_invoices(spark, landing.folder, output_dir)
+    restored = shutil.copytree(output_dir, tmp_path / "restored", ignore=lambda *_: ["checkpoint"])
+    landing.deliver_messy(1, 2)
+    with pytest.raises(StreamingQueryException, match="belongs to stream"):
+        stream_open_invoices(spark, landing.folder, restored)
+
+
 def test_a_late_sale_joins_two_spells(spark, landing, output_dir):
     def spells(*days):
         start = date(2025, 7, 1)
