@@ -1,6 +1,6 @@
 """Finding license statements by conditional compression.
 
-Spark picks the documents that have a legal cue word at all. The words around such cues form blocks.
+One fast pass picks the texts that have a legal cue word, and the words around the cues form blocks.
 Each block is compressed with each template as zstandard's raw dictionary: the bytes saved say how
 much of the template the block repeats. The templates that save most are then aligned with the block
 word by word, since a digit or a "not" hardly changes a compressed size but does change a license.
@@ -13,14 +13,15 @@ import itertools
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from cratemart.llm.frames import once, text_of
+from cratemart.llm.frames import text_of
 from cratemart.llm.license_texts import Template, standard_templates
 
 # Every template has one of these words or beginnings of words.
@@ -67,20 +68,17 @@ def find_licenses(
         if not any(cue in template.text.lower() for cue in cues):
             raise ValueError(f"a template of {template.license} has none of the cues")
     returns = DataType.fromDDL(_MATCHES)
-    arrow_type = to_arrow_type(returns)
+    arrow_type, any_cue = to_arrow_type(returns), "|".join(map(regex.escape, cues))
 
     @F.arrow_udf(returns)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = LicenseScanner(templates, cues, min_coverage)
         for texts in batches:
-            yield pa.array([scanner.matches(text.as_py()) for text in texts], arrow_type)
+            cued = pc.match_substring_regex(texts, any_cue, ignore_case=True).to_pylist()
+            found = (scanner.matches(text.as_py()) if cue else [] for text, cue in zip(texts, cued))
+            yield pa.array(found, arrow_type)
 
-    def has_cue(lowered: Column) -> Column:
-        return F.exists(F.lit(list(cues)), lambda cue: lowered.contains(cue))
-
-    text = text_of(text_col)
-    candidate = F.when(once(F.lower(text), has_cue), text).otherwise("")
-    return docs.select(F.col(id_col).alias("doc_id"), scan(candidate).alias("matches"))
+    return docs.select(F.col(id_col).alias("doc_id"), scan(text_of(text_col)).alias("matches"))
 
 
 def _words(text: str) -> tuple[tuple[str, ...], list[tuple[int, int]]]:

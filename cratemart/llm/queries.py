@@ -109,6 +109,22 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
+REPORTS = {
+    report.__name__: report
+    for report in (
+        exact_duplicate_report,
+        near_duplicate_report,
+        repeated_passage_report,
+        contamination_report,
+        toxicity_report,
+        personal_data_report,
+        secret_report,
+        license_report,
+        token_report,
+    )
+}
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 

@@ -48,13 +48,13 @@ GENERIC_RULES = (
 # Credentials with a published format.
 FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
-    SecretRule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{50,})"),
-    SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("google", r"\bAIza[\w-]{35}"),
-    SecretRule("stripe", r"\b[sr]k_live_[A-Za-z0-9]{20,}"),
+    SecretRule("github", r"(?<!\w)(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{50,})"),
+    SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("google", r"(?<!\w)AIza[\w-]{35}"),
+    SecretRule("stripe", r"(?<!\w)[sr]k_live_[A-Za-z0-9]{20,}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("bearer", r"(?i)\bauthorization: bearer [\w.~+/=-]{16,}"),
-    SecretRule("url_login", r"\b[a-z]{2,12}://[^\s/:@]{1,100}:[^\s/@]{3,200}@"),
+    SecretRule("bearer", r"(?i)(?<!\w)authorization: bearer [\w.~+/=-]{16,}"),
+    SecretRule("url_login", r"(?<!\w)[a-z]{2,12}://[^\s/:@]{1,100}:[^\s/@]{3,200}@"),
 )
 
 RULES = GENERIC_RULES + FORMAT_RULES

@@ -33,7 +33,7 @@ from cratemart.llm.tokens import (
 THRESHOLD = 0.3
 
 _WORDS = byte_classes(string.whitespace + string.punctuation)
-_PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
+_PREFIX_BYTES = (4, 5, 6, 7, 8)
 _SUFFIX_BYTES = 5
 _LARGEST_LOG_ODDS = 30.0
 _LEAST_USES = 3
@@ -51,6 +51,8 @@ _LEARNING_RATE = 1.0
 # Rare features move slowly, which leaves the weight to the stems that they share.
 _DAMPING = 10.0
 _NEWTON_STEPS = 50
+# Some words are shown by their shortest beginnings alone, as an unseen inflection would be.
+_STEM_ONLY_SHARE, _STEM_FEATURES = 0.1, 2
 
 
 @dataclass(frozen=True)
@@ -226,12 +228,12 @@ def _distinct_words(words: Tokens) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(words: Tokens, tokens: np.ndarray) -> Iterator[np.ndarray]:
-    """Hashes of the word, its end and its beginnings; the latter carry over to other inflections."""
+    """Hashes of a word's beginnings, which its inflections share, of its end and of all of it."""
     starts, ends = words.starts[tokens], words.ends[tokens]
-    yield hash_slices(words.data, starts, ends)
-    yield hash_slices(words.data, np.maximum(starts, ends - _SUFFIX_BYTES), ends) + np.uint64(1)
     for size in _PREFIX_BYTES:
         yield hash_slices(words.data, starts, np.minimum(starts + size, ends)) + np.uint64(size)
+    yield hash_slices(words.data, np.maximum(starts, ends - _SUFFIX_BYTES), ends) + np.uint64(1)
+    yield hash_slices(words.data, starts, ends)
 
 
 def _feature_table(
@@ -287,6 +289,7 @@ def _fit_chain(
         batch = ranges(firsts, np.full(_STRETCHES, length))
         linked = follows[batch] & (np.arange(len(batch)) % length > 0)
         active, truth = slots[numbers[batch]], tags[batch]
+        active[random.random(len(batch)) < _STEM_ONLY_SHARE, _STEM_FEATURES:] = 0
         scores = weights[active].sum(axis=1) + weights[bias]
         single, paired = forward_backward(scores, linked, weights[transition])
 
