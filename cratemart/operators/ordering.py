@@ -8,7 +8,7 @@ single row per block, are added afterwards.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cratemart.functions.columns import ColumnOrName
@@ -102,6 +102,11 @@ def ranked(
     return Blocks.by_range(rows, by, order).accumulate(*running).drop(BLOCK, _ONLY_SERIES)
 
 
+def master_order(*order: ColumnOrName) -> WindowSpec:
+    """A window over a whole master table, which is short enough for one task."""
+    return Window.partitionBy(F.lit(0)).orderBy(*order)
+
+
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], size: int, name: str
 ) -> DataFrame:

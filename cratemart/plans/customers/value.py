@@ -10,7 +10,7 @@ from cratemart.functions.numbers import pesos, ratio, sums
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.ordering import ranked
 from cratemart.plans.staging.feeds import valid_sales
-from cratemart.plans.staging.masters import with_channel, with_outlet
+from cratemart.plans.staging.masters import sum_by_outlet, with_channel, with_outlet
 from cratemart.policy import CLOSING_DAY
 from cratemart.sources.raw import RawTables
 
@@ -79,7 +79,7 @@ def estimate_ticket_quantiles(
 ) -> DataFrame:
     """Per channel and year: the number of tickets, and tickets close to the usual quantiles."""
     year = F.year("sale_date").alias("sale_year")
-    sold = sales.select("invoice_id", "outlet_id", year, "net_cents")
+    sold = sum_by_outlet(sales.select("invoice_id", "outlet_id", year, "net_cents"), "net_cents")
     quantiles = F.percentile_approx("net_cents", [*TICKET_QUANTILES.values()], QUANTILE_ACCURACY)
     return (
         with_channel(with_outlet(sold, outlets, "channel_id"), master_lists)

@@ -7,7 +7,7 @@ from cratemart.functions.draws import draw
 from cratemart.functions.text import serial_code
 from cratemart.operators.allocation import choose_by_weight
 from cratemart.operators.lookup import lookup
-from cratemart.operators.ordering import ranked
+from cratemart.operators.ordering import master_order
 from cratemart.operators.weights import warn_unless_whole, with_share
 from cratemart.plans.staging.masters import entries
 from cratemart.sources.raw import RawTables
@@ -32,7 +32,8 @@ def build_geography(provinces: DataFrame, master_lists: DataFrame) -> DataFrame:
     The income level is drawn by the weights that the 'income' list has for the province's region.
     A region without any borrows those of the region that the list starts with.
     """
-    numbered = ranked(with_share(provinces), ["province_id"])
+    place = F.rank().over(master_order("province_id"))
+    numbered = with_share(provinces).withColumn("position", place)
     people_per_km2 = F.try_divide(F.col("population").cast("decimal(10,0)"), "area_km2")
     return _with_income_level(numbered, entries(master_lists, "income")).withColumns(
         {

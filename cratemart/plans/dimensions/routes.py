@@ -10,7 +10,7 @@ from cratemart.functions.text import serial_code
 from cratemart.operators.allocation import assign_one
 from cratemart.operators.checks import warn_each
 from cratemart.operators.lookup import lookup
-from cratemart.operators.ordering import ranked
+from cratemart.operators.ordering import master_order
 from cratemart.plans.dimensions.sellers import sales_staff
 from cratemart.plans.dimensions.sites import depots_from_raw
 from cratemart.policy import OPERATIONAL
@@ -94,7 +94,8 @@ def build_routes(
 
 
 def _numbered_slots(capacity: DataFrame) -> DataFrame:
-    running = ranked(capacity.where(F.col("routes") > 0), ["depot_id"], running=["routes"])
+    so_far = F.sum("routes").over(master_order("depot_id"))
+    running = capacity.where(F.col("routes") > 0).withColumn("running_routes", so_far)
     slots = running.withColumn("slot", F.explode(F.sequence(F.lit(1), "routes")))
     number = F.col("running_routes") - F.col("routes") + F.col("slot")
     return slots.select(

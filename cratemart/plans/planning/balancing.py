@@ -10,7 +10,7 @@ from cratemart.operators.lookup import lookup
 from cratemart.operators.raking import rake
 from cratemart.operators.weights import with_share
 from cratemart.plans.staging.feeds import valid_sales
-from cratemart.plans.staging.masters import channel_list, with_outlet
+from cratemart.plans.staging.masters import channel_list, sum_by_outlet, with_outlet
 from cratemart.policy import CLOSING_DAY
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
@@ -42,7 +42,8 @@ def balance_plan(
     grid = provinces.withColumn("channels", every_channel).select("*", F.inline("channels"))
 
     sold = sales.where(in_years("sale_date", base_year)).select("outlet_id", "net_cents")
-    pattern = with_outlet(sold, outlets, *_AXES).groupBy(*_AXES).agg(*sums("net_cents"))
+    placed = with_outlet(sum_by_outlet(sold, "net_cents"), outlets, *_AXES)
+    pattern = placed.groupBy(*_AXES).agg(*sums("net_cents"))
     cells = materialize(lookup(grid.drop("channels"), pattern, [*_AXES], {"net_cents": 0}))
     seeded = with_share(cells, "net_cents", "sales_share").select(
         *_AXES,

@@ -11,7 +11,7 @@ from cratemart.functions.numbers import clamp, pesos, quotient, ratio, total
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
 from cratemart.plans.staging.feeds import move_feed, valid_sales
-from cratemart.plans.staging.masters import with_cost, with_outlet, with_region
+from cratemart.plans.staging.masters import sum_by_outlet, with_cost, with_outlet, with_region
 from cratemart.policy import CLOSING_DAY, MONTH_FACTORS
 from cratemart.sources.literal import literal_table
 from cratemart.sources.raw import RawTables
@@ -59,6 +59,7 @@ def project_sales(sales: Rows, outlets: DataFrame, base_year: int = CLOSING_DAY.
         "quantity",
         "net_cents",
     )
+    sold = sum_by_outlet(sold, "quantity", "net_cents")
     cells = materialize(
         with_outlet(sold, outlets, "channel_id", "province_id")
         .dropna(subset=list(cell))
@@ -133,8 +134,10 @@ def project_profit(
     sold = sales.where(in_years("sale_date", base_year)).select(
         "outlet_id", "sku", "quantity", "net_cents"
     )
+    costed = with_cost(sold, products).drop("sku")
+    by_outlet = sum_by_outlet(costed, "quantity", "net_cents", "cost_cents")
     regions = (
-        with_region(with_outlet(with_cost(sold, products), outlets, "province_id"), provinces)
+        with_region(with_outlet(by_outlet, outlets, "province_id"), provinces)
         .groupBy("region")
         .agg(
             total("quantity").alias("quantity"),

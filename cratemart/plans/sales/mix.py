@@ -11,7 +11,13 @@ from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
 from cratemart.operators.stack import labelled, stack
 from cratemart.plans.staging.feeds import valid_sales
-from cratemart.plans.staging.masters import channel_list, with_cost, with_outlet, with_region
+from cratemart.plans.staging.masters import (
+    channel_list,
+    sum_by_outlet,
+    with_cost,
+    with_outlet,
+    with_region,
+)
 from cratemart.policy import CLOSING_DAY
 from cratemart.sources.raw import RawTables
 
@@ -33,7 +39,7 @@ def explain_margin_change(
         "outlet_id", "sku", (F.year("sale_date") == year).alias("is_new"), "quantity", "net_cents"
     )
     by_province = (
-        with_outlet(sold, outlets, "province_id")
+        with_outlet(sum_by_outlet(sold, "quantity", "net_cents"), outlets, "province_id")
         .groupBy("province_id", "sku", "is_new")
         .agg(F.sum("quantity").alias("units"), *sums("net_cents"))
     )
@@ -94,9 +100,8 @@ def compare_shares_with_plan(sales: Rows, raw: RawTables) -> DataFrame:
         labelled(table.select(keys[axis].alias("member_key"), "weight"), axis=axis)
         for axis, (table, _) in axes.items()
     )
-    placed = with_outlet(
-        sales.select("outlet_id", "sku", "net_cents"), raw.outlets, "province_id", "channel_id"
-    )
+    sold = sum_by_outlet(sales.select("outlet_id", "sku", "net_cents"), "net_cents")
+    placed = with_outlet(sold, raw.outlets, "province_id", "channel_id")
     member_keys = [key.alias(axis) for axis, key in keys.items()]
     revenue = (
         placed.groupBy("province_id", "channel_id", "sku")

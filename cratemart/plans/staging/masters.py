@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratemart.functions.numbers import cents
+from cratemart.functions.numbers import cents, sums
 from cratemart.functions.text import serial_code
 from cratemart.operators.lookup import lookup
 from cratemart.policy import SEGMENTS, UNKNOWN
@@ -47,6 +47,11 @@ def with_outlet(rows: DataFrame, outlets: DataFrame, *columns: str) -> DataFrame
     return lookup(rows, outlets.select("outlet_id", *columns), "outlet_id")
 
 
+def sum_by_outlet(rows: DataFrame, *amounts: str) -> DataFrame:
+    """Sum the amounts by all other columns, so that a chain brings few rows into `with_outlet`."""
+    return rows.groupBy(*rows.drop(*amounts).columns).agg(*sums(*amounts))
+
+
 def with_region(rows: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add the `region` of each row's `province_id`, 'Unknown' if there is none."""
     regions = provinces.select("province_id", "region")
