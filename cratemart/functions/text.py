@@ -26,6 +26,11 @@ def sentence_case(text: ColumnOrName) -> Column:
     return F.concat(F.upper(F.left(text, F.lit(1))), F.lower(F.substr(text, F.lit(2))))
 
 
+def folded(label: ColumnOrName) -> Column:
+    """A hand-typed label without padding and in upper case; null if it is blank."""
+    return F.nullif(F.upper(F.trim(label)), F.lit(""))
+
+
 def underscores_to_spaces(text: ColumnOrName) -> Column:
     """Turns a name written like an identifier into a readable one."""
     return F.translate(text, "_", " ")

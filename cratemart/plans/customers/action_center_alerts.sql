@@ -1,12 +1,12 @@
--- uses: churn_risk, current_invoices, moves
+-- uses: churn_risk, open_invoices, moves
 SELECT 'silent_outlet' AS alert_type, outlet_id AS subject_id, '' AS sku,
        days_silent::BIGINT AS measure
 FROM churn_risk
 WHERE days_silent BETWEEN 90 AND 365
 UNION ALL
 SELECT 'overdue_outlet', outlet_id, '', count(*)
-FROM current_invoices
-WHERE outlet_id IS NOT NULL AND status = 'Emitida' AND due_on < DATE '2025-12-01'
+FROM open_invoices
+WHERE outlet_id IS NOT NULL AND due_on < DATE '2025-12-01'
 GROUP BY outlet_id
 UNION ALL
 SELECT 'out_of_stock', depot_id, sku, sum(units_in - units_out)::BIGINT AS stock

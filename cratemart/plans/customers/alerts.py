@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cratemart.functions.dates import days_until
 from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.operators.stack import labelled, stack
-from cratemart.plans.staging.feeds import current_invoices, move_feed, trip_feed, valid_sales
-from cratemart.policy import CLOSING_DAY, ISSUED
+from cratemart.plans.staging.feeds import move_feed, open_invoices, trip_feed, valid_sales
+from cratemart.policy import CLOSING_DAY
 from cratemart.sources.raw import RawTables
 from cratemart.sources.sink import output_folder, write_parquet
 
@@ -47,8 +47,8 @@ def silent_outlets(sales: Rows, today: date) -> DataFrame:
 def overdue_outlets(invoice_headers: DataFrame, today: date) -> DataFrame:
     """Outlets with unpaid invoices past the grace period, and how many they have."""
     return (
-        current_invoices(invoice_headers, "outlet_id", "status", "due_on")
-        .where((F.col("status") == ISSUED) & (days_until("due_on", today) > PAYMENT_GRACE_DAYS))
+        open_invoices(invoice_headers, today, "outlet_id", "due_on")
+        .where(days_until("due_on", today) > PAYMENT_GRACE_DAYS)
         .groupBy("outlet_id")
         .agg(F.count("*").alias("invoices"))
         .select(*_alert("outlet_id", F.col("invoices")))

@@ -1,87 +1,97 @@
-"""Contacts with customers, as far as the invoice feed gives evidence of them."""
+"""The logged visits and calls, and what came of them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratemart.functions.draws import draw
-from cratemart.operators.allocation import assign_one
+from cratemart.functions.text import folded, recode
+from cratemart.operators.dedupe import Feed, Rows, with_copies
 from cratemart.operators.lookup import lookup
-from cratemart.plans.dimensions.sellers import sales_staff
-from cratemart.policy import ISSUED, PAID, VOIDED
+from cratemart.plans.staging.feeds import current_invoices
+from cratemart.plans.staging.masters import with_outlet
+from cratemart.policy import CLOSING_DAY, VOIDED
 from cratemart.sources.raw import RawTables
-from cratemart.sources.scratch import materialize
 from cratemart.sources.sink import BY_YEAR, MartTable
 
 FACT_INTERACTIONS = MartTable(
     "fact_interactions",
     """
-    invoice_id bigint, revision int, outlet_id bigint, province_id bigint, owner_id bigint,
-    interaction_date date, contact string, outcome string, follow_up_on date
+    contact_id bigint, contacted_at timestamp_ntz, interaction_date date, outlet_id bigint,
+    province_id bigint, employee_id bigint, depot_id bigint, contact string, outcome string,
+    invoiced boolean, follow_up_on date, next_contact_on date, follow_up string
     """,
     folders=BY_YEAR,
     dated_by="interaction_date",
 )
 
-# These are handed over in person; all other means of payment are settled from a distance.
-PAID_IN_PERSON = ("Efectivo", "Tarjeta", "Cheque")
-
+# The labels of the contact log. Any other one counts as 'other', and a blank one as 'unknown'.
+CONTACTS = {"VISITA": "visit", "LLAMADA": "call"}
+OUTCOMES = {
+    "PEDIDO": "order",
+    "COBRO": "collection",
+    "SIN PEDIDO": "no_order",
+    "NO ATENDIÓ": "not_reached",
+    "RECLAMO": "complaint",
+}
 
-def account_owners(outlets: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Spread the outlets of each province over the sellers who live there, as `owner_id`."""
-    residents = sellers.select("province_id", F.col("seller_id").alias("owner_id"))
-    accounts = outlets.select("outlet_id", "province_id")
-    return assign_one(accounts, residents, "province_id", "owner_id", draw("owner", "outlet_id"))
 
+def build_interactions(
+    contacts: Rows,
+    invoice_headers: DataFrame,
+    outlets: DataFrame,
+    employees: DataFrame,
+    today: date = CLOSING_DAY,
+) -> DataFrame:
+    """One row per contact up to `today`, with the outlet's province and the employee's depot.
 
-def build_interactions(invoice_headers: DataFrame, owners: DataFrame) -> DataFrame:
-    """One contact per revision of an invoice that names a customer.
-
-    The first revision is the visit on which the order was taken. A later one is a payment, which
-    is a visit or a call by how it was made, or a call about a cancellation, a bounced payment or
-    new terms. The last contact on an invoice that is still open gets a date to follow it up.
+    `invoiced` says whether the outlet got an invoice that day which still stands. A promised
+    follow-up is 'kept' or 'late' by the next day on which the outlet was contacted; without one it
+    is 'open' or 'overdue'. A date that isn't after the contact's own is no promise.
     """
-    revision, status = F.col("revision"), F.col("status")
-    courses = invoice_headers.groupBy("invoice_id").agg(
-        F.min(revision).alias("first_revision"),
-        F.max(revision).alias("last_revision"),
-        F.min(F.when(status == PAID, revision)).alias("first_payment"),
-    )
-    revisions = invoice_headers.drop("payment_type", "recurring", "notes").distinct()
-    contacts = lookup(revisions.dropna(subset="outlet_id"), materialize(courses), "invoice_id")
+    day = F.col("contacted_at").cast("date").alias("interaction_date")
+    key = ["outlet_id", "interaction_date"]
+    contacts = contacts.where(day <= today)
+
+    # With one row per day, even the largest account is no more than the calendar.
+    days = with_copies(contacts).select("outlet_id", day).dropna().distinct()
+    following = F.lead("interaction_date").over(Window.partitionBy("outlet_id").orderBy(key[1]))
+    days = with_outlet(days.withColumn("next_contact_on", following), outlets, "province_id")
+    invoices = current_invoices(invoice_headers, "outlet_id", "created_on", "status")
+    billed = invoices.where(F.col("status") != VOIDED).select("outlet_id", "created_on", F.lit(True))
+    days = lookup(days, billed.toDF(*key, "invoiced").distinct(), key)
 
-    is_order = revision == F.col("first_revision")
-    in_person = is_order | ((status == PAID) & F.col("payment_means").isin(*PAID_IN_PERSON))
-    day = F.coalesce(
-        F.when(is_order, F.col("created_on")).when(status == PAID, F.col("paid_on")),
-        F.col("received_at").cast("date"),
+    rows = contacts.select(
+        "contact_id",
+        "contacted_at",
+        day,
+        "outlet_id",
+        "employee_id",
+        _translated("kind", CONTACTS).alias("contact"),
+        _translated("outcome", OUTCOMES).alias("outcome"),
+        F.when(F.col("follow_up_on") > day, F.col("follow_up_on")).alias("follow_up_on"),
     )
-    still_open = (revision == F.col("last_revision")) & (status == ISSUED)
-    return lookup(contacts, materialize(owners), "outlet_id").withColumns(
-        {
-            "interaction_date": day,
-            "contact": F.when(in_person, "visit").otherwise("call"),
-            "outcome": _outcome(is_order),
-            "follow_up_on": F.when(still_open, F.greatest("due_on", day)),
-        }
+    promised, done = F.col("follow_up_on"), F.col("next_contact_on")
+    follow_up = (
+        F.when(done <= promised, "kept")
+        .when(done > promised, "late")
+        .when(promised < today, "overdue")
+        .when(promised >= today, "open")
     )
+    rows = lookup(rows, days, key, {"invoiced": False}).withColumn("follow_up", follow_up)
+    return lookup(rows, employees.select("employee_id", "depot_id"), "employee_id")
 
 
-def _outcome(is_order: Column) -> Column:
-    status = F.col("status")
-    return (
-        F.when(status == VOIDED, "cancelled")
-        .when(is_order & (status == PAID), "ordered_and_paid")
-        .when(is_order, "ordered")
-        .when(status == PAID, "paid")
-        .when(F.col("revision") > F.col("first_payment"), "payment_bounced")
-        .otherwise("terms_changed")
-    )
+def _translated(column: str, labels: dict[str, str]) -> Column:
+    label = folded(column)
+    return F.when(label.isNull(), "unknown").otherwise(recode(label, labels, "other"))
 
 
 def outlet_interaction_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = CLOSING_DAY
 ) -> DataFrame:
-    """Store the visits and calls behind the invoices, with their outcomes and who follows up."""
+    """Store the logged visits and calls with their outcomes, and whether promises were kept."""
     raw = RawTables(spark, data_dir)
-    owners = account_owners(raw.outlets, sales_staff(raw.employees, raw.master_lists))
-    return FACT_INTERACTIONS.publish(build_interactions(raw.invoice_headers, owners), output_dir)
+    contacts = Feed(raw.outlet_contacts, "contact_id")
+    facts = build_interactions(contacts, raw.invoice_headers, raw.outlets, raw.employees, today)
+    return FACT_INTERACTIONS.publish(facts, output_dir)

@@ -1,4 +1,4 @@
--- uses: dim_invoice
+-- uses: dim_invoice, open_invoices
 SELECT invoice_id, outlet_id, due_on,
        (DATE '2025-12-31' - due_on)::INT AS days_overdue,
        CASE WHEN days_overdue > 90 THEN 'over_90'
@@ -9,5 +9,5 @@ SELECT invoice_id, outlet_id, due_on,
             ELSE 'no_due_date'
        END AS bucket,
        payable AS amount_due
-FROM dim_invoice
-WHERE status = 'Emitida' AND created_on <= DATE '2025-12-31'
+FROM open_invoices JOIN (SELECT invoice_id, payable FROM dim_invoice) USING (invoice_id)
+WHERE created_on <= DATE '2025-12-31'

@@ -9,8 +9,13 @@ from cratemart.functions.dates import days_until
 from cratemart.functions.numbers import or_zero, pesos, ratio, sums, total
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
-from cratemart.plans.staging.feeds import current_invoices, payable_cents, valid_sales
-from cratemart.policy import CLOSING_DAY, ISSUED, OPENING_DAY, PAID
+from cratemart.plans.staging.feeds import (
+    current_invoices,
+    open_invoices,
+    payable_cents,
+    valid_sales,
+)
+from cratemart.policy import CLOSING_DAY, OPENING_DAY, PAID
 from cratemart.sources.raw import RawTables
 from cratemart.sources.spine import month_spine
 
@@ -24,9 +29,9 @@ def _invoice_totals(sales: Rows, amount: Column, name: str) -> DataFrame:
 def age_open_invoices(
     invoice_headers: DataFrame, sales: Rows, as_of: date = CLOSING_DAY
 ) -> DataFrame:
-    """Every invoice issued by `as_of` and still unpaid, with its taxed amount and ageing bucket."""
-    invoices = current_invoices(invoice_headers, "outlet_id", "status", "created_on", "due_on")
-    unpaid = invoices.where((F.col("status") == ISSUED) & (F.col("created_on") <= as_of))
+    """Every invoice issued by `as_of` and unpaid then, with its taxed amount and ageing bucket."""
+    invoices = open_invoices(invoice_headers, as_of, "outlet_id", "created_on", "due_on")
+    unpaid = invoices.where(F.col("created_on") <= as_of)
     overdue = days_until("due_on", as_of)
     bucket = (
         F.when(overdue.isNull(), "no_due_date")
@@ -91,7 +96,7 @@ def _credit_vintages(invoice_headers: DataFrame, sales: Rows) -> DataFrame:
     """
     dates = ("created_on", "due_on", "paid_on")
     invoices = current_invoices(invoice_headers, "payment_type", "status", *dates).where(
-        (F.col("payment_type") == ON_CREDIT) & F.col("status").isin(ISSUED, PAID)
+        (F.col("payment_type") == ON_CREDIT) & F.col("status").isin(PAID)
     )
     settled_on = F.when(F.col("status") == PAID, F.greatest("paid_on", "created_on"))
     return (

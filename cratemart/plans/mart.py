@@ -222,10 +222,9 @@ def fact_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     moves = move_feed(raw.stock_moves)
     headers, outlets, products = raw.invoice_headers, raw.outlets, raw.products
-    prices = run.start(competitors.shelf_prices, sales, products, outlets)
     run.include(invoices.DIM_INVOICE, invoices.publish_invoices, headers, sales)
     run.store(ledger.FACT_LEDGER, ledger.post_invoices, sales, headers, products)
     run.store(projection.FACT_PROJECTION, projection.project_sales, sales, outlets)
     run.store(projection.FACT_PRODUCTION_PLAN, projection.plan_production, sales, moves, products)
-    run.store(competitors.FACT_COMPETITOR_PRICE, competitors.compare_with_rivals, prices)
+    run.include(competitors.FACT_COMPETITOR_PRICE, competitors.publish_price_comparison, sales, raw)
     return run.finish()

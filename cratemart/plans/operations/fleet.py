@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.dates import in_years
 from cratemart.functions.numbers import cents, or_zero, pesos, ratio, sums
+from cratemart.functions.text import folded
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
 from cratemart.plans.staging.feeds import trip_feed
@@ -40,7 +41,7 @@ def assess_vehicles(vehicles: DataFrame, trips: Rows, year: int = CLOSING_DAY.ye
     economy = ratio("metered_km", "metered_litres")
     economy_index = ratio(economy, "km_per_litre")
     cost = pesos(F.col("fuel_cents") + F.col("days_driven") * or_zero(cents("daily_cost")))
-    is_idle = (F.col("status") == OPERATIONAL) & (F.col("trip_count") == 0)
+    is_idle = (folded("status") == OPERATIONAL.upper()) & (F.col("trip_count") == 0)
     finding = F.when(is_idle, "idle").when(economy_index < LOWEST_ECONOMY_INDEX, "thirsty")
     return lookup(vehicles, use, "vehicle_id", dict.fromkeys(use.columns[1:], 0)).select(
         "vehicle_id",

@@ -17,6 +17,6 @@ SELECT vehicle_id, depot_id, model, trip_count, days_driven, km AS distance_km,
        economy / nullif(rated, 0) AS economy_index,
        cost::DECIMAL(18, 2) AS running_cost,
        cost / nullif(km, 0) AS cost_per_km,
-       CASE WHEN status = 'Operativo' AND trip_count = 0 THEN 'idle'
+       CASE WHEN lower(trim(status)) = 'operativo' AND trip_count = 0 THEN 'idle'
             WHEN economy_index < 0.8 THEN 'thirsty' END AS finding
 FROM driven

@@ -1,63 +1,82 @@
-"""The weekly rhythm of the planned routes, and the driving that it adds up to."""
+"""The weekly rhythm that demand asks of the planned routes, and the driving that it adds up to."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.functions.draws import draw
-from cratemart.functions.text import zero_padded
-from cratemart.operators.allocation import choose_by_weight
+from cratemart.functions.dates import in_years, iso_weekday
+from cratemart.functions.text import recode, zero_padded
+from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.operators.lookup import lookup
-from cratemart.operators.stack import labelled
 from cratemart.plans.dimensions.routes import routes_from_raw
 from cratemart.plans.dimensions.sellers import job_profiles, sales_staff
 from cratemart.plans.dimensions.sites import depots_from_raw
-from cratemart.policy import UNKNOWN
-from cratemart.sources.literal import literal_table
+from cratemart.plans.staging.feeds import valid_sales
+from cratemart.plans.staging.masters import with_outlet
+from cratemart.policy import CLOSING_DAY, UNKNOWN
 from cratemart.sources.raw import RawTables
+from cratemart.sources.scratch import materialize
 from cratemart.sources.sink import MartTable
 
 ROUTE_SCHEDULE = MartTable(
     "route_schedule",
     """
     route_code string, route_name string, depot_id bigint, depot_name string, seller_id bigint,
-    seller_type string, frequency string, operating_days string, weekly_visits int,
-    weekly_km double, weekly_hours double
+    seller_type string, weekly_stops double, frequency string, operating_days string,
+    weekly_visits int, weekly_km double, weekly_hours double
     """,
 )
 
-# Each frequency with its planned share of the routes, its visits a week and its choices of days.
-FREQUENCIES = {
-    "Diaria (L-S)": (0.3, 6, ("L-M-M-J-V-S",)),
-    "Interdiaria (L-M-X)": (0.5, 3, ("L-M-V", "M-J-S", "L-X-V")),
-    "Semanal (1 día)": (0.2, 1, ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes")),
-}
+# The frequencies by their runs a week, and the initials of the weekdays from Monday on.
+FREQUENCIES = {0: "Sin demanda", 1: "Semanal", 3: "Interdiaria", 6: "Diaria"}
+WEEKDAYS = "LMXJVSD"
 
+STOPS_PER_RUN = 25
+WEEKS_PER_YEAR = 52
 
-def schedule_routes(routes: DataFrame, depots: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Give every route a name and its days, and total its runs there and back over a week.
 
-    Frequencies go to the routes by their planned shares, and a frequency's choices of days evenly.
-    A route keeps its days when other routes come or go.
+def province_demand(sales: Rows, outlets: DataFrame, year: int) -> DataFrame:
+    """Per province: the year's `stops`, one per outlet and day with sales, and its `weekdays`.
+
+    All seven are listed, the busiest first and the earlier one on a tie.
+    """
+    sold = with_copies(sales).where(in_years("sale_date", year))
+    stops = with_outlet(sold.select("outlet_id", "sale_date").distinct(), outlets, "province_id")
+    ranking = (
+        F.struct((-F.count_if(iso_weekday("sale_date") == day)).alias("rank"), F.lit(day).alias("day"))
+        for day in range(1, 8)
+    )
+    return stops.groupBy("province_id").agg(
+        F.count("*").alias("stops"), F.sort_array(F.array(*ranking))["day"].alias("weekdays")
+    )
+
+
+def schedule_routes(
+    routes: DataFrame, demand: DataFrame, stops_per_run: int = STOPS_PER_RUN
+) -> DataFrame:
+    """Give every route its days, and total its runs there and back over a week.
+
+    The routes to a province share its stops evenly. Each gets the lowest frequency whose runs can
+    make its share, or else the highest, and runs on the province's busiest weekdays.
     """
-    rhythms = literal_table(
-        routes.sparkSession,
-        [
-            ("week", frequency, days, visits, share / len(choices))
-            for frequency, (share, visits, choices) in FREQUENCIES.items()
-            for days in choices
-        ],
-        "cycle string, frequency string, operating_days string, weekly_visits int, weight double",
+    sharing = routes.groupBy("province_id").agg(F.count("*").alias("routes"))
+    shares = sharing.join(demand, "province_id").withColumn(
+        "weekly_stops", F.col("stops") / F.col("routes") / WEEKS_PER_YEAR
     )
-    named = lookup(routes, depots.select("depot_id", "depot_name", "region"), "depot_id")
-    named = lookup(named, sellers.select("seller_id", "seller_type"), "seller_id")
-    chance = draw("rhythm", "depot_id", "slot")
-    runs = 2 * F.col("weekly_visits")
-    return choose_by_weight(labelled(named, cycle="week"), rhythms, "cycle", chance).withColumns(
-        {
-            "route_name": _route_name(),
-            "weekly_km": F.round(runs * F.col("distance_km").cast("double"), 2),
-            "weekly_hours": F.round(runs * F.col("travel_hours").cast("double"), 2),
-        }
+    enough = (F.when(F.col("weekly_stops") <= runs * stops_per_run, runs) for runs in FREQUENCIES)
+    visits = F.col("weekly_visits")
+    days = F.sort_array(F.slice("weekdays", 1, visits))
+    initials = F.transform(days, lambda day: F.substr(F.lit(WEEKDAYS), day, F.lit(1)))
+    return (
+        lookup(routes, shares, "province_id", {"weekly_stops": 0.0})
+        .withColumn("weekly_visits", F.coalesce(*enough, F.lit(max(FREQUENCIES))))
+        .withColumns(
+            {
+                "frequency": recode(visits, FREQUENCIES),
+                "operating_days": F.array_join(initials, "-"),
+                "weekly_km": F.round(2 * visits * F.col("distance_km").cast("double"), 2),
+                "weekly_hours": F.round(2 * visits * F.col("travel_hours").cast("double"), 2),
+            }
+        )
     )
 
 
@@ -68,10 +87,19 @@ def _route_name() -> Column:
     return F.concat(F.lit("Ruta "), F.concat_ws("-", region, number, "province_name"))
 
 
-def route_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each planned route's name and days of the week, with its weekly distance and hours."""
+def route_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = CLOSING_DAY.year,
+    stops_per_run: int = STOPS_PER_RUN,
+) -> DataFrame:
+    """Store how often and on which days each planned route must run to serve last year's demand."""
     raw = RawTables(spark, data_dir)
+    demand = province_demand(valid_sales(raw.invoice_lines), raw.outlets, year)
+    routes = schedule_routes(materialize(routes_from_raw(raw)), demand, stops_per_run)
     staff = sales_staff(raw.employees, raw.master_lists)
-    sellers = staff.join(job_profiles(raw.master_lists), "job_id")
-    schedule = schedule_routes(routes_from_raw(raw), depots_from_raw(raw), sellers)
-    return ROUTE_SCHEDULE.publish(schedule, output_dir)
+    sellers = staff.join(job_profiles(raw.master_lists), "job_id").select("seller_id", "seller_type")
+    depots = depots_from_raw(raw).select("depot_id", "depot_name", "region")
+    named = lookup(lookup(routes, depots, "depot_id"), sellers, "seller_id")
+    return ROUTE_SCHEDULE.publish(named.withColumn("route_name", _route_name()), output_dir)

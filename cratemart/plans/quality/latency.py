@@ -12,6 +12,9 @@ from cratemart.operators.stack import labelled, stack
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import EVENT_FEEDS
 
+# The feeds that the books wait for; notes from the field hold no closing up.
+MONITORED_FEEDS = ("invoice_lines", "stock_moves", "trips", "office_records")
+
 ON_TIME_DAYS = 1
 LAG_QUANTILE = Decimal("0.95")
 
@@ -57,6 +60,8 @@ def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor how late each feed delivers its rows, counting those sent again once."""
     raw = RawTables(spark, data_dir)
     feeds = (
-        arrivals(name, Feed(raw.read(name), key), day) for name, (key, day) in EVENT_FEEDS.items()
+        arrivals(name, Feed(raw.read(name), key), day)
+        for name, (key, day) in EVENT_FEEDS.items()
+        if name in MONITORED_FEEDS
     )
     return measure_latency(stack(feeds))

@@ -1,78 +1,100 @@
-"""How each product's price stands against the rival brands on the same shelf."""
+"""The rivals' prices as noted in the field, and how the company's own stand against them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import month_start
-from cratemart.functions.numbers import or_zero, pesos, ratio
-from cratemart.operators.dedupe import Rows
+from cratemart.functions.numbers import cents, ratio, sums
+from cratemart.functions.text import folded
+from cratemart.operators.checks import warn_each
+from cratemart.operators.dedupe import Feed, Rows
+from cratemart.operators.lookup import lookup
 from cratemart.plans.staging.feeds import valid_sales
-from cratemart.plans.staging.masters import with_outlet
+from cratemart.plans.staging.masters import sum_by_outlet, with_outlet
 from cratemart.sources.raw import RawTables
-from cratemart.sources.sink import MartTable
+from cratemart.sources.scratch import materialize
+from cratemart.sources.sink import BY_YEAR, MartTable, output_folder
 
+RIVAL_PRICES = MartTable(
+    "rival_prices",
+    """
+    price_id bigint, seen_on date, province_id bigint, brand string, category string,
+    litres double, price decimal(12,2), rejected_as string
+    """,
+    folders=BY_YEAR,
+    dated_by="seen_on",
+)
 FACT_COMPETITOR_PRICE = MartTable(
     "fact_competitor_price",
     """
-    month_start date, province_id bigint, sku string, brand string, category string,
-    units bigint, own_price double, rival_brands bigint, competitor_price double,
-    price_gap double, price_index double, price_position string
+    month_start date, province_id bigint, sku string, units bigint, own_price double, basis string,
+    rival_brands bigint, observations bigint, competitor_price double, price_gap double,
+    price_index double, price_position string
     """,
 )
 
-# Prices of brands that the company doesn't carry: what was paid for how many litres.
-OBSERVED_COLUMNS = """
-    month_start date, province_id bigint, category string, brand string, paid decimal(18,2),
-    litres_sold double
-"""
-
 # Within this distance of the rivals' price a product counts as level with them.
 PARITY_BAND = 0.05
 
-SHELF = ("month_start", "province_id", "category")
+# A unit price this many times the year's usual one was noted for a whole case.
+CASE_PRICE_FACTOR = 4
 
+# Products compete with those of their own category and size.
+_ARTICLE = ("category", "litres")
 
-def shelf_prices(sales: Rows, products: DataFrame, outlets: DataFrame) -> DataFrame:
-    """What was paid for how many litres, per month, province and product.
 
-    Products that lack a brand, category or size can't be compared and are left out.
-    """
-    catalogue = products.where(F.col("litres") > 0).select(
-        "sku", F.upper(F.trim("brand")).alias("brand"), "category", "litres"
+def screen_prices(observed: Rows, products: DataFrame) -> DataFrame:
+    """Every noted price with its labels in one spelling, and `rejected_as` if it can't be used."""
+    labels = (folded(label).alias(label) for label in ("brand", "category"))
+    notes = observed.select("price_id", "seen_on", "province_id", *labels, "litres", "price")
+    for label in ("brand", "category"):
+        own = products.select(folded(label).alias(label), F.lit(True).alias(f"own_{label}"))
+        notes = lookup(notes, own.distinct(), label)
+    flaw = (
+        F.when(F.col("brand").isNull(), "no_brand")
+        .when(F.col("own_brand"), "own_brand")
+        .when(F.col("own_category").isNull(), "unlisted_category")
+        .when(~(F.col("litres") > 0).eqNullSafe(True), "bad_size")
+        .when(~(F.col("price") > 0).eqNullSafe(True), "bad_price")
+    )
+    notes = materialize(notes.withColumns({"flaw": flaw, "seen_in": F.year("seen_on")}))
+    # The geometric mean, which a few case prices hardly move.
+    usual = notes.where(F.col("flaw").isNull()).groupBy("seen_in", *_ARTICLE)
+    usual = usual.agg(F.exp(F.avg(F.log("price"))).alias("usual"))
+    for_case = F.round(ratio("price", "usual"), 6) >= CASE_PRICE_FACTOR
+    return lookup(notes, usual, ["seen_in", *_ARTICLE]).withColumn(
+        "rejected_as", F.coalesce("flaw", F.when(for_case, "case_price"))
     )
+
+
+def own_prices(sales: Rows, products: DataFrame, outlets: DataFrame) -> DataFrame:
+    """The `units` and mean net `own_price` per month, province and sku. No sale is left out."""
     sold = sales.select(month_start("sale_date"), "outlet_id", "sku", "quantity", "net_cents")
-    return (
-        with_outlet(sold, outlets, "province_id")
+    prices = (
+        with_outlet(sum_by_outlet(sold, "quantity", "net_cents"), outlets, "province_id")
         .groupBy("month_start", "province_id", "sku")
-        .agg(F.sum("quantity").alias("units"), pesos(F.sum("net_cents")).alias("paid"))
-        .join(catalogue, "sku")
-        .dropna(subset=["brand", *SHELF])
-        .withColumn("litres_sold", F.col("units") * F.col("litres"))
+        .agg(F.sum("quantity").alias("units"), *sums("net_cents"))
+        .withColumn("own_price", ratio("net_cents", "units") / 100)
     )
+    articles = products.select("sku", folded("category").alias("category"), "litres")
+    return lookup(prices, articles, "sku")
 
 
-def compare_with_rivals(own: DataFrame, observed: DataFrame | None = None) -> DataFrame:
-    """Set each product's price against the rivals' price for the same amount of drink.
+def compare_with_rivals(own: DataFrame, screened: DataFrame) -> DataFrame:
+    """Set each own price against that month's mean for rivals of the same category and size.
 
-    A shelf is a category in a province and month, and a product's rivals are all other brands on
-    it, weighted by litres. `own` comes from `shelf_prices`. `observed` adds brands that the company
-    doesn't carry, with the `OBSERVED_COLUMNS`.
+    The `basis` is the same 'province' if anything was noted there, else the whole 'country'.
     """
-    market = own if observed is None else own.unionByName(observed, allowMissingColumns=True)
-    shelf, brand = Window.partitionBy(*SHELF), Window.partitionBy(*SHELF, "brand")
-    # The shelf less the product's own brand leaves its rivals, without pairing products up.
-    paid, litres = (
-        F.sum(amount).over(shelf) - or_zero(F.sum(amount).over(brand))
-        for amount in ("paid", "litres_sold")
-    )
-    rival_brands = F.array_size(F.collect_set("brand").over(shelf)) - 1
-    priced = market.withColumns(
-        {
-            "own_price": ratio("paid", "units"),
-            "rival_brands": rival_brands,
-            "competitor_price": F.when(rival_brands > 0, ratio(paid, litres) * F.col("litres")),
-        }
-    )
+    usable = screened.where(F.col("rejected_as").isNull()).select("*", month_start("seen_on"))
+    for basis, place in (("province", ["province_id"]), ("country", [])):
+        shelf = ["month_start", *_ARTICLE, *place]
+        rivals = F.struct(
+            F.lit(basis).alias("basis"),
+            F.count_distinct("brand").alias("rival_brands"),
+            F.count("*").alias("observations"),
+            (ratio(F.sum(cents("price")), F.count("*")) / 100).alias("competitor_price"),
+        )
+        own = lookup(own, usable.groupBy(*shelf).agg(rivals.alias(basis)), shelf)
     index = ratio("own_price", "competitor_price")
     position = (
         F.when(index.isNull(), "uncontested")
@@ -80,27 +102,29 @@ def compare_with_rivals(own: DataFrame, observed: DataFrame | None = None) -> Da
         .when(index > 1, "dearer")
         .otherwise("cheaper")
     )
-    return priced.dropna(subset="sku").withColumns(
-        {
-            "price_gap": F.col("own_price") - F.col("competitor_price"),
-            "price_index": index,
-            "price_position": position,
-        }
+    return (
+        own.withColumn("rivals", F.coalesce("province", "country"))
+        .select("*", "rivals.*")
+        .fillna(0, ["rival_brands", "observations"])
+        .withColumn("price_gap", F.col("own_price") - F.col("competitor_price"))
+        .withColumns({"price_index": index, "price_position": position})
     )
 
 
+def publish_price_comparison(sales: Rows, raw: RawTables, output_dir: str | None) -> DataFrame:
+    """Store the screened notes, warn about the rejected ones, and store the comparison."""
+    output_dir = output_folder(raw.spark, output_dir)
+    screened = screen_prices(Feed(raw.competitor_prices, "price_id"), raw.products)
+    screened = RIVAL_PRICES.publish(screened, output_dir)
+    rejected = screened.dropna(subset="rejected_as").groupBy("rejected_as").count()
+    warn_each(rejected, "{count} competitor prices are rejected as {rejected_as}")
+    compared = compare_with_rivals(own_prices(sales, raw.products, raw.outlets), screened)
+    return FACT_COMPETITOR_PRICE.publish(compared, output_dir)
+
+
 def competitor_price_fact(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    observed_prices: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each product's price per province and month beside that of its rival brands.
-
-    The rivals are the company's other brands, and those in the Parquet table `observed_prices`.
-    """
+    """Store each product's price per province and month beside that of its rival brands."""
     raw = RawTables(spark, data_dir)
-    own = shelf_prices(valid_sales(raw.invoice_lines), raw.products, raw.outlets)
-    reader = spark.read.schema(OBSERVED_COLUMNS)
-    observed = reader.parquet(observed_prices).dropna() if observed_prices else None
-    return FACT_COMPETITOR_PRICE.publish(compare_with_rivals(own, observed), output_dir)
+    return publish_price_comparison(valid_sales(raw.invoice_lines), raw, output_dir)

@@ -11,6 +11,10 @@ FROM (
     UNION ALL
     SELECT 'office_records', count(DISTINCT record_id), count(*) FROM office_records
     UNION ALL
+    SELECT 'competitor_prices', count(DISTINCT price_id), count(*) FROM competitor_prices
+    UNION ALL
+    SELECT 'outlet_contacts', count(DISTINCT contact_id), count(*) FROM outlet_contacts
+    UNION ALL
     SELECT 'outlets', count(*), count(*) FROM outlets
     UNION ALL
     SELECT 'employees', count(*), count(*) FROM employees

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cratemart.functions.numbers import at_rate, cents, or_zero, pesos
 from cratemart.operators.dedupe import Feed, latest
 from cratemart.operators.lookup import misses
-from cratemart.policy import SALES_TAX_RATE, VOIDED
+from cratemart.policy import CLOSING_DAY, ISSUED, PAID, SALES_TAX_RATE, VOIDED
 from cratemart.sources.scratch import materialize
 
 # The amounts of a sale as the stored tables name them, and the columns that hold them in cents.
@@ -86,6 +86,29 @@ def current_invoices(invoice_headers: DataFrame, *columns: str) -> DataFrame:
     return latest(revisions, ["invoice_id"], "revision").drop("revision")
 
 
+def open_invoices(invoice_headers: DataFrame, day: date, *columns: str) -> DataFrame:
+    """The `invoice_id` and these columns of the invoices that weren't settled or voided by that day.
+
+    From the closing day on, every revision that has come in counts. For an earlier day the state
+    is rebuilt: the first revision holds from `created_on`, a payment from `paid_on` and any other
+    change from its arrival. If none holds yet, the first was lost and the invoice was still open.
+    """
+    if day >= CLOSING_DAY:
+        current = current_invoices(invoice_headers, "status", *columns)
+        return current.where(F.col("status") == ISSUED).drop("status")
+    revision, status = F.col("revision"), F.col("status")
+    dated = F.when(revision == 1, F.col("created_on")).when(status == PAID, F.col("paid_on"))
+    holds = F.coalesce(dated, F.col("received_at").cast("date")) <= day
+    revisions = invoice_headers.where(F.col("created_on") <= day).select(
+        "invoice_id",
+        *columns,
+        (~holds | (status == ISSUED)).alias("is_open"),
+        F.struct(holds, F.when(holds, revision).otherwise(-revision)).alias("precedence"),
+    )
+    standing = latest(revisions, ["invoice_id"], "precedence")
+    return standing.where("is_open").select("invoice_id", *columns)
+
+
 def without_voided(rows: DataFrame, invoice_headers: DataFrame) -> DataFrame:
     """The rows whose invoice has no header, or a highest revision that doesn't void it."""
     is_voided = F.max_by(F.col("status") == VOIDED, "revision").alias("is_voided")

@@ -25,6 +25,8 @@ class RawTables:
     stock_moves = _table("stock_moves")
     trips = _table("trips")
     office_records = _table("office_records")
+    competitor_prices = _table("competitor_prices")
+    outlet_contacts = _table("outlet_contacts")
     outlets = _table("outlets")
     employees = _table("employees")
     vehicles = _table("vehicles")
@@ -40,7 +42,7 @@ class RawTables:
     @property
     def staged_marker(self) -> SharedPath:
         """The file by which a folder promises that its feeds hold no row twice."""
-        return SharedPath(self.spark, posixpath.join(self.data_dir, "_STAGED"))
+        return SharedPath(self.spark, self.data_dir, "_STAGED")
 
     def read(self, name: str) -> DataFrame:
         """A lazy scan of the table."""

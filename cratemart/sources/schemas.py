@@ -1,6 +1,6 @@
 """Declared schemas of the raw tables.
 
-The first five are feeds: they grow every day, deliver some rows late and send some rows twice,
+The first seven are feeds: they grow every day, deliver some rows late and send some rows twice,
 equal in every column. Outlets, employees and vehicles are registers that grow with the business.
 Products, provinces, depots and master lists are short and kept by hand.
 """
@@ -11,6 +11,8 @@ EVENT_FEEDS = {
     "stock_moves": ("move_id", "move_date"),
     "trips": ("trip_id", "trip_date"),
     "office_records": ("record_id", "record_date"),
+    "competitor_prices": ("price_id", "seen_on"),
+    "outlet_contacts": ("contact_id", "contacted_at"),
 }
 
 # The metadata of a feed's key column where its re-sent rows have been dropped already.
@@ -48,6 +50,14 @@ RAW_SCHEMAS = {
         reading struct<water_m3: double, energy_kwh: double, waste_kg: double, co2_ton: double>,
         received_at timestamp_ntz
     """,
+    "competitor_prices": """
+        price_id bigint, seen_on date, province_id bigint, brand string, category string,
+        litres double, price decimal(12,2), received_at timestamp_ntz
+    """,
+    "outlet_contacts": """
+        contact_id bigint, contacted_at timestamp_ntz, outlet_id bigint, employee_id bigint,
+        kind string, outcome string, follow_up_on date, received_at timestamp_ntz
+    """,
     "outlets": """
         outlet_id bigint, name string, province_id bigint, channel_id bigint, segment string,
         signup_date date, active boolean, latitude double, longitude double

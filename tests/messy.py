@@ -75,6 +75,36 @@ def messy_tables(seed):
         "provinces": [_province(dice, n) for n in range(1, 10)],
         "depots": [_depot(dice, n) for n in range(1, 9)],
         "master_lists": _master_lists(dice),
+        "competitor_prices": dice.with_copies([_price(dice, n) for n in range(2000)]),
+        "outlet_contacts": dice.with_copies([_contact(dice, n, invoices) for n in range(400)]),
+    }
+
+
+def _price(dice, number):
+    day = dice.day()
+    return {
+        "price_id": number,
+        "seen_on": day,
+        "province_id": dice.pick(1, 2, 3, 99),
+        "brand": dice.pick("Rival", " RIVAL", "Otra", "otra", "", "nube"),
+        "category": dice.pick("Refrescos", "refrescos", "Té", "Licor"),
+        "litres": dice.pick(0.0, 0.33, 0.33, 2.0, 2.0),
+        "price": dice.money("-1", "0", *["9.5", "10.05", "12"] * 4, "240"),
+        "received_at": dice.arrival(day),
+    }
+
+
+def _contact(dice, number, invoices):
+    day, outlet = invoices[number] if number % 2 else (dice.day(), dice.pick(*range(70)))
+    return {
+        "contact_id": number,
+        "contacted_at": datetime.combine(day, time(dice.choice([0, 9, 23]))),
+        "outlet_id": outlet,
+        "employee_id": dice.pick(1, 2, 3, 999),
+        "kind": dice.pick("Visita", "llamada ", "Mensaje", ""),
+        "outcome": dice.pick("Pedido", "NO ATENDIÓ", " Cobro", "Sin Pedido", "Reclamo", "?", " "),
+        "follow_up_on": dice.after(day),
+        "received_at": dice.arrival(day),
     }
 
 
@@ -252,6 +282,7 @@ def _product(dice, sku):
         "brand": dice.pick("Ríosol", "RÍOSOL", " Ríosol", "Nube", "Palma"),
         "category": dice.pick(*["Refrescos"] * 5, "Té", "Isotónicos", "RTD Café", "Unknown"),
         "litres": dice.pick(0.0, 0.33, 0.33, 2.0, 2.0),
+        "units_per_case": (None, 0, 6, 24)[ord(sku[-1]) % 4],
         "list_price": dice.money("10", "99.99"),
         "unit_cost": dice.money("0", "4.07", "60"),
         "weight": dice.pick(0.0, 0.125, 0.25, -0.125),
