@@ -16,6 +16,7 @@ from cratemart.plans.customers.value import (
     outlet_average_ticket,
     ticket_percentiles_approx,
 )
+from cratemart.plans.dimensions.attributes import star_attribute_build
 from cratemart.plans.dimensions.calendar import dim_calendar
 from cratemart.plans.dimensions.commercial import dim_channel, dim_promotion
 from cratemart.plans.dimensions.fleet import dim_vehicle
@@ -32,7 +33,12 @@ from cratemart.plans.dimensions.workforce import (
     headcount_plan,
 )
 from cratemart.plans.finance.assets import asset_depreciation, dim_fixed_asset
-from cratemart.plans.finance.ledger import expense_postings, ledger_postings, ledger_trial_balance
+from cratemart.plans.finance.ledger import (
+    depreciation_postings,
+    expense_postings,
+    ledger_postings,
+    ledger_trial_balance,
+)
 from cratemart.plans.finance.payroll import fact_payroll
 from cratemart.plans.finance.profit import depot_pnl
 from cratemart.plans.finance.purchases import (
@@ -42,7 +48,9 @@ from cratemart.plans.finance.purchases import (
     supplier_spend,
 )
 from cratemart.plans.finance.receivables import invoice_ageing, receivables_month_end
+from cratemart.plans.finance.taxes import tax_statement
 from cratemart.plans.mart import demo_mart_build, dimension_mart_build, fact_mart_build
+from cratemart.plans.operations.deliveries import invoice_delivery_match
 from cratemart.plans.operations.fleet import fleet_utilisation
 from cratemart.plans.operations.incidents import fact_incidents, incident_summary
 from cratemart.plans.operations.inventory import (
@@ -75,6 +83,7 @@ from cratemart.plans.quality.audits import (
 from cratemart.plans.quality.gate import strict_cast_gate
 from cratemart.plans.quality.keys import foreign_key_report, key_uniqueness_report
 from cratemart.plans.quality.latency import feed_latency
+from cratemart.plans.quality.links import mart_link_check
 from cratemart.plans.quality.rules import data_quality_report
 from cratemart.plans.quality.weights import master_weight_check
 from cratemart.plans.sales.competitors import competitor_price_fact
@@ -83,6 +92,7 @@ from cratemart.plans.sales.facts import fact_sales, sales_fact_basic, sales_star
 from cratemart.plans.sales.force import org_sales_rollup, seller_commission
 from cratemart.plans.sales.invoices import dim_invoice, invoice_schema_conform, invoice_status_merge
 from cratemart.plans.sales.mix import market_share_vs_weight, price_volume_mix
+from cratemart.plans.sales.payments import sales_payment_mix
 from cratemart.plans.sales.promotions import promotion_budget_allocation, promotion_uplift
 from cratemart.plans.sales.refresh import sales_late_refresh
 from cratemart.plans.sales.trends import fiscal_revenue_deseasonalized, sales_time_intelligence
@@ -119,6 +129,7 @@ SUBJECTS = {
         dim_job,
         dim_employee,
         headcount_plan,
+        star_attribute_build,
     ),
     "Sales": (
         competitor_price_fact,
@@ -138,6 +149,7 @@ SUBJECTS = {
         sales_late_refresh,
         fiscal_revenue_deseasonalized,
         sales_time_intelligence,
+        sales_payment_mix,
     ),
     "Finance": (
         asset_depreciation,
@@ -153,6 +165,8 @@ SUBJECTS = {
         fact_purchases,
         invoice_ageing,
         receivables_month_end,
+        depreciation_postings,
+        tax_statement,
     ),
     "Operations": (
         incident_summary,
@@ -166,6 +180,7 @@ SUBJECTS = {
         route_profitability,
         stockout_pareto,
         site_consumption,
+        invoice_delivery_match,
     ),
     "Planning": (
         projection_balancing,
@@ -200,6 +215,7 @@ SUBJECTS = {
         strict_cast_gate,
         key_uniqueness_report,
         foreign_key_report,
+        mart_link_check,
         feed_latency,
         data_quality_report,
         master_weight_check,

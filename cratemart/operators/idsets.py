@@ -24,9 +24,14 @@ def id_union(stacked: DataFrame) -> DataFrame:
     return stacked.groupBy(*stacked.drop("bits").columns).agg(F.bit_or("bits").alias("bits"))
 
 
-def outside_of(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+def outside_of(rows: DataFrame, key: ColumnOrName, ids: DataFrame) -> DataFrame:
     """The rows whose key isn't in the id set."""
-    return rows.join(ids.select("word", "bits"), _holds(key), "left_anti")
+    return rows.join(ids, _holds(ids, key), "left_anti")
+
+
+def inside_of(rows: DataFrame, key: ColumnOrName, ids: DataFrame) -> DataFrame:
+    """The rows whose key is in the id set."""
+    return rows.join(ids, _holds(ids, key), "left_semi")
 
 
 def count_ids(rows: DataFrame, by: Sequence[str], key: str, name: str) -> DataFrame:
@@ -34,13 +39,14 @@ def count_ids(rows: DataFrame, by: Sequence[str], key: str, name: str) -> DataFr
     return id_set(rows, by, key).groupBy(*by).agg(F.sum(F.bit_count("bits")).alias(name))
 
 
-def _holds(key: str) -> Column:
-    return (_word(key) == F.col("word")) & (F.col("bits").bitwiseAND(_bit(key)) != 0)
+def _holds(ids: DataFrame, key: ColumnOrName) -> Column:
+    return (_word(key) == ids["word"]) & (ids["bits"].bitwiseAND(_bit(key)) != 0)
 
 
-def _word(key: str) -> Column:
+def _word(key: ColumnOrName) -> Column:
     return F.shiftright(key, 6)
 
 
-def _bit(key: str) -> Column:
-    return F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+def _bit(key: ColumnOrName) -> Column:
+    place = as_column(key).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.functions.dates import each_month_of
+from cratemart.functions.dates import each_month_of, month_start
 from cratemart.functions.numbers import clamp, money, or_zero
 from cratemart.functions.text import recode, serial_code
 from cratemart.operators.checks import warn_each
@@ -84,13 +84,20 @@ def schedule_depreciation(vehicles: DataFrame, last_year: int = CLOSING_DAY.year
 
 def monthly_depreciation(vehicles: DataFrame, year: int = CLOSING_DAY.year) -> DataFrame:
     """The `charge` of each asset in each `month_start` of the year in which it is written off."""
-    now, before = ((F.lit(year), F.month("month_start") - back) for back in (0, 1))
-    return (
-        _assets(vehicles, year)
-        .select("*", each_month_of(year))
-        .where(_months_used(*now) > _months_used(*before))
-        .withColumn("charge", _accumulated(*now) - _accumulated(*before))
-    )
+    return _charged(_assets(vehicles, year).select("*", each_month_of(year)))
+
+
+def depreciation_charges(vehicles: DataFrame, last_year: int = CLOSING_DAY.year) -> DataFrame:
+    """Like `monthly_depreciation`, for all years from each asset's acquisition to `last_year`."""
+    months = F.sequence(F.lit(0), _months_used(F.lit(last_year)).cast("int"))
+    lives = _assets(vehicles, last_year).withColumn("age", F.explode(months))
+    return _charged(lives.select("*", month_start(F.add_months("acquired_on", "age"))))
+
+
+def _charged(months: DataFrame) -> DataFrame:
+    now, before = ((F.year("month_start"), F.month("month_start") - back) for back in (0, 1))
+    in_use = months.where(_months_used(*now) > _months_used(*before))
+    return in_use.withColumn("charge", _accumulated(*now) - _accumulated(*before))
 
 
 def build_fixed_assets(vehicles: DataFrame, year: int = CLOSING_DAY.year) -> DataFrame:

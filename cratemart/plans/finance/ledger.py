@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratemart.functions.dates import month_start
+from cratemart.functions.dates import date_key, month_start
 from cratemart.functions.numbers import cents, money, pesos, total
-from cratemart.operators.checks import require_none
 from cratemart.operators.dedupe import Rows
 from cratemart.operators.stack import labelled, stack
+from cratemart.plans.finance.assets import check_assets, depreciation_charges
 from cratemart.plans.finance.payroll import final_payslips
 from cratemart.plans.staging.feeds import (
     AMOUNTS,
@@ -18,8 +18,8 @@ from cratemart.plans.staging.feeds import (
     without_voided,
 )
 from cratemart.plans.staging.masters import with_cost
+from cratemart.policy import CLOSING_DAY
 from cratemart.sources.raw import RawTables
-from cratemart.sources.scratch import materialize
 from cratemart.sources.sink import BY_YEAR, MartTable
 
 FACT_LEDGER = MartTable(
@@ -38,6 +38,13 @@ FACT_EXPENSE_LEDGER = MartTable(
     folders=BY_YEAR,
     dated_by="posting_date",
 )
+FACT_DEPRECIATION_LEDGER = MartTable(
+    "fact_depreciation_ledger",
+    """
+    entry_id string, vehicle_id bigint, posting_date date, account string, transaction_type string,
+    cost_centre bigint, debit decimal(18,2), credit decimal(18,2)
+    """,
+)
 
 # The account that a document of each module debits, and the one that it credits.
 ACCOUNTS = {
@@ -46,6 +53,7 @@ ACCOUNTS = {
     "payroll": ("wages", "wages_payable"),
     "trips": ("fuel", "cash"),
     "incidents": ("losses", "cash"),
+    "depreciation": ("depreciation_expense", "accumulated_depreciation"),
 }
 
 
@@ -72,11 +80,16 @@ def _post_for(module: str, rows: DataFrame) -> DataFrame:
     return _post(rows, {debited: F.col("amount_cents")}, {credited: F.col("amount_cents")})
 
 
-def post_invoices(sales: Rows, invoice_headers: DataFrame, products: DataFrame) -> DataFrame:
-    """The non-zero postings of every invoice that has sales and isn't voided.
+def balanced(postings: DataFrame, entry: str) -> DataFrame:
+    """The postings, checked on their way: the job fails rather than hand on an unbalanced entry."""
+    difference = F.sum(F.col("debit") - F.col("credit")).over(Window.partitionBy(entry))
+    complaint = F.format_string(f"the entry with {entry} %s doesn't balance", entry)
+    sound = F.when(F.col("_difference") == 0, True).otherwise(F.raise_error(complaint))
+    return postings.withColumn("_difference", difference).where(sound).drop("_difference")
 
-    Raises `DataError`, before anything is handed on, if an invoice's entry doesn't balance.
-    """
+
+def post_invoices(sales: Rows, invoice_headers: DataFrame, products: DataFrame) -> DataFrame:
+    """The non-zero postings of every invoice that has sales and isn't voided."""
     lines = sales.select("invoice_id", "sale_date", "sku", "quantity", *AMOUNTS.values())
     totals = (
         with_cost(lines, products)
@@ -86,7 +99,7 @@ def post_invoices(sales: Rows, invoice_headers: DataFrame, products: DataFrame)
             *(total(name).alias(name) for name in (*AMOUNTS.values(), "cost_cents")),
         )
     )
-    invoices = materialize(without_voided(totals, invoice_headers))
+    invoices = without_voided(totals, invoice_headers)
     debits = {
         "receivables": payable_cents(),
         "discounts": F.col("gross_cents") - F.col("net_cents"),
@@ -98,9 +111,21 @@ def post_invoices(sales: Rows, invoice_headers: DataFrame, products: DataFrame)
         "itbis_payable": F.col("itbis_cents"),
         "inventory": F.col("cost_cents"),
     }
-    unbalanced = invoices.where(sum(debits.values()) != sum(credits.values()))
-    require_none(unbalanced, "the entry of invoice {invoice_id} doesn't balance")
-    return _post(invoices, debits, credits).where(F.col("posted_cents") != 0)
+    postings = _post(invoices, debits, credits).where(F.col("posted_cents") != 0)
+    return balanced(postings.select(*FACT_LEDGER.schema.names), "invoice_id")
+
+
+def post_depreciation(charges: DataFrame) -> DataFrame:
+    """One entry of two rows for each monthly `charge` of a vehicle, at the end of its month."""
+    entries = charges.where(F.col("charge") != 0).select(
+        F.concat_ws("-", F.lit("DEP"), "vehicle_id", date_key("month_start")).alias("entry_id"),
+        "vehicle_id",
+        F.last_day("month_start").alias("posting_date"),
+        F.lit("Depreciación").alias("transaction_type"),
+        F.col("depot_id").alias("cost_centre"),
+        cents("charge").alias("amount_cents"),
+    )
+    return balanced(_post_for("depreciation", entries), "entry_id")
 
 
 def post_expenses(purchases: Rows, payslips: Rows, trips: Rows, incidents: Rows) -> DataFrame:
@@ -177,6 +202,19 @@ def expense_postings(
     return FACT_EXPENSE_LEDGER.publish(postings, output_dir)
 
 
+def depreciation_postings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_year: int = CLOSING_DAY.year,
+) -> DataFrame:
+    """Post the fleet's depreciation to the ledger by vehicle, month and depot, and store it."""
+    vehicles = RawTables(spark, data_dir).vehicles
+    check_assets(vehicles)
+    postings = post_depreciation(depreciation_charges(vehicles, last_year))
+    return FACT_DEPRECIATION_LEDGER.publish(postings, output_dir)
+
+
 def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each month over sales, purchases, payroll and fuel."""
     raw = RawTables(spark, data_dir)

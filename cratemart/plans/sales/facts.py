@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from cratemart.functions.dates import date_key
 from cratemart.functions.numbers import pesos
 from cratemart.operators.dedupe import Rows, with_copies
-from cratemart.operators.lookup import hot_keys, lookup, salted_lookup
+from cratemart.operators.lookup import lookup
 from cratemart.plans.staging.feeds import (
     AMOUNTS,
     amounts_in_pesos,
-    current_invoices,
     line_feed,
     rejected_lines,
     valid_sales,
+    with_invoice,
 )
 from cratemart.plans.staging.masters import entries, with_channel, with_cost, with_outlet
 from cratemart.policy import FLAT_NET_RATE, NO_PROMOTION, SALES_TAX_RATE, UNKNOWN
@@ -80,13 +80,12 @@ def build_sales_fact(
     """
     links = ("invoice_id", "outlet_id", "seller_id", "depot_id", "route_id", "sku", "promo_id")
     lines = with_copies(sales).select("line_id", "sale_date", *links, "quantity", *AMOUNTS.values())
-    statuses = current_invoices(invoice_headers, "status").toDF("invoice_id", "invoice_status")
-    huge = hot_keys(lines, "invoice_id")
-    facts = salted_lookup(lines, statuses, "invoice_id", huge, "line_id", drop_copies=True)
+    facts = with_invoice(lines, invoice_headers, "status")
     facts = with_cost(with_outlet(facts, outlets, "channel_id", "province_id"), products)
     return facts.withColumns(
         {
             **amounts_in_pesos(),
+            "invoice_status": F.col("status"),
             "time_id": date_key("sale_date"),
             "discount": pesos(F.col("gross_cents") - F.col("net_cents")),
             "cost": pesos("cost_cents"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.numbers import at_rate, cents, or_zero, pesos
 from cratemart.operators.dedupe import Feed, latest
-from cratemart.operators.lookup import misses
+from cratemart.operators.lookup import hot_keys, misses, salted_lookup
 from cratemart.policy import CLOSING_DAY, ISSUED, PAID, SALES_TAX_RATE, VOIDED
 from cratemart.sources.scratch import materialize
 
@@ -43,11 +43,19 @@ def valid_sales(invoice_lines: DataFrame) -> Feed:
     `net_cents` is `gross_cents` less the discount. The excise tax `isc_cents` and the sales tax
     `itbis_cents` are both levied on that net. Each is whole cents, as on the printed invoice.
     """
+    return _with_amounts(line_feed(invoice_lines).where(reduce(and_, _sale_rules().values())))
+
+
+def sales_and_returns(invoice_lines: DataFrame) -> Feed:
+    """Like `valid_sales`, with the returns too: their quantities and amounts are negative."""
+    rules = _sale_rules() | {"bad_quantity": F.col("quantity") != 0}
+    return _with_amounts(line_feed(invoice_lines).where(reduce(and_, rules.values())))
+
+
+def _with_amounts(lines: Feed) -> Feed:
     discount, excise = (or_zero(F.col(rate).cast("double")) for rate in ("discount_pct", "isc_pct"))
     return (
-        line_feed(invoice_lines)
-        .where(reduce(and_, _sale_rules().values()))
-        .derive(gross_cents=F.col("quantity") * cents("unit_price"))
+        lines.derive(gross_cents=F.col("quantity") * cents("unit_price"))
         .derive(net_cents=at_rate("gross_cents", 1 - discount))
         .derive(
             isc_cents=at_rate("net_cents", excise),
@@ -109,6 +117,18 @@ def open_invoices(invoice_headers: DataFrame, day: date, *columns: str) -> DataF
     return standing.where("is_open").select("invoice_id", *columns)
 
 
+def with_invoice(lines: DataFrame, invoice_headers: DataFrame, *columns: str) -> DataFrame:
+    """Each line once, with these columns of its invoice's highest revision, in a single shuffle."""
+    invoices, huge = current_invoices(invoice_headers, *columns), hot_keys(lines, "invoice_id")
+    return salted_lookup(lines, invoices, "invoice_id", huge, "line_id", drop_copies=True)
+
+
+def with_standing_invoice(lines: DataFrame, invoice_headers: DataFrame, *columns: str) -> DataFrame:
+    """Like `with_invoice`, with the `status` too, and without the lines of voided invoices."""
+    joined = with_invoice(lines, invoice_headers, "status", *columns)
+    return joined.where(~F.col("status").eqNullSafe(VOIDED))
+
+
 def without_voided(rows: DataFrame, invoice_headers: DataFrame) -> DataFrame:
     """The rows whose invoice has no header, or a highest revision that doesn't void it."""
     is_voided = F.max_by(F.col("status") == VOIDED, "revision").alias("is_voided")

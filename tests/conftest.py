@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from cratemart.catalog import JOBS
 from cratemart.session import build_session
+from cratemart.sources.schemas import EVENT_FEEDS
 from tests.messy import messy_tables
-from tests.support import reshuffle, write_tables
+from tests.support import reshuffle, rows_of, write_tables
 
-FEEDS = ("invoice_lines", "invoice_headers", "stock_moves", "trips", "office_records")
+FEEDS = ("invoice_headers", *EVENT_FEEDS)
 REGISTERS = ("outlets", "employees", "vehicles")
 
 
@@ -60,6 +62,12 @@ def data_dir(spark, tmp_path):
     return lambda **tables: write_tables(tmp_path / "raw", **tables)
 
 
+@pytest.fixture
+def report(spark, data_dir):
+    """Runs the named job on the given rows, and returns its result as sorted tuples."""
+    return lambda name, **tables: rows_of(JOBS[name](spark, data_dir(**tables)))
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     """A folder that doesn't exist yet."""

@@ -1,8 +1,7 @@
 """The entry points that build many tables, and the command line."""
 
 import inspect
-from datetime import date, datetime
-from decimal import Decimal
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,10 +10,8 @@ from py4j.protocol import Py4JJavaError
 from cratemart.catalog import JOBS
 from cratemart.cli import main
 from cratemart.plans import mart
-from cratemart.plans.customers.interactions import outlet_interaction_fact
-from cratemart.plans.sales.competitors import FACT_COMPETITOR_PRICE, OBSERVED_COLUMNS
-from cratemart.sources.literal import literal_table
-from tests.support import assert_same, header, rows_of, sale
+from cratemart.plans.quality.links import MART_ORPHANS, mart_link_check
+from tests.support import assert_same, parquet_files, rows_of, sale
 
 DEPENDENCIES = {
     "warehouse": ["plant"],
@@ -86,53 +83,42 @@ def test_the_fact_mart_holds_what_the_single_jobs_give(spark, datasets, output_d
         assert_same(spark.read.parquet(f"{output_dir}/{table}"), expected)
 
 
-def test_interactions_tell_the_story_of_an_invoice(spark, data_dir):
-    def revision(invoice, number, status, day, **columns):
-        return header(invoice, number, status, datetime(2025, 3, day, 9), outlet_id=1, **columns)
-
-    folder = data_dir(
-        invoice_headers=[
-            revision(1, 1, "Emitida", 1, due_on=date(2025, 3, 20)),
-            *[revision(1, 2, "Pagada", 9, payment_means="Cheque", paid_on=date(2025, 3, 8))] * 2,
-            revision(1, 4, "Emitida", 25, due_on=date(2025, 3, 20)),
-            revision(2, 1, "Pagada", 2),
-            revision(2, 2, "Anulada", 3),
-            header(3, 1, "Pagada", datetime(2025, 3, 1)),
-        ],
-        outlets=[{"outlet_id": 1, "province_id": 5}],
-        employees=[
-            {"employee_id": n, "province_id": n, "job_id": 1, "status": "Activo"} for n in (5, 6)
-        ],
-        master_lists=[{"entry_id": 1, "list_name": "job", "name": "Vendedor"}],
-    )
-    contacts = outlet_interaction_fact(spark, folder)
-    assert rows_of(contacts.drop("outlet_id", "province_id")) == [
-        (1, 1, 5, date(2025, 3, 1), "visit", "ordered", None),
-        (1, 2, 5, date(2025, 3, 8), "visit", "paid", None),
-        (1, 4, 5, date(2025, 3, 25), "call", "payment_bounced", date(2025, 3, 25)),
-        (2, 1, 5, date(2025, 3, 2), "visit", "ordered_and_paid", None),
-        (2, 2, 5, date(2025, 3, 3), "call", "cancelled", None),
-    ]
-
-
-def test_observed_prices_of_other_brands_count_as_rivals(spark, data_dir, output_dir, tmp_path):
-    may = date(2025, 5, 1)
-    folder = data_dir(
-        invoice_lines=[sale(1, may, outlet_id=1, sku="A")],
-        outlets=[{"outlet_id": 1, "province_id": 5}],
-        products=[{"sku": "A", "brand": "Own", "category": "Agua", "litres": 2.0}],
+def test_the_link_check_builds_what_is_missing_and_counts_what_a_join_would_lose(
+    spark, data_dir, output_dir, caplog
+):
+    day = date(2025, 5, 1)
+    lines = [sale(n, day, sku=sku) for n, sku in enumerate(["A", "a", "a", "Z", None])]
+    JOBS["fact_sales"](spark, data_dir(invoice_lines=lines), output_dir)
+    stored = parquet_files(output_dir)
+
+    folder = data_dir(invoice_lines=lines[:1], products=[{"sku": "A"}])
+    links = {row[:2]: row[2:] for row in rows_of(mart_link_check(spark, folder, output_dir))}
+    assert len(links) == 32
+    assert links["fact_sales", "sku"] == (5, 1, 3, 2, False)
+    assert links["fact_sales", "sale_date"] == (5, 0, 0, 0, True)
+    assert links["production_plan", "month_start"] == (12, 0, 12, 12, False)
+    assert links["dim_route", "seller_id"] == (0, 0, 0, 0, True)
+    orphans = MART_ORPHANS.read(spark, output_dir).where("column_name = 'sku'")
+    assert rows_of(orphans) == [("fact_sales", "sku", "Z", 1), ("fact_sales", "sku", "a", 2)]
+    assert "fact_sales.sku has 3 orphan rows" in caplog.text
+    assert stored.items() < parquet_files(output_dir).items()
+
+
+def test_attributes_are_totalled_with_their_nulls(report):
+    day = date(2025, 5, 1)
+    found = report(
+        "star_attribute_build",
+        products=[{"sku": "A", "litres": 0.7}, {"sku": "B", "litres": 0.695}, {"sku": "C"}],
+        invoice_lines=[sale(n, day, sku=sku) for n, sku in enumerate("AABz")],
+        employees=[{"employee_id": 1, "job_id": 9, "province_id": 5}],
+        provinces=[{"province_id": 5, "name": "Salinas"}],
     )
-    seen = [(may, 5, "Agua", "Other", Decimal(40), 10.0), (may, 5, "Agua", "Unpriced", None, 9.0)]
-    observed = str(tmp_path / "observed")
-    literal_table(spark, seen, OBSERVED_COLUMNS).write.parquet(observed)
-
-    def compared(*options):
-        main(["competitor_price_fact", folder, "--output-dir", output_dir, *options])
-        stored = FACT_COMPETITOR_PRICE.read(spark, output_dir)
-        return rows_of(stored.select("rival_brands", "competitor_price", "price_position"))
-
-    assert compared() == [(0, None, "uncontested")]
-    assert compared("--observed-prices", observed) == [(1, 8.0, "dearer")]
+    assert {row[1:] for row in found if row[1] in ("litres", "job_id", "province_id")} == {
+        ("litres", "0.70", 2, 30),
+        ("litres", None, 1, 0),
+        ("job_id", None, 1, 0),
+        ("province_id", "5", 1, 0),
+    }
 
 
 def test_the_readme_says_what_every_job_does():

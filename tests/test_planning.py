@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
@@ -13,9 +13,10 @@ from cratemart.catalog import JOBS
 from cratemart.plans.dimensions.routes import dim_route
 from cratemart.plans.planning.balancing import projection_balancing
 from cratemart.plans.planning.goals import goal_probability
-from cratemart.plans.planning.schedule import FREQUENCIES, route_schedule
+from cratemart.plans.planning.schedule import province_demand, route_schedule, schedule_routes
 from cratemart.plans.planning.territory import outlet_segment_allocation, outlet_weighted_allocation
 from cratemart.plans.sales.promotions import PROMOTION_BUDGETS, promotion_budget_allocation
+from cratemart.sources.literal import literal_table
 from tests.support import query_rows, rows_of, sale
 
 
@@ -95,7 +96,7 @@ def test_segments_follow_their_channels_weights_and_clusters_their_segment(spark
 
 
 @pytest.mark.parametrize("dataset", ["sf0.1", "messy", "empty"])
-def test_every_route_is_named_and_scheduled_by_the_planned_mix(spark, datasets, dataset):
+def test_every_route_is_named_and_its_driving_totalled(spark, datasets, dataset):
     folder = datasets[dataset]
     routes = {route.route_code: route for route in dim_route(spark, folder).collect()}
     regions = dict(query_rows(folder, "SELECT depot_id, region FROM dim_depot", ["dim_depot"]))
@@ -109,13 +110,29 @@ def test_every_route_is_named_and_scheduled_by_the_planned_mix(spark, datasets,
         runs = 2 * row.weekly_visits
         weekly = [one_way and runs * one_way for one_way in (route.distance_km, route.travel_hours)]
         assert [row.weekly_km, row.weekly_hours] == pytest.approx(weekly)
-    shares = {
-        (frequency, days, visits): share / len(choices)
-        for frequency, (share, visits, choices) in FREQUENCIES.items()
-        for days in choices
-    }
-    rhythms = Counter((row.frequency, row.operating_days, row.weekly_visits) for row in schedule)
-    assert_shares(rhythms, shares)
+
+
+def test_routes_run_as_often_as_their_share_of_the_stops_needs(spark):
+    monday = date(2024, 1, 1)
+    weekdays = {1: [4], 2: [1, 1, 5], 3: [0, 2, 4, 6], 4: [0, 3]}
+    sold = [
+        (outlet, monday + timedelta(7 * week + day))
+        for outlet, days in weekdays.items()
+        for week in range(52)
+        for day in days
+    ]
+    sales = literal_table(spark, sold, "outlet_id bigint, sale_date date")
+    outlets = spark.range(9).selectExpr("id AS outlet_id", "id AS province_id")
+    planned = [(province, 10.0, 0.5) for province in (1, 2, 3, 4, 4, 5)]
+    routes = literal_table(spark, planned, "province_id int, distance_km float, travel_hours float")
+    schedule = schedule_routes(routes, province_demand(sales, outlets, 2024), stops_per_run=1)
+    assert rows_of(schedule.select("province_id", "frequency", "operating_days", "weekly_km")) == [
+        (1, "Semanal", "V", 20.0),
+        (2, "Interdiaria", "L-M-S", 60.0),
+        (3, "Diaria", "L-M-X-J-V-D", 120.0),
+        *[(4, "Semanal", "L", 20.0)] * 2,
+        (5, "Sin demanda", None, 0.0),
+    ]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "messy", "empty"])

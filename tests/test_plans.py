@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cratemart.catalog import JOBS
 from cratemart.operators.dedupe import Feed, latest
 from cratemart.operators.lookup import hot_keys, lookup, misses, salted_lookup
+from cratemart.plans.sales.facts import build_sales_fact, build_star_extract
+from cratemart.plans.staging.feeds import valid_sales
+from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
 from tests.support import final_plan, rows_of
 
@@ -50,6 +53,42 @@ def test_salting_evens_out_the_tasks_and_changes_no_row(spark, hot_key):
     assert rows_of(joined) == rows_of(lookup(lines, names, "key"))
 
 
+@pytest.mark.parametrize("builder", ["fact", "extract"])
+def test_the_largest_account_is_split_where_lines_meet_outlets(spark, datasets, configure, builder):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "12k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
+    raw = RawTables(spark, datasets["sf0.1"])
+    sales = valid_sales(raw.invoice_lines)
+    if builder == "fact":
+        rows = build_sales_fact(sales, raw.invoice_headers, raw.outlets, raw.products)
+    else:
+        rows = build_star_extract(sales, raw)
+    plan = final_plan(rows.agg(F.max(F.hash(*rows.columns))))
+    assert re.search(r"Join\(skew=true\) \[outlet_id", plan)
+
+
+def test_the_sales_fact_is_shuffled_once_before_it_is_laid_out(spark, datasets):
+    raw = RawTables(spark, datasets["sf0.001"])
+    sales = valid_sales(raw.invoice_lines)
+    plan = final_plan(build_sales_fact(sales, raw.invoice_headers, raw.outlets, raw.products))
+    above_the_lines = plan[: plan.index("FileScan parquet [line_id")]
+    assert above_the_lines.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["scenario_pnl", "price_volume_mix", "ticket_percentiles_approx"])
+def test_a_report_sums_by_outlet_before_it_looks_the_outlet_up(spark, datasets, name):
+    plan = final_plan(JOBS[name](spark, datasets["sf0.001"]))
+    below_the_join = plan[plan.index("Join [outlet_id") :]
+    assert re.search(r"keys=\[[^\]]*outlet_id.*partial_sum", below_the_join)
+
+
 def test_rows_are_summed_before_they_are_shuffled_to_find_misses(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     totals = spark.range(100).selectExpr("id AS key").groupBy("key").count()
