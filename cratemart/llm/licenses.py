@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,16 +90,17 @@ def _words(text: str) -> tuple[tuple[str, ...], list[tuple[int, int]]]:
 
 
 def _compressor(dictionary: Sequence[str]) -> "zstandard.ZstdCompressor":
-    """Set to find short matches, and to leave literals raw: coding them would drown a name's gain."""
+    """Set to try every place, so that even the few bytes of a license's name are found."""
     raw = zstandard.ZstdCompressionDict(_encoded(dictionary), zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, window_log=17, hash_log=14, min_match=5
+        strategy=zstandard.STRATEGY_BTOPT, window_log=17, hash_log=11, chain_log=11, min_match=6
     )
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
 def _encoded(words: Sequence[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
+    """Six hashed bytes a word. Spelling can't be compressed then, only shared wording."""
+    return b"".join(xxhash.xxh3_64_digest(word.encode())[:6] for word in words)
 
 
 class LicenseScanner:
@@ -166,7 +168,7 @@ class LicenseScanner:
 
     def _align(self, wording: Sequence[str], block: list[str]) -> tuple[int, int, dict] | None:
         """The stretch around the longest common run, if it has enough of the wording."""
-        if len(wording) <= _NAME_WORDS and _encoded(wording) not in _encoded(block):
+        if len(wording) <= _NAME_WORDS and f" {' '.join(wording)} " not in f" {' '.join(block)} ":
             return None
         anchor = difflib.SequenceMatcher(None, block, wording, False).find_longest_match()
         slack = 0 if anchor.size == len(wording) else _LONGEST_INSERTION
