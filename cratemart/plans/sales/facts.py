@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import date_key
@@ -46,7 +46,11 @@ FACT_SALES = MartTable(
     dated_by="sale_date",
 )
 SALES_QUARANTINE = MartTable(
-    "sales_quarantine", f"{RAW_SCHEMAS['invoice_lines']}, reason string", may_be_empty=True
+    "sales_quarantine",
+    f"{RAW_SCHEMAS['invoice_lines']}, reason string",
+    folders=BY_YEAR,
+    dated_by="sale_date",
+    may_be_empty=True,
 )
 SALES_EXTRACT = MartTable(
     "sales_star_extract",
@@ -136,12 +140,13 @@ def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None
         facts = build_sales_fact(valid_sales(lines), raw.invoice_headers, raw.outlets, raw.products)
         return FACT_SALES.write(facts, output_dir)
 
-    scan = Observation()
-    rejected = rejected_lines(lines.observe(scan, F.count("*").alias("lines")))
-    written, quarantined = side_by_side(
-        spark, store_sales, lambda: SALES_QUARANTINE.write(rejected, output_dir)
+    # Counting a Parquet table reads none of its columns.
+    written, quarantined, read = side_by_side(
+        spark,
+        store_sales,
+        lambda: SALES_QUARANTINE.write(rejected_lines(lines), output_dir),
+        lines.count,
     )
-    read = scan.get["lines"]
     log.info(
         "fact_sales: %d lines read, %d repeated, %d quarantined, %d written",
         read,

@@ -26,7 +26,7 @@ def add_sales(invoice_lines: DataFrame, raw: RawTables, output_dir: str) -> list
     """
     sales = FACT_SALES.unstored(valid_sales(invoice_lines).rows, "line_id", output_dir)
     facts = build_sales_fact(sales, raw.invoice_headers, raw.outlets, raw.products)
-    return FACT_SALES.append(facts, output_dir)
+    return [date(year, month, 1) for year, month in FACT_SALES.append(facts, output_dir)]
 
 
 def sales_late_refresh(

@@ -3,15 +3,15 @@
 import logging
 import os
 import posixpath
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cratemart.functions.dates import month_start
 from cratemart.operators.conform import enforce
 from cratemart.sources.files import SharedPath, draft_folder
 from cratemart.sources.scratch import fresh_folder
@@ -99,41 +99,43 @@ class MartTable:
         return self.read(rows.sparkSession, output_dir)
 
     def unstored(self, arrivals: DataFrame, key: str, output_dir: str) -> DataFrame:
-        """The arrivals whose `key` a table by month doesn't hold yet.
+        """The arrivals whose `key` a table by date doesn't hold yet.
 
-        A copy has its original's date, so only the arrivals' own months are searched.
+        A copy has its original's date, so only the arrivals' own folders are searched.
         """
         spark = arrivals.sparkSession
         if not self.exists(spark, output_dir):
             return arrivals
-        months, lowest, highest = arrivals.agg(
-            F.collect_set(month_start(self.dated_by)), F.min(key), F.max(key)
+        periods, lowest, highest = arrivals.agg(
+            F.collect_set(F.concat_ws("-", *self._periods())), F.min(key), F.max(key)
         ).first()
-        near = F.make_date("year", "month", F.lit(1)).isin(months) & F.col(key).between(lowest, highest)
-        return arrivals.join(self._scan(spark, output_dir).where(near).select(key), key, "left_anti")
+        stored = self._scan(spark, output_dir).where(F.concat_ws("-", *self.folders).isin(periods))
+        keys = stored.where(F.col(key).between(lowest, highest)).select(key)
+        return arrivals.join(keys, key, "left_anti")
 
-    def append(self, rows: DataFrame, output_dir: str) -> list[date]:
-        """Add rows to a table by month, in files of their own, and return the months that gained.
+    def append(self, rows: DataFrame, output_dir: str) -> list[tuple[int, ...]]:
+        """Add rows to a table by date, in files of their own, and return the periods that gained.
 
         Each file appears whole, so a load that stopped is completed by adding what is `unstored`.
         """
-        spark = rows.sparkSession
+        spark, table = rows.sparkSession, posixpath.join(output_dir, self.name)
         with draft_folder(spark, output_dir) as draft:
             row_count = _write_counted(self._laid_out(rows), draft, self.folders)
-            files = SharedPath(spark, draft).find("year=*/month=*/part-*")
+            files = SharedPath(spark, draft).find("*/" * len(self.folders) + "part-*")
             for file in files:
-                SharedPath(spark, draft, file).move_to(SharedPath(spark, output_dir, self.name, file))
-        SharedPath(spark, output_dir, self.name, "_SUCCESS").touch()
-        log.info("added %d rows to %s", row_count, posixpath.join(output_dir, self.name))
-        levels = ([int(name.split("=")[1]) for name in file.split("/")[:2]] for file in files)
-        return sorted({date(year, month, 1) for year, month in levels})
+                SharedPath(spark, draft, file).move_to(SharedPath(spark, table, file))
+        SharedPath(spark, table, "_SUCCESS").touch()
+        log.info("added %d rows to %s", row_count, table)
+        return sorted({tuple(map(int, re.findall(r"=(-?\d+)/", file))) for file in files})
+
+    def _periods(self) -> list[Column]:
+        return [F.extract(F.lit(part), self.dated_by).alias(part) for part in self.folders]
 
     def _scan(self, spark: SparkSession, output_dir: str) -> DataFrame:
         columns = ", ".join([self.columns, *(f"{part} int" for part in self.folders)])
         return spark.read.schema(columns).parquet(posixpath.join(output_dir, self.name))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        parts = (F.extract(F.lit(part), self.dated_by).alias(part) for part in self.folders)
-        laid_out = enforce(rows, self.schema).select("*", *parts)
+        laid_out = enforce(rows, self.schema).select("*", *self._periods())
         # A file per task and year is few enough to do without a shuffle; one per month isn't.
         return laid_out.hint("rebalance", *self.folders) if self.folders == BY_MONTH else laid_out
