@@ -64,13 +64,14 @@ def test_a_receivable_is_overdue_only_after_its_due_date(report):
         header(1, 2, "Pagada", NOON, paid_on=date(2025, 3, 31), **terms),
         header(2, 1, "Pagada", NOON, paid_on=date(2024, 1, 1), **terms),
         header(3, 1, "Emitida", NOON, payment_type="Contado"),
+        header(4, 1, "Emitida", datetime(2025, 3, 31), **terms),
     ]
     months = report("receivables_month_end", invoice_headers=headers, invoice_lines=[sale(1, JAN)])
     assert months[47:51] == [
         (date(2024, 12, 31), 0, 0, 0, 0, None),
         (date(2025, 1, 31), 1, 10, 0, 1, 0.0),
         (date(2025, 2, 28), 1, 10, 10, 0, None),
-        (date(2025, 3, 31), 0, 0, 0, 1, 89.0),
+        (date(2025, 3, 31), 1, 0, 0, 1, 89.0),
     ]
 
 
