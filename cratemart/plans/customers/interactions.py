@@ -58,8 +58,8 @@ def build_interactions(
     following = F.lead("interaction_date").over(Window.partitionBy("outlet_id").orderBy(key[1]))
     days = with_outlet(days.withColumn("next_contact_on", following), outlets, "province_id")
     invoices = current_invoices(invoice_headers, "outlet_id", "created_on", "status")
-    billed = invoices.where(F.col("status") != VOIDED).select("outlet_id", "created_on", F.lit(True))
-    days = lookup(days, billed.toDF(*key, "invoiced").distinct(), key)
+    billed = invoices.where(F.col("status") != VOIDED).select("outlet_id", "created_on").distinct()
+    days = lookup(days, billed.toDF(*key).withColumn("invoiced", F.lit(True)), key)
 
     rows = contacts.select(
         "contact_id",

@@ -4,7 +4,8 @@ WITH contacts AS (
     FROM outlet_contacts
     WHERE contacted_at::DATE <= DATE '2025-12-31'
 ), followed AS (
-    SELECT *, (SELECT min(day) FROM contacts n WHERE n.outlet_id = c.outlet_id AND n.day > c.day) AS done
+    SELECT *, (SELECT min(day) FROM contacts n
+               WHERE n.outlet_id = c.outlet_id AND n.day > c.day) AS done
     FROM contacts c
 )
 SELECT contact_id, contacted_at, day AS interaction_date, outlet_id, o.province_id, employee_id,

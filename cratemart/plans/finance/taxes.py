@@ -26,7 +26,10 @@ def state_taxes(lines: Rows, invoice_headers: DataFrame) -> DataFrame:
         "isc_cents",
         "itbis_cents",
     )
-    taxes = {"ITBIS": (F.lit(SALES_TAX_RATE), "itbis_cents"), "ISC": (F.col("isc_rate"), "isc_cents")}
+    taxes = {
+        "ITBIS": (F.lit(SALES_TAX_RATE), "itbis_cents"),
+        "ISC": (F.col("isc_rate"), "isc_cents"),
+    }
     each_tax = (
         F.struct(F.lit(tax), rate.cast("decimal(5,4)").alias("rate"), F.col(amount).alias("amount"))
         for tax, (rate, amount) in taxes.items()

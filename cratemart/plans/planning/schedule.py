@@ -41,10 +41,8 @@ def province_demand(sales: Rows, outlets: DataFrame, year: int) -> DataFrame:
     """
     sold = with_copies(sales).where(in_years("sale_date", year))
     stops = with_outlet(sold.select("outlet_id", "sale_date").distinct(), outlets, "province_id")
-    ranking = (
-        F.struct((-F.count_if(iso_weekday("sale_date") == day)).alias("rank"), F.lit(day).alias("day"))
-        for day in range(1, 8)
-    )
+    busy = {day: F.count_if(iso_weekday("sale_date") == day) for day in range(1, 8)}
+    ranking = (F.struct(-count, F.lit(day).alias("day")) for day, count in busy.items())
     return stops.groupBy("province_id").agg(
         F.count("*").alias("stops"), F.sort_array(F.array(*ranking))["day"].alias("weekdays")
     )
@@ -99,7 +97,8 @@ def route_schedule(
     demand = province_demand(valid_sales(raw.invoice_lines), raw.outlets, year)
     routes = schedule_routes(materialize(routes_from_raw(raw)), demand, stops_per_run)
     staff = sales_staff(raw.employees, raw.master_lists)
-    sellers = staff.join(job_profiles(raw.master_lists), "job_id").select("seller_id", "seller_type")
+    profiles = job_profiles(raw.master_lists)
+    sellers = staff.join(profiles, "job_id").select("seller_id", "seller_type")
     depots = depots_from_raw(raw).select("depot_id", "depot_name", "region")
     named = lookup(lookup(routes, depots, "depot_id"), sellers, "seller_id")
     return ROUTE_SCHEDULE.publish(named.withColumn("route_name", _route_name()), output_dir)

@@ -130,7 +130,8 @@ def mart_link_check(spark: SparkSession, data_dir: str, output_dir: str | None =
     report = literal_table(spark, links, "table_name string, column_name string")
     report = lookup(report, counts, _LINK, dict.fromkeys(counts.columns[2:], 0))
     report = report.withColumn("intact", F.col("orphan_rows") == 0)
-    warn_each(report.where("NOT intact"), "{table_name}.{column_name} has {orphan_rows} orphan rows")
+    broken = report.where(~F.col("intact"))
+    warn_each(broken, "{table_name}.{column_name} has {orphan_rows} orphan rows")
     return report
 
 

@@ -1,6 +1,7 @@
 -- uses: sales
 WITH plausible AS (
-    SELECT *, price / exp(avg(ln(price)) OVER (PARTITION BY year(seen_on), category, litres)) AS times
+    SELECT *,
+           price / exp(avg(ln(price)) OVER (PARTITION BY year(seen_on), category, litres)) AS times
     FROM (SELECT DISTINCT * REPLACE (upper(trim(brand)) AS brand, upper(trim(category)) AS category)
           FROM competitor_prices) c
     WHERE brand <> '' AND litres > 0 AND price > 0

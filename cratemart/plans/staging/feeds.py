@@ -95,7 +95,7 @@ def current_invoices(invoice_headers: DataFrame, *columns: str) -> DataFrame:
 
 
 def open_invoices(invoice_headers: DataFrame, day: date, *columns: str) -> DataFrame:
-    """The `invoice_id` and these columns of the invoices that weren't settled or voided by that day.
+    """The `invoice_id` and these columns of the invoices that were still open on that day.
 
     From the closing day on, every revision that has come in counts. For an earlier day the state
     is rebuilt: the first revision holds from `created_on`, a payment from `paid_on` and any other

@@ -59,7 +59,7 @@ class ChangeLog:
         return max(following, key=lambda batch: batch.number, default=Batch(FIRST_VERSION))
 
     def append(self, changes: DataFrame, batch: Batch) -> None:
-        """Store the changes, reduced as far as the caller can. Repeating the last batch does nothing.
+        """Store changes that the caller has reduced. Repeating the last batch does nothing.
 
         Any other number or writer means that the table and a stream's checkpoint don't belong
         together, and is refused.

@@ -35,7 +35,7 @@ LONGEST_PAUSE_DAYS = 60
 def stream_sales_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store each arriving line once, in the sales fact or its quarantine, and count both by month."""
+    """Store each arriving line once, in the sales fact or quarantine, and count both by month."""
     job = StreamJob("sales_ingest", spark, data_dir, output_dir, pace)
 
     # Both tables skip the lines that they hold already, so a replayed batch needs no number.

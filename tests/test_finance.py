@@ -44,9 +44,9 @@ def test_the_trial_balance_carries_balances_and_takes_the_last_payslip(report):
         record(n, JAN, "payslip", {"base": Decimal(base), "bonus": Decimal(1)}, employee_id=4)
         for n, base in ((1, 90), (2, 70))
     ]
-    credit_note = record(3, FEB, "purchase", {"cost": Decimal(-6)})
+    records = [*slips, record(3, FEB, "purchase", {"cost": Decimal(-6)})]
     lines = [sale(1, JAN), sale(1, JAN), sale(2, MAR, quantity=2)]
-    assert report("ledger_trial_balance", invoice_lines=lines, office_records=[*slips, credit_note]) == [
+    assert report("ledger_trial_balance", invoice_lines=lines, office_records=records) == [
         (JAN, "receivables", 10, 0, 10),
         (JAN, "revenue", 0, 10, -10),
         (JAN, "wages", 71, 0, 71),
@@ -93,7 +93,11 @@ def test_a_past_day_sees_the_invoices_as_they_stood(spark, data_dir):
         invoice_lines=[sale(1, JAN)],
     )
     aged = JOBS["invoice_ageing"](spark, folder, as_of=MAR).drop("outlet_id", "due_on")
-    assert rows_of(aged) == [(1, 30, "1-30", Decimal("11.8")), (3, 30, "1-30", 0), (4, 31, "31-60", 0)]
+    assert rows_of(aged) == [
+        (1, 30, "1-30", Decimal("11.8")),
+        (3, 30, "1-30", 0),
+        (4, 31, "31-60", 0),
+    ]
     assert rows_of(JOBS["invoice_ageing"](spark, folder).select("invoice_id")) == [(5,)]
     alerts = JOBS["action_center_alerts"](spark, folder, today=MAR)
     assert rows_of(alerts) == [("overdue_outlet", 8, "", 1)]
@@ -118,7 +122,8 @@ def test_taxes_are_rounded_per_line_and_reduced_by_returns(report):
     quarter = {"unit_price": Decimal("0.25"), "isc_pct": Decimal("0.1")}
     lines = [sale(n, JAN, **quarter) for n in (1, 1, 2)] + [sale(3, JAN, quantity=-1, **quarter)]
     lines += [sale(4, JAN, quantity=-1), sale(5, JAN), sale(6, JAN, quantity=0)]
-    found = report("tax_statement", invoice_lines=lines, invoice_headers=[header(5, 1, "Anulada", NOON)])
+    voided = header(5, 1, "Anulada", NOON)
+    found = report("tax_statement", invoice_lines=lines, invoice_headers=[voided])
     assert [" ".join(map(str, row[1:])) for row in found] == [
         "ISC 0.0000 1 0.00 0.00 10.00 0.00 0.00",
         "ISC 0.1000 3 0.50 0.06 0.25 0.03 0.03",

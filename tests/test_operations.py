@@ -73,4 +73,5 @@ def test_an_invoice_goes_with_the_first_trip_within_three_days(report):
 def test_an_idle_vehicle_is_found_however_its_status_is_typed(report):
     statuses = ("Operativo", "OPERATIVO ", "Baja")
     vehicles = [{"vehicle_id": n, "status": status} for n, status in enumerate(statuses)]
-    assert [row[-1] for row in report("fleet_utilisation", vehicles=vehicles)] == ["idle", "idle", None]
+    found = report("fleet_utilisation", vehicles=vehicles)
+    assert [row[-1] for row in found] == ["idle", "idle", None]

@@ -59,15 +59,16 @@ def test_units_become_cases_where_the_case_size_is_known(report):
 def test_prices_meet_the_rivals_of_their_province_or_else_of_the_country(report, caplog):
     notes = [(5, "Other", 7), (5, "OTHER", 8), (5, " Other", 9), (6, "Far", 16)]
     notes += [(5, "Other", 192), (5, "own ", 1), (5, " ", 1), (5, "Other", 0)]
+    lines = [sale(1, MAY, outlet_id=1, sku="A"), sale(2, MAY, sku="A"), sale(3, LAST_MAY)]
     shelf = {"seen_on": MAY, "category": "agua", "litres": 2.0}
     found = report(
         "competitor_price_fact",
-        invoice_lines=[sale(1, MAY, outlet_id=1, sku="A"), sale(2, MAY, sku="A"), sale(3, LAST_MAY)],
+        invoice_lines=lines,
         outlets=[{"outlet_id": 1, "province_id": 5}],
         products=[{"sku": "A", "brand": "Own", "category": "Agua", "litres": 2.0}],
         competitor_prices=[
-            {"price_id": n, "province_id": province, "brand": brand, "price": Decimal(price), **shelf}
-            for n, (province, brand, price) in [*enumerate(notes)] * 2
+            {"price_id": n, "province_id": place, "brand": brand, "price": Decimal(price), **shelf}
+            for n, (place, brand, price) in [*enumerate(notes)] * 2
         ],
     )
     assert found == [

@@ -183,7 +183,7 @@ def test_a_merge_of_one_row_writes_one_row(merge, output_dir):
 
 
 def test_changes_are_folded_into_few_files_and_spare_a_recent_reader(spark, output_dir):
-    counter = ChangeLog(spark, output_dir, "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"))
+    counter = ChangeLog(spark, output_dir, "id bigint", lambda ids: ids.selectExpr("sum(id) AS id"))
     reader, batches = counter.changes(), 3 * FAN_IN + 1
     for number in range(batches):
         reader = counter.read()
