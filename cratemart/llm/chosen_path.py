@@ -117,8 +117,8 @@ def _compare_leaves(leaves: DataFrame, sketches: DataFrame, forest: Forest) -> D
         return pa.table({"group": groups, "doc_id": leaf["doc_id"]}).filter(partnered)
 
     members = leaves.groupBy("node").agg(F.sort_array(F.collect_set("doc_id")).alias("members"))
-    distinct = members.select("members").distinct()
-    rows = distinct.select(F.xxhash64("members").alias("leaf"), F.explode("members").alias("doc_id"))
+    distinct = members.select("members").distinct().withColumn("leaf", F.xxhash64("members"))
+    rows = distinct.select("leaf", F.explode("members").alias("doc_id"))
     with_sketches = rows.join(sketches.select("doc_id", "sketch"), "doc_id")
     id_type = sketches.schema["doc_id"].dataType.simpleString()
     return with_sketches.groupBy("leaf").applyInArrow(agreeing, f"group long, doc_id {id_type}")

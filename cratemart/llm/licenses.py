@@ -202,4 +202,5 @@ class LicenseScanner:
 
 def _changes_meaning(expected: Sequence[str], found: Sequence[str]) -> bool:
     """Numbers that a statement adds, such as those of its clauses, change nothing."""
-    return any(word[0].isdigit() for word in expected) or not _DECISIVE.isdisjoint([*expected, *found])
+    other_version = any(word[0].isdigit() for word in expected)
+    return other_version or not _DECISIVE.isdisjoint([*expected, *found])

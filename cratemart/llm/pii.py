@@ -18,9 +18,9 @@ from cratemart.llm.semi_markov import SegmentModel, fit_segments
 from cratemart.llm.tokens import over_texts
 
 _SPAN = "kind: string, start: long, end: long"
-_FOUND = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_()})
-)
+_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
+_FOUND = pa.list_(pa.struct(_FIELDS | {"by_rule": pa.bool_()}))
+_EXAMPLE = pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct(_FIELDS))})
 _PASSAGE_CHARS = 160
 
 # Notations for teaching a model where nobody has annotated any text. The entity stands in angle
@@ -75,9 +75,8 @@ def weakly_labelled(
     first_cue = F.regexp_instr("text", F.lit("[0-9@]"))
     begin = F.greatest(first_cue - _PASSAGE_CHARS // 3, F.lit(1))
     passages = keyed.select("key", F.substr("text", begin, F.lit(_PASSAGE_CHARS)).alias("text"))
-    example = pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct(list(_FOUND.value_type)[:3]))})
     labelled = over_texts(
-        lambda texts: pa.array(map(_example, texts.to_pylist()), example),
+        lambda texts: pa.array(map(_example, texts.to_pylist()), _EXAMPLE),
         f"text string, spans array<struct<{_SPAN}>>",
         F.col("text"),
     )

@@ -73,8 +73,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs more than once, and say what is left."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
-    kept_words = F.trim(collapse_whitespace(F.col("text")))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(F.trim(collapse_whitespace(F.col("text"))), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the licenses that each document states, and where; doubtful wordings are counted apart."""
+    """Name the licenses that each document states, and where, and count doubtful wordings."""
     found = find_licenses(read_table(spark, data_dir, "documents"))
     return found.withColumn("stated", F.filter("matches", lambda match: match["confirmed"])).select(
         "doc_id",
@@ -130,7 +130,8 @@ def _held_out() -> Column:
 
 
 def _listed(spans: Column, *fields: str) -> Column:
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(entries, ",")
 
 
 def _span_report(found: DataFrame, kinds: Sequence[str], base: Column) -> DataFrame:

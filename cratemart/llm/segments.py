@@ -86,8 +86,9 @@ class Segments:
     def in_blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """`first` and `stop` of all candidates, a bounded number at a time."""
         for begin in range(0, len(self), _STARTS_AT_ONCE):
-            rows, lengths = self.starting_at(np.arange(begin, min(begin + _STARTS_AT_ONCE, len(self))))
-            yield begin + rows, begin + rows + lengths
+            firsts = np.arange(begin, min(begin + _STARTS_AT_ONCE, len(self)))
+            rows, lengths = self.starting_at(firsts)
+            yield firsts[rows], firsts[rows] + lengths
 
     def features(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """The slots of the candidates' features, a row per kind of feature."""
@@ -98,7 +99,8 @@ class Segments:
 
         def beside(values: np.ndarray, places: np.ndarray) -> np.ndarray:
             inside = np.clip(places, 0, len(self) - 1)
-            return values[inside] * ((inside == places) & (self._lines[inside] == self._lines[first]))
+            in_line = (inside == places) & (self._lines[inside] == self._lines[first])
+            return values[inside] * in_line
 
         outline, sized = (combine(s[first], rest.of(first + 1, stop)) for s, rest in self._outlines)
         digits_from, digits_to = self._digits[first], self._digits[stop]

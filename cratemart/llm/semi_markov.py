@@ -77,7 +77,7 @@ def expectations(potentials: np.ndarray, bonds: np.ndarray) -> tuple[np.ndarray,
     `potentials[first, length - 1, sequence, kind]` is exp(score), or 0 for what is no candidate.
     """
     size, longest, sequences, kinds = potentials.shape
-    ended, entered = np.zeros((size + longest, sequences, kinds)), np.zeros((size, sequences, kinds))
+    ended, entered = np.zeros((2, size + longest, sequences, kinds))
     background = np.ones((sequences, 1))
     for at in range(size):
         entered[at] = background + ended[at] @ bonds

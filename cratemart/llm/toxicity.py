@@ -130,7 +130,7 @@ def fit_toxicity(
     no document, are ignored; copies of a text count once. Unless both classes have words, the
     model calls everything clean.
     """
-    marks = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic"))
+    marks = labels.select(id_col, F.col(label_col).cast("int")).toDF("doc_id", "toxic")
     clean, toxic = (
         sample_rows(marks.where(F.col("toxic") == label), "doc_id", max_docs_per_class)
         for label in (0, 1)

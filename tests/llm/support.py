@@ -57,4 +57,5 @@ def near_groups(rows, threshold):
 
 def runs_python(frame):
     """Whether the plan has any step that calls Python on the executors."""
-    return bool(re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().sparkPlan().toString()))
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    return bool(re.search("Python|Pandas|Arrow", plan))

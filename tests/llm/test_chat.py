@@ -63,7 +63,8 @@ def test_the_text_and_its_mask(records):
 def test_any_turns_can_be_read_back(records, template):
     dice = random.Random(8)
     controls = [template.turn_start, template.turn_end, *template.reserved]
-    pieces = [*controls, template.role_end, "&", "#", "&#60;", "&#38;", "<", "<|im_", "\\", "$1", "😀"]
+    pieces = [*controls, template.role_end, "&", "#", "&#60;", "&#38;"]
+    pieces += ["<", "<|im_", "\\", "$1", "😀"]
 
     def nasty():
         return "".join(dice.choices(pieces, k=dice.randint(0, 6)))

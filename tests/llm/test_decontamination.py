@@ -28,7 +28,8 @@ def test_the_result_equals_brute_force(documents, items, broadcast_bytes):
     benchmark += [(20, "Solo"), (21, "c 7"), (22, "?!"), (23, None)]
     rows = [(n, text(dice.randint(0, 70))) for n in range(60)] + [(60, "SOLO!"), (61, None)]
 
-    overlap = benchmark_overlap(documents(rows), items(benchmark), 5, broadcast_bytes=broadcast_bytes)
+    docs = documents(rows)
+    overlap = benchmark_overlap(docs, items(benchmark), 5, broadcast_bytes=broadcast_bytes)
     assert not runs_python(overlap)
     for (_, document), row in zip(rows, overlap.orderBy("doc_id").collect(), strict=True):
         words, hit, leaked = re.findall(WORD, lower_ascii(document)), set(), set()

@@ -13,9 +13,11 @@ from tests.support import rows_of
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("content_hash", [md5_bytes, F.length], ids=["md5", "colliding"])
 def test_groups_follow_the_bytes_whatever_the_hash(documents, content_hash):
-    rows = [(5, "a b"), (3, "a\t\r\nb"), (3, "a\t\r\nb"), (None, "a\x0bb"), (4, "A b"), (6, "a\xa0b")]
+    rows = [(5, "a b"), (3, "a\t\r\nb"), (3, "a\t\r\nb"), (None, "a\x0bb")]
+    rows += [(4, "A b"), (6, "a\xa0b")]
     rows += [(7, None), (8, ""), (9, " "), (10, "\n\n"), (None, "z"), (None, "z")]
-    assert Counter(rows_of(exact_duplicates(documents(rows), content_hash=content_hash))) == Counter(
+    found = exact_duplicates(documents(rows), content_hash=content_hash)
+    assert Counter(rows_of(found)) == Counter(
         [
             (3, "a b", 3, 4, True),
             *[(doc_id, "a b", 3, 4, False) for doc_id in (3, 5, None)],

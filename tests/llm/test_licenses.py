@@ -30,7 +30,8 @@ def test_a_harmless_difference_is_reported_and_a_decisive_one_is_not_confirmed(s
     (harmless,) = scanner.matches(NOTICES["MIT"].replace("any person", "any individual"))
     assert harmless["confirmed"]
     assert harmless["differences"] == [{"expected": "person", "found": "individual"}]
-    assert verdicts(scanner, NOTICES["MIT"].replace("is hereby", "is not hereby")) == [("MIT", False)]
+    denial = NOTICES["MIT"].replace("is hereby", "is not hereby")
+    assert verdicts(scanner, denial) == [("MIT", False)]
     assert verdicts(scanner, NOTICES["Apache-2.0"].replace("2.0", "9.1")) == [("Apache-2.0", False)]
     assert verdicts(scanner, "This is not released under the MIT License.") == [("MIT", False)]
     assert verdicts(scanner, "A driving license gives no rights under the MIT campus.") == []

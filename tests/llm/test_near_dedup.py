@@ -60,8 +60,8 @@ def test_a_huge_group_of_near_copies_costs_linear_work(documents, monkeypatch):
 def test_rows_without_an_id_stay_and_rows_with_one_id_are_one_document(documents):
     one, other = prose(1, 60), prose(2, 60)
     rows = [(1, one), (5, one), (5, one), (5, other), (7, other), (None, one)]
-    groups = near_duplicates(documents(rows)).drop("n_shingles")
-    assert rows_of(groups) == [(1, 1, True), *[(5, 1, False)] * 3, (7, 1, False), (None, None, True)]
+    groups = rows_of(near_duplicates(documents(rows)).drop("n_shingles"))
+    assert groups == [(1, 1, True), *[(5, 1, False)] * 3, (7, 1, False), (None, None, True)]
 
 
 def test_a_higher_recall_takes_more_trees():

@@ -39,7 +39,7 @@ def labellings(scores, start=0):
 @pytest.mark.parametrize("seed", range(5))
 def test_the_dynamic_programs_equal_trying_all_labellings(seed):
     dice = np.random.default_rng(seed)
-    segments = [(a, b, k) for a in range(6) for b in range(a + 1, min(a + 3, 6) + 1) for k in (0, 1)]
+    segments = [(a, b, k) for a in range(6) for b in range(a + 1, min(a + 4, 7)) for k in (0, 1)]
     scores, transitions = dict(zip(segments, dice.normal(-1, 2, 99))), dice.normal(0, 2, (2, 2))
 
     def touching(path):
@@ -64,7 +64,8 @@ def test_the_dynamic_programs_equal_trying_all_labellings(seed):
 
 def test_the_rules_match_what_their_plain_patterns_do():
     dice = random.Random(10)
-    pieces = ["a", "@", ".", "b.c", "_", "+", "1", "255", "0.", "-", " ", "(", "4111 1111 ", "x@y.z"]
+    pieces = ["a", "@", ".", "b.c", "_", "+", "1", "255", "0.", "-", " ", "("]
+    pieces += ["4111 1111 ", "x@y.z"]
     for text in ("".join(dice.choices(pieces, k=25)) for _ in range(3000)):
         plain = [
             {"kind": rule.kind, "start": match.start(), "end": match.end()}

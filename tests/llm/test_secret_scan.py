@@ -67,7 +67,8 @@ def test_a_pattern_without_certain_trigrams_scans_everything(pattern):
 
 def test_a_query_never_rules_out_a_text_that_matches():
     dice = random.Random(7)
-    parts = ["a", "b", "ab", "Ba", "[ab]", "[^a]", "c?", "(ab|bca)", "(?:abc)+", "b*", ".", r"\b", "(?=a)"]
+    parts = ["a", "b", "ab", "Ba", "[ab]", "[^a]", "c?", "(ab|bca)", "(?:abc)+"]
+    parts += ["b*", ".", r"\b", "(?=a)"]
     ruled_out = 0
     for _ in range(400):
         pattern = "".join(dice.choices(parts, k=dice.randint(1, 5)))

@@ -14,7 +14,8 @@ from tests.support import rows_of
 def test_the_result_equals_brute_force(documents, window, chunk_bytes):
     dice = random.Random(window)
     pieces = ["a ", "b\n", "é\t ", "a\xa0b ", "a-rather-long-word-indeed "]
-    rows = [(n, "".join(dice.choices(pieces, k=dice.randint(0, 60))) + f"end{n}") for n in range(80)]
+    texts = ("".join(dice.choices(pieces, k=dice.randint(0, 60))) for _ in range(80))
+    rows = [(n, f"{text}end{n}") for n, text in enumerate(texts)]
     counts = Counter(w for _, text in rows for w in windows_of(words_of(text), window))
 
     found = rows_of(remove_repeated_passages(documents(rows), window, chunk_bytes))
@@ -45,5 +46,6 @@ def test_what_is_left_keeps_its_spacing_and_is_not_judged_again(documents):
 
 def test_words_that_defeat_plain_polynomial_hashes_stay_apart(documents):
     thue_morse = "".join("ab"[n.bit_count() % 2] for n in range(4096))
-    rows = [(1, thue_morse), (2, thue_morse.translate(str.maketrans("ab", "ba"))), (3, "a\0"), (4, "a")]
+    opposite = thue_morse.translate(str.maketrans("ab", "ba"))
+    rows = [(1, thue_morse), (2, opposite), (3, "a\0"), (4, "a")]
     assert remove_repeated_passages(documents(rows), 1).where("n_removed > 0").isEmpty()
