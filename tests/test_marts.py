@@ -11,6 +11,7 @@ from cratemart.catalog import JOBS
 from cratemart.cli import main
 from cratemart.plans import mart
 from cratemart.plans.quality.links import MART_ORPHANS, mart_link_check
+from cratemart.sources.sink import REPLACED
 from tests.support import assert_same, parquet_files, rows_of, sale
 
 DEPENDENCIES = {
@@ -52,7 +53,9 @@ def test_a_build_that_fails_halfway_is_completed_by_the_next(
     assert not Path(output_dir, "dim_route").exists()
 
     mart.dimension_mart_build(spark, folder, output_dir)
-    assert len([*Path(output_dir).glob("*/_SUCCESS")]) == len([*Path(output_dir).iterdir()]) == 16
+    complete = {marker.parent.name for marker in Path(output_dir).glob("*/_SUCCESS")}
+    assert len(complete) == 16
+    assert {path.name for path in Path(output_dir).iterdir()} == complete | {REPLACED}
     (warehouse,) = mart.sites.DIM_WAREHOUSE.read(spark, output_dir).collect()
     assert (warehouse.plant_id, warehouse.latitude, warehouse.capacity_pallets) == (4, 18.5, 45000)
     assert warehouse.warehouse_name == "Almacén Central - Planta Sur"
