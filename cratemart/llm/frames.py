@@ -7,9 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cratemart.operators.idsets import id_set, inside_of, outside_of
+
 # The rows of one key are dealt out over this many salts, and so over up to this many tasks.
 SALTS = 1024
 
+# At most a million words of 64 bits.
+_SIEVE_BITS = 1 << 26
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A scan of `<name>.parquet` in the data folder."""
@@ -47,6 +52,17 @@ def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, *totals: C
     return salted.join(totals_per_salt(salted, keys, *totals), [*keys, "salt"]).drop("salt")
 
 
+def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose key may be wanted and all the others.
+
+    The one column of `wanted` is hashed into a bitmap of fixed size, which is broadcast. The more
+    keys there are, the more rows pass needlessly; an exact join of those that pass decides.
+    """
+    slots = wanted.select(part_of(_SIEVE_BITS, *wanted.columns).alias("slot"))
+    bitmap, slot = F.broadcast(id_set(slots, [], "slot")), part_of(_SIEVE_BITS, key)
+    return inside_of(rows, slot, bitmap), outside_of(rows, slot, bitmap)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once even if `use` reads it inside an array function."""
     return F.transform(F.array(value), lambda computed: use(computed))[0]

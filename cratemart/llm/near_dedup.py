@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cratemart.llm.chosen_path import Forest, candidate_groups
 from cratemart.llm.components import connected_components
-from cratemart.llm.frames import id_and_text, part_of, with_totals
+from cratemart.llm.frames import id_and_text, part_of, sieve, with_totals
 from cratemart.llm.shingles import SUMMARY, first_reachable, similar_texts, summarise
 from cratemart.llm.tokens import over_texts
 from cratemart.sources.scratch import materialize
@@ -58,10 +58,9 @@ def near_duplicates(
     copies = materialize(classes.where("doc_id > root").select("doc_id", "set_hash", "root"))
     originals = linkable.join(copies, ["doc_id", "set_hash"], "left_anti")
 
-    circles = _circles(candidate_groups(originals, forest, leaf_size))
-    circles = materialize(circles.join(linkable.select("doc_id", "weight").distinct(), "doc_id"))
-    candidates = materialize(circles.select("doc_id").distinct())
-    texts = materialize(rows.join(candidates, "doc_id", "left_semi"))
+    circles = _circles(materialize(candidate_groups(originals, forest, leaf_size)))
+    circles = materialize(circles.join(linkable.select("doc_id", "weight"), "doc_id").distinct())
+    texts = materialize(sieve(rows, F.col("doc_id"), circles.select("doc_id"))[0].distinct())
     exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
 
     def compare(tiles: DataFrame) -> DataFrame:
@@ -83,14 +82,15 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     """The rows that `near_duplicates` keeps with these options: one document of each group."""
     groups = near_duplicates(docs, id_col=id_col, **options)
     dropped = materialize(groups.where("NOT kept").select("doc_id"))
-    return docs.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti")
+    suspects, others = sieve(docs, docs[id_col], dropped)
+    return others.union(suspects.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti"))
 
 
 def _circles(groups: DataFrame) -> DataFrame:
     """Merge groups that have the same `centre`: the member that is in the most groups."""
     ranked = groups.withColumn("groups", F.count("*").over(Window.partitionBy("doc_id")))
     centre = F.max(F.struct("groups", "doc_id"))["doc_id"].alias("centre")
-    return with_totals(ranked, ["group"], "doc_id", centre).select("centre", "doc_id").distinct()
+    return with_totals(ranked, ["group"], "doc_id", centre).select("centre", "doc_id")
 
 
 def _blocks(weight: Column, block_bytes: int) -> Column:
