@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratemart.llm.frames import SALTS, id_and_text, part_of, text_of, totals_per_salt
+from cratemart.llm.frames import SALTS, id_and_text, part_of, sieve, text_of, totals_per_salt
 from cratemart.sources.scratch import materialize
 
 TextFunction = Callable[[Column], Column]
@@ -58,16 +58,21 @@ def _marked(
     docs: DataFrame, normalise: TextFunction, content_hash: TextFunction, id_col: str, text_col: str
 ) -> DataFrame:
     """Each input `row` as a struct, with `keep_id`, `group_size` and `kept`."""
-    rows = docs.select(
-        F.struct("*").alias("row"),
+    # Neither key can be null, which lets Spark serve both joins below from one shuffle.
+    keys = (
         content_hash(normalise(text_of(text_col))).alias("hash"),
-        part_of(SALTS, id_col).alias("salt"),
+        F.coalesce(part_of(SALTS, id_col), F.lit(0)).alias("salt"),
     )
-    counts = totals_per_salt(rows, ["hash"], F.count("*").alias("rows"))
-    shared = materialize(counts.where("rows > 1").drop("rows"))
+    hashed = materialize(docs.select(F.col(id_col).alias("doc_id"), *keys))
+    counts = totals_per_salt(hashed, ["hash"], F.count("*").alias("rows"))
+    shared = materialize(hashed.join(counts.where("rows > 1"), ["hash", "salt"], "left_semi"))
+    rows, others = sieve(docs, F.col(id_col), shared.select("doc_id"))
+    rows = rows.select(F.struct("*").alias("row"), *keys)
+    shared = shared.select("hash", "salt").distinct()
 
     doc_id = F.col("row")[id_col]
-    alone = rows.join(shared, ["hash", "salt"], "left_anti").select(
+    unshared = rows.join(shared, ["hash", "salt"], "left_anti").select("row")
+    alone = unshared.union(others.select(F.struct("*"))).select(
         "row", doc_id.alias("keep_id"), F.lit(1).alias("group_size"), F.lit(True).alias("kept")
     )
     suspects = rows.join(shared, ["hash", "salt"], "left_semi").withColumns(
@@ -86,13 +91,11 @@ def _compared(suspects: DataFrame) -> DataFrame:
             "copies": F.count("*").over(copies),
         }
     )
-    equal = Window.partitionBy("hash", "content")
-    leaders = members.where("leads").select(
-        "hash",
-        "salt",
-        "variant",
-        F.min("doc_id").over(equal).alias("keep_id"),
-        F.sum("copies").over(equal).alias("group_size"),
-    )
+    equal = members.where("leads").groupBy("hash", "content")
+    leaders = equal.agg(
+        F.min("doc_id").alias("keep_id"),
+        F.sum("copies").alias("group_size"),
+        F.inline(F.collect_list(F.struct("salt", "variant"))),
+    ).drop("content")
     kept = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return members.join(leaders, ["hash", "salt", "variant"]).withColumn("kept", kept)
