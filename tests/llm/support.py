@@ -7,6 +7,8 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+from cratemart.llm.secret_scan import RULES
+
 _SYLLABLES = "ba ko ri mu ne sa lo vi ta pé gu ñe zü".split()
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -55,6 +57,17 @@ def near_groups(rows, threshold):
     return sorted((n, len(sets[n]), min(groups[n]), n == min(groups[n])) for n in sets)
 
 
+def secrets_in(text):
+    """The spans of credentials, by running every rule's pattern on the text."""
+    found = [
+        (rule.kind, *match.span())
+        for rule in RULES
+        for match in re.finditer(rule.pattern, text or "", re.ASCII)
+        if len(match[rule.group]) >= rule.min_chars
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
 def runs_python(frame):
     """Whether the plan has any step that calls Python on the executors."""
     plan = frame._jdf.queryExecution().sparkPlan().toString()

@@ -8,8 +8,9 @@ import pytest
 import corpus_pipeline
 from cratemart.llm import bpe, queries
 from cratemart.llm.frames import read_table
+from cratemart.llm.pii_rules import rule_spans
 from cratemart.sqlspec import has_sql, sql_for
-from tests.llm.support import near_groups
+from tests.llm.support import near_groups, secrets_in
 from tests.support import assert_same, query, rows_of
 
 
@@ -39,6 +40,24 @@ def test_every_text_survives_encoding_and_decoding(spark, folder, texts):
     assert dict(decoded.collect()) == digests
 
 
+@pytest.mark.parametrize(
+    ("report", "scan"),
+    [
+        (queries.secret_report, secrets_in),
+        (queries.personal_data_report, lambda text: [s.values() for s in rule_spans(text)]),
+    ],
+    ids=["secrets", "personal data"],
+)
+def test_a_span_report_counts_and_digests_what_the_rules_find(spark, folder, texts, report, scan):
+    found = report(spark, folder)
+    for doc_id, *counts, digest, listed in found.collect():
+        spans = [":".join(map(str, span)) for span in scan(texts[doc_id])]
+        kinds = [f"n_{span.split(':')[0]}" for span in spans]
+        assert counts == [kinds.count(column) for column in found.columns[1:-2]]
+        assert digest == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(listed.split(","))
+
+
 def test_licenses_are_found_in_just_the_documents_that_state_one(spark, folder, texts):
     found = dict(queries.license_report(spark, folder).select("doc_id", "licenses").collect())
     for name, phrase in (("MIT", "under the MIT License"), ("CC-BY-NC-4.0", "CC BY-NC 4.0")):

@@ -5,15 +5,9 @@ import re
 
 import pytest
 
-from cratemart.llm.secret_scan import (
-    RULES,
-    SecretRule,
-    candidate_rules,
-    find_secrets,
-    trigram_index,
-)
+from cratemart.llm.secret_scan import SecretRule, candidate_rules, find_secrets, trigram_index
 from cratemart.llm.trigrams import ANY_TEXT, trigram_query
-from tests.llm.support import runs_python
+from tests.llm.support import runs_python, secrets_in
 from tests.support import rows_of
 
 PIECES = [
@@ -23,16 +17,6 @@ PIECES = [
 ]
 
 
-def brute_force(text):
-    found = [
-        (rule.kind, *match.span())
-        for rule in RULES
-        for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.group]) >= rule.min_chars
-    ]
-    return sorted(found, key=lambda span: span[1])
-
-
 def admits(query, text):
     if isinstance(query, str):
         return query in text.lower()
@@ -46,7 +30,7 @@ def test_the_result_equals_brute_force(documents):
     rows += [(400, None), *[(401, "token=abcdef " * 20_000)] * 2, (None, "token=token = abcdefg")]
     found = find_secrets(documents(rows))
     assert not runs_python(found)
-    assert rows_of(found) == [(doc_id, brute_force(text)) for doc_id, text in rows]
+    assert rows_of(found) == [(doc_id, secrets_in(text)) for doc_id, text in rows]
 
 
 def test_a_stored_index_narrows_down_the_documents_for_any_rule(documents):
