@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratemart.llm.frames import with_totals
+from cratemart.llm.frames import part_of, sieve, with_totals
 from cratemart.llm.shingles import SKETCH_TOKENS, first_reachable, sketch_matrix
-from cratemart.llm.tokens import combine, mix
+from cratemart.llm.tokens import combine
 from cratemart.sources.scratch import materialize
 
 # A node that branches has at most a third of its parent's documents, so no tree gets deeper.
@@ -66,43 +66,40 @@ class Forest:
 
 def candidate_groups(sketches: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
     """Rows of `group` and `doc_id`, such that similar documents share at least one group."""
-    roots = _children(F.lit(0), forest.trees * forest.branches, forest)
-    frontier = sketches.select("doc_id", roots, F.lit(math.inf).alias("parent_size"))
+    seeds = sketches.withColumns({"node": F.lit(0), "size": F.lit(math.inf)})
+    frontier = _children(seeds, forest.trees * forest.branches, forest.tokens_per_branch)
     is_leaf = F.col("size") <= leaf_size
     is_crowd = ~is_leaf & (F.col("size") * forest.branches > F.col("parent_size"))
 
-    levels = []
-    while True:
-        sized = with_totals(frontier, ["node"], "doc_id", F.count("*").alias("size"))
-        levels.append(materialize(sized.where("size > 1")))
-        branching = levels[-1].where(~is_leaf & ~is_crowd)
-        if branching.isEmpty():
-            break
-        frontier = branching.join(sketches, "doc_id").select(
-            "doc_id",
-            _children(F.col("node"), forest.branches, forest),
-            F.col("size").cast("double").alias("parent_size"),
-        )
+    levels = [_shared_nodes(frontier)]
+    # Most documents are alone on all their paths by now, and need their sketches no more.
+    sketches = materialize(sieve(sketches, F.col("doc_id"), levels[0].select("doc_id"))[0])
+    while not (branching := levels[-1].where(~is_leaf & ~is_crowd)).isEmpty():
+        parents = branching.join(sketches, "doc_id")
+        levels.append(_shared_nodes(_children(parents, forest.branches, forest.tokens_per_branch)))
 
     nodes = reduce(DataFrame.unionByName, levels)
     crowds = nodes.where(is_crowd).select(F.col("node").alias("group"), "doc_id")
     return crowds.unionByName(_compare_leaves(nodes.where(is_leaf), sketches, forest))
 
 
-def _children(node: Column, branches: int, forest: Forest) -> Column:
-    """A row with the child `node` that the document's sketch leads to, for each branch."""
+def _shared_nodes(frontier: DataFrame) -> DataFrame:
+    sized = with_totals(frontier, ["node"], "doc_id", F.count("*").alias("size"))
+    return materialize(sized.where("size > 1"))
+
+
+def _children(parents: DataFrame, branches: int, tokens_per_branch: int) -> DataFrame:
+    """For each document and branch of its `node`, the child that its `sketch` leads to."""
 
-    def child_nodes(nodes: pa.Array, sketches: pa.Array) -> pa.Array:
-        tokens = sketch_matrix(sketches)
-        children = chooser = combine(nodes.to_numpy()[:, None], np.arange(branches))
-        for _ in range(forest.tokens_per_branch):
-            chooser = mix(chooser)
-            places = (chooser % np.uint64(SKETCH_TOKENS)).astype(np.intp)
-            children = combine(children, np.take_along_axis(tokens, places, axis=1))
-        offsets = np.arange(len(nodes) + 1) * branches
-        return pa.ListArray.from_arrays(offsets, children.view(np.int64).ravel())
+    def token(step: int) -> Column:
+        place = part_of(SKETCH_TOKENS, "node", "branch", F.lit(step)).cast("int")
+        return F.substring("sketch", 2 * place + 1, F.lit(2))
 
-    return F.explode(F.arrow_udf(child_nodes, "array<long>")(node, "sketch")).alias("node")
+    return parents.withColumn("branch", F.explode(F.lit(list(range(branches))))).select(
+        "doc_id",
+        F.xxhash64("node", "branch", *map(token, range(tokens_per_branch))).alias("node"),
+        F.col("size").cast("double").alias("parent_size"),
+    )
 
 
 def _compare_leaves(leaves: DataFrame, sketches: DataFrame, forest: Forest) -> DataFrame:
@@ -119,6 +116,6 @@ def _compare_leaves(leaves: DataFrame, sketches: DataFrame, forest: Forest) -> D
     members = leaves.groupBy("node").agg(F.sort_array(F.collect_set("doc_id")).alias("members"))
     distinct = members.select("members").distinct().withColumn("leaf", F.xxhash64("members"))
     rows = distinct.select("leaf", F.explode("members").alias("doc_id"))
-    with_sketches = rows.join(sketches.select("doc_id", "sketch"), "doc_id")
+    with_sketches = rows.join(sketches, "doc_id")
     id_type = sketches.schema["doc_id"].dataType.simpleString()
     return with_sketches.groupBy("leaf").applyInArrow(agreeing, f"group long, doc_id {id_type}")

@@ -63,6 +63,12 @@ def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, D
     return inside_of(rows, slot, bitmap), outside_of(rows, slot, bitmap)
 
 
+def without(rows: DataFrame, key: Column, dropped: DataFrame, same: Column) -> DataFrame:
+    """An anti join on `same` that shuffles just the rows whose key may be a dropped `doc_id`."""
+    suspects, others = sieve(rows, key, dropped.select("doc_id"))
+    return others.union(suspects.join(dropped, same, "left_anti"))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once even if `use` reads it inside an array function."""
     return F.transform(F.array(value), lambda computed: use(computed))[0]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cratemart.llm.chosen_path import Forest, candidate_groups
 from cratemart.llm.components import connected_components
-from cratemart.llm.frames import id_and_text, part_of, sieve, with_totals
+from cratemart.llm.frames import id_and_text, part_of, sieve, with_totals, without
 from cratemart.llm.shingles import SUMMARY, first_reachable, similar_texts, summarise
 from cratemart.llm.tokens import over_texts
 from cratemart.sources.scratch import materialize
@@ -56,7 +56,8 @@ def near_duplicates(
     linkable = summaries.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = with_totals(linkable, ["set_hash"], "doc_id", F.min("doc_id").alias("root"))
     copies = materialize(classes.where("doc_id > root").select("doc_id", "set_hash", "root"))
-    originals = linkable.join(copies, ["doc_id", "set_hash"], "left_anti")
+    is_copy = (linkable.doc_id == copies.doc_id) & (linkable.set_hash == copies.set_hash)
+    originals = without(linkable, linkable.doc_id, copies, is_copy).select("doc_id", "sketch")
 
     circles = _circles(materialize(candidate_groups(originals, forest, leaf_size)))
     circles = materialize(circles.join(linkable.select("doc_id", "weight"), "doc_id").distinct())
@@ -82,8 +83,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     """The rows that `near_duplicates` keeps with these options: one document of each group."""
     groups = near_duplicates(docs, id_col=id_col, **options)
     dropped = materialize(groups.where("NOT kept").select("doc_id"))
-    suspects, others = sieve(docs, docs[id_col], dropped)
-    return others.union(suspects.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti"))
+    return without(docs, docs[id_col], dropped, docs[id_col] == dropped["doc_id"])
 
 
 def _circles(groups: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _tiles_with_centre(circles: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _tiles_with_strays(compared: DataFrame, block_bytes: int) -> DataFrame:
-    """A `tile` for each block of strays with each block of its circle; strays' blocks come first."""
+    """A `tile` for each block of strays with each block of its circle, strays' first."""
     stray, weight = ~F.col("attached"), F.col("weight")
     members = with_totals(
         compared.where("blocks > 1 AND doc_id != centre"),
@@ -119,7 +119,7 @@ def _tiles_with_strays(compared: DataFrame, block_bytes: int) -> DataFrame:
     strays, others = F.col("stray_blocks"), F.col("other_blocks")
     own = F.when(stray, part_of(strays, "doc_id")).otherwise(strays + part_of(others, "doc_id"))
     partners = F.sequence(F.lit(0), F.when(stray, strays + others).otherwise(strays) - 1)
-    tiles = F.transform(partners, lambda other: F.greatest(own, other) * strays + F.least(own, other))
+    tiles = F.transform(partners, lambda met: F.greatest(own, met) * strays + F.least(own, met))
     return members.select("doc_id", "centre", F.explode(tiles).alias("tile"))
 
 
