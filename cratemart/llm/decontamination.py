@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratemart.llm.frames import part_of, text_of
+from cratemart.llm.frames import part_of, text_of, without
 from cratemart.sources.scratch import materialize
 
 # A word is a run of ASCII letters and digits, and of anything beyond ASCII.
@@ -88,7 +88,8 @@ def drop_contaminated(
     overlap = benchmark_overlap(docs, benchmark, id_col=id_col, text_col=text_col, **options)
     leaks = materialize(overlap.where("contaminated").select(*_DOCUMENT))
     same_text = F.xxhash64(text_of(docs[text_col])) == leaks["text_hash"]
-    return docs.join(leaks, docs[id_col].eqNullSafe(leaks["doc_id"]) & same_text, "left_anti")
+    same_row = docs[id_col].eqNullSafe(leaks["doc_id"]) & same_text
+    return without(docs, docs[id_col], leaks, same_row)
 
 
 def _words(text: Column) -> Column:
@@ -102,7 +103,7 @@ def _shingle(words: str, first: Column, width: int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window: int, width: int, containment: float) -> DataFrame:
-    """Each distinct `window` with its `item_ids`, its `shingles` and how many a match `may_miss`."""
+    """Each distinct `window` with its `item_ids`, `shingles` and how many a match `may_miss`."""
     items = benchmark.select("item_id", _words(text_of("text")).alias("words"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     windows = items.where(F.size("words") > 0).withColumn("first", F.explode(firsts))
