@@ -20,8 +20,8 @@ def cube_count_distinct(
     The attributes must not be null, because null stands for "all" in the result.
     """
     cells = F.sort_array(F.collect_set(F.struct(*attributes))).alias("_cells")
-    per_id = rows.dropna(subset=counted).groupBy(counted).agg(cells)
-    counts = per_id.groupBy("_cells").agg(F.count("*").alias(name))
+    per_id = rows.groupBy(counted).agg(cells)
+    counts = per_id.groupBy("_cells").agg(F.count(counted).alias(name))
     for done, attribute in enumerate(attributes, start=1):
         values_and_all = F.array_append(F.array_distinct(F.col("_cells")[attribute]), None)
         counts = counts.withColumn(attribute, F.explode(values_and_all))

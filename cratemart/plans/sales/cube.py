@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratemart.functions.numbers import pesos, sums, total
+from cratemart.functions.numbers import cents, pesos, sums, total
 from cratemart.operators.cube import cube_count_distinct
-from cratemart.operators.dedupe import Rows, with_copies
+from cratemart.operators.dedupe import Rows
 from cratemart.operators.lookup import lookup
 from cratemart.operators.stack import stack
 from cratemart.plans.staging.feeds import valid_sales
-from cratemart.plans.staging.masters import with_channel, with_cost, with_outlet, with_region
+from cratemart.plans.staging.masters import with_channel, with_region
 from cratemart.policy import UNKNOWN
 from cratemart.sources.raw import RawTables
-from cratemart.sources.scratch import materialize
 
 SLICERS = ("sale_year", "region", "channel", "category")
 
@@ -26,28 +25,25 @@ def build_sales_cube(sales: Rows, raw: RawTables) -> DataFrame:
     Margin covers the products with a known cost. Invoices and outlets are counted exactly in every
     row, so unlike the other measures they don't add up across rows.
     """
-
-    def categorised(lines: Rows, *columns: str) -> DataFrame:
-        rows = lines.select(F.year("sale_date").alias("sale_year"), "outlet_id", "sku", *columns)
-        return lookup(rows, raw.products.select("sku", "category"), "sku", {"category": UNKNOWN})
+    year = F.year("sale_date").alias("sale_year")
+    # All three measures start from these rows, so Spark scans and shuffles the lines only once.
+    lines = sales.select("invoice_id", "outlet_id", year, "sku", "quantity", "net_cents")
+    catalogue = raw.products.select("sku", "category", cents("unit_cost").alias("unit_cents"))
+    lines = lookup(lines, catalogue, "sku", {"category": UNKNOWN})
+    places = with_channel(with_region(raw.outlets, raw.provinces), raw.master_lists)
 
     def located(rows: DataFrame) -> DataFrame:
-        rows = with_outlet(rows, raw.outlets, "province_id", "channel_id")
-        return with_channel(with_region(rows, raw.provinces), raw.master_lists)
+        unknown = dict.fromkeys(("region", "channel"), UNKNOWN)
+        return lookup(rows, places.select("outlet_id", *unknown), "outlet_id", unknown)
 
     additive = sums("quantity", "net_cents", "margin_cents")
+    margin = F.col("net_cents") - F.col("quantity") * F.col("unit_cents")
     # Summed before the join, even the largest account has only one row per year and category.
-    by_outlet = materialize(
-        with_cost(categorised(sales, "quantity", "net_cents"), raw.products)
-        .withColumn("margin_cents", F.col("net_cents") - F.col("cost_cents"))
-        .groupBy("outlet_id", "sale_year", "category")
-        .agg(*additive)
-        .transform(located)
-    )
-    invoice_lines = located(categorised(with_copies(sales), "invoice_id"))
+    by_outlet = lines.withColumn("margin_cents", margin).groupBy("outlet_id", *_BY_VARIETY[:2])
+    by_outlet = located(by_outlet.agg(*additive))
     measures = (
         by_outlet.groupBy(*SLICERS).agg(*additive).cube(*SLICERS).agg(*additive),
-        cube_count_distinct(invoice_lines, _BY_VARIETY, "invoice_id", "invoice_count"),
+        cube_count_distinct(located(lines), _BY_VARIETY, "invoice_id", "invoice_count"),
         cube_count_distinct(by_outlet, _BY_VARIETY, "outlet_id", "outlet_count"),
     )
     cells = stack(measures, fill_missing=True).groupBy(*SLICERS)

@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A mart build compiles several hundred stages, and many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams run in sessions of their own, which would otherwise compile everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan after every stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of each expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
