@@ -35,8 +35,10 @@ from cratemart.plans.planning import goals, projection
 from cratemart.plans.quality.weights import master_weight_check
 from cratemart.plans.sales import competitors, facts, invoices
 from cratemart.plans.staging.feeds import line_feed, move_feed, with_cents
+from cratemart.sources.literal import literal_table
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
+from cratemart.sources.scratch import materialize
 from cratemart.sources.sink import MartTable, output_folder
 from cratemart.sources.spine import day_spine
 
@@ -59,6 +61,7 @@ MASTER_KEYS = {
 }
 
 _STEPS_AT_ONCE = 24
+_MANIFEST_COLUMNS = "table_name string, row_count bigint, build_order int"
 
 
 class _Run:
@@ -103,15 +106,12 @@ class _Run:
 
     def finish(self) -> DataFrame:
         """Wait for all steps, and list each table with its stored rows and its place in the run."""
+        counts = {table: self.start(DataFrame.count, scan) for table, scan in self._tables.items()}
         self._pool.shutdown()
         for step in self._steps:
             step.result()
-        return stack(
-            stored.result()
-            .agg(F.count("*").alias("row_count"), F.lit(place).alias("build_order"))
-            .transform(labelled, table_name=table.name)
-            for place, (table, stored) in enumerate(self._tables.items(), start=1)
-        )
+        listed = [(table.name, counts[table].result(), n) for n, table in enumerate(counts, 1)]
+        return literal_table(self._spark, listed, _MANIFEST_COLUMNS)
 
 
 def demo_mart_build(
@@ -187,7 +187,9 @@ def dimension_mart_build(
     personnel = (raw.employees, lists, provinces, depots)
     staff = run.store(workforce.DIM_EMPLOYEE, workforce.build_employees, *personnel, after=jobs)
     # Sellers work from the depot on their personnel file, not from the one they were posted to.
-    team = run.store(sellers.DIM_SELLER, sellers.build_sellers, raw.employees, lists, after=staff)
+    # So they can be worked out meanwhile, and only storing them has to wait for the employees.
+    chosen = run.start(materialize, run.start(sellers.build_sellers, raw.employees, lists))
+    team = run.store(sellers.DIM_SELLER, lambda rows: rows, chosen, after=staff)
 
     vehicles = run.store(fleet.DIM_VEHICLE, fleet.build_vehicles, raw.vehicles, depots)
     run.start(fleet.check_vehicle_register, raw.vehicles)
