@@ -47,6 +47,11 @@ def header(invoice_id, revision, status, received_at, **columns):
     }
 
 
+def record(record_id, day, kind, content, **columns):
+    """A back-office document with that content."""
+    return {"record_id": record_id, "record_date": day, "kind": kind, kind: content, **columns}
+
+
 def write_file(path, table, rows):
     """Write dicts as one Parquet file of a raw table; columns that they leave out are null."""
     schema = _arrow_schema(table)

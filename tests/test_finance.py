@@ -10,7 +10,7 @@ from cratemart.catalog import JOBS
 from cratemart.plans.finance.ledger import balanced
 from cratemart.sources.literal import literal_table
 from cratemart.sources.sink import MartTable
-from tests.support import header, rows_of, sale
+from tests.support import header, record, rows_of, sale
 
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
 NOON = datetime(2025, 1, 1, 12)
@@ -26,10 +26,6 @@ VAN = {
 }
 
 
-def record(record_id, day, kind, content, **columns):
-    return {"record_id": record_id, "record_date": day, "kind": kind, kind: content, **columns}
-
-
 def test_an_unbalanced_entry_is_not_stored(spark, output_dir):
     table = MartTable("postings", "entry int, debit int, credit int")
     legs = literal_table(spark, [(1, 5, 0), (1, 0, 5), (2, 5, 0), (2, 0, 4)], table.columns)
@@ -179,3 +175,33 @@ def test_a_depot_bears_each_cost_in_its_layer_and_posts_it(report):
         ("trips", 1, 7, "cash", JAN, 0, 5),
         ("trips", 1, 7, "fuel", JAN, 5, 0),
     ]
+
+
+def test_a_corrected_payslip_replaces_the_first_whole(report):
+    slips = [{"base": Decimal(90), "bonus": Decimal(9)}, {"deductions": Decimal(5), "overtime": 3}]
+    records = [record(n, JAN, "payslip", slip, employee_id=4) for n, slip in enumerate(slips)]
+    assert report("fact_payroll", office_records=records * 2) == [(4, JAN, None, 2, 0, 5, -5, 3)]
+
+
+def test_the_asset_register_shows_the_life_that_is_left(report):
+    (asset,) = report("dim_fixed_asset", vehicles=[VAN | {"life_years": 2, "status": "EN TALLER"}])
+    assert asset[-4:] == (Decimal("58.33"), Decimal("51.67"), 10, "En Mantenimiento")
+
+
+def test_suppliers_are_derived_from_their_orders_and_lapse_after_a_year(report):
+    edge, before = date(2024, 12, 31), date(2024, 12, 30)
+    orders = [
+        (5, edge, {"material": "PET", "kg": 4.0, "cost": Decimal(10), "terms_days": 1}),
+        (5, edge, {"material": "CO2", "kg": 1.0, "cost": Decimal(-3)}),
+        (6, before, {"material": "PET", "cost": Decimal(1)}),
+    ]
+    records = [
+        record(n, day, "purchase", order, supplier_id=supplier)
+        for n, (supplier, day, order) in enumerate(orders)
+    ]
+    assert report("dim_supplier", office_records=records) == [
+        (5, "PROV-0002", "PET", edge, edge, 1, 2, 7, "Activo"),
+        (6, "PROV-0001", "PET", before, before, None, 1, 1, "Inactivo"),
+    ]
+    facts = [row[-3:] for row in report("fact_purchases", office_records=records)]
+    assert facts == [(2.5, False, JAN), (None, True, edge), (None, False, before)]

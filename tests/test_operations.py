@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from tests.support import sale
+from tests.support import record, sale
 
 
 def day(number):
@@ -75,3 +75,41 @@ def test_an_idle_vehicle_is_found_however_its_status_is_typed(report):
     vehicles = [{"vehicle_id": n, "status": status} for n, status in enumerate(statuses)]
     found = report("fleet_utilisation", vehicles=vehicles)
     assert [row[-1] for row in found] == ["idle", "idle", None]
+
+
+def test_impossible_figures_of_a_trip_count_for_nothing(report):
+    run = {"trip_date": day(2), "route_id": 5, "vehicle_id": 1, "fuel_cost": Decimal(2)}
+    names = ("trip_id", "stops_planned", "stops_done", "distance_km", "fuel_gallons")
+    figures = [(1, 4, 3, 30.0, 2.0), (2, 4, 65535, -9.0, 1.0)]
+    trips = [run | dict(zip(names, values)) for values in figures] * 2
+    assert report("delivery_kpi", trips=trips) == [(5, day(1), 2, 4, 3, 1, 0.75, 1, 15.0, 4, 0.0)]
+    assert [row[-3:] for row in report("fact_trips", trips=trips)] == [(4, 3, 1), (None,) * 3]
+
+    trips.append(run | {"trip_id": 3, "route_id": None})
+    vehicles = [{"vehicle_id": 1, "daily_cost": Decimal(9)}]
+    found = report("route_profitability", trips=trips, vehicles=vehicles)
+    assert found == [(5, 2025, 0, 0, 2, 4, 6.0, -10.0)]
+
+
+def test_a_route_is_vital_while_those_before_it_hold_less_than_four_fifths(report):
+    lines = [sale(n, day(1), route_id=n // 4, ordered_qty=3) for n in range(5)]
+    assert report("stockout_pareto", invoice_lines=lines) == [
+        (0, 4, 4, 8, 1, 0.5, 0.8, True),
+        (1, 1, 1, 2, 2, 1.0, 1.0, False),
+    ]
+
+
+def test_consumption_is_compared_only_with_the_month_just_before(report):
+    readings = [
+        record(month, date(2025, month, 9), "reading", {"water_m3": water}, depot_id=1)
+        for month, water in ((1, 4.0), (2, 6.0), (4, 9.0))
+    ]
+    found = report("site_consumption", office_records=readings)
+    assert [row[7] for row in found] == [None, 1.5, None]
+
+
+def test_severities_are_conformed(report):
+    typed = (" ALTO", "crítico", "grave", None)
+    incidents = [record(n, day(1), "incident", {"severity": text}) for n, text in enumerate(typed)]
+    found = report("fact_incidents", office_records=incidents)
+    assert [row[6] for row in found] == ["high", "critical", "other", "other"]

@@ -104,3 +104,33 @@ def test_contacts_show_their_invoices_and_whether_promises_were_kept(report):
         ("unknown", "complaint", False, "open"),
         ("visit", "collection", False, None),
     ]
+
+
+def test_the_classes_change_exactly_at_80_and_95_percent(report):
+    lines = [sale(n, MAY, outlet_id=n, quantity=units) for n, units in enumerate((80, 15, 5))]
+    assert [row[-1] for row in report("outlet_abc_ranking", invoice_lines=lines)] == ["A", "B", "C"]
+
+
+def test_a_ticket_counts_whole_on_its_first_day(report):
+    lines = [sale(n, on, outlet_id=1) for n, on in enumerate((LAST_MAY, MAY, MAY))]
+    lines.append(sale(9, MAY, outlet_id=1, invoice_id=0, quantity=3))
+    found = report("outlet_average_ticket", invoice_lines=lines)
+    assert found == [(1, LAST_MAY, 1, 1, 40, 40.0), (1, MAY, 2, 3, 60, 20.0)]
+
+
+def test_a_discount_at_the_ceiling_is_allowed(report):
+    granted = ((1, "0.1"), (1, "0.1005"), (None, "0.02"))
+    lines = [sale(n, MAY, outlet_id=o, discount_pct=Decimal(d)) for n, (o, d) in enumerate(granted)]
+    outlets = [{"outlet_id": 1, "segment": " b"}]
+    found = report("discount_policy_audit", invoice_lines=lines, outlets=outlets)
+    assert [(row[0], row[4], str(row[-1])) for row in found] == [(1, "B", "0.01"), (2, "E", "0.20")]
+
+
+def test_the_cube_counts_an_invoice_once_in_every_subtotal(report):
+    lines = [sale(n, MAY, invoice_id=1, outlet_id=7, sku=sku) for n, sku in enumerate("AB")]
+    products = [{"sku": "A", "category": "Agua", "unit_cost": Decimal(4)}]
+    cube = report("sales_cube", invoice_lines=[*lines * 2, sale(5, LAST_MAY)], products=products)
+    measures = {row[:4]: row[4:] for row in cube}
+    assert measures[None, None, None, None] == (3, 30, 6, 2, 1)
+    assert measures[2025, None, None, None] == (2, 20, 6, 1, 1)
+    assert measures[2024, "Unknown", "Unknown", "Unknown"] == (1, 10, 0, 1, 0)
