@@ -26,14 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratemart.llm.frames import id_and_text
-from cratemart.llm.tokens import offsets_of
+from cratemart.llm.tokens import offsets_of, use_small_batches
 
 # The split pattern that goes with the 50k byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A boundary this near to a chunk's cut may depend on what comes behind the cut.
 _LOOKAHEAD_CHARS = 4
-_CACHED_PIECES = 1 << 18
+_CACHED_PIECES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,7 @@ def encode(
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("chunks need a positive length, and the overlap can't be negative")
+    use_small_batches()
     rows = id_and_text(docs, id_col, text_col)
     splitter = regex.compile(vocabulary.pattern)
 

@@ -14,7 +14,7 @@ SKETCH_TOKENS = 256
 SUMMARY = "n_shingles long, set_hash binary, sketch binary"
 
 _PERMUTATIONS = mix(np.arange(SKETCH_TOKENS)).astype(np.uint32) | np.uint32(1)
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -72,7 +72,10 @@ def similar_texts(texts: pa.Array, width: int, threshold: Fraction) -> np.ndarra
         holds = np.zeros((len(sets), step), np.float32)
         holds[rows[inside], columns[inside] - first] = 1
         common += holds @ holds.T
-    return common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator
+    # common / (a + b - common) >= threshold, rearranged to need no second matrix.
+    common *= threshold.denominator + threshold.numerator
+    common -= sizes * threshold.numerator
+    return common >= sizes[:, None] * threshold.numerator
 
 
 def first_reachable(linked: np.ndarray) -> np.ndarray:

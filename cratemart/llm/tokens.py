@@ -8,11 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in slices of about this size, so working memory doesn't follow the batch.
 SLICE_BYTES = 1 << 19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _GAP, _WORD, _MARK = range(3)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -161,10 +162,21 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[first:stop]
 
 
+def use_small_batches() -> None:
+    """Have Spark hand Python 2 MB at a time, unless the session names a limit of its own.
+
+    A batch is held several times over on either side of a Python step, outside the JVM's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "2m")
+
+
 def over_texts(work: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
     """The column, of DDL type `returns`, that `work` computes from slices of `text`."""
 
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(some) for some in slices(texts)])
 
+    use_small_batches()
     return F.arrow_udf(by_slices, returns)(text)
