@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratemart.llm.frames import id_and_text, once, running_sums
+from cratemart.llm.frames import id_and_text, once, running_sums, sieve
 from cratemart.llm.trigrams import ANY_TEXT, TrigramQuery, trigram_query
 from cratemart.sources.scratch import materialize
 
@@ -100,7 +100,10 @@ def find_secrets(
         wanted = frozenset().union(*(query.trigrams for query in indexed.values()))
         postings = trigram_index(rows, wanted) if index is None else _postings_of(index, wanted)
         candidates = materialize(candidate_rules(postings, indexed))
-        rows = rows.select("*", _doc_key()).join(candidates, "doc_key", "left")
+        keys = candidates.select("doc_key")
+        suspects, others = sieve(rows.select("*", _doc_key()), F.col("doc_key"), keys)
+        rows = suspects.join(candidates, "doc_key", "left")
+        rows = rows.unionByName(others, allowMissingColumns=True)
 
     def verified(number: int, rule: SecretRule) -> Column:
         is_candidate = F.lit(True)
