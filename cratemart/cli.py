@@ -8,6 +8,7 @@ from datetime import date
 
 from cratemart.catalog import JOBS
 from cratemart.session import build_session
+from cratemart.sources.files import SharedPath
 from cratemart.sources.sink import write_parquet
 from cratemart.streaming.runner import CATCH_UP, Pace
 
@@ -55,6 +56,8 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] =
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cratemart").setLevel(logging.INFO)
     spark = build_session()
+    if save and SharedPath(spark, save).exists() and not SharedPath(spark, save).find("_SUCCESS"):
+        parser.error(f"{save} exists and is no saved table")
     result = job(spark, **options)
     if save:
         write_parquet(result, save)

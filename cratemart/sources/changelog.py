@@ -2,7 +2,7 @@
 
 import posixpath
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,14 +33,16 @@ class ChangeLog:
     counting. So a row is rewritten about log n times, and a reader has as few segments to resolve.
 
     A segment counts once its marker file exists, so a batch takes effect whole or not at all. Each
-    level uses a fixed ring of folders in turn, wide enough to spare recent readers. There may be
-    only one writer.
+    level uses a fixed ring of folders in turn, wide enough to spare recent readers. When a folder
+    comes round again, a segment that this object wrote is dropped and an earlier run's is set
+    aside, like any replaced table. There may be only one writer.
     """
 
     spark: SparkSession
     path: str
     columns: str
     resolve: Callable[[DataFrame], DataFrame]
+    _own_segments: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -78,7 +80,10 @@ class ChangeLog:
         if before - after:
             rows = self.resolve(folded.union(rows)).to(folded.schema)
         (segment,) = after - before
+        if segment in self._own_segments:
+            SharedPath(self.spark, self.path, segment).discard()
         write_parquet(rows, posixpath.join(self.path, segment))
+        self._own_segments.add(segment)
         SharedPath(self.spark, self.path, segment, f"_batch.{batch.number}.{batch.writer}").touch()
 
     def _scan(self, segments: set[str]) -> DataFrame:

@@ -40,6 +40,10 @@ class SharedPath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri()} to {target.uri()}")
 
+    def discard(self) -> None:
+        """Remove the folder, if it is there. Only for one that the caller itself has just made."""
+        self._system.delete(self._path, True)
+
     def create_temporary_folder(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
@@ -55,5 +59,4 @@ def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        draft = SharedPath(spark, folder)
-        draft._system.delete(draft._path, True)
+        SharedPath(spark, folder).discard()

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 BY_YEAR = ("year",)
 BY_MONTH = ("year", "month")
 
-# The folder of a mart in which replaced tables are kept until somebody clears it.
+# The folder beside a table in which its replaced versions are kept until somebody clears it.
 REPLACED = "_replaced"
 
 
@@ -31,9 +31,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return os.fspath(output_dir) if output_dir else fresh_folder(spark, "output")
 
 
-def write_parquet(rows: DataFrame, path: str) -> int:
-    """Write `rows` over the plain table at `path`, log how many they were and return that."""
-    row_count = _write_counted(rows, path, ())
+def write_parquet(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> int:
+    """Make `rows` the table at `path`, log how many they were and return that.
+
+    They are written once, to a draft beside the table, and renamed into place when they are
+    complete. What lay at the path is never deleted: it moves to the `REPLACED` folder beside it.
+    """
+    spark = rows.sparkSession
+    table = SharedPath(spark, path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    with draft_folder(spark, parent) as draft:
+        row_count = _write_counted(rows, draft, folders)
+        if table.exists():
+            version = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            table.move_to(SharedPath(spark, parent, REPLACED, name, version))
+        SharedPath(spark, draft).move_to(table)
     log.info("wrote %d rows to %s", row_count, path)
     return row_count
 
@@ -41,9 +53,7 @@ def write_parquet(rows: DataFrame, path: str) -> int:
 def _write_counted(rows: DataFrame, path: str, folders: Sequence[str]) -> int:
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.option("partitionOverwriteMode", "static").parquet(
-        path, mode="overwrite", partitionBy=list(folders), compression="zstd"
-    )
+    counted.write.parquet(path, partitionBy=list(folders), compression="zstd")
     return written.get["rows"]
 
 
@@ -79,15 +89,8 @@ class MartTable:
 
     def write(self, rows: DataFrame, output_dir: str) -> int:
         """Enforce the declared columns, replace the stored table and return its row count."""
-        spark = rows.sparkSession
-        table = SharedPath(spark, output_dir, self.name)
-        with draft_folder(spark, output_dir) as draft:
-            row_count = _write_counted(self._laid_out(rows), draft, self.folders)
-            if table.exists():
-                version = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-                table.move_to(SharedPath(spark, output_dir, REPLACED, self.name, version))
-            SharedPath(spark, draft).move_to(table)
-        log.info("wrote %d rows to %s", row_count, posixpath.join(output_dir, self.name))
+        path = posixpath.join(output_dir, self.name)
+        row_count = write_parquet(self._laid_out(rows), path, self.folders)
         if row_count == 0 and not self.may_be_empty:
             log.warning("%s has no rows", self.name)
         return row_count

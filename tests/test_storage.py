@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cratemart.catalog import JOBS
+from cratemart.cli import main
 from cratemart.plans.customers.alerts import action_center_alerts
 from cratemart.plans.customers.churn import churn_risk, score_churn_risk
 from cratemart.plans.quality.gate import strict_cast_gate
@@ -27,7 +28,7 @@ from cratemart.sources.files import SharedPath
 from cratemart.sources.literal import collect_bounded
 from cratemart.sources.raw import RawTables
 from cratemart.sources.scratch import materialize
-from cratemart.sources.sink import MartTable
+from cratemart.sources.sink import REPLACED, MartTable, write_parquet
 from cratemart.sqlspec import sql_for
 from cratemart.streaming.sales import stream_sales_ingest
 from tests.support import assert_same, header, parquet_files, query, rows_of, sale
@@ -86,6 +87,29 @@ def test_a_value_that_does_not_fit_leaves_the_stored_table_as_it_was(spark, outp
     assert rows_of(table.publish(stored.where("id > 0"), output_dir)) == [(1,)]
 
 
+def test_a_plain_table_outlives_a_failed_write_and_is_kept_when_replaced(spark, output_dir):
+    path = f"{output_dir}/numbers/"
+    write_parquet(spark.range(1), path)
+    with pytest.raises(PySparkException, match="executor trouble"):
+        write_parquet(spark.range(1).select(F.raise_error("executor trouble").cast("long")), path)
+    assert rows_of(spark.read.parquet(path)) == [(0,)]
+
+    write_parquet(spark.read.parquet(path).selectExpr("id + 1 AS id"), path)
+    assert rows_of(spark.read.parquet(path)) == [(1,)]
+    (replaced,) = Path(output_dir, REPLACED, "numbers").iterdir()
+    assert rows_of(spark.read.parquet(str(replaced))) == [(0,)]
+    assert {entry.name for entry in Path(output_dir).iterdir()} == {"numbers", REPLACED}
+
+
+def test_a_result_is_not_saved_over_a_folder_of_other_things(data_dir, capsys):
+    folder = data_dir()
+    before = sorted(Path(folder).iterdir())
+    with pytest.raises(SystemExit):
+        main(["headcount_plan", folder, "--save", folder])
+    assert "exists and is no saved table" in capsys.readouterr().err
+    assert sorted(Path(folder).iterdir()) == before
+
+
 def test_a_report_is_the_same_from_the_stored_fact(spark, datasets):
     from_stored = score_churn_risk(with_cents(fact_sales(spark, datasets["messy"])))
     assert rows_of(from_stored) == rows_of(churn_risk(spark, datasets["messy"]))
@@ -193,6 +217,15 @@ def test_changes_are_folded_into_few_files_and_spare_a_recent_reader(spark, outp
     assert len([*Path(output_dir).rglob("_batch.*")]) == 2 * FAN_IN + 1
 
 
+def test_a_segment_that_another_run_left_is_set_aside(spark, output_dir):
+    spark.range(7, 8).write.parquet(f"{output_dir}/level-0/slot-0")
+    ids = ChangeLog(spark, output_dir, "id bigint", lambda rows: rows)
+    ids.append(spark.range(1), Batch(0))
+    assert rows_of(ids.read()) == [(0,)]
+    (left,) = Path(output_dir, "level-0", REPLACED, "slot-0").iterdir()
+    assert rows_of(spark.read.parquet(str(left))) == [(7,)]
+
+
 @pytest.mark.parametrize("version", [0, 3], ids=["started over", "skipped one"])
 def test_a_batch_out_of_turn_is_refused(spark, merge, data_dir, output_dir, version):
     merge((1, 1, "Emitida"))
