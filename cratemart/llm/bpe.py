@@ -12,10 +12,11 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import sys
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _LOOKAHEAD_CHARS = 4
 _CACHED_PIECES = 1 << 17
 
+# Neither a letter, a digit nor white space.
+_STAND_IN = ord("\N{REPLACEMENT CHARACTER}")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -65,7 +69,8 @@ def encode(
 ) -> DataFrame:
     """A row per input row: `doc_id` and the token `ids` of its text, without special tokens.
 
-    The chunk sizes change no result. An empty text has no ids. Ids may be null or repeat.
+    The ids are those that tiktoken gives for the whole text, whatever the chunk sizes. A null or
+    empty text has none. Document ids may be null or repeat.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("chunks need a positive length, and the overlap can't be negative")
@@ -77,7 +82,7 @@ def encode(
     def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merge = _merger(vocabulary)
         for texts in batches:
-            yield merge(splitter.findall(text.as_py()) for text in texts)
+            yield merge(_pre_tokens(text.as_py(), splitter) for text in texts)
 
     is_long = F.length("text") > chunk_chars
     short = rows.where(~is_long).select("doc_id", encode_whole("text").alias("ids"))
@@ -123,6 +128,46 @@ def stitch(
         at = int(run[-1])
 
 
+def _pre_tokens(text: str, splitter: regex.Pattern) -> list[str]:
+    masked = _masked(text)
+    pieces = splitter.findall(masked)
+    if masked == text:
+        return pieces
+    return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
+
+
+def _masked(text: str) -> str:
+    """The text to split: a symbol stands in for each letter or digit that tiktoken lacks."""
+    codes = _code_points(text)
+    too_new = _too_new()[codes]
+    if not too_new.any():
+        return text
+    return np.where(too_new, _STAND_IN, codes).astype("<u4").tobytes().decode("utf-32-le")
+
+
+@functools.cache
+def _too_new() -> np.ndarray:
+    """By code point: whether only `regex`, with its newer Unicode tables, has it as alphanumeric.
+
+    tiktoken skips what its pattern doesn't match, so encoding every character shows its tables.
+    """
+    codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+    characters = codes.astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding(
+        "probe", pat_str=r"[\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={}
+    )
+    alphanumeric = regex.sub(r"[^\p{L}\p{N}]+", "", characters)
+    too_new = np.zeros(sys.maxunicode + 1, bool)
+    too_new[_code_points(alphanumeric)] = True
+    too_new[_code_points(bytes(probe.encode_ordinary(alphanumeric)).decode())] = False
+    return too_new
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _encode_chunked(rows: DataFrame, vocabulary: Vocabulary, size: int, overlap: int) -> DataFrame:
     splitter = regex.compile(vocabulary.pattern)
 
@@ -135,14 +180,14 @@ def _encode_chunked(rows: DataFrame, vocabulary: Vocabulary, size: int, overlap:
 
     @F.arrow_udf("array<int>")
     def pretokenise(chunks: pa.Array) -> pa.Array:
-        found = (splitter.findall(chunk.as_py()) for chunk in chunks)
+        found = (_pre_tokens(chunk.as_py(), splitter) for chunk in chunks)
         return pa.array([np.fromiter(map(len, pieces), np.int32) for pieces in found])
 
     def stitched(chunks: pa.Table) -> pa.Table:
         copies = int((chunks["number"].to_numpy() == 0).sum())
         chunks = chunks.sort_by("number")[::copies]
         text = "".join(chunk[:size] for chunk in chunks["text"].to_pylist())
-        runs = list(stitch(text, chunks["lengths"].to_numpy(), size, splitter))
+        runs = list(stitch(_masked(text), chunks["lengths"].to_numpy(), size, splitter))
         return pa.table(
             {
                 **{name: pa.repeat(chunks[name][0], len(runs)) for name in document},

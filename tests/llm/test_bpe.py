@@ -1,8 +1,10 @@
 """Byte-level BPE, against encoding each text in one piece."""
 
 import random
+import sys
 
 import pytest
+import regex
 import tiktoken
 
 from cratemart.llm import bpe
@@ -47,6 +49,17 @@ def test_long_texts_with_a_pre_token_across_several_chunks(documents, vocabulary
     assert rows_of(encoded) == [(n, in_one_piece(text)) for n, text in rows]
 
 
+@pytest.mark.parametrize("chunk_chars", [1 << 16, 3000])
+def test_every_letter_and_digit_splits_as_in_tiktoken(
+    documents, vocabulary, in_one_piece, chunk_chars
+):
+    # Behind a letter or digit, 's is a pre-token; behind a symbol, the apostrophe joins the symbol.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    rows = [(at, "'s".join(characters[at : at + 5000])) for at in range(0, len(characters), 5000)]
+    encoded = dict(bpe.encode(documents(rows), vocabulary, chunk_chars, 0).collect())
+    assert [at for at, text in rows if encoded[at] != in_one_piece(text)] == []
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
     half = vocabulary.ranks[b"\xc3"]
     lists = [(1, [half]), (2, []), (3, None), (4, [half, 10**6]), (5, [None])]
