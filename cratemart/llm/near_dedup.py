@@ -5,6 +5,9 @@ is compared in tiles of bounded size, each of which returns at most one link per
 that needs several tiles is done in two passes. In the first, every tile also holds the centre, and
 documents that turn out to be connected with it need not meet each other, so a huge group of near
 copies costs linear work. In the second, the remaining strays meet the whole circle.
+
+Strays are many where pages fill in one template, each too differently to be a copy. Counting the
+circle's shingles then proves which members can have no link, and which none with each other.
 """
 
 from fractions import Fraction
@@ -14,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratemart.functions.numbers import or_zero, total
 from cratemart.llm.chosen_path import Forest, candidate_groups
 from cratemart.llm.components import connected_components
 from cratemart.llm.frames import id_and_text, part_of, sieve, with_totals, without
-from cratemart.llm.shingles import SUMMARY, first_reachable, similar_texts, summarise
+from cratemart.llm.shingles import SUMMARY, first_reachable, shingle_lists, similar_texts, summarise
 from cratemart.llm.tokens import over_texts
 from cratemart.sources.scratch import materialize
 
@@ -68,7 +72,8 @@ def near_duplicates(
         return _compare(tiles, texts, shingle_words, exact_threshold)
 
     around_centres = materialize(compare(_tiles_with_centre(circles, block_bytes)))
-    around_strays = compare(_tiles_with_strays(around_centres, block_bytes))
+    unsettled = _unsettled(around_centres, texts, shingle_words, exact_threshold, block_bytes)
+    around_strays = compare(_tiles_with_seekers(unsettled, block_bytes))
     links = [found.select("doc_id", "root") for found in (copies, around_centres, around_strays)]
     components = connected_components(links[0].union(links[1]).union(links[2]))
     return summaries.join(components, "doc_id", "left").select(
@@ -106,20 +111,68 @@ def _tiles_with_centre(circles: DataFrame, block_bytes: int) -> DataFrame:
     return with_totals(circles, ["centre"], "doc_id", blocks).withColumn("tile", F.explode(tiles))
 
 
-def _tiles_with_strays(compared: DataFrame, block_bytes: int) -> DataFrame:
-    """A `tile` for each block of strays with each block of its circle, strays' first."""
-    stray, weight = ~F.col("attached"), F.col("weight")
+def _unsettled(
+    compared: DataFrame, texts: DataFrame, width: int, threshold: Fraction, block_bytes: int
+) -> DataFrame:
+    """The members that may have further links. At least one end of each such link is a `seeker`."""
+    members = compared.where("blocks > 1 AND doc_id != centre").select(
+        "centre", "doc_id", "weight", (~F.col("attached")).alias("seeker")
+    )
+
+    def bytes_of(flag: str) -> Column:
+        return total("weight", where=F.col(flag))
+
+    # A single block of strays meets its circle in linear time as it is.
+    is_crowded = (bytes_of("seeker") > block_bytes).alias("crowded")
+    crowded = with_totals(members, ["centre"], "doc_id", is_crowded).where("crowded")
+    crowded = materialize(crowded.select("centre", "doc_id").distinct())
+    if crowded.isEmpty():
+        return members
+
+    prospects = _prospects(crowded.join(texts, "doc_id"), width, threshold)
+    judged = members.join(prospects, ["centre", "doc_id"], "left").fillna(True)
+    judged = materialize(judged.where("may_link"))
+    few_typical = (bytes_of("typical") < bytes_of("seeker")).alias("few_typical")
+    seeker = F.when(F.col("few_typical"), F.col("typical")).otherwise(F.col("seeker"))
+    return with_totals(judged, ["centre"], "doc_id", few_typical).withColumn("seeker", seeker)
+
+
+def _prospects(members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Judge each member by the share of its shingles that recur in its circle.
+
+    For a threshold t, it `may_link` only with a share of t. It is `typical` from 2t / (1 + t) on,
+    and two documents below that have too much of their own to be similar to each other.
+    """
+    shingles = over_texts(lambda texts: shingle_lists(texts, width), "array<long>", F.col("text"))
+    holder = F.xxhash64("centre", "doc_id", "text").alias("holder")
+    sets = materialize(members.select("centre", "doc_id", holder, shingles.alias("shingles")))
+    uses = sets.withColumn("shingle", F.explode("shingles")).groupBy("centre", "shingle")
+    unique = uses.agg(F.count("*").alias("uses"), F.min("holder").alias("holder")).where("uses = 1")
+    own = unique.groupBy("holder").agg(F.count("*").alias("own"))
+
+    def reaches(share: Fraction) -> Column:
+        size = F.size("shingles").cast("long")
+        return F.bool_or((size - or_zero("own")) * share.denominator >= size * share.numerator)
+
+    by_member = sets.join(own, "holder", "left").groupBy("centre", "doc_id")
+    typical = reaches(2 * threshold / (1 + threshold))
+    return by_member.agg(reaches(threshold).alias("may_link"), typical.alias("typical"))
+
+
+def _tiles_with_seekers(members: DataFrame, block_bytes: int) -> DataFrame:
+    """A `tile` for each block of seekers with each block of its circle, seekers' first."""
+    seeks, weight = F.col("seeker"), F.col("weight")
     members = with_totals(
-        compared.where("blocks > 1 AND doc_id != centre"),
+        members,
         ["centre"],
         "doc_id",
-        _blocks(F.when(stray, weight), block_bytes).alias("stray_blocks"),
-        _blocks(F.when(~stray, weight), block_bytes).alias("other_blocks"),
-    ).where("stray_blocks > 0")
-    strays, others = F.col("stray_blocks"), F.col("other_blocks")
-    own = F.when(stray, part_of(strays, "doc_id")).otherwise(strays + part_of(others, "doc_id"))
-    partners = F.sequence(F.lit(0), F.when(stray, strays + others).otherwise(strays) - 1)
-    tiles = F.transform(partners, lambda met: F.greatest(own, met) * strays + F.least(own, met))
+        _blocks(F.when(seeks, weight), block_bytes).alias("seeker_blocks"),
+        _blocks(F.when(~seeks, weight), block_bytes).alias("other_blocks"),
+    ).where("seeker_blocks > 0")
+    seekers, others = F.col("seeker_blocks"), F.col("other_blocks")
+    own = F.when(seeks, part_of(seekers, "doc_id")).otherwise(seekers + part_of(others, "doc_id"))
+    partners = F.sequence(F.lit(0), F.when(seeks, seekers + others).otherwise(seekers) - 1)
+    tiles = F.transform(partners, lambda met: F.greatest(own, met) * seekers + F.least(own, met))
     return members.select("doc_id", "centre", F.explode(tiles).alias("tile"))
 
 

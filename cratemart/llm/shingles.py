@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 
-from cratemart.llm.tokens import RollingHash, Tokens, mix, ranges, slices
+from cratemart.llm.tokens import RollingHash, Tokens, mix, offsets_of, ranges, slices
 
 # A sketch holds this many minwise tokens of 16 bits.
 SKETCH_TOKENS = 256
@@ -27,6 +27,13 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(some) for some in np.split(hashes, np.cumsum(counts))[:-1]]
 
 
+def shingle_lists(texts: pa.Array, width: int) -> pa.Array:
+    """The `shingle_sets` as lists of signed integers."""
+    sets = shingle_sets(texts, width)
+    offsets = offsets_of(np.array([len(shingles) for shingles in sets]))
+    return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])

@@ -43,14 +43,33 @@ def test_a_crowd_of_near_misses_is_exact_across_levels_and_tiles(documents):
     assert 80 < sum(kept for *_, kept in expected) < 250
 
 
-def test_a_huge_group_of_near_copies_costs_linear_work(documents, monkeypatch):
-    placed, compare = [], near_dedup._compare
+@pytest.fixture
+def placed(monkeypatch):
+    """How many documents each pass puts into tiles."""
+    counts, compare = [], near_dedup._compare
 
     def counting(tiles, *rest):
-        placed.append(tiles.count())
+        counts.append(tiles.count())
         return compare(tiles, *rest)
 
     monkeypatch.setattr(near_dedup, "_compare", counting)
+    return counts
+
+
+def test_pages_of_one_template_do_not_all_meet_and_lose_no_link(documents, placed):
+    def page(topic, words):
+        return " ".join([prose("template", 150), *(f"{topic}w{k}" for k in range(words))])
+
+    rows = [(n, page(n, 45 if n % 4 == 0 else 24)) for n in range(400)]
+    rows += [(500, page("edge", 54)), (501, page("edge", 14)), (502, page(7, 25))]
+    expected = near_groups(rows, 0.8)
+    assert rows_of(near_duplicates(documents(rows), leaf_size=20, block_bytes=60_000)) == expected
+    assert [(n, root) for n, _, root, kept in expected if not kept] == [(501, 500), (502, 7)]
+    with_centres, with_seekers = placed
+    assert with_seekers < 2 * with_centres < 20 * len(rows)
+
+
+def test_a_huge_group_of_near_copies_costs_linear_work(documents, placed):
     rows = [(n, f"{prose('hot', 120)} copy{n}") for n in range(1500)]
     groups = near_duplicates(documents(rows), leaf_size=20, block_bytes=100_000)
     assert rows_of(groups.select("component_id").distinct()) == [(0,)]
