@@ -52,6 +52,11 @@ def record(record_id, day, kind, content, **columns):
     return {"record_id": record_id, "record_date": day, "kind": kind, kind: content, **columns}
 
 
+def entry(entry_id, list_name, name, **columns):
+    """An entry of one of the hand-kept lists."""
+    return {"entry_id": entry_id, "list_name": list_name, "name": name, **columns}
+
+
 def write_file(path, table, rows):
     """Write dicts as one Parquet file of a raw table; columns that they leave out are null."""
     schema = _arrow_schema(table)
