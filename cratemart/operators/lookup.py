@@ -7,6 +7,7 @@ come straight from a shuffle, so a large table that was aggregated by the key sh
 through `materialize` first, or else be joined with `salted_lookup`.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
@@ -21,6 +22,9 @@ from cratemart.policy import SEED
 _HOT_SHARE = 0.01
 _SAMPLED_SHARE = 0.001
 
+# A task of a salted lookup holds its rows in memory, in hash tables and once more to sort them.
+ROWS_PER_TASK = 300_000
+
 
 def lookup(
     rows: DataFrame,
@@ -53,21 +57,42 @@ def salted_lookup(
     hot: Sequence[object],
     spread_by: str,
     drop_copies: bool = False,
+    salt_as: str | None = None,
 ) -> DataFrame:
     """A `lookup` in a large table that spreads the rows of each `hot` key by their `spread_by`.
 
     It also helps where adaptive execution doesn't step in: when `table` was just aggregated by the
     key, or among so few tasks that a hot one doesn't stand out. Any `hot` gives the same result.
     Copies of a row share its key and salt, so `drop_copies` needs no shuffle of its own.
+
+    The rows are counted first, and more rows get more tasks, not larger ones. `salt_as` keeps the
+    salt under that name. It is 0 unless the key was spread, and grouping by both needs no shuffle.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salts = F.when(F.col(on).isin(*hot) | F.col(on).isNull(), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), own_salts))
+    tasks, salt = _tasks_for(rows), salt_as or "_salt"
+    salts = 4 * (tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    is_spread = F.col(on).isin(*hot) | F.col(on).isNull()
+    own_salt = F.when(is_spread, F.pmod(F.hash(spread_by), salts) + 1).otherwise(0)
+    all_salts = F.when(is_spread, F.sequence(F.lit(1), F.lit(salts))).otherwise(F.array(F.lit(0)))
+    salted, repeated = rows.withColumn(salt, own_salt), table.withColumn(salt, F.explode(all_salts))
+    if tasks:
+        salted, repeated = (side.repartition(tasks, on, salt) for side in (salted, repeated))
+    elif drop_copies:
+        salted = salted.repartition(on, salt)
     if drop_copies:
-        salted = salted.repartition(on, "_salt").distinct()
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
+        salted = salted.distinct()
     # Both sides grow with the data, and an estimate from compressed files would understate them.
-    return lookup(salted, repeated.hint("merge"), [on, "_salt"]).drop("_salt")
+    return lookup(salted, repeated.hint("merge"), [on, salt]).drop("_salt")
+
+
+def _tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks the rows need, as a multiple of the cores; None if one could hold them all.
+
+    Adaptive execution can't be left to it: it never makes more tasks than the session's shuffle
+    partitions, and it goes by compressed bytes, which are a small part of what rows take in memory.
+    """
+    needed = math.ceil(rows.count() / ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores if needed > 1 else None
 
 
 def enrich(

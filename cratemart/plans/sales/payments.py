@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.dates import month_start
-from cratemart.functions.numbers import pesos, ratio, total
+from cratemart.functions.numbers import pesos, ratio, sums, total
 from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.plans.staging.feeds import valid_sales, with_standing_invoice
 from cratemart.policy import ISSUED, UNKNOWN
@@ -22,17 +22,30 @@ def build_payment_mix(sales: Rows, invoice_headers: DataFrame) -> DataFrame:
     lines = with_copies(sales).select(
         "line_id", "invoice_id", month_start("sale_date"), "depot_id", *figures
     )
-    depot_net = F.sum("net").over(Window.partitionBy("month_start", "depot_id"))
-    return (
-        with_standing_invoice(lines, invoice_headers, "payment_type", "payment_means")
+    cell = ("month_start", "depot_id", *_WAYS)
+    terms = ("payment_type", "payment_means")
+    by_invoice = (
+        with_standing_invoice(lines, invoice_headers, *terms, part_as="part")
         .fillna(UNKNOWN, _WAYS)
-        .groupBy("month_start", "depot_id", *_WAYS)
+        .groupBy(*cell, "invoice_id", "part")
         .agg(
             F.count("*").alias("line_count"),
-            F.count_distinct("invoice_id").alias("invoice_count"),
+            *sums("quantity", "net_cents"),
+            total("net_cents", where=F.col("status") == ISSUED).alias("unpaid_cents"),
+        )
+    )
+    # A whole invoice has one row in a cell, so only the ids of the few spread ones are compared.
+    invoice, is_whole = F.col("invoice_id"), F.col("part") == 0
+    invoices = F.count(F.when(is_whole, invoice)) + F.count_distinct(F.when(~is_whole, invoice))
+    depot_net = F.sum("net").over(Window.partitionBy("month_start", "depot_id"))
+    return (
+        by_invoice.groupBy(*cell)
+        .agg(
+            total("line_count").alias("line_count"),
+            invoices.alias("invoice_count"),
             total("quantity").alias("units"),
             pesos(total("net_cents")).alias("net"),
-            pesos(total("net_cents", where=F.col("status") == ISSUED)).alias("unpaid_net"),
+            pesos(total("unpaid_cents")).alias("unpaid_net"),
         )
         .withColumn("net_share", ratio("net", depot_net))
     )

@@ -117,15 +117,25 @@ def open_invoices(invoice_headers: DataFrame, day: date, *columns: str) -> DataF
     return standing.where("is_open").select("invoice_id", *columns)
 
 
-def with_invoice(lines: DataFrame, invoice_headers: DataFrame, *columns: str) -> DataFrame:
-    """Each line once, with these columns of its invoice's highest revision, in a single shuffle."""
+def with_invoice(
+    lines: DataFrame, invoice_headers: DataFrame, *columns: str, part_as: str | None = None
+) -> DataFrame:
+    """Each line once, with these columns of its invoice's highest revision, in a single shuffle.
+
+    A huge invoice is spread over tasks in parts. `part_as` names a column for the part's number,
+    which is 0 where an invoice is whole. Grouping by invoice and part needs no further shuffle.
+    """
     invoices, huge = current_invoices(invoice_headers, *columns), hot_keys(lines, "invoice_id")
-    return salted_lookup(lines, invoices, "invoice_id", huge, "line_id", drop_copies=True)
+    return salted_lookup(
+        lines, invoices, "invoice_id", huge, "line_id", drop_copies=True, salt_as=part_as
+    )
 
 
-def with_standing_invoice(lines: DataFrame, invoice_headers: DataFrame, *columns: str) -> DataFrame:
+def with_standing_invoice(
+    lines: DataFrame, invoice_headers: DataFrame, *columns: str, part_as: str | None = None
+) -> DataFrame:
     """Like `with_invoice`, with the `status` too, and without the lines of voided invoices."""
-    joined = with_invoice(lines, invoice_headers, "status", *columns)
+    joined = with_invoice(lines, invoice_headers, "status", *columns, part_as=part_as)
     return joined.where(~F.col("status").eqNullSafe(VOIDED))
 
 
