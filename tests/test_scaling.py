@@ -2,13 +2,15 @@
 
 import re
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cratemart.operators.lookup import hot_keys
+from cratemart.plans.finance.taxes import state_taxes
 from cratemart.plans.sales.payments import build_payment_mix
-from cratemart.plans.staging.feeds import valid_sales
+from cratemart.plans.staging.feeds import sales_and_returns, valid_sales
 from cratemart.sources.literal import literal_table
 from tests.support import final_plan, rows_of
 
@@ -59,3 +61,13 @@ def test_the_payment_mix_spreads_many_lines_and_counts_a_spread_invoice_once(lin
         (MAY, 7, "Directa", "Contado", "Cheque", 400_002, 2, 400_002, 4_000_020, 4_000_000),
         (MAY, 7, "Directa", "Unknown", "Unknown", 399_996, 199_998, 399_996, 3_999_960, 0),
     ]
+
+
+def test_the_tax_statement_spreads_many_lines_and_taxes_each_once(lines, headers):
+    lines = lines.withColumn("quantity", F.when(F.col("line_id") % 8 == 7, -1).otherwise(1))
+    statement = state_taxes(sales_and_returns(lines), headers)
+    assert tasks_by_invoice(final_plan(statement)) >= 3
+    assert rows_of(statement.drop("sales_tax", "returns_tax")) == [
+        (MAY, "ISC", Decimal("0.1"), 799_998, 6_999_980, 1_000_000, 599_998),
+        (MAY, "ITBIS", Decimal("0.18"), 799_998, 6_999_980, 1_000_000, Decimal("1079996.40")),
+    ]
