@@ -4,6 +4,7 @@ Tables hold money as decimals. On the way between them, the amounts of sales are
 columns named `*_cents`, because Spark multiplies and sums integers several times as fast.
 """
 
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -16,6 +17,9 @@ MONEY = "decimal(18,2)"
 # Rates have four decimals, so they are whole numbers of these parts of 1.
 BASIS_POINTS = 10_000
 
+# Spark turns an interval into a decimal while it has at most 18 digits of microseconds.
+_MOST_HUNDREDTHS = 10**14 - 1
+
 
 def money(amount: ColumnOrName) -> Column:
     """A decimal amount to two decimals, with half a cent going away from zero."""
@@ -34,7 +38,14 @@ def basis_points(rate: ColumnOrName) -> Column:
 
 def pesos(amount_cents: ColumnOrName) -> Column:
     """Whole cents as money."""
-    return money(as_column(amount_cents).cast("decimal(18,0)") * Decimal("0.01"))
+    whole = as_column(amount_cents).cast("decimal(18,0)")
+    count = whole.cast("bigint")
+    # Hundredths of a second, read as seconds, move the point as exactly as a decimal product does.
+    # Spark does that in integers, which is several times as fast.
+    shifted = money(F.lit(timedelta(milliseconds=10)) * count)
+    return F.when(F.abs(count) <= _MOST_HUNDREDTHS, shifted).otherwise(
+        money(whole * Decimal("0.01"))
+    )
 
 
 def at_rate(amount_cents: ColumnOrName, rate: ColumnOrName) -> Column:

@@ -68,7 +68,7 @@ def salted_lookup(
     The rows are counted first, and more rows get more tasks, not larger ones. `salt_as` keeps the
     salt under that name. It is 0 unless the key was spread, and grouping by both needs no shuffle.
     """
-    tasks, salt = _tasks_for(rows), salt_as or "_salt"
+    tasks, salt = tasks_for(rows), salt_as or "_salt"
     salts = 4 * (tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     is_spread = F.col(on).isin(*hot) | F.col(on).isNull()
     own_salt = F.when(is_spread, F.pmod(F.hash(spread_by), salts) + 1).otherwise(0)
@@ -84,7 +84,7 @@ def salted_lookup(
     return lookup(salted, repeated.hint("merge"), [on, salt]).drop("_salt")
 
 
-def _tasks_for(rows: DataFrame) -> int | None:
+def tasks_for(rows: DataFrame) -> int | None:
     """How many tasks the rows need, as a multiple of the cores; None if one could hold them all.
 
     Adaptive execution can't be left to it: it never makes more tasks than the session's shuffle

@@ -111,8 +111,11 @@ def post_invoices(sales: Rows, invoice_headers: DataFrame, products: DataFrame)
         "itbis_payable": F.col("itbis_cents"),
         "inventory": F.col("cost_cents"),
     }
-    postings = _post(invoices, debits, credits).where(F.col("posted_cents") != 0)
-    return balanced(postings.select(*FACT_LEDGER.schema.names), "invoice_id")
+    # An entry is checked while it is still one row, so that its seven postings needn't be sorted.
+    sides = {"debit": sum(debits.values()), "credit": sum(credits.values())}
+    entries = balanced(invoices.withColumns(sides), "invoice_id").drop(*sides)
+    postings = _post(entries, debits, credits).where(F.col("posted_cents") != 0)
+    return postings.select(*FACT_LEDGER.schema.names)
 
 
 def post_depreciation(charges: DataFrame) -> DataFrame:

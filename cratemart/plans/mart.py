@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.dates import iso_weekday
 from cratemart.operators.checks import repeated_keys, warn_each
+from cratemart.operators.lookup import tasks_for
 from cratemart.operators.stack import labelled, stack
 from cratemart.plans.customers import interactions
 from cratemart.plans.dimensions import (
@@ -35,6 +36,7 @@ from cratemart.plans.planning import goals, projection
 from cratemart.plans.quality.weights import master_weight_check
 from cratemart.plans.sales import competitors, facts, invoices
 from cratemart.plans.staging.feeds import line_feed, move_feed, with_cents
+from cratemart.session import wider_shuffles
 from cratemart.sources.literal import literal_table
 from cratemart.sources.raw import RawTables
 from cratemart.sources.schemas import RAW_SCHEMAS
@@ -201,7 +203,13 @@ def fact_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store all the facts and the dimensions that come from the feeds, and list them.
 
     The invoice lines are cleaned once, into the sales fact; every later table starts from that.
+    While it runs, the session has enough shuffle partitions for the lines, lest the tasks spill.
     """
+    with wider_shuffles(spark, tasks_for(RawTables(spark, data_dir).invoice_lines)):
+        return _store_facts(spark, data_dir, output_dir)
+
+
+def _store_facts(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     raw, run = RawTables(spark, data_dir), _Run(spark, output_dir)
     sales = run.start(with_cents, run.include(facts.FACT_SALES, facts.fact_sales, spark, data_dir))
     standalone = {

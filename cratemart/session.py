@@ -1,9 +1,10 @@
 """Starting a Spark session, finding its shared folder, and running several jobs in it at once."""
 
+import contextlib
 import functools
 import re
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -56,6 +57,21 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="cratemart-", ignore_cleanup_errors=True)
 
 
+@contextlib.contextmanager
+def wider_shuffles(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give the session's shuffles at least so many partitions until the block ends."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    if not partitions or partitions <= int(before):
+        yield
+        return
+    spark.conf.set(setting, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 

@@ -25,6 +25,10 @@ BY_MONTH = ("year", "month")
 # The folder beside a table in which its replaced versions are kept until somebody clears it.
 REPLACED = "_replaced"
 
+# Labels, dates and depots fit into a dictionary of this size. Amounts and ids would fill Parquet's
+# usual megabyte, which is slow to search for every value and saves nothing that ZSTD doesn't.
+_DICTIONARY_BYTES = 32 * 1024
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes to: the caller's, or else a new one in the shared folder."""
@@ -53,7 +57,8 @@ def write_parquet(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> in
 def _write_counted(rows: DataFrame, path: str, folders: Sequence[str]) -> int:
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.parquet(path, partitionBy=list(folders), compression="zstd")
+    writer = counted.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES)
+    writer.parquet(path, partitionBy=list(folders), compression="zstd")
     return written.get["rows"]
 
 

@@ -1,18 +1,25 @@
-"""More lines make more tasks, not larger ones, however few partitions the session asks for."""
+"""What keeps large runs cheap: more tasks instead of larger ones, and little work per row."""
 
 import re
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cratemart.functions.numbers import pesos
 from cratemart.operators.lookup import hot_keys
+from cratemart.plans import mart
+from cratemart.plans.finance import ledger
 from cratemart.plans.finance.taxes import state_taxes
 from cratemart.plans.sales.payments import build_payment_mix
 from cratemart.plans.staging.feeds import sales_and_returns, valid_sales
 from cratemart.sources.literal import literal_table
-from tests.support import final_plan, rows_of
+from cratemart.sources.raw import RawTables
+from cratemart.sources.sink import MartTable
+from tests.support import final_plan, parquet_files, rows_of, sale
 
 MAY = date(2025, 5, 1)
 
@@ -71,3 +78,50 @@ def test_the_tax_statement_spreads_many_lines_and_taxes_each_once(lines, headers
         (MAY, "ISC", Decimal("0.1"), 799_998, 6_999_980, 1_000_000, 599_998),
         (MAY, "ITBIS", Decimal("0.18"), 799_998, 6_999_980, 1_000_000, Decimal("1079996.40")),
     ]
+
+
+def test_the_fact_mart_widens_the_shuffles_only_while_it_runs(spark, data_dir, monkeypatch):
+    seen = set()
+
+    def refuse(table, rows, output_dir):
+        seen.add(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        raise OSError("disk full")
+
+    monkeypatch.setattr("cratemart.operators.lookup.ROWS_PER_TASK", 2)
+    monkeypatch.setattr(MartTable, "write", refuse)
+    with pytest.raises(OSError, match="disk full"):
+        mart.fact_mart_build(spark, data_dir(invoice_lines=[sale(n, MAY) for n in range(6)]))
+    assert min(seen) >= 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_an_invoice_is_balanced_before_it_becomes_postings(spark, data_dir, monkeypatch):
+    raw = RawTables(spark, data_dir(invoice_lines=[sale(4, MAY)]))
+    inputs = (valid_sales(raw.invoice_lines), raw.invoice_headers, raw.products)
+    plan = final_plan(ledger.post_invoices(*inputs))
+    assert plan.index("Generate inline") < plan.index("Window [")
+
+    monkeypatch.setattr(ledger, "payable_cents", lambda: F.col("net_cents"))
+    with pytest.raises(PySparkException, match="invoice_id 4 doesn't balance"):
+        ledger.post_invoices(*inputs).collect()
+
+
+def test_stored_labels_keep_their_dictionary_and_amounts_soon_leave_theirs(spark, output_dir):
+    rows = spark.range(100_000, numPartitions=1).select(
+        F.lit("Directa").alias("label"), pesos(F.expr("id DIV 2")).alias("net")
+    )
+    MartTable("amounts", "label string, net decimal(18,2)").write(rows, output_dir)
+    (file,) = parquet_files(output_dir)
+    label, net = map(pq.read_metadata(file).row_group(0).column, (0, 1))
+    assert label.has_dictionary_page
+    assert not net.has_dictionary_page
+
+
+def test_cents_of_any_size_become_exact_pesos(spark):
+    amounts = [sign * (10**n - less) for n in range(18) for less in (0, 1) for sign in (1, -1)]
+    amounts += [10**18 - 1, 1 - 10**18]
+    table = literal_table(spark, [(amount,) for amount in (*amounts, None)], "amount bigint")
+    converted = table.select("amount", pesos("amount").alias("pesos"))
+    assert dict(converted.dtypes)["pesos"] == "decimal(18,2)"
+    expected = {amount: Decimal(amount) / 100 for amount in amounts} | {None: None}
+    assert dict(converted.collect()) == expected
