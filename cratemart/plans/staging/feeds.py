@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.numbers import at_rate, cents, or_zero, pesos
 from cratemart.operators.dedupe import Feed, latest
-from cratemart.operators.lookup import hot_keys, misses, salted_lookup
+from cratemart.operators.lookup import hot_keys, misses, salted_lookup, tasks_for
 from cratemart.policy import CLOSING_DAY, ISSUED, PAID, SALES_TAX_RATE, VOIDED
 from cratemart.sources.scratch import materialize
 
@@ -91,7 +91,21 @@ def rejected_lines(invoice_lines: DataFrame) -> DataFrame:
 def current_invoices(invoice_headers: DataFrame, *columns: str) -> DataFrame:
     """One row per `invoice_id`, with these columns of its highest revision."""
     revisions = invoice_headers.select("invoice_id", "revision", *columns)
-    return latest(revisions, ["invoice_id"], "revision").drop("revision")
+    return _latest_per_invoice(revisions, "revision").drop("revision")
+
+
+def _latest_per_invoice(revisions: DataFrame, version: str) -> DataFrame:
+    """The `latest` row of each invoice. That takes a sort, so more revisions get more tasks."""
+    if tasks := tasks_for(revisions):
+        # A repartition moves every row, so a much-sent invoice is reduced on its own first.
+        invoice = F.col("invoice_id")
+        is_hot = invoice.isin(*hot_keys(revisions, "invoice_id")) | invoice.isNull()
+        hot = latest(revisions.where(is_hot), ["invoice_id"], version)
+        others = revisions.where(~is_hot.eqNullSafe(True))
+        # With fewer partitions than the session's, a join by invoice would shuffle them again.
+        partitions = int(revisions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        revisions = others.unionByName(hot).repartition(max(tasks, partitions), invoice)
+    return latest(revisions, ["invoice_id"], version)
 
 
 def open_invoices(invoice_headers: DataFrame, day: date, *columns: str) -> DataFrame:
@@ -113,7 +127,7 @@ def open_invoices(invoice_headers: DataFrame, day: date, *columns: str) -> DataF
         (~holds | (status == ISSUED)).alias("is_open"),
         F.struct(holds, F.when(holds, revision).otherwise(-revision)).alias("precedence"),
     )
-    standing = latest(revisions, ["invoice_id"], "precedence")
+    standing = _latest_per_invoice(revisions, "precedence")
     return standing.where("is_open").select("invoice_id", *columns)
 
 

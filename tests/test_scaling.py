@@ -15,7 +15,12 @@ from cratemart.plans import mart
 from cratemart.plans.finance import ledger
 from cratemart.plans.finance.taxes import state_taxes
 from cratemart.plans.sales.payments import build_payment_mix
-from cratemart.plans.staging.feeds import sales_and_returns, valid_sales
+from cratemart.plans.staging.feeds import (
+    current_invoices,
+    open_invoices,
+    sales_and_returns,
+    valid_sales,
+)
 from cratemart.sources.literal import literal_table
 from cratemart.sources.raw import RawTables
 from cratemart.sources.sink import MartTable
@@ -80,6 +85,48 @@ def test_the_tax_statement_spreads_many_lines_and_taxes_each_once(lines, headers
     ]
 
 
+def test_the_tax_statement_spreads_many_headers_and_heeds_only_the_last_revision(spark, lines):
+    headers = spark.range(750_000).selectExpr(
+        "id DIV 3 AS invoice_id",
+        "int(id % 3 + 1) AS revision",
+        "if(id % 6 IN (1, 5), 'Anulada', 'Emitida') AS status",
+    )
+    statement = state_taxes(sales_and_returns(lines), headers)
+    by_invoice = re.search(r"hashpartitioning\(invoice_id#\w+, (\d+)\)", final_plan(statement))
+    assert int(by_invoice[1]) >= 3
+    assert rows_of(statement) == [
+        (MAY, "ISC", Decimal("0.1"), 600_000, 6_000_000, 600_000, 0, 0, 600_000),
+        (MAY, "ITBIS", Decimal("0.18"), 600_000, 6_000_000, 1_080_000, 0, 0, 1_080_000),
+    ]
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_much_revised_invoice_is_reduced_before_headers_are_spread(spark, monkeypatch, hot_key):
+    monkeypatch.setattr("cratemart.operators.lookup.ROWS_PER_TASK", 10_000)
+    invoice = F.when(F.col("id") < 20_000, F.expr("id DIV 2 + 1")).otherwise(hot_key)
+    headers = spark.range(30_000).withColumns(
+        {"invoice_id": invoice, "revision": F.col("id"), "outlet_id": -F.col("id")}
+    )
+    current = current_invoices(headers, "outlet_id")
+    plan = final_plan(current)
+    assert "partial_max_by" in plan[plan.rindex("Exchange") :]
+    assert current.rdd.getNumPartitions() >= 3
+    assert current.count() == 10_001
+    assert dict(current.collect()) == {n: 1 - 2 * n for n in range(1, 10_001)} | {hot_key: -29_999}
+
+
+@pytest.mark.parametrize("day", [MAY, date(2026, 6, 1)])
+def test_the_same_invoices_are_open_when_the_headers_are_spread(spark, datasets, monkeypatch, day):
+    headers = RawTables(spark, datasets["messy"]).invoice_headers
+    in_one_task = rows_of(open_invoices(headers, day, "due_on"))
+    assert in_one_task
+
+    monkeypatch.setattr("cratemart.operators.lookup.ROWS_PER_TASK", headers.count() // 12)
+    spread = open_invoices(headers, day, "due_on")
+    assert spread.rdd.getNumPartitions() >= 3
+    assert rows_of(spread) == in_one_task
+
+
 def test_the_fact_mart_widens_the_shuffles_only_while_it_runs(spark, data_dir, monkeypatch):
     seen = set()
 
