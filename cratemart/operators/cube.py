sales_cube: shuffle only what each measure needs, and only once

Symptom: sales_cube shuffled about seven times the size of its input, and read back nearly ten times.
Evidence: On 0.06 GB the 89 MB of deduplicated lines were read three times, the sums per outlet were computed twice, and the invoices' sets of spelled-out labels were shuffled twice, 84 and 50 MB.
Fix: The sums per outlet are computed once, invoices are counted from a narrow scan that needs no deduplication, labels travel as numbers, and each set of cells is shuffled once. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 899 -> 695 s, shuffle 4.43 -> 2.48 GB, spill 0.01 -> 0.00 GB, read 0.38 -> 0.73 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 604 MB; at 6 GB of input CPU 3660 -> 2281 s, shuffle 27.89 -> 15.50 GB, spill 0.93 -> 1.26 GB, read 2.28 -> 4.38 GB, longest task 65 -> 26 s, peak JVM execution memory of a task 806 -> 705 MB; with hot keys, at 1 GB of input CPU 736 -> 724 s, shuffle 4.31 -> 2.38 GB, spill 0.13 -> 0.03 GB, read 0.38 -> 0.71 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 638 -> 571 MB.

@@ -12,28 +12,34 @@ def cube_count_distinct(
     """What `rows.cube(*attributes)` gives for `count_distinct(counted)`, with far less shuffling.
 
     Spark's own plan shuffles every id once for each of the 2^n subtotals. Here an id is shuffled
-    once, to find the set of cells that it occurs in, which can't outgrow the cube. Ids with equal
-    sets count alike everywhere, so from then on only the sets and their frequencies travel. One
-    attribute after the other is taken out of the sets, and they get fewer each time; this goes
-    fastest if the attribute that varies most within an id comes first.
+    once, to find the set of cells that it occurs in, which can't outgrow the cube. One attribute
+    after the other is taken out of the sets. Ids with equal remainders count alike, so only those
+    and their frequencies travel, and they get fewer each time; this goes fastest if the attribute
+    that varies most within an id comes first.
 
     The attributes must not be null, because null stands for "all" in the result.
     """
-    cells = F.sort_array(F.collect_set(F.struct(*attributes))).alias("_cells")
-    per_id = rows.groupBy(counted).agg(cells)
-    counts = per_id.groupBy("_cells").agg(F.count(counted).alias(name))
+    per_id = rows.groupBy(counted).agg(F.collect_set(F.struct(*attributes)).alias("_cells"))
+    counts = per_id.select("_cells", F.col(counted).isNotNull().cast("bigint").alias(name))
     for done, attribute in enumerate(attributes, start=1):
+        key, others = [*attributes[:done]], attributes[done:]
+        if others:
+            counts = counts.withColumn("_rest", _reduced(F.col("_cells"), others))
+            key.append(_remaining_cells(attribute, others).alias("_cells"))
         values_and_all = F.array_append(F.array_distinct(F.col("_cells")[attribute]), None)
         counts = counts.withColumn(attribute, F.explode(values_and_all))
-        key = [*attributes[:done]]
-        if done < len(attributes):
-            key.append(_remaining_cells(attribute, attributes[done:]).alias("_cells"))
         counts = counts.groupBy(*key).agg(F.sum(name).alias(name))
     return counts
 
 
 def _remaining_cells(attribute: str, others: Sequence[str]) -> Column:
     chosen = F.col(attribute)
-    matching = F.filter("_cells", lambda cell: chosen.isNull() | (cell[attribute] == chosen))
-    reduced = F.transform(matching, lambda cell: F.struct(*(cell[a].alias(a) for a in others)))
-    return F.sort_array(F.array_distinct(reduced))
+    matching = F.filter("_cells", lambda cell: cell[attribute] == chosen)
+    # Cells that differ in this attribute alone leave the same rest for each of its values.
+    leaves_all = chosen.isNull() | (F.size("_rest") == 1)
+    return F.when(leaves_all, F.col("_rest")).otherwise(_reduced(matching, others))
+
+
+def _reduced(cells: Column, attributes: Sequence[str]) -> Column:
+    """The sorted set of the cells with only these attributes."""
+    return F.sort_array(F.array_distinct(F.arrays_zip(*(cells[a].alias(a) for a in attributes))))

@@ -1,22 +1,25 @@
 """The dashboard's measures, precomputed for every way of slicing them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratemart.functions.numbers import cents, pesos, sums, total
 from cratemart.operators.cube import cube_count_distinct
-from cratemart.operators.dedupe import Rows
+from cratemart.operators.dedupe import Rows, with_copies
 from cratemart.operators.lookup import lookup
 from cratemart.operators.stack import stack
 from cratemart.plans.staging.feeds import valid_sales
-from cratemart.plans.staging.masters import with_channel, with_region
+from cratemart.plans.staging.masters import channel_list, with_channel, with_region
 from cratemart.policy import UNKNOWN
 from cratemart.sources.raw import RawTables
+from cratemart.sources.scratch import materialize
 
 SLICERS = ("sale_year", "region", "channel", "category")
 
 # The same, from the one that varies most within an invoice or outlet to the one that varies least.
-_BY_VARIETY = ("category", "sale_year", "region", "channel")
+# Labels are shuffled as numbers, which are much shorter, and spelled out in the finished cube.
+_BY_VARIETY = ("category_no", "sale_year", "region_no", "channel_no")
+_UNKNOWN_NO = 0
 
 
 def build_sales_cube(sales: Rows, raw: RawTables) -> DataFrame:
@@ -26,37 +29,70 @@ def build_sales_cube(sales: Rows, raw: RawTables) -> DataFrame:
     row, so unlike the other measures they don't add up across rows.
     """
     year = F.year("sale_date").alias("sale_year")
-    # All three measures start from these rows, so Spark scans and shuffles the lines only once.
-    lines = sales.select("invoice_id", "outlet_id", year, "sku", "quantity", "net_cents")
+    legends = {
+        "category": _legend(raw.products, "category"),
+        "region": _legend(raw.provinces, "region"),
+        "channel": _legend(channel_list(raw.master_lists), "channel"),
+    }
     catalogue = raw.products.select("sku", "category", cents("unit_cost").alias("unit_cents"))
-    lines = lookup(lines, catalogue, "sku", {"category": UNKNOWN})
     places = with_channel(with_region(raw.outlets, raw.provinces), raw.master_lists)
+    for label in ("region", "channel"):
+        places = lookup(places, legends[label], label)
+
+    def categorized(rows: DataFrame) -> DataFrame:
+        return lookup(rows, _numbered(catalogue, "category"), "sku", {"category_no": _UNKNOWN_NO})
 
     def located(rows: DataFrame) -> DataFrame:
-        unknown = dict.fromkeys(("region", "channel"), UNKNOWN)
+        unknown = dict.fromkeys(("region_no", "channel_no"), _UNKNOWN_NO)
         return lookup(rows, places.select("outlet_id", *unknown), "outlet_id", unknown)
 
+    lines = categorized(sales.select("outlet_id", year, "sku", "quantity", "net_cents"))
     additive = sums("quantity", "net_cents", "margin_cents")
     margin = F.col("net_cents") - F.col("quantity") * F.col("unit_cents")
     # Summed before the join, even the largest account has only one row per year and category.
     by_outlet = lines.withColumn("margin_cents", margin).groupBy("outlet_id", *_BY_VARIETY[:2])
-    by_outlet = located(by_outlet.agg(*additive))
+    # Two measures read different columns of these sums, so Spark would compute them for each.
+    by_outlet = materialize(located(by_outlet.agg(*additive)))
+    # Copies can't change a distinct count, and a second scan costs less than dropping them.
+    invoiced = categorized(with_copies(sales).select("invoice_id", "outlet_id", year, "sku"))
     measures = (
-        by_outlet.groupBy(*SLICERS).agg(*additive).cube(*SLICERS).agg(*additive),
-        cube_count_distinct(located(lines), _BY_VARIETY, "invoice_id", "invoice_count"),
+        by_outlet.groupBy(*_BY_VARIETY).agg(*additive).cube(*_BY_VARIETY).agg(*additive),
+        cube_count_distinct(located(invoiced), _BY_VARIETY, "invoice_id", "invoice_count"),
         cube_count_distinct(by_outlet, _BY_VARIETY, "outlet_id", "outlet_count"),
     )
-    cells = stack(measures, fill_missing=True).groupBy(*SLICERS)
-    return cells.agg(
-        total("quantity").alias("units"),
-        pesos(total("net_cents")).alias("net"),
-        pesos(total("margin_cents")).alias("margin"),
-        total("invoice_count").alias("invoice_count"),
-        total("outlet_count").alias("outlet_count"),
-    )
+    totals = {
+        "units": total("quantity"),
+        "net": pesos(total("net_cents")),
+        "margin": pesos(total("margin_cents")),
+        "invoice_count": total("invoice_count"),
+        "outlet_count": total("outlet_count"),
+    }
+    cells = stack(measures, fill_missing=True).groupBy(*_BY_VARIETY)
+    cube = cells.agg(*(value.alias(name) for name, value in totals.items()))
+    for label, legend in legends.items():
+        cube = _spelled_out(cube, legend, label)
+    return cube.select(*SLICERS, *totals)
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute sales by year, region, channel and category, with all subtotals."""
     raw = RawTables(spark, data_dir)
     return build_sales_cube(valid_sales(raw.invoice_lines), raw)
+
+
+def _numbered(master: DataFrame, label: str) -> DataFrame:
+    """A small table with a `<label>_no` that is equal where the labels are; null is 'Unknown'."""
+    rank = F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy(label))
+    number = F.when(F.col(label) != UNKNOWN, rank).otherwise(_UNKNOWN_NO)
+    return master.withColumn(f"{label}_no", number)
+
+
+def _legend(master: DataFrame, label: str) -> DataFrame:
+    """Each known label of a small table once, with its number."""
+    return _numbered(master.select(label), label).where(F.col(label) != UNKNOWN).distinct()
+
+
+def _spelled_out(cube: DataFrame, legend: DataFrame, label: str) -> DataFrame:
+    """Add the label of each number. A subtotal has no number and gets no label."""
+    spelled = F.when(F.col(f"{label}_no") == _UNKNOWN_NO, UNKNOWN).otherwise(F.col(label))
+    return lookup(cube, legend, f"{label}_no").withColumn(label, spelled)

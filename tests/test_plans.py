@@ -89,6 +89,18 @@ def test_a_report_sums_by_outlet_before_it_looks_the_outlet_up(spark, datasets,
     assert re.search(r"keys=\[[^\]]*outlet_id.*partial_sum", below_the_join)
 
 
+def test_the_cube_shuffles_each_set_of_cells_once_and_without_labels(spark, datasets):
+    plan = final_plan(JOBS["sales_cube"](spark, datasets["messy"]))
+    gathered = re.findall(r"partial_collect_set\(struct\(([^)]*)\)", plan)
+    assert len(gathered) == 2
+    assert not re.search(r"(region|channel|category)#", "".join(gathered))
+    assert "hashpartitioning(_cells" not in plan
+
+
+def test_the_cubes_distinct_counts_do_not_drop_copies_again(spark, datasets):
+    assert "line_id" not in final_plan(JOBS["sales_cube"](spark, datasets["messy"]))
+
+
 def test_rows_are_summed_before_they_are_shuffled_to_find_misses(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     totals = spark.range(100).selectExpr("id AS key").groupBy("key").count()

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from tests.support import header, sale
+from tests.support import entry, header, sale
 
 MAY, LAST_MAY = date(2025, 5, 1), date(2024, 5, 1)
 NOON = datetime(2025, 5, 1, 12)
@@ -134,3 +134,24 @@ def test_the_cube_counts_an_invoice_once_in_every_subtotal(report):
     assert measures[None, None, None, None] == (3, 30, 6, 2, 1)
     assert measures[2025, None, None, None] == (2, 20, 6, 1, 1)
     assert measures[2024, "Unknown", "Unknown", "Unknown"] == (1, 10, 0, 1, 0)
+
+
+def test_the_cube_merges_equal_labels_and_those_that_are_missing_or_say_unknown(report):
+    bought = [(1, "A"), (2, "B"), (3, "C"), (4, "D"), (9, "unlisted"), (None, None)]
+    lines = [sale(n, MAY, invoice_id=1, outlet_id=o, sku=sku) for n, (o, sku) in enumerate(bought)]
+    lines.append(sale(6, LAST_MAY, invoice_id=None, outlet_id=5, sku="E"))
+    labels = dict(enumerate(["Norte", "Norte", "Unknown", None, ""], start=1))
+    cube = report(
+        "sales_cube",
+        invoice_lines=lines * 2,
+        outlets=[{"outlet_id": n, "province_id": n, "channel_id": n} for n in labels],
+        provinces=[{"province_id": n, "region": label} for n, label in labels.items()],
+        master_lists=[entry(n, "channel", label) for n, label in labels.items()],
+        products=[{"sku": sku, "category": label} for sku, label in zip("ABCDE", labels.values())],
+    )
+    measures = {row[:4]: row[4:] for row in cube}
+    assert len(measures) == len(cube) == 45
+    assert measures[None, None, None, None] == (7, 70, 0, 1, 6)
+    assert measures[2025, "Norte", "Norte", "Norte"] == (2, 20, 0, 1, 2)
+    assert measures[2025, "Unknown", "Unknown", "Unknown"] == (4, 40, 0, 1, 3)
+    assert measures[2024, "", "", ""] == (1, 10, 0, 0, 1)
