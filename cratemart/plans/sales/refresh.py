sales_late_refresh: read only what the late lines touch

Symptom: Adding a few late lines read more rows than the whole first load did.
Evidence: On 0.09 GB, for 84,451 late lines, the refresh scanned all lines four times and all headers four times, searched the stored keys three times, and then summed every stored month again.
Fix: The late lines and those still missing are each worked out once, only the headers of their invoices are reduced, and only the months that gained are measured again. stream_sales_ingest shares the cheaper step that adds lines.
Effect: at 1 GB of input CPU 784 -> 678 s, shuffle 4.07 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 331 -> 331 MB; at 6 GB of input CPU 2867 -> 2595 s, shuffle 34.01 -> 32.74 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 12.85 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 766 -> 746 s, shuffle 4.21 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 331 -> 331 MB.

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from cratemart.functions.dates import month_start
 from cratemart.functions.numbers import money_total
+from cratemart.operators.idsets import id_set, inside_of
 from cratemart.operators.lookup import lookup
 from cratemart.plans.sales.facts import FACT_SALES, build_sales_fact
-from cratemart.plans.staging.feeds import received_before, valid_sales
+from cratemart.plans.staging.feeds import AMOUNTS, received_before, valid_sales
 from cratemart.sources.raw import RawTables
-from cratemart.sources.scratch import materialize
+from cratemart.sources.scratch import materialize, scratch_table
 from cratemart.sources.sink import output_folder
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,29 @@ def add_sales(invoice_lines: DataFrame, raw: RawTables, output_dir: str) -> list
     until `fact_sales` rebuilds the fact; `dim_invoice` has the current one.
     """
     sales = FACT_SALES.unstored(valid_sales(invoice_lines).rows, "line_id", output_dir)
-    facts = build_sales_fact(sales, raw.invoice_headers, raw.outlets, raw.products)
-    return [date(year, month, 1) for year, month in FACT_SALES.append(facts, output_dir)]
+
+    def append(lines: DataFrame, headers: DataFrame) -> list[date]:
+        facts = build_sales_fact(lines, headers, raw.outlets, raw.products)
+        return [date(year, month, 1) for year, month in FACT_SALES.append(facts, output_dir)]
+
+    if not FACT_SALES.exists(raw.spark, output_dir):
+        return append(sales, raw.invoice_headers)
+    # The builder reads its inputs several times to size its tasks. Each pass would search the
+    # stored fact again, or read the headers of all the invoices that are loaded already.
+    needed = {*FACT_SALES.schema.names, *AMOUNTS.values()}
+    with (
+        scratch_table(sales.select([name for name in sales.columns if name in needed])) as new,
+        scratch_table(id_set(new, [], "invoice_id")) as invoices,
+        scratch_table(inside_of(_statuses_near(new, raw), "invoice_id", invoices)) as headers,
+    ):
+        return append(new, headers)
+
+
+def _statuses_near(sales: DataFrame, raw: RawTables) -> DataFrame:
+    """Every revision's `status` in the range of the sales' invoices; other files are skipped."""
+    lowest, highest = sales.agg(F.min("invoice_id"), F.max("invoice_id")).first()
+    revisions = raw.invoice_headers.select("invoice_id", "revision", "status")
+    return revisions.where(F.col("invoice_id").between(lowest, highest))
 
 
 def sales_late_refresh(
@@ -37,21 +59,25 @@ def sales_late_refresh(
 ) -> DataFrame:
     """Load the early sales, add the later ones to their months, and show how each month grew.
 
-    Both states are measured on the stored fact, so a repeated run shows that nothing grew.
+    Both states are measured on the stored fact, so a repeated run shows that nothing grew. A month
+    that gains no line keeps its files, and is measured once for both.
     """
     raw, output_dir = RawTables(spark, data_dir), output_folder(spark, output_dir)
 
-    def measured(state: str) -> DataFrame:
-        months = FACT_SALES.read(spark, output_dir).groupBy(month_start("sale_date"))
-        return months.agg(
+    def measured(stored: DataFrame, state: str) -> DataFrame:
+        return stored.groupBy(month_start("sale_date")).agg(
             F.count("*").alias(f"lines_{state}"), money_total("net").alias(f"net_{state}")
         )
 
     is_early = received_before(first_load_before)
     add_sales(raw.invoice_lines.where(is_early), raw, output_dir)
-    before = materialize(measured("before"))
-    refreshed = add_sales(raw.invoice_lines.where(~is_early), raw, output_dir)
+    before = materialize(measured(FACT_SALES.read(spark, output_dir), "before"))
+    # Spark can't skip files by `received_at`, so each pass over these would read the whole feed.
+    late = materialize(raw.invoice_lines.where(~is_early))
+    refreshed = add_sales(late, raw, output_dir)
     log.info("fact_sales: %d months gained lines", len(refreshed))
-    months = lookup(measured("after"), before, "month_start", {"lines_before": 0, "net_before": 0})
-    gained = F.col("month_start").isin(refreshed).alias("refreshed")
-    return months.select(*before.columns, "lines_after", "net_after", gained)
+    grown = FACT_SALES.read_periods(spark, output_dir, [(day.year, day.month) for day in refreshed])
+    gained = F.col("month_start").isin(refreshed)
+    after = measured(grown, "after").union(before.where(~gained.eqNullSafe(True)))
+    months = lookup(after, before, "month_start", {"lines_before": 0, "net_before": 0})
+    return months.select(*before.columns, "lines_after", "net_after", gained.alias("refreshed"))

@@ -1,7 +1,9 @@
 """Working space in the folder that the cluster shares through `spark.checkpoint.dir`."""
 
+import contextlib
 import posixpath
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,3 +27,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     SharedPath(spark, folder).create_temporary_folder()
     rows.write.parquet(folder, mode="append", compression="snappy")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextlib.contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only until the block ends, so a stream's batches leave nothing."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "scratch")
+    try:
+        rows.write.parquet(folder, compression="snappy")
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        SharedPath(spark, folder).discard()

@@ -92,6 +92,14 @@ class MartTable:
         """A scan of the stored table's declared columns."""
         return self._scan(spark, output_dir).drop(*self.folders)
 
+    def read_periods(
+        self, spark: SparkSession, output_dir: str, periods: Sequence[tuple[int, ...]]
+    ) -> DataFrame:
+        """Like `read`, but only the folders of these periods, given as `append` returns them."""
+        names = ["-".join(map(str, period)) for period in periods]
+        wanted = F.concat_ws("-", *self.folders).isin(names)
+        return self._scan(spark, output_dir).where(wanted).drop(*self.folders)
+
     def write(self, rows: DataFrame, output_dir: str) -> int:
         """Enforce the declared columns, replace the stored table and return its row count."""
         path = posixpath.join(output_dir, self.name)

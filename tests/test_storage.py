@@ -177,6 +177,60 @@ def test_a_repeated_refresh_changes_no_file_and_says_so(spark, data_dir, output_
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
+def test_a_refresh_of_odd_lines_stores_what_a_full_load_does(spark, data_dir, output_dir):
+    late = {"received_at": datetime(2026, 1, 5)}
+    lines = [
+        sale(1, JANUARY),
+        sale(2, FEBRUARY, invoice_id=70),
+        sale(1, JANUARY, **late),
+        *[sale(3, FEBRUARY, invoice_id=70, **late)] * 2,
+        sale(4, FEBRUARY, invoice_id=-5, **late),
+        sale(5, FEBRUARY, invoice_id=None, **late),
+        sale(None, FEBRUARY, invoice_id=8, **late),
+        sale(6, JANUARY, quantity=None, **late),
+        sale(7, date(2026, 1, 2), **late),
+    ]
+    revisions = [(70, 2, "Pagada"), (70, 1, "Emitida"), (-5, 1, "Anulada"), (None, 1, "Pagada")]
+    headers = [header(*revision, NOON) for revision in revisions * 2]
+    folder = data_dir(invoice_lines=lines, invoice_headers=headers)
+    assert rows_of(sales_late_refresh(spark, folder, output_dir)) == [
+        (date(2024, 1, 1), 1, 10, 1, 10, False),
+        (FEBRUARY, 1, 10, 5, 50, True),
+        (date(2026, 1, 1), 0, 0, 1, 10, True),
+    ]
+    assert rows_of(FACT_SALES.read(spark, output_dir)) == rows_of(fact_sales(spark, folder))
+
+
+def test_a_month_that_gained_nothing_is_not_read_again(spark, data_dir, output_dir):
+    lines = [sale(1, JANUARY), sale(2, FEBRUARY, received_at=datetime(2026, 1, 5))]
+    months = sales_late_refresh(spark, data_dir(invoice_lines=lines), output_dir)
+    (january,) = parquet_files(Path(output_dir, "fact_sales", "year=2024", "month=1"))
+    # The damage is made up for the test: any further read of this file would fail.
+    january.write_bytes(b"")
+    assert rows_of(months.select("lines_before", "lines_after")) == [(0, 1), (1, 1)]
+
+
+def test_adding_to_the_fact_reads_the_lines_twice_and_the_headers_once(spark, data_dir, output_dir):
+    def tallied(rows):
+        reads = spark.sparkContext.accumulator(0)
+        tally = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+        return rows.where(tally()), reads
+
+    def scratch():
+        return set(Path(shared_folder(spark)).glob("cratemart-scratch-*"))
+
+    fact_sales(spark, data_dir(invoice_lines=[sale(1, JANUARY)]), output_dir)
+    paid = [header(2, 1, "Pagada", NOON)]
+    raw = RawTables(spark, data_dir(invoice_lines=[sale(2, JANUARY)], invoice_headers=paid))
+    lines, line_reads = tallied(raw.invoice_lines)
+    headers, header_reads = tallied(raw.invoice_headers)
+    masters = {"outlets": raw.outlets, "products": raw.products}
+    watched, before = SimpleNamespace(spark=spark, invoice_headers=headers, **masters), scratch()
+    assert add_sales(lines, watched, output_dir) == [date(2024, 1, 1)]
+    assert (line_reads.value, header_reads.value) == (2, 1)
+    assert scratch() == before
+
+
 def test_a_load_that_stored_only_some_months_is_completed(spark, data_dir, output_dir):
     raw = RawTables(spark, data_dir(invoice_lines=[sale(1, JANUARY), sale(2, FEBRUARY)]))
     add_sales(raw.invoice_lines.where(F.col("sale_date") == JANUARY), raw, output_dir)
