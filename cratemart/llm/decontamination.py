decontamination: spend far less on splitting texts into words

Symptom: The contamination report took 390 CPU seconds a GB, though few documents hold a benchmark passage.
Evidence: On 0.51 GB its two passes over the corpus took 96 CPU seconds each, of 199 in all. Both split every text into words, and most of that time went into matching the word pattern.
Fix: Separators become spaces in the step that lower-cases, so a plain split finds the same words. The first pass notes each document's benchmark shingles, and the second splits only the documents that have a rarest one. The pipeline's stage runs the same code.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1214 -> 246 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.23 GB, longest task 47 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 10739 -> 1138 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.23 GB, longest task 118 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 454 -> 194 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -6,22 +6,25 @@ are joined. A shingle's offset says where the stretch would begin; candidates th
 the document are dropped, and the others are verified word by word.
 
 The documents are never shuffled. The benchmark is broadcast in slices of a checked size instead,
-with two passes over the corpus per slice: one counts shingles, the other joins.
+with two passes over the corpus per slice. One notes which of the benchmark's shingles each document
+has. The other joins, and splits into words again only the documents that have a rarest one.
 """
 
 import math
 import operator
+import re
 import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratemart.llm.frames import part_of, text_of, without
+from cratemart.llm.frames import part_of, sieve, text_of, without
 from cratemart.sources.scratch import materialize
 
 # A word is a run of ASCII letters and digits, and of anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(mark for mark in map(chr, range(128)) if not re.match(WORD, mark.lower()))
 
 _DOCUMENT = ("doc_id", "text_hash")
 _LONGEST_WINDOW = 62
@@ -55,30 +58,40 @@ def benchmark_overlap(
     size, widths = windows.agg(F.sum(_index_bytes()), F.collect_set("width")).first()
     n_slices = max(1, math.ceil((size or 0) / broadcast_bytes))
 
-    def join_in_slices(small: DataFrame, sliced_by: str, on: Column, how: str) -> DataFrame:
+    def join_in_slices(
+        rows: DataFrame, small: DataFrame, sliced_by: str, on: Column | str, how: str
+    ) -> DataFrame:
         parts = (small.where(part_of(n_slices, sliced_by) == part) for part in range(n_slices))
-        return reduce(DataFrame.union, (places.join(F.broadcast(p), on, how) for p in parts))
+        return reduce(DataFrame.union, (rows.join(F.broadcast(p), on, how) for p in parts))
 
-    places = _document_shingles(docs, id_col, text_col, sorted(widths) or [width])
-    same_shingle = F.col("shingle") == F.col("token")
+    def places(texts: DataFrame) -> DataFrame:
+        return _document_shingles(texts, id_col, text_col, sorted(widths) or [width])
+
+    same_shingle, is_first = F.col("shingle") == F.col("token"), F.col("position") == 0
+    n_words = F.size("words").cast("long").alias("n_words")
     tokens = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("shingles") - 1)))
     tokens = tokens.withColumn("token", _shingle("window", F.col("offset"), width))
-    seen = join_in_slices(tokens.select("token").distinct(), "token", same_shingle, "inner")
+    known = tokens.select("token").distinct()
+    seen = join_in_slices(places(docs), known, "token", same_shingle, "left")
+    # A document's first place stays even without a known shingle, so that it gets its row.
+    seen = seen.where(F.col("token").isNotNull() | is_first)
+    seen = materialize(seen.select(*_DOCUMENT, n_words, "token", is_first.alias("is_first")))
     prefixes = materialize(_prefixes(tokens, seen.groupBy("token").count()))
 
+    holders = join_in_slices(seen, prefixes, "window", "token", "left_semi")
+    suspects, _ = sieve(docs, docs[id_col], holders.select("doc_id"))
     start, length = F.col("position") - F.col("offset"), F.size("window")
     fits = (length <= F.size("words")) & start.between(0, F.size("words") - length)
     occurs = same_shingle & fits & (_missing_shingles(start, window, width) <= F.col("may_miss"))
-    # A document's first place stays even without an occurrence, so that it gets its row.
-    found = join_in_slices(prefixes, "window", occurs, "left")
-    found = found.where("token IS NOT NULL OR position = 0").select(
+    found = join_in_slices(places(suspects), prefixes, "window", occurs, "inner").select(
         *_DOCUMENT,
-        F.size("words").cast("long").alias("n_words"),
+        n_words,
         start.cast("long").alias("start"),
         (start + length).cast("long").alias("end"),
         "item_ids",
     )
-    return _per_document(found)
+    documents = seen.where("is_first").select(*_DOCUMENT, "n_words")
+    return _per_document(found.unionByName(documents, allowMissingColumns=True))
 
 
 def drop_contaminated(
@@ -93,8 +106,10 @@ def drop_contaminated(
 
 
 def _words(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    """Every `WORD`, with A-Z lower-cased. Matching the pattern costs several times as much."""
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _shingle(words: str, first: Column, width: int) -> Column:

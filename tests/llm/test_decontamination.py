@@ -8,7 +8,7 @@ import pytest
 from cratemart.llm.decontamination import WORD, benchmark_overlap, drop_contaminated
 from cratemart.sources.literal import literal_table
 from tests.llm.support import edited, lower_ascii, prose, runs_python, windows_of
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 @pytest.fixture
@@ -62,3 +62,33 @@ def test_only_the_leaking_rows_go_whatever_their_ids(documents, items):
 def test_a_long_text_that_is_all_hits_gives_one_interval(documents, items):
     overlap = benchmark_overlap(documents([(1, "la " * 200_000)]), items([(1, "la " * 12)]))
     assert rows_of(overlap.select("n_hit", "hits")) == [(200_000, [(0, 200_000)])]
+
+
+def test_each_character_splits_or_joins_words_as_the_pattern_says(documents, items):
+    marks = [*map(chr, range(0x100)), "\u2003", "\u212a", "\U0001f600"]
+    rows = [(n, f"{mark}A{mark}{mark}b{mark}") for n, mark in enumerate(marks)]
+    overlap = benchmark_overlap(documents(rows), items([(1, "a b"), (2, "kakkbk"), (3, "éaéébé")]))
+    words = [re.findall(WORD, lower_ascii(text)) for _, text in rows]
+    leaks = (["a", "b"], ["kakkbk"], ["éaéébé"])
+    expected = [(n, len(found), found in leaks) for n, found in enumerate(words)]
+    assert rows_of(overlap.select("doc_id", "n_words", "contaminated")) == expected
+
+
+def test_clean_empty_and_repeated_documents_get_one_row_each(documents, items):
+    rows = [(1, "a leak"), (1, "clean"), (None, "so A LEAK"), (None, None), (2, ""), (3, " ?! ")]
+    overlap = benchmark_overlap(documents(rows * 2), items([(7, "a leak"), (8, None)]))
+    assert rows_of(overlap.select("doc_id", "n_words", "hits", "item_ids")) == [
+        (1, 1, [], []),
+        (1, 2, [(0, 2)], [7]),
+        (2, 0, [], []),
+        (3, 0, [], []),
+        (None, 0, [], []),
+        (None, 3, [(1, 3)], [7]),
+    ]
+
+
+def test_documents_are_sieved_before_they_are_split_into_words_again(documents, items):
+    docs = documents([(1, "a leak"), (2, "clean")])
+    plan = final_plan(benchmark_overlap(docs, items([(7, "a leak")])))
+    assert "regexp_extract_all" not in plan
+    assert "LeftSemi" in plan[plan.rindex("translate(") :]
